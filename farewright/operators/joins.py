@@ -6,6 +6,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from farewright.functions.sql import column, quoted
 from farewright.operators.columns import require_columns, select_columns
+from farewright.operators.sizes import estimated_bytes, fits_broadcast, fits_one_task, shuffle_partitions
 from farewright.sources.tables import small_table
 
 # What a column name found on both sides of a join ends in: the left side's, then the right side's.
@@ -79,18 +80,9 @@ def balanced_join(
     return sliced.join(copied, matches & (F.col("_slice") == F.col("_copy")), how).drop("_slice", "_copy")
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate of a table's size, the one by which it picks a join strategy."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _could_straggle(many: DataFrame, few: DataFrame) -> bool:
-    """False if the join needs no shuffle, or if one task could well take all of `many`."""
-    settings = many.sparkSession._jsparkSession.sessionState().conf()
-    return (
-        estimated_bytes(few) > settings.autoBroadcastJoinThreshold()
-        and estimated_bytes(many) > settings.filesMaxPartitionBytes() // 4
-    )
+    """False if the join needs no shuffle or is small. A stream's skew is left to adaptive execution."""
+    return not (many.isStreaming or fits_one_task(many) or fits_broadcast(few))
 
 
 def _hot_keys(df: DataFrame, key: str) -> DataFrame | None:
@@ -99,7 +91,7 @@ def _hot_keys(df: DataFrame, key: str) -> DataFrame | None:
     There can't be more of them than twice the number of shuffle partitions, whatever the table's size.
     """
     spark = df.sparkSession
-    shares = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = 2 * shuffle_partitions(df)
     keys = df.selectExpr(f"{quoted(key)} AS _hot_key")
     wanted_bytes = _SAMPLED_KEYS_PER_PARTITION * shares * _BYTES_PER_KEY
     sample = keys.sample(min(1.0, max(wanted_bytes / max(estimated_bytes(keys), 1), 1e-4)), seed=0)

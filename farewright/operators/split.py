@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farewright.errors import BadInputError
 from farewright.functions.sql import number, quoted
 from farewright.operators.ranking import keys_at_ranks
+from farewright.operators.sizes import shuffle_partitions
 from farewright.sources.scratch import materialize
 
 SIDE = "side"
@@ -74,10 +75,9 @@ def _number_copies(df: DataFrame) -> DataFrame:
     many = F.col("_copies") > _COPIES_PER_TASK
     runs = F.expr(f"explode(sequence(0L, _copies - 1, {_COPIES_PER_TASK}))")
     dealt_out = counted.where(many).withColumn("_first", runs)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         counted.where(~many)
         .withColumn("_first", F.lit(0))
-        .unionByName(dealt_out.repartition(partitions, *names, "_first"))
+        .unionByName(dealt_out.repartition(shuffle_partitions(df), *names, "_first"))
         .selectExpr(*names, f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK}, _copies) - 1)) AS _copy")
     )
