@@ -18,6 +18,8 @@ from tests.support.workbooks import workbook
 _TYPES = ["Hopper", "hopper", "Hopper ", "", "Café", "Café", "\U0001f680", "Ａ", 'say "hi"\n']
 _FLAGS = ["t"] * 8 + ["f"] * 5 + ["T", "true", " t", ""]
 _TEXTS = ["fine", "", " ", "NA", 'a "q", b', "back\\slash\\", "two\r\nlines\n", "über" * 40_000]
+_ODD_RATINGS = [" 87 %", "%87", "150%", "7", "87,5%", "%", "nan", "87\uff05"]
+_ODD_PRICES = ["-$5", "0", "$7.1e+04", "7.104,00", " .5e4 ", "9000."]
 _BAD_PRICES = ["$", "", "(5)", "on request", "12d", "0x1p3", "Infinity", "NaN", " nan", "1_000", "5\n", "٣"]
 _START = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -42,13 +44,13 @@ def awkward_tables() -> dict[str, pa.Table]:
         return _START + timedelta(days=draw.randrange(100), microseconds=draw.choice([0, -1, 43_200_000_001]))
 
     def company(number: int) -> list:
-        rating = rarely(f"{draw.randint(40, 100)}%", " 87 %", "%87", "150%", "7", "87,5%", "%", "nan")
+        rating = f"{draw.randint(40, 100)}%"
         return [number, f"Line {draw.random()}", rating, "Dock, North", draw.randint(0, 9), draw.choice(_FLAGS)]
 
     def shuttle(number: int) -> list:
         size = [draw.randint(1, 6), draw.randint(2, 12), draw.randint(1, 5)]
         price = 900 * size[0] + 40 * size[1] ** 2 + 250 * size[2] + draw.gauss(2000, 900)
-        text = rarely(rarely(f"${price:,.2f}", "-$5", "0", "$7.1e+04", "7.104,00", " .5e4 ", "9000."), *_BAD_PRICES)
+        text = f"${price:,.2f}"
         kind = draw.choice(_TYPES) if draw.random() < 0.3 else draw.choice(["Hopper", "Barge"])
         return [number, key(15), kind, "Ring", "ion", *size, draw.choice(_FLAGS), draw.choice(_FLAGS), text]
 
@@ -67,6 +69,8 @@ def awkward_tables() -> dict[str, pa.Table]:
 
     companies = spoilt([company(number) for number in [*range(-15, 16), 3, 4, None] if number != 1])
     shuttles = spoilt([shuttle(number) for number in [*range(-120, 121), 1, 5, 5, None]])
+    companies += [[number, "Odd Lines", rating, "Ring", 1, "t"] for number, rating in enumerate(_ODD_RATINGS, 9)]
+    shuttles += [[*shuttle(number)[:-1], price] for number, price in enumerate(_ODD_PRICES + _BAD_PRICES, 104)]
     companies.append([1, "Hot Lines", "91%", "Ring", 80, "t"])
     shuttles.append([1, 1, "Hopper", "Ring", "ion", 2, 5, 2, "t", "f", "$5,103.50"])
     shuttles.append([900, 1, "Glider", "Ring", "ion", 1, None, 1, "t", "f", "$900"])
@@ -132,7 +136,7 @@ def _bundle(rows: list[list], header: list[str], content: str) -> pa.Table:
         files |= {"empty": b"", "cut off": files["plain"][:-40]}
     else:
         files = {name: _csv_text(sheet, windows=place == 1) for place, (name, sheet) in enumerate(sheets.items())}
-        files |= {"empty": "", "blank": "﻿\r\n\n"}
+        files |= {"empty": "", "blank": "\ufeff\r\n\n"}
     arrivals = [_START + timedelta(days=place) for place in range(len(files))]
     return pa.table({"file_name": list(files), "arrived_at": arrivals, content: list(files.values())})
 
@@ -141,4 +145,4 @@ def _csv_text(rows: list[list], windows: bool) -> str:
     text = io.StringIO(newline="")
     style = {"lineterminator": "\r\n", "quoting": csv.QUOTE_ALL} if windows else {"lineterminator": "\n"}
     csv.writer(text, **style).writerows(rows)
-    return "﻿" + text.getvalue().removesuffix("\r\n") if windows else text.getvalue()
+    return "\ufeff" + text.getvalue().removesuffix("\r\n") if windows else text.getvalue()

@@ -70,7 +70,7 @@ def file_cells(content: str | bytes) -> list[list[str | None]]:
     if isinstance(content, bytes):
         return _sheet_cells(content)
     csv.field_size_limit(2**30)
-    return [row for row in csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")) if row]
+    return [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row]
 
 
 def _sheet_cells(content: bytes) -> list[list[str | None]]:
