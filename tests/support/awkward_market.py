@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from farewright.market import schemas
 from tests.support.workbooks import workbook
 
-_TYPES = ["Hopper", "hopper", "Hopper ", "", "Café", "Café", "\U0001f680", "Ａ", 'say "hi"\n']
+_TYPES = ["Hopper", "hopper", "Hopper ", "", "Café", "Café", "\U0001f680", "Ａ", 'a "b"\n']
 _FLAGS = ["t"] * 8 + ["f"] * 5 + ["T", "true", " t", ""]
 _TEXTS = ["fine", "", " ", "NA", 'a "q", b', "back\\slash\\", "two\r\nlines\n", "über" * 40_000]
 _ODD_RATINGS = [" 87 %", "%87", "150%", "7", "87,5%", "%", "nan", "87\uff05"]
