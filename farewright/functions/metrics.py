@@ -1,4 +1,7 @@
-"""Regression scores as aggregate expressions, for whole tables, groups and streams alike."""
+"""Regression scores as aggregate expressions, for whole tables, groups and streams alike.
+
+A missing label or prediction is not skipped: it makes the scores NaN.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,15 +18,15 @@ def r2(label: str, prediction: str) -> Column:
     """
     actual, error = as_double(label), _error(label, prediction)
     return F.expr(
-        f"""CASE WHEN count({error}) < 2 THEN DOUBLE('nan')
+        f"""CASE WHEN count(*) < 2 OR isnan(max(abs({error}))) THEN DOUBLE('nan')
                  WHEN min({actual}) = max({actual}) THEN DOUBLE(max(abs({error})) = 0)
-                 ELSE 1 - try_divide(avg({error} * {error}), var_pop({actual})) END"""
+                 ELSE 1 - try_divide(sum({error} * {error}) / count(*), var_pop({actual})) END"""
     )
 
 
 def mae(label: str, prediction: str) -> Column:
     """The mean absolute error."""
-    return F.expr(f"avg(abs({_error(label, prediction)}))")
+    return F.expr(f"try_divide(sum(abs({_error(label, prediction)})), count(*))")
 
 
 def max_error(label: str, prediction: str) -> Column:
@@ -41,4 +44,4 @@ def scores(label: str, prediction: str = "prediction") -> list[Column]:
 
 
 def _error(label: str, prediction: str) -> str:
-    return f"({as_double(label)} - {as_double(prediction)})"
+    return f"coalesce({as_double(label)} - {as_double(prediction)}, DOUBLE('nan'))"

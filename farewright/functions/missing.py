@@ -9,13 +9,17 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 from farewright.functions.sql import as_double, is_finite, quoted
 
 
+def is_floating(field: StructField) -> bool:
+    """Whether the column can hold NaN."""
+    return isinstance(field.dataType, (DoubleType, FloatType))
+
+
 def all_present(fields: Iterable[StructField]) -> Column:
     """True if every field has a value. Spelt per column, so that the tests are pushed into scans."""
-    tests = []
-    for field in fields:
-        tests.append(f"{quoted(field.name)} IS NOT NULL")
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            tests.append(f"NOT isnan({quoted(field.name)})")
+    # Neither null nor NaN is at most infinity, and a single test evaluates a computed column only once.
+    tests = [
+        quoted(field.name) + (" <= DOUBLE('inf')" if is_floating(field) else " IS NOT NULL") for field in fields
+    ]
     return F.expr(" AND ".join(tests) or "true")
 
 

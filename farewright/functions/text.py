@@ -1,5 +1,7 @@
 """Typed values from the text that spreadsheets and CSV exports hold."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,14 +16,15 @@ TRUE_FLAG = "t"
 PERCENT_SYMBOLS = "%"
 MONEY_SYMBOLS = "$,"
 
-# Spark's casts also take texts such as '12d', '0x1p3' and 'Infinity', so patterns decide what a number is.
-_NUMBER = r"\A *+[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_DIGITS = r"\A *+[+-]?+[0-9]++ *+\z"
+# Spark's casts also take texts such as '12d', '0x1p3' and 'Infinity'. On these characters alone they take
+# exactly the numbers: a sign, ASCII digits with a point, and an exponent, with spaces around them.
+_DIGIT_CHARACTERS = r"0-9 +\-"
+_NUMBER_CHARACTERS = _DIGIT_CHARACTERS + ".eE"
 
 
 def null_if_missing(text: Column) -> Column:
     """Null for empty text and the missing-value tokens; all other text stays as it is."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_TOKENS}"), text), text)
 
 
 def parse_flag(text: Column) -> Column:
@@ -35,14 +38,15 @@ def parse_boolean(text: Column) -> Column:
     return F.when(word.isin("true", "false"), word == "true")
 
 
-def parse_number(text: Column) -> Column:
-    """A sign, ASCII digits with a point, and an exponent, as a double; null for other text."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+def parse_number(text: Column, symbols: str = "") -> Column:
+    """The number left after removing the symbols wherever they stand, as a double; null if there is none."""
+    plausible = _holds_only(text, _NUMBER_CHARACTERS + re.escape(symbols))
+    return F.when(plausible, _without(text, symbols).try_cast("double"))
 
 
 def parse_digits(text: Column) -> Column:
     """Optionally signed digits that fit 64 bits; null for other text."""
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+    return F.when(_holds_only(text, _DIGIT_CHARACTERS), text.try_cast("bigint"))
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -58,18 +62,22 @@ def parse_whole_number(text: Column) -> Column:
 
 def parse_percent(text: Column) -> Column:
     """The number left after removing every '%', as a share: '57%' gives 0.57. Null if unreadable."""
-    return parse_number(_without(text, PERCENT_SYMBOLS)) / 100
+    return parse_number(text, PERCENT_SYMBOLS) / 100
 
 
 def parse_money(text: Column) -> Column:
     """The number left after removing every '$' and ',': '$2,410.50' gives 2410.5. Null if unreadable."""
-    return parse_number(_without(text, MONEY_SYMBOLS))
+    return parse_number(text, MONEY_SYMBOLS)
 
 
 def is_unreadable(text: Column, symbols: str) -> Column:
     """True if, without its symbols, the text is neither a number nor missing (null or 'nan')."""
-    bare = _without(text, symbols)
-    return text.isNotNull() & ~bare.rlike(_NUMBER) & (F.lower(F.trim(bare)) != "nan")
+    is_nan = F.lower(F.trim(_without(text, symbols))) == "nan"
+    return text.isNotNull() & parse_number(text, symbols).isNull() & ~is_nan
+
+
+def _holds_only(text: Column, characters: str) -> Column:
+    return text.cast("string").rlike(rf"\A[{characters}]++\z")
 
 
 def _without(text: Column, symbols: str) -> Column:

@@ -40,7 +40,7 @@ def row_loss_by_column(shuttles: DataFrame, companies: DataFrame, reviews: DataF
     if len(names) > 63:
         raise BadInputError("Row loss can be traced for 63 columns at most")
     patterns = (
-        join_market(counted[0], counted[2], counted[1])
+        join_market(counted[0], counted[2], counted[1], reviews_grouped=True)
         .groupBy(F.expr("gaps0 | gaps1 | gaps2 AS gaps"))
         .agg(F.expr("sum(rows1 * rows2) AS rows"))
     )
@@ -108,7 +108,8 @@ def fleet_summary(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame)
 
     reviewed = reviews.groupBy("shuttle_id").agg(F.count("*").alias("reviews"), *sum_and_count(REVIEW_SCORE))
     listed = shuttles.groupBy("company_id", "id").agg(*sum_and_count("price"), *sum_and_count("passenger_capacity"))
-    fleets = balanced_join(listed, reviewed, "id", "shuttle_id", "left").groupBy("company_id").agg(
+    listed = balanced_join(listed, reviewed, "id", "shuttle_id", "left", source=(shuttles, "id"))
+    fleets = listed.groupBy("company_id").agg(
         F.count("id").alias("shuttle_count"),
         mean("price").alias("mean_price"),
         mean("passenger_capacity").alias("mean_capacity"),

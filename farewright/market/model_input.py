@@ -1,10 +1,14 @@
 """The model input: every review with its shuttle and the shuttle's company."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from farewright.functions.missing import all_present
 from farewright.operators.columns import complete_rows, drop_columns, require_columns, select_columns
 from farewright.operators.condense import condense
 from farewright.operators.joins import balanced_join, distinct_names
+from farewright.operators.sizes import fits_broadcast
 from farewright.sources.scratch import materialize
 
 REVIEW_SCORE = "review_scores_rating"
@@ -15,9 +19,9 @@ _LISTING_ID = "_listing_id"
 def build_model_input(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
     """Join the cleaned tables and keep the rows with a value in every column, used by the model or not.
 
-    A joined row is complete exactly if its three parts are, so they are filtered before any shuffle.
+    Spark moves each column's test below the joins, so incomplete rows are never shuffled.
     """
-    return join_market(complete_rows(shuttles), complete_rows(companies), complete_rows(reviews))
+    return complete_rows(join_market(shuttles, companies, reviews))
 
 
 def condensed_model_input(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -28,33 +32,39 @@ def condensed_model_input(shuttles: DataFrame, companies: DataFrame, reviews: Da
     """
     require_columns(reviews, ["shuttle_id", REVIEW_SCORE], "reviews")
     scores = condense(complete_rows(reviews), "shuttle_id", REVIEW_SCORE)
-    return join_market(complete_rows(shuttles), complete_rows(companies), scores)
+    joined = join_market(shuttles, companies, scores, reviews_grouped=True)
+    return joined.where(all_present(field for field in joined.schema if field.name not in scores.columns))
 
 
 def join_market(
-    shuttles: DataFrame, companies: DataFrame, reviews: DataFrame, match_nulls: bool = False
+    shuttles: DataFrame,
+    companies: DataFrame,
+    reviews: DataFrame,
+    match_nulls: bool = False,
+    reviews_grouped: bool = False,
 ) -> DataFrame:
     """One row per matching shuttle, review and company, with the columns that `joined_names` lists.
 
-    Shuttles meet their companies first, so that reviews, by far the largest table, take part in one join
-    only. They may be a stream.
+    Reviews, by far the largest table, are shuffled once at most: unless both other tables can be broadcast,
+    shuttles meet their companies first. Reviews may be a stream. If they are grouped to a few rows per
+    shuttle, it is the listings that may have hot keys.
     """
     require_columns(shuttles, ["id", "company_id"], "shuttles")
     require_columns(companies, ["id"], "companies")
     require_columns(reviews, ["shuttle_id"], "reviews")
     of_shuttle, of_review, of_company = joined_names(shuttles, companies, reviews)
-    listings = balanced_join(
-        shuttles.toDF(*(of_shuttle.get(name, _LISTING_ID) for name in shuttles.columns)),
-        companies.toDF(*of_company.values()),
-        of_shuttle["company_id"],
-        of_company["id"],
-        match_nulls=match_nulls,
-    )
-    if reviews.isStreaming:
-        listings = materialize(listings)
-    joined = balanced_join(
-        reviews.toDF(*of_review.values()), listings, of_review["shuttle_id"], _LISTING_ID, match_nulls=match_nulls
-    )
+    shuttles = shuttles.toDF(*(of_shuttle.get(name, _LISTING_ID) for name in shuttles.columns))
+    companies, reviews = companies.toDF(*of_company.values()), reviews.toDF(*of_review.values())
+    join = partial(balanced_join, match_nulls=match_nulls)
+    reviewed, owner = (of_review["shuttle_id"], _LISTING_ID), (of_shuttle["company_id"], of_company["id"])
+    if not reviews_grouped and fits_broadcast(shuttles) and fits_broadcast(companies):
+        joined = join(join(reviews, shuttles, *reviewed), companies, *owner)
+    else:
+        listings = join(shuttles, companies, *owner)
+        if reviews_grouped:
+            joined = join(listings, reviews, *reversed(reviewed), source=(shuttles, _LISTING_ID))
+        else:
+            joined = join(reviews, materialize(listings) if reviews.isStreaming else listings, *reviewed)
     return select_columns(joined, [*of_shuttle.values(), *of_review.values(), *of_company.values()])
 
 

@@ -1,6 +1,6 @@
 """A fitted linear model, and batch scoring with one or many of them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -13,7 +13,8 @@ from farewright.operators.columns import require_columns
 
 INTERCEPT = "intercept"
 
-_MODELS_PER_SCAN = 64
+# As many as keep the scores of one scan within Spark's limit of 100 fields for generated code.
+_MODELS_PER_SCAN = 30
 
 
 @dataclass(frozen=True)
@@ -59,12 +60,30 @@ def try_predict(model: LinearModel, df: DataFrame) -> DataFrame:
 
 
 def predict_with_each(models: Sequence[LinearModel], df: DataFrame) -> DataFrame:
-    """Each row once per model, with `model_index` and `prediction`. Many models share one scan."""
+    """Each row once per model, with `model_index` and `prediction`."""
+
+    def spread(predicted: DataFrame, names: list[str]) -> DataFrame:
+        return predicted.selectExpr("*", f"posexplode(array({', '.join(names)})) AS (model_index, prediction)").drop(*names)
+
+    return share_scans(models, df, spread)
+
+
+def share_scans(
+    models: Sequence[LinearModel], df: DataFrame, work: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    """Do the same work for any number of models, with many of them to a scan of the table.
+
+    `work` gets the table with a column of predictions per model, and these columns' names. Its result
+    tells the models apart by their place among the names, in `model_index`.
+    """
     require_columns(df, {name for model in models for name in model.features})
+    if not models:
+        return share_scans([LinearModel(0.0, {})], df, work).limit(0)
 
     def scan(first: int) -> DataFrame:
-        formulas = F.array(*(model.formula() for model in models[first : first + _MODELS_PER_SCAN]))
-        predicted = df.select("*", F.posexplode(formulas.cast("array<double>")).alias("model_index", "prediction"))
-        return predicted.withColumn("model_index", F.col("model_index") + first)
+        some = models[first : first + _MODELS_PER_SCAN]
+        predictions = {f"_prediction{place}": model.formula() for place, model in enumerate(some)}
+        result = work(df.withColumns(predictions), list(predictions))
+        return result.withColumn("model_index", F.col("model_index") + first)
 
-    return reduce(DataFrame.union, map(scan, range(0, max(len(models), 1), _MODELS_PER_SCAN)))
+    return reduce(DataFrame.union, map(scan, range(0, len(models), _MODELS_PER_SCAN)))

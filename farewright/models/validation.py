@@ -1,6 +1,7 @@
 """Scoring models on rows that they were not fitted to."""
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import accumulate
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from farewright.errors import BadInputError
 from farewright.functions import metrics
-from farewright.functions.sql import as_double, column, is_finite
+from farewright.functions.sql import column
 from farewright.models.grouped import predict_per_group
 from farewright.models.least_squares import least_squares
-from farewright.models.linear import LinearModel, predict, predict_with_each
+from farewright.models.linear import LinearModel, predict, share_scans
 from farewright.models.moments import Moments, measure_groups
 from farewright.operators.columns import require_columns
 from farewright.sources.tables import small_table
@@ -39,21 +40,24 @@ def evaluate(model: LinearModel, df: DataFrame, label: str) -> Scores:
 def score_predictions(df: DataFrame, label: str) -> Scores:
     """Score the `prediction` column in one pass and log R squared. No rows, or a missing label, is an error."""
     require_columns(df, [label, "prediction"])
-    unlabelled = F.expr(f"count_if(NOT {is_finite(as_double(label))})")
-    bad_labels, *found = df.agg(unlabelled, F.count("*"), *metrics.scores(label)).collect()[0]
-    scores = Scores(*found)
+    scores = Scores(*df.agg(F.count("*"), *metrics.scores(label)).collect()[0])
     if scores.rows == 0:
         raise BadInputError("There are no rows to score")
-    if bad_labels:
+    if not math.isfinite(scores.mae):
         raise BadInputError(f"Missing or infinite values in {label}")
     logger.info("R squared is %.3f on %d unseen rows", scores.r2_score, scores.rows)
     return scores
 
 
 def evaluate_each(models: Sequence[LinearModel], df: DataFrame, label: str) -> DataFrame:
-    """Per `model_index`, the count of `rows` and the scores on the same complete rows, from one scan."""
-    predicted = predict_with_each(models, df)
-    return predicted.groupBy("model_index").agg(F.count("*").alias("rows"), *metrics.scores(label))
+    """Per `model_index`, the count of `rows` and the scores on the same table. No rows give no scores."""
+
+    def score(predicted: DataFrame, names: list[str]) -> DataFrame:
+        each = F.array(*(F.struct(*metrics.scores(label, name)) for name in names))
+        totals = predicted.agg(F.count("*").alias("rows"), each.alias("each")).where("rows > 0")
+        return totals.selectExpr("rows", "posexplode(each) AS (model_index, own)").select("model_index", "rows", "own.*")
+
+    return share_scans(models, df, score)
 
 
 def cross_validate(

@@ -54,18 +54,30 @@ def distinct_names(left: list[str], right: list[str]) -> tuple[dict[str, str], d
 
 
 def balanced_join(
-    many: DataFrame, few: DataFrame, many_key: str, few_key: str, how: str = "inner", match_nulls: bool = False
+    many: DataFrame,
+    few: DataFrame,
+    many_key: str,
+    few_key: str,
+    how: str = "inner",
+    match_nulls: bool = False,
+    source: tuple[DataFrame, str] | None = None,
 ) -> DataFrame:
     """Join a table whose keys may be hot to one with few rows per key. Their column names must differ.
 
-    `how` is "inner", "left", "left_semi" or "left_anti". Spark broadcasts `few` if its size allows.
+    `how` is "inner", "left", "left_semi" or "left_anti". `few` is broadcast if within Spark's limit.
     Beyond that, a sample shows the keys that would overfill a shuffle partition; their rows are cut into
     slices, and only their partners in `few` are copied to each slice. The sample decides the layout
-    alone, never the result.
+    alone, never the result, and a stream's hot keys are left to adaptive execution.
+
+    If `many` is costly to compute, name its `source`, the table and column that
+    its keys come from, to have that sized and sampled instead.
     """
     key, partner = column(many_key), column(few_key)
     matches = key.eqNullSafe(partner) if match_nulls else key == partner
-    hot_keys = _hot_keys(many, many_key) if _could_straggle(many, few) else None
+    if fits_broadcast(few):
+        return many.join(F.broadcast(few), matches, how)
+    sampled, sampled_key = source or (many, many_key)
+    hot_keys = None if sampled.isStreaming or fits_one_task(sampled) else _hot_keys(sampled, sampled_key)
     if hot_keys is None:
         return many.join(few, matches, how)
 
@@ -80,11 +92,6 @@ def balanced_join(
     return sliced.join(copied, matches & (F.col("_slice") == F.col("_copy")), how).drop("_slice", "_copy")
 
 
-def _could_straggle(many: DataFrame, few: DataFrame) -> bool:
-    """False if the join needs no shuffle or is small. A stream's skew is left to adaptive execution."""
-    return not (many.isStreaming or fits_one_task(many) or fits_broadcast(few))
-
-
 def _hot_keys(df: DataFrame, key: str) -> DataFrame | None:
     """The keys with more rows than half an average shuffle partition, and the slices that each needs.
 

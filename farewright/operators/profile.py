@@ -5,9 +5,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StructField
+from pyspark.sql.types import BooleanType, NumericType, StructField
 
-from farewright.functions.missing import all_present
+from farewright.functions.missing import all_present, is_floating
 from farewright.functions.sql import column, is_finite, quoted
 from farewright.operators.columns import require_columns
 from farewright.sources.tables import small_table
@@ -28,7 +28,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     def cell(place: int, field: StructField) -> str:
         value = quoted(field.name)
-        if isinstance(field.dataType, (DoubleType, FloatType)):
+        if is_floating(field):
             value = f"IF(isnan({value}), NULL, {value})"
         return ", ".join([str(place), *(value if kind == field.dataType else "NULL" for kind in slots)])
 

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# Estimates come from compressed files; rows take about this many times more room in a shuffle.
+_UNPACKING_FACTOR = 4
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The estimate by which Spark picks join strategies. It comes from file sizes and starts no job."""
@@ -18,7 +21,7 @@ def fits_one_task(df: DataFrame) -> bool:
     spark = df.sparkSession
     sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
     limit = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return estimated_bytes(df) <= sizes.byteStringAsBytes(limit)
+    return _UNPACKING_FACTOR * estimated_bytes(df) <= sizes.byteStringAsBytes(limit)
 
 
 def shuffle_partitions(df: DataFrame) -> int:

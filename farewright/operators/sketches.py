@@ -11,7 +11,7 @@ from farewright.sources.tables import small_table
 
 
 def approximate_quantiles(
-    df: DataFrame, by: str, measure: str, quantiles: Sequence[float], rank_error: float = 2e-4
+    df: DataFrame, by: str, measure: str, quantiles: Sequence[float], rank_error: float = 5e-4
 ) -> DataFrame:
     """Per group and `quantile`, one of the group's values whose rank is off by at most `rank_error` of
     `value_count`, the exact number of its values."""

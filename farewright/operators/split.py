@@ -51,33 +51,32 @@ def split(df: DataFrame, test_size: float, seed: int) -> Split:
             raise BadInputError(f"Holding out {size} of {rows} rows leaves an empty train or test side")
         return size
 
-    names = [quoted(name) for name in df.columns]
-    # Spark's hashes skip nulls, so each value comes with whether it is null. A second hash settles ties.
-    drawn = ", ".join([number(seed), *(f"{name}, isnull({name})" for name in names), "_copy"])
-    tickets = materialize(
-        _number_copies(df).selectExpr(*names, f"xxhash64({drawn}) AS _ticket", f"hash({drawn}) AS _tie")
-    )
+    tickets = _draw_tickets(df, seed)
     rows, cuts = keys_at_ranks(tickets, ["_ticket", "_tie"], lambda count: [held_out(count)])
     test_rows = held_out(rows)
     ticket, tie = map(number, cuts[0])
     side = f"IF(_ticket < {ticket} OR _ticket = {ticket} AND _tie <= {tie}, 'test', 'train') AS {SIDE}"
-    return Split(tickets.selectExpr(*names, side), rows - test_rows, test_rows)
+    return Split(tickets.selectExpr(*map(quoted, df.columns), side), rows - test_rows, test_rows)
 
 
-def _number_copies(df: DataFrame) -> DataFrame:
-    """Number identical rows from 0 in `_copy`.
+def _draw_tickets(df: DataFrame, seed: int) -> DataFrame:
+    """Store each row with a `_ticket`, and with a second hash, `_tie`, in case two tickets are equal.
 
-    Copies are counted before the shuffle and written out again after it. A row with very many copies is
-    written out by many tasks, so no group of copies ever meets in one place.
+    Identical rows are counted before the shuffle and written out again after it, each with a number of its
+    own. Very many copies of a row are written out by many tasks, so they never meet in one place.
     """
     names = [quoted(name) for name in df.columns]
-    counted = df.groupBy(*names).agg(F.count("*").alias("_copies"))
-    many = F.col("_copies") > _COPIES_PER_TASK
-    runs = F.expr(f"explode(sequence(0L, _copies - 1, {_COPIES_PER_TASK}))")
-    dealt_out = counted.where(many).withColumn("_first", runs)
-    return (
-        counted.where(~many)
-        .withColumn("_first", F.lit(0))
-        .unionByName(dealt_out.repartition(shuffle_partitions(df), *names, "_first"))
-        .selectExpr(*names, f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK}, _copies) - 1)) AS _copy")
-    )
+    # Spark's hashes skip nulls, so each value comes with whether it is null.
+    drawn = ", ".join([number(seed), *(f"{name}, isnull({name})" for name in names), "_copy"])
+
+    def write_out(runs: DataFrame) -> DataFrame:
+        numbers = f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK}, _copies) - 1)) AS _copy"
+        tickets = (f"xxhash64({drawn}) AS _ticket", f"hash({drawn}) AS _tie")
+        return materialize(runs.selectExpr(*names, "_copies", numbers).selectExpr("*", *tickets))
+
+    first_runs = write_out(df.groupBy(*names).agg(F.count("*").alias("_copies"), F.lit(0).alias("_first")))
+    crowded = first_runs.where(f"_copies > {_COPIES_PER_TASK} AND _copy = 0")
+    if crowded.count() == 0:
+        return first_runs
+    starts = f"explode(sequence({_COPIES_PER_TASK}L, _copies - 1, {_COPIES_PER_TASK})) AS _first"
+    return first_runs.union(write_out(crowded.selectExpr("*", starts).repartition(shuffle_partitions(df))))

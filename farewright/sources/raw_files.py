@@ -14,7 +14,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Bookkeeping files of Hadoop and lock files of spreadsheet programs start like this.
 _HIDDEN_PREFIXES = (".", "_", "~$")
 _QUALIFIED_PATH = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOTALL)
-_OPENING_COST_BYTES = 64 * 1024
+OPENING_COST_BYTES = 16 * 1024
 
 
 def resolve(qualified_path: str) -> tuple[fs.FileSystem, str]:
@@ -57,6 +57,6 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
 
 def share_out(work: DataFrame, sizes: list[int], bytes_per_task: int) -> DataFrame:
     """Deal the files or pieces of files in `work`, which have these sizes, to a fitting number of tasks."""
-    by_size = math.ceil((sum(sizes) + _OPENING_COST_BYTES * len(sizes)) / bytes_per_task)
+    by_size = math.ceil((sum(sizes) + OPENING_COST_BYTES * len(sizes)) / bytes_per_task)
     tasks = min(len(sizes), max(by_size, work.sparkSession.sparkContext.defaultParallelism))
     return work.repartition(max(tasks, 1))

@@ -15,7 +15,7 @@ from farewright.sources.tables import small_table
 from farewright.sources.xlsx import first_sheet_rows
 
 # Workbooks are compressed XML, so a task gets far fewer bytes of them than of other files.
-_BYTES_PER_TASK = 16 * 1024 * 1024
+WORKBOOK_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: StructType | None = None) -> RawTable:
@@ -29,7 +29,7 @@ def workbook_entries(spark: SparkSession, path: str, wanted: Wanted) -> DataFram
     """The headers and rows of the workbooks at a path."""
     files = list_files(spark, path)
     work = small_table(spark, files, "file_name string, path string, size bigint")
-    return decode_workbooks(share_out(work, [size for _, _, size in files], _BYTES_PER_TASK), wanted)
+    return decode_workbooks(share_out(work, [size for _, _, size in files], WORKBOOK_BYTES_PER_TASK), wanted)
 
 
 def decode_workbooks(files: DataFrame, wanted: Wanted) -> DataFrame:

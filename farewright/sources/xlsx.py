@@ -13,6 +13,7 @@ _DAMAGE = (BadZipFile, ParseError, zlib.error, EOFError, LookupError, ValueError
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 # All error cells read as this one, which is a missing-value token.
 _ERROR_CELL = "#N/A"
+_PARSED_AT_ONCE_BYTES = 4 * 1024 * 1024
 
 
 def first_sheet_rows(file: BinaryIO) -> list[dict[int, str]] | None:
@@ -45,13 +46,16 @@ def _related_parts(archive: ZipFile, part: str) -> dict[str, str]:
 
 
 def _elements(archive: ZipFile, part: str, name: str) -> Iterator[tuple[Element, str]]:
-    """Stream a part's elements of one name, each with its namespace prefix."""
-    ending = "}" + name
+    """A part's elements of one name, each with its namespace prefix. Only large parts are streamed."""
     with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith(ending):
-                yield element, element.tag.removesuffix(name)
-                element.clear()
+        if archive.getinfo(part).file_size <= _PARSED_AT_ONCE_BYTES:
+            root = fromstring(stream.read())
+            elements = root.iter(root.tag.removesuffix(_local(root.tag)) + name)
+        else:
+            elements = (element for _, element in iterparse(stream) if element.tag.endswith("}" + name))
+        for element in elements:
+            yield element, element.tag.removesuffix(name)
+            element.clear()
 
 
 def _cell_texts(row: Element, namespace: str, shared: list[str]) -> dict[int, str]:

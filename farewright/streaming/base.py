@@ -1,21 +1,15 @@
 """What all streaming jobs share: a watched folder, a checkpoint, and a way to catch up or keep running."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import KW_ONLY, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-# Used where the session doesn't say otherwise. State such as all ids seen has no bound, so it is kept on disk.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Spark would otherwise skip a file whose modification time is a week older than the newest one's.
 _ANY_FILE_AGE = "36500d"
 
@@ -44,9 +38,7 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: every `interval`, such as '1 minute', or else until no file is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._writer().trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with self._stream_settings():
-            return writer.start()
+        return self._writer().trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
         """Process all files that have arrived, then stop."""
@@ -65,18 +57,27 @@ class StreamJob(ABC):
         return f"{self.folder}/table"
 
     def _reader(self, schema: StructType | str) -> DataStreamReader:
-        return self.spark.readStream.schema(schema).options(
+        return self._session.readStream.schema(schema).options(
             maxBytesPerTrigger=self.bytes_per_batch, maxFileAge=_ANY_FILE_AGE
         )
 
-    @contextmanager
-    def _stream_settings(self) -> Iterator[None]:
-        """A query copies the session's settings as it starts, so they need to hold only for that moment."""
-        unset = [name for name in _STREAM_SETTINGS if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, _STREAM_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
+    def _settings(self) -> dict[str, str]:
+        """Settings for this stream, wherever the caller's session doesn't say otherwise."""
+        return {
+            # State such as all ids ever seen has no bound, so it is kept on disk.
+            "spark.sql.streaming.stateStore.providerClass": _ON_DISK_STATE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+            # Each new file would otherwise be looked up by a task of its own.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
+        }
+
+    @cached_property
+    def _session(self) -> SparkSession:
+        """A session of the stream's own, so that its settings don't leak into the caller's."""
+        session = self.spark.newSession()
+        inherited = session.conf.getAll
+        for name, value in (self._settings() | self.spark.conf.getAll).items():
+            if inherited.get(name) != value:
+                session.conf.set(name, value)
+        return session

@@ -1,6 +1,7 @@
 """Streams that append to Parquet tables: shuttles from arriving workbooks, model input from reviews."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farewright.market import cleaning, schemas
 from farewright.market.model_input import build_model_input
+from farewright.sources.raw_files import OPENING_COST_BYTES
 from farewright.sources.records import RawTable, Wanted
 from farewright.sources.tables import read_table
-from farewright.sources.workbooks import decode_workbooks
+from farewright.sources.workbooks import WORKBOOK_BYTES_PER_TASK, decode_workbooks
 from farewright.streaming.base import StreamJob
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,8 +34,15 @@ class WorkbookIngest(StreamJob):
         return self._stored("rejected").rejected()
 
     def _writer(self) -> DataStreamWriter:
-        return self._entries().writeStream.format("parquet").partitionBy("outcome").option("path", self.table_path)
+        return self._entries.writeStream.format("parquet").partitionBy("outcome").option("path", self.table_path)
 
+    def _settings(self) -> dict[str, str]:
+        return super()._settings() | {
+            "spark.sql.files.maxPartitionBytes": str(WORKBOOK_BYTES_PER_TASK),
+            "spark.sql.files.openCostInBytes": str(OPENING_COST_BYTES),
+        }
+
+    @cached_property
     def _entries(self) -> DataFrame:
         names = schemas.RAW_SHUTTLES.names
         files = self._reader(_BINARY_FILE_COLUMNS).load(self.source, "binaryFile")
@@ -42,7 +51,7 @@ class WorkbookIngest(StreamJob):
         return cleaning.SHUTTLES.clean(raw.by_outcome())
 
     def _stored(self, outcome: str) -> RawTable:
-        entries = self.spark.read.schema(self._entries().schema).parquet(self.table_path)
+        entries = self.spark.read.schema(self._entries.schema).parquet(self.table_path)
         return RawTable(entries.where(F.col("outcome") == outcome), schemas.RAW_SHUTTLES.names)
 
 
@@ -60,6 +69,15 @@ class ModelInputStream(StreamJob):
         return read_table(self.spark, self.table_path)
 
     def _writer(self) -> DataStreamWriter:
-        reviews = self._reader(schemas.REVIEWS).parquet(self.source)
-        rows = build_model_input(self.shuttles, self.companies, reviews)
-        return rows.writeStream.format("parquet").option("path", self.table_path)
+        return self._rows.writeStream.format("parquet").option("path", self.table_path)
+
+    def _settings(self) -> dict[str, str]:
+        # Which shuttles are hot changes from batch to batch, so adaptive execution splits them as they come.
+        return super()._settings() | {
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+        }
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        return build_model_input(self.shuttles, self.companies, self._reader(schemas.REVIEWS).parquet(self.source))
