@@ -53,10 +53,9 @@ def parse_whole_number(text: Column) -> Column:
     """A number without a fraction that fits 64 bits, such as '3', '3.0' or '3e2'; null for other text."""
     nearest = parse_number(text)
     exact = text.try_cast("decimal(38, 18)")
-    spelt_out = (
-        F.when(nearest == 0, F.lit(0).cast("bigint"))
-        .when(F.abs(nearest).between(1, 1e19), F.when(exact % 1 == 0, exact.try_cast("bigint")))
-    )
+    is_zero = (nearest == 0) & ~text.rlike(r"\A[^eE]*[1-9]")
+    # Checking the size first keeps huge exponents away from the decimal cast, which is slow on them.
+    spelt_out = F.when(is_zero, 0).when(F.abs(nearest).between(1, 1e19) & (exact % 1 == 0), exact.try_cast("bigint"))
     return F.coalesce(parse_digits(text), spelt_out)
 
 

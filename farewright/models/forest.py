@@ -6,40 +6,30 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farewright.errors import BadInputError
-from farewright.functions.sql import column
 from farewright.operators.columns import require_columns
 from farewright.sources.versions import VersionedFolder
 
-_TAMED_SHARE = 0.002
-
 
 def fit_forest(
-    df: DataFrame, features: Sequence[str], label: str, seed: int, trees: int = 8, depth: int = 8
+    df: DataFrame, features: Sequence[str], label: str, seed: int, trees: int = 10, depth: int = 7
 ) -> PipelineModel:
     """Train on all rows. The model's `transform` adds `tree_prediction`.
 
-    All trees grow in the same passes, one per level. The most extreme labels are pulled in to the nearest
-    ordinary one first, so that a mistyped price can't claim a leaf of its own.
+    All trees grow in the same passes, one per level, where boosting would need that many for every tree.
     """
     require_columns(df, [*features, label])
-    limits = df.approxQuantile(label, [_TAMED_SHARE, 1 - _TAMED_SHARE], _TAMED_SHARE / 4)
-    if not limits:
-        raise BadInputError("There are no rows to learn from")
-    tamed = F.greatest(F.least(column(label), F.lit(limits[1])), F.lit(limits[0]))
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     forest = RandomForestRegressor(
         featuresCol="_features",
-        labelCol="_label",
+        labelCol=label,
         predictionCol="tree_prediction",
         numTrees=trees,
         maxDepth=depth,
-        featureSubsetStrategy="0.7",
+        featureSubsetStrategy="0.5",
         seed=seed,
     )
-    return PipelineModel([assembler, forest.fit(assembler.transform(df.withColumn("_label", tamed)))])
+    return PipelineModel([assembler, forest.fit(assembler.transform(df))])
 
 
 class ForestStore(VersionedFolder):

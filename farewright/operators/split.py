@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
 from farewright.errors import BadInputError
+from farewright.functions.missing import is_floating
 from farewright.functions.sql import number, quoted
 from farewright.operators.ranking import keys_at_ranks
 from farewright.operators.sizes import shuffle_partitions
@@ -66,8 +68,7 @@ def _draw_tickets(df: DataFrame, seed: int) -> DataFrame:
     own. Very many copies of a row are written out by many tasks, so they never meet in one place.
     """
     names = [quoted(name) for name in df.columns]
-    # Spark's hashes skip nulls, so each value comes with whether it is null.
-    drawn = ", ".join([number(seed), *(f"{name}, isnull({name})" for name in names), "_copy"])
+    drawn = ", ".join([number(seed), *map(_hashed_form, df.schema), "_copy"])
 
     def write_out(runs: DataFrame) -> DataFrame:
         numbers = f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK}, _copies) - 1)) AS _copy"
@@ -80,3 +81,17 @@ def _draw_tickets(df: DataFrame, seed: int) -> DataFrame:
         return first_runs
     starts = f"explode(sequence({_COPIES_PER_TASK}L, _copies - 1, {_COPIES_PER_TASK})) AS _first"
     return first_runs.union(write_out(crowded.selectExpr("*", starts).repartition(shuffle_partitions(df))))
+
+
+def _hashed_form(field: StructField) -> str:
+    """SQL for a value as it is hashed. A whole number hashes alike whichever type its column was read as.
+
+    Spark's hashes skip nulls, so each value comes with whether it is null.
+    """
+    name = value = quoted(field.name)
+    if isinstance(field.dataType, IntegralType):
+        value = f"BIGINT({name})"
+    elif is_floating(field):
+        whole = f"try_cast({name} AS BIGINT)"
+        value = f"{whole}, IF({name} = {whole}, NULL, DOUBLE({name}))"
+    return f"{value}, isnull({name})"

@@ -1,5 +1,6 @@
 """Parquet tables, which carry typed rows from one job to the next, and small tables of results."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql.types import StructType
 from farewright.errors import BadInputError
 from farewright.sources.location import Location
 
-_TABLE_FILE_PREFIXES = ("part-", "_", ".")
+# What a stored table's folder holds: data files, markers, checksums, and the leftovers of a cut-off write.
+_TABLE_FILE = re.compile(r"part-\d+-.*\.parquet|_[A-Z_]+|\..*\.crc|_temporary|__magic.*")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +26,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     A path that holds anything but a table's own files is refused, so a mistyped path costs no data.
     """
     target = Location(df.sparkSession, path)
-    foreign = [name for name in target.names() if not name.startswith(_TABLE_FILE_PREFIXES)]
+    foreign = [name for name in target.names() if not _TABLE_FILE.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} is not a stored table: it holds {foreign[0]}")
     df.write.mode("overwrite").parquet(path)

@@ -7,6 +7,7 @@ import pytest
 
 from farewright.plans.inputs import BUNDLES
 from farewright.session import build_session
+from farewright.sources.tables import small_table
 from tests.support.awkward_market import awkward_tables, write_market
 from tests.support.brute_force import read_bundle
 
@@ -78,3 +79,9 @@ def as_if_large(settings):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Build a table from its columns, written as in SQL, and its rows."""
+    return lambda columns, rows=(): small_table(spark, rows, columns)
