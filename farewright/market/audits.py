@@ -18,8 +18,8 @@ from farewright.operators.profile import count_by, gap_bits, repeated_keys
 def repeated_ids(table: DataFrame, referring: DataFrame, foreign_key: str) -> DataFrame:
     """The ids that a table lists more than once, with the `referring_rows` that each would multiply."""
     require_columns(referring, [foreign_key])
-    references = count_by(referring, [F.col(foreign_key).alias("id")], "referring_rows")
-    return repeated_keys(table, "id").join(references, "id", "left").fillna({"referring_rows": 0})
+    mentions = count_by(referring, [F.col(foreign_key).alias("id")], "referring_rows")
+    return repeated_keys(table, "id").join(mentions, "id", "left").fillna({"referring_rows": 0})
 
 
 def row_loss_by_column(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -70,7 +70,9 @@ def shuttle_coverage(shuttles: DataFrame, companies: DataFrame, reviews: DataFra
     require_columns(shuttles, ["id", "company_id"], "shuttles")
     require_columns(companies, ["id"], "companies")
     require_columns(reviews, ["shuttle_id"], "reviews")
-    owners = companies.groupBy(F.col("id").alias("owner")).agg(F.count_if(all_present(companies.schema)).alias("owners"))
+    owners = companies.groupBy(F.col("id").alias("owner")).agg(
+        F.count_if(all_present(companies.schema)).alias("owners")
+    )
     listed = shuttles.where("id IS NOT NULL").select(
         F.col("id").alias("shuttle_id"), "company_id", all_present(shuttles.schema).alias("complete")
     )

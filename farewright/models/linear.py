@@ -63,7 +63,7 @@ def predict_with_each(models: Sequence[LinearModel], df: DataFrame) -> DataFrame
     """Each row once per model, with `model_index` and `prediction`."""
 
     def spread(predicted: DataFrame, names: list[str]) -> DataFrame:
-        return predicted.selectExpr("*", f"posexplode(array({', '.join(names)})) AS (model_index, prediction)").drop(*names)
+        return predicted.select("*", F.posexplode(F.array(*names)).alias("model_index", "prediction")).drop(*names)
 
     return share_scans(models, df, spread)
 

@@ -19,6 +19,8 @@ from farewright.sources.tables import collect_small
 
 # Sums of squares lose about this factor of precision when a column's squared mean dwarfs its variance.
 _TOLERATED_CANCELLATION = 1e3
+# The sums of more columns than this don't fit Spark's limit of 100 fields for generated code.
+_MAX_COLUMNS_AT_ONCE = 10
 _MAX_COLLECTED_GROUPS = 10_000
 
 
@@ -104,19 +106,46 @@ def moment_sums(
         *(f"coalesce({as_double(columns[i])} - {origin[i]}, DOUBLE('nan')) AS x{i}" for i in places),
         *(f"{quoted(name)} AS v{i}" for i, name in spread.items()),
     )
+    variances = [f"v{i}" if i in spread else "0D" for i in places]
+    return (_sum_at_once if len(columns) <= _MAX_COLUMNS_AT_ONCE else _sum_by_column)(values, groups, variances)
+
+
+def _sum_at_once(values: DataFrame, groups: list[str], variances: list[str]) -> DataFrame:
+    """One aggregate per pair of columns."""
+    places = range(len(variances))
     sums = [
         "sum(w)",
-        *(f"DOUBLE(min(x{i}) < max(x{i}){f' OR max(v{i}) > 0' if i in spread else ''})" for i in places),
-        *(f"IF(min(x{i}) = max(x{i}), sum(w) * min(x{i}), sum(w * x{i}))" for i in places),
-        *(
-            f"sum(w * (x{i} * x{j}{f' + v{i}' if i == j and i in spread else ''}))"
-            for i in places
-            for j in places[i:]
-        ),
+        *(_varies(f"x{i}", variances[i]) for i in places),
+        *(_total(f"x{i}") for i in places),
+        *(f"sum(w * (x{i} * x{j}{f' + {variances[i]}' if i == j else ''}))" for i in places for j in places[i:]),
     ]
     return values.groupBy(*groups).agg(F.expr(f"array({', '.join(sums)}) AS sums"))
 
 
+def _sum_by_column(values: DataFrame, groups: list[str], variances: list[str]) -> DataFrame:
+    """The same sums with each column as a group of its own, so that the plan grows only linearly with width."""
+    places = range(len(variances))
+    cells = ", ".join(f"x{i}" for i in places)
+    spread = " ".join(f"WHEN {i} THEN {variance}" for i, variance in enumerate(variances))
+    lines = values.selectExpr("*", f"posexplode(array({cells})) AS (i, x)").selectExpr("*", f"CASE i {spread} END AS v")
+    products = ", ".join(f"sum(w * (x * x{j})) + IF(i = {j}, sum(w * v), 0)" for j in places)
+    line = f"""struct(i, sum(w) AS weight, {_varies("x", "v")} AS varies, {_total("x")} AS total,
+                      slice(array({products}), i + 1, {len(places)}) AS products) AS line"""
+    gathered = lines.groupBy(*groups, "i").agg(F.expr(line)).groupBy(*groups)
+    return gathered.agg(F.sort_array(F.collect_list("line")).alias("lines")).selectExpr(
+        *groups, "concat(array(get(lines.weight, 0)), lines.varies, lines.total, flatten(lines.products)) AS sums"
+    )
+
+
+def _varies(value: str, variance: str) -> str:
+    return f"DOUBLE(min({value}) < max({value}) OR max({variance}) > 0)"
+
+
+def _total(value: str) -> str:
+    """The weighted sum. That of a constant is worked out in one step, so that its mean comes out true."""
+    return f"IF(min({value}) = max({value}), sum(w) * min({value}), sum(w * {value}))"
+
+
 def measure(df: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of a table. No rows, or a null, NaN or infinite value, is an error."""
     found = measure_groups(df, columns, None)

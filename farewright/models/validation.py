@@ -55,7 +55,8 @@ def evaluate_each(models: Sequence[LinearModel], df: DataFrame, label: str) -> D
     def score(predicted: DataFrame, names: list[str]) -> DataFrame:
         each = F.array(*(F.struct(*metrics.scores(label, name)) for name in names))
         totals = predicted.agg(F.count("*").alias("rows"), each.alias("each")).where("rows > 0")
-        return totals.selectExpr("rows", "posexplode(each) AS (model_index, own)").select("model_index", "rows", "own.*")
+        per_model = totals.selectExpr("rows", "posexplode(each) AS (model_index, own)")
+        return per_model.select("model_index", "rows", "own.*")
 
     return share_scans(models, df, score)
 

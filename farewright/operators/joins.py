@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from farewright.functions.sql import column, quoted
 from farewright.operators.columns import require_columns, select_columns
-from farewright.operators.sizes import estimated_bytes, fits_broadcast, fits_one_task, shuffle_partitions
+from farewright.operators.sizes import estimated_bytes, fits_broadcast, shuffle_partitions, tasks_needed
 from farewright.sources.tables import small_table
 
 # What a column name found on both sides of a join ends in: the left side's, then the right side's.
@@ -77,7 +77,7 @@ def balanced_join(
     if fits_broadcast(few):
         return many.join(F.broadcast(few), matches, how)
     sampled, sampled_key = source or (many, many_key)
-    hot_keys = None if sampled.isStreaming or fits_one_task(sampled) else _hot_keys(sampled, sampled_key)
+    hot_keys = None if sampled.isStreaming or tasks_needed(sampled) == 1 else _hot_keys(sampled, sampled_key)
     if hot_keys is None:
         return many.join(few, matches, how)
 

@@ -58,7 +58,8 @@ def audit_join_keys(left: DataFrame, right: DataFrame, left_on: str, right_on: s
     """One row on what an inner join would do, without doing it. Null keys match nothing."""
     require_columns(left, [left_on], "The left table")
     require_columns(right, [right_on], "The right table")
-    keys = left.selectExpr(f"{quoted(left_on)} AS key", "true AS is_left").union(right.selectExpr(quoted(right_on), "false"))
+    left_keys = left.selectExpr(f"{quoted(left_on)} AS key", "true AS is_left")
+    keys = left_keys.union(right.selectExpr(quoted(right_on), "false"))
     counts = keys.groupBy("key").agg(F.expr("count_if(is_left) AS l"), F.expr("count_if(NOT is_left) AS r"))
     figures = {
         "left_rows": "sum(l)",

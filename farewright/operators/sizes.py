@@ -16,12 +16,12 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether the whole table is no larger than one shuffle partition is meant to be."""
+def tasks_needed(df: DataFrame) -> int:
+    """How many shuffle partitions of the size that the session aims for the table would fill."""
     spark = df.sparkSession
     sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
-    limit = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return _UNPACKING_FACTOR * estimated_bytes(df) <= sizes.byteStringAsBytes(limit)
+    partition_bytes = sizes.byteStringAsBytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    return _UNPACKING_FACTOR * estimated_bytes(df) // partition_bytes + 1
 
 
 def shuffle_partitions(df: DataFrame) -> int:

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from farewright.jobs.refresh import ModelInputTable
 from farewright.market import cleaning
 from farewright.operators.changes import arrival_batches
+from farewright.operators.sizes import shuffle_partitions, tasks_needed
 from farewright.plans.inputs import REPLAY_BATCHES, Market
 from farewright.sources.bundles import unpack_bundle, with_bundled_names
 from farewright.sources.scratch import scratch_folder
 from farewright.sources.updated_table import UpdatedTable
+from farewright.streaming.base import StreamJob
 from farewright.streaming.ingest import ModelInputStream, WorkbookIngest
 from farewright.streaming.offers import DailyError, OfferScoring, RunningFit
 from farewright.streaming.reports import LiveCapacity, RollingConfusion
@@ -52,7 +54,7 @@ def model_input_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows of all shuttle workbooks, each file loaded once as it arrived in a watched folder."""
-    job = WorkbookIngest(spark, *_folders(spark))
+    job = WorkbookIngest(spark, scratch_folder(spark, "landing"), scratch_folder(spark, "stream"))
     for workbooks in _deliveries(Market(spark, data_dir), "shuttle_files"):
         unpack_bundle(workbooks, "file_bytes", job.source)
         job.catch_up()
@@ -63,41 +65,44 @@ def stream_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input, appended to as the reviews arrived."""
     market = Market(spark, data_dir)
     shuttles, companies, _ = market.cleaned()
-    return ModelInputStream(spark, *_folders(spark), shuttles, companies).replay(_deliveries(market, "reviews"))
+    return _replay(market, "reviews", ModelInputStream, shuttles, companies)
 
 
 def stream_offer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's price from the latest model, given once on arrival despite repeated deliveries."""
     market = Market(spark, data_dir)
-    return OfferScoring(spark, *_folders(spark), market.registry().load()).replay(_deliveries(market, "offers"))
+    return _replay(market, "offers", OfferScoring, market.registry().load())
 
 
 def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's scores per day, with late offers counted for the day they were made."""
     market = Market(spark, data_dir)
-    return DailyError(spark, *_folders(spark), market.registry().load()).replay(_deliveries(market, "offers"))
+    return _replay(market, "offers", DailyError, market.registry().load())
 
 
 def stream_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price model published last by a stream that learns from every complete offer."""
-    return RunningFit(spark, *_folders(spark)).replay(_deliveries(Market(spark, data_dir), "offers"))
+    return _replay(Market(spark, data_dir), "offers", RunningFit)
 
 
 def stream_capacity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capacity report after listings were changed, added and withdrawn."""
     market = Market(spark, data_dir)
-    job = LiveCapacity(spark, *_folders(spark), market.table("shuttles"))
-    return job.replay(_deliveries(market, "shuttle_updates"))
+    return _replay(market, "shuttle_updates", LiveCapacity, market.table("shuttles"))
 
 
 def stream_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of label pairs in every window of seven UTC days."""
-    return RollingConfusion(spark, *_folders(spark)).replay(_deliveries(Market(spark, data_dir), "label_pairs"))
+    return _replay(Market(spark, data_dir), "label_pairs", RollingConfusion)
 
 
 def _deliveries(market: Market, table: str, count: int = REPLAY_BATCHES) -> list[DataFrame]:
     return arrival_batches(market.table(table), _ARRIVAL_ORDER[table], count)
 
 
-def _folders(spark: SparkSession) -> tuple[str, str]:
-    return scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
+def _replay(market: Market, table: str, job_type: type[StreamJob], *arguments) -> DataFrame:
+    """Run a table through a new streaming job, with no more state partitions than its size calls for."""
+    spark, history = market.spark, market.table(table)
+    partitions = min(shuffle_partitions(history), max(tasks_needed(history), spark.sparkContext.defaultParallelism))
+    folders = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
+    return job_type(spark, *folders, *arguments, state_partitions=partitions).replay(_deliveries(market, table))

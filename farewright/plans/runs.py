@@ -74,7 +74,8 @@ def job_report(spark: SparkSession, data_dir: str) -> DataFrame:
         CAPACITY_BY_TYPE: bars.unpivot("shuttle_type", "passenger_capacity", "measure", "mean"),
         CONFUSION_MATRIX: matrix.selectExpr("STRING(actual)", "STRING(predicted)", "DOUBLE(pair_count)"),
     }
-    return stack_tables("report", {name: df.toDF("row_label", "column_label", "cell_value") for name, df in cells.items()})
+    columns = ("row_label", "column_label", "cell_value")
+    return stack_tables("report", {name: report.toDF(*columns) for name, report in cells.items()})
 
 
 def job_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,10 @@ def job_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     market.registry().copy_to(models)
     features = load_parameters().features
     contest = retrain_and_promote(models, market.condensed_model_input(), market.table("offers"), features)
-    contenders = [("candidate", *contest.candidate, contest.promoted), ("current", *contest.current, not contest.promoted)]
+    contenders = [
+        ("candidate", *contest.candidate, contest.promoted),
+        ("current", *contest.current, not contest.promoted),
+    ]
     return small_table(spark, contenders, f"contender string, offer_count bigint, {SCORE_COLUMNS}, chosen boolean")
 
 

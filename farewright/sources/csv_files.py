@@ -7,31 +7,33 @@ the quotes before them (Ge and others, SIGMOD 2019), and every file is read by i
 
 import csv
 import io
-from collections.abc import Iterator
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farewright.sources import records
+from farewright.sources import entries
+from farewright.sources.entries import Wanted
 from farewright.sources.inference import read_inferred
-from farewright.sources.raw_files import file_opener, list_files, share_out
-from farewright.sources.records import BAD_ENCODING, SURPLUS_FIELDS, Entry, RawTable, Wanted, entry_batches
+from farewright.sources.raw_files import list_files, open_each, share_out
+from farewright.sources.records import RawTable, read_declared
 from farewright.sources.tables import small_table
 
 PIECE_BYTES = 32 * 1024 * 1024
 
 _PIECE_COLUMNS = "file_name string, path string, start bigint, stop bigint"
-_MAX_FIELD_LENGTH = 2**31 - 1
+_MAX_LENGTH = 2**31 - 1
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> RawTable:
     """Read a CSV file, or a folder of them, as one table. Without a schema, types are inferred."""
     if schema is None:
         return read_inferred(spark, path, csv_entries)
-    return records.read_declared(spark, path, schema, csv_entries)
+    return read_declared(spark, path, schema, csv_entries)
 
 
 def csv_entries(spark: SparkSession, path: str, wanted: Wanted, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -48,34 +50,21 @@ def csv_entries(spark: SparkSession, path: str, wanted: Wanted, piece_bytes: int
     if cut:
         rough = share_out(small_table(spark, cut, _PIECE_COLUMNS), [piece_bytes] * len(cut), 4 * PIECE_BYTES)
         pieces = pieces.union(_align_with_records(rough))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Entry]:
-        csv.field_size_limit(_MAX_FIELD_LENGTH)
-        open_file = file_opener()
-        for batch in batches:
-            for piece in batch.to_pylist():
-                with open_file(piece["path"]) as file:
-                    yield from _read_piece(file, piece["file_name"], piece["start"], piece["stop"], wanted)
-
     pieces = share_out(pieces, [stop - start for _, _, start, stop in whole + cut], PIECE_BYTES)
-    return pieces.mapInArrow(lambda batches: entry_batches(read(batches)), records.ENTRY_COLUMNS)
+    return entries.decode_files(pieces, wanted, _read_piece)
 
 
 def _align_with_records(pieces: DataFrame) -> DataFrame:
     """Move each cut forward to the next line break that has an even number of quotes before it."""
+    schema = StructType.fromDDL(f"{_PIECE_COLUMNS}, quotes bigint, after_even bigint, after_odd bigint")
+    arrow_schema = to_arrow_schema(schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_file = file_opener()
-        for batch in batches:
-            found = []
-            for piece in batch.to_pylist():
-                with open_file(piece["path"]) as file:
-                    found.append(_count_quotes(file.read_at(piece["stop"] - piece["start"], piece["start"])))
-            for name, values in zip(("quotes", "after_even", "after_odd"), zip(*found)):
-                batch = batch.append_column(name, pa.array(values, pa.int64()))
-            yield batch
-
-    counted = pieces.mapInArrow(count, f"{_PIECE_COLUMNS}, quotes bigint, after_even bigint, after_odd bigint")
+        for file, piece in open_each(batches):
+            found = _count_quotes(file.read_at(piece["stop"] - piece["start"], piece["start"]))
+            yield pa.record_batch([[value] for value in (*piece.values(), *found)], schema=arrow_schema)
+
+    counted = pieces.mapInArrow(count, schema)
     in_file = Window.partitionBy("path")
     in_order = in_file.orderBy("start")
     placed = counted.withColumns(
@@ -98,34 +87,60 @@ def _count_quotes(data: bytes) -> tuple[int, int | None, int | None]:
     return data.count(b'"'), *line_starts
 
 
-def _read_piece(file: pa.NativeFile, name: str, start: int, stop: int, wanted: Wanted) -> Iterator[Entry]:
+def _read_piece(file: pa.NativeFile, piece: dict, wanted: Wanted) -> Iterator[pa.Table]:
     """The entries of one piece. The piece that starts a file also gives its header."""
     header, header_end = _read_header(file)
-    reason = wanted.judge(header)
-    if start == 0:
-        yield name, True, reason, header
-    start = max(start, header_end)
-    if reason or not wanted.columns or start >= stop:
+    if piece["start"] == 0:
+        yield wanted.header_entry(header)
+    start, places = max(piece["start"], header_end), wanted.places(header)
+    if not places or start >= piece["stop"]:
         return
-    data = file.read_at(stop - start, start)
+    # Starting at the line break before the piece keeps its first character from passing as a byte order mark.
+    data = file.read_at(piece["stop"] - start + 1, start - 1)
     try:
-        text, damaged = data.decode(), False
-    except UnicodeDecodeError:
-        text, damaged = data.decode(errors="surrogateescape"), True
-    places, width = wanted.places(header), len(header)
-    in_order = places == list(range(width))
-    for fields in csv.reader(io.StringIO(text, newline="")):
-        if damaged and (mended := [field.encode(errors="replace").decode() for field in fields]) != fields:
-            yield name, False, BAD_ENCODING, mended
-        elif in_order and len(fields) == width:
-            yield name, False, None, fields
-        elif len(fields) > width:
-            yield name, False, SURPLUS_FIELDS, fields
-        elif fields:
-            yield name, False, None, list(map(dict(enumerate(fields)).get, places))
-
-
-def _read_header(file: BinaryIO) -> tuple[list[str] | None, int]:
+        regular, others = _parse_regular(data, len(header))
+        yield regular.select(list(places.values())).rename_columns(list(places))
+    except (pa.ArrowInvalid, UnicodeDecodeError):
+        others = data.decode(errors="surrogateescape")
+
+    fitting, surplus, damaged = [], [], []
+    for fields in _records(io.StringIO(others, newline="")):
+        if (mended := [field.encode(errors="replace").decode() for field in fields]) != fields:
+            damaged.append(mended)
+        elif len(fields) > len(header):
+            surplus.append(fields)
+        else:
+            fitting.append(dict(enumerate(fields)))
+    yield entries.record_entries(fitting, places)
+    yield entries.rejected_entries(entries.SURPLUS_FIELDS, surplus)
+    yield entries.rejected_entries(entries.BAD_ENCODING, damaged)
+
+
+def _parse_regular(data: bytes, width: int) -> tuple[pa.Table, str]:
+    """The records with exactly `width` fields, cut up by Arrow, and the text of the rest. Needs UTF-8."""
+    text = data.decode()
+    names, others = [str(place) for place in range(width)], []
+
+    def set_aside(record: arrow_csv.InvalidRow) -> str:
+        others.append(record.text)
+        return "skip"
+
+    regular = arrow_csv.read_csv(
+        pa.BufferReader(data),
+        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=min(len(data), _MAX_LENGTH)),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
+    )
+    # Arrow drops a record's line end, although it is part of the field if a quote was never closed.
+    return regular, "\n".join(others).rstrip("\r\n") + text[len(text.rstrip("\r\n")) :]
+
+
+def _records(lines: Iterable[str]) -> Iterator[list[str]]:
+    csv.field_size_limit(_MAX_LENGTH)
+    return filter(None, csv.reader(lines))
+
+
+def _read_header(file: pa.NativeFile) -> tuple[list[str] | None, int]:
     """The first record that isn't an empty line, or None if there is none in UTF-8, and where it ends."""
     lines = io.TextIOWrapper(file, encoding="latin-1", newline="")
     end = 0
@@ -137,7 +152,7 @@ def _read_header(file: BinaryIO) -> tuple[list[str] | None, int]:
             yield line.encode("latin-1").decode(encoding)
 
     try:
-        header = next(filter(None, csv.reader(decoded())), None)
+        header = next(_records(decoded()), None)
     except UnicodeDecodeError:
         header = None
     lines.detach()

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from farewright.functions import text
-from farewright.sources.records import FileFormat, RawTable, Wanted
+from farewright.sources.entries import FileFormat, Wanted
+from farewright.sources.records import RawTable
 from farewright.sources.tables import collect_small, small_table
 
 _MAX_COLUMNS = 16_384
@@ -21,9 +22,9 @@ def infer_types(spark: SparkSession, path: str, file_format: FileFormat) -> Data
     The type is the first of bigint, double, boolean and string that fits every value, so one odd value
     anywhere decides it. Gaps change nothing, and a column without values is double.
     """
-    names = _column_names(spark, path, file_format)
-    records = file_format(spark, path, Wanted(names)).where("NOT is_header AND reason IS NULL")
-    cells = records.selectExpr("posexplode(cells) AS (place, cell)")
+    wanted = Wanted(_column_names(spark, path, file_format))
+    records = file_format(spark, path, wanted)
+    cells = records.select(F.posexplode(F.array(*wanted.texts).cast("array<string>")).alias("place", "cell"))
     cell = F.col("cell")
     kind = (
         F.when(text.parse_digits(cell).isNotNull(), _WHOLE)
@@ -34,7 +35,7 @@ def infer_types(spark: SparkSession, path: str, file_format: FileFormat) -> Data
     values = cells.where(text.null_if_missing(cell).isNotNull())
     seen = values.groupBy("place").agg(F.bit_or(kind).alias("kinds"), F.count("*").alias("value_count"))
     return (
-        small_table(spark, enumerate(names), "place int, column_name string")
+        small_table(spark, enumerate(wanted.columns), "place int, column_name string")
         .join(seen, "place", "left")
         .selectExpr(
             "column_name",

@@ -2,8 +2,10 @@
 
 import math
 import re
+from collections.abc import Iterable, Iterator
 from functools import cache
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,16 +26,15 @@ def resolve(qualified_path: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
-def file_opener():
-    """A function that opens files for random access, connecting to each folder's store only once."""
+def open_each(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.NativeFile, dict]]:
+    """Each row of a task with the file at its `path` opened. A folder's store is connected to only once."""
     resolve_folder = cache(resolve)
-
-    def open_file(qualified_path: str):
-        folder, _, name = qualified_path.rpartition("/")
-        system, path = resolve_folder(folder + "/")
-        return system.open_input_file(path + name)
-
-    return open_file
+    for batch in batches:
+        for row in batch.to_pylist():
+            folder, _, name = row["path"].rpartition("/")
+            system, path = resolve_folder(folder + "/")
+            with system.open_input_file(path + name) as file:
+                yield file, row
 
 
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:

@@ -1,78 +1,21 @@
-"""From the text cells of raw files to typed rows, rejects and audits, alike for every file format.
+"""From the entries of raw files to typed rows, rejects and audits, by Spark expressions alone."""
 
-A format only has to cut files into cells. It yields *entries*: one for each file's header, with the cells
-as found, and one for each record, with the cells in the order of the wanted columns. Missing values,
-types and reasons for rejection are then worked out here, by Spark expressions.
-"""
-
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
-from typing import Protocol
+from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
 from farewright.errors import BadInputError, MissingColumnError
 from farewright.functions import text
 from farewright.functions.sql import quoted
+from farewright.sources.entries import MISSING_COLUMNS, UNFIT_VALUE, FileFormat, Wanted
 from farewright.sources.scratch import materialize
 from farewright.sources.tables import write_table
 
-ENTRY_COLUMNS = "file_name string, is_header boolean, reason string, cells array<string>"
-Entry = tuple[str, bool, str | None, Sequence[str | None] | None]
-
-# Why a whole file is rejected.
-UNREADABLE = "unreadable"
-MISSING_COLUMNS = "missing_columns"
-# Why a single record is rejected.
-SURPLUS_FIELDS = "surplus_fields"
-BAD_ENCODING = "bad_encoding"
-UNFIT_VALUE = "unfit_value"
-
-_ENTRY_SCHEMA = pa.schema(
-    {"file_name": pa.string(), "is_header": pa.bool_(), "reason": pa.string(), "cells": pa.list_(pa.string())}
-)
-_ENTRIES_PER_BATCH = 4096
-_PARSERS = {
-    StringType(): lambda cell: cell,
-    LongType(): text.parse_whole_number,
-    DoubleType(): text.parse_number,
-    BooleanType(): text.parse_boolean,
-}
-
-
-@dataclass(frozen=True)
-class Wanted:
-    """The columns to pick from each file by header name, and those without which a file is rejected."""
-
-    columns: Sequence[str] = ()
-    required: Sequence[str] = ()
-
-    def judge(self, header: Sequence[str | None] | None) -> str | None:
-        """Why a file with this header is rejected, if it is."""
-        if not header:
-            return UNREADABLE
-        return None if set(self.required) <= set(header) else MISSING_COLUMNS
-
-    def places(self, header: Sequence[str | None]) -> list[int | None]:
-        """Where each wanted column first stands in the header."""
-        return [header.index(name) if name in header else None for name in self.columns]
-
-
-class FileFormat(Protocol):
-    """Cuts the files at a path into entries. Asked for no columns, it reads only the headers."""
-
-    def __call__(self, spark: SparkSession, path: str, wanted: Wanted) -> DataFrame: ...
-
-
-def entry_batches(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:
-    """Hand entries from a task back to Spark, a bounded number at a time."""
-    entries = iter(entries)
-    while some := list(islice(entries, _ENTRIES_PER_BATCH)):
-        yield pa.record_batch([list(values) for values in zip(*some)], schema=_ENTRY_SCHEMA)
+_PARSERS = {LongType(): text.parse_whole_number, DoubleType(): text.parse_number, BooleanType(): text.parse_boolean}
 
 
 @dataclass(frozen=True)
@@ -83,24 +26,29 @@ class RawTable:
     columns: Sequence[str]
 
     @classmethod
-    def from_entries(cls, entries: DataFrame, schema: StructType) -> "RawTable":
+    def from_entries(cls, entries: DataFrame, schema: StructType) -> Self:
         """Type the cells. A record is rejected if a value, other than a missing one, doesn't fit its column."""
-        places = range(len(schema))
-        cells = entries.selectExpr("*", "IF(is_header OR reason IS NOT NULL, NULL, cells) AS record")
-        texts = cells.withColumns({f"text{i}": text.null_if_missing(F.expr(f"record[{i}]")) for i in places})
-        values = texts.withColumns({f"value{i}": _parse(F.col(f"text{i}"), schema[i].dataType) for i in places})
-        unfit = (F.when(F.expr(f"text{i} IS NOT NULL AND value{i} IS NULL"), schema[i].name) for i in places)
+        cells = Wanted(schema.names).texts
+        texts = entries.withColumns({f"{cell}_value": text.null_if_missing(F.col(cell)) for cell in cells})
+        parsed, unfit = {}, []
+        for cell, field in zip(cells, schema):
+            if field.dataType != StringType():
+                value = F.col(f"{cell}_value")
+                parsed |= {f"{cell}_given": value.isNotNull(), f"{cell}_value": _parse(value, field.dataType)}
+                unfit.append(F.when(F.expr(f"{cell}_given AND {cell}_value IS NULL"), field.name))
         absent = F.array_join(F.array_except(F.lit(schema.names).cast("array<string>"), "cells"), ",")
         faults = F.when(F.col("reason") == MISSING_COLUMNS, absent).otherwise(F.concat_ws(",", *unfit))
-        typed = values.withColumn("faults", faults).selectExpr(
-            "file_name AS _file_name",
-            "is_header AS _is_header",
-            f"coalesce(reason, IF(faults = '', NULL, '{UNFIT_VALUE}')) AS _reason",
-            "IF(faults = '', NULL, faults) AS _faults",
-            "IF(reason IS NULL AND faults = '', NULL, cells) AS _cells",
-            *(f"value{i} AS {quoted(schema[i].name)}" for i in places),
-        )
-        return cls(typed, schema.names)
+        columns = {
+            "_file_name": "file_name",
+            "_is_header": "is_header",
+            "_reason": f"coalesce(reason, IF(faults = '', NULL, '{UNFIT_VALUE}'))",
+            "_faults": "IF(faults = '', NULL, faults)",
+            "_cells": f"CASE WHEN reason IS NOT NULL THEN cells WHEN faults <> '' THEN array({', '.join(cells)}) END",
+            **{quoted(name): f"{cell}_value" for cell, name in zip(cells, schema.names)},
+        }
+        # A filter stops at a generator. Below it, Spark would repeat all the parsing inside the filter.
+        typed = f"stack(1, {', '.join(columns.values())}) AS ({', '.join(columns)})"
+        return cls(texts.withColumns(parsed).withColumn("faults", faults).selectExpr(typed), schema.names)
 
     def accepted(self, file_name: bool = False) -> DataFrame:
         """The typed rows, repeats kept, led by the name of their file if asked."""
@@ -130,7 +78,7 @@ class RawTable:
             F.expr("count_if(NOT _is_header AND _reason IS NOT NULL) AS rejected_records"),
         )
 
-    def set_rejects_aside(self, path: str, strict: bool = False) -> "RawTable":
+    def set_rejects_aside(self, path: str, strict: bool = False) -> Self:
         """Decode the files once and for all, and store the rejects. If `strict`, any reject is an error."""
         decoded = replace(self, entries=materialize(self.entries))
         rejects = write_table(decoded.rejected(), path)
@@ -146,5 +94,5 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, file_forma
     return RawTable.from_entries(file_format(spark, path, Wanted(schema.names, schema.names)), schema)
 
 
-def _parse(cell: Column, data_type) -> Column:
+def _parse(cell: Column, data_type: DataType) -> Column:
     return _PARSERS[data_type](cell) if data_type in _PARSERS else cell.try_cast(data_type)

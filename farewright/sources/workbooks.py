@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farewright.sources import records
+from farewright.sources.entries import Wanted, decode_files, record_entries
 from farewright.sources.inference import read_inferred
-from farewright.sources.raw_files import file_opener, list_files, share_out
-from farewright.sources.records import Entry, RawTable, Wanted, entry_batches
+from farewright.sources.raw_files import list_files, share_out
+from farewright.sources.records import RawTable, read_declared
 from farewright.sources.tables import small_table
 from farewright.sources.xlsx import first_sheet_rows
 
@@ -22,7 +22,7 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType | None = N
     """Read the first sheet of a workbook, or of a folder of them. Without a schema, types are inferred."""
     if schema is None:
         return read_inferred(spark, path, workbook_entries)
-    return records.read_declared(spark, path, schema, workbook_entries)
+    return read_declared(spark, path, schema, workbook_entries)
 
 
 def workbook_entries(spark: SparkSession, path: str, wanted: Wanted) -> DataFrame:
@@ -34,19 +34,11 @@ def workbook_entries(spark: SparkSession, path: str, wanted: Wanted) -> DataFram
 
 def decode_workbooks(files: DataFrame, wanted: Wanted) -> DataFrame:
     """The headers and rows of the workbooks that a table or stream names by `file_name` and `path`."""
+    return decode_files(files.select("file_name", "path"), wanted, _read_workbook)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Entry]:
-        open_file = file_opener()
-        for batch in batches:
-            for name, path in zip(batch["file_name"].to_pylist(), batch["path"].to_pylist()):
-                with open_file(path) as file:
-                    first, *rows = first_sheet_rows(io.BytesIO(file.read())) or [{}]
-                header = [first.get(place) for place in range(max(first) + 1)] if first else None
-                reason = wanted.judge(header)
-                yield name, True, reason, header
-                if not reason and wanted.columns:
-                    places = wanted.places(header)
-                    yield from ((name, False, None, list(map(row.get, places))) for row in rows)
-
-    named = files.select("file_name", "path")
-    return named.mapInArrow(lambda batches: entry_batches(read(batches)), records.ENTRY_COLUMNS)
+
+def _read_workbook(file: pa.NativeFile, _row: dict, wanted: Wanted) -> Iterator[pa.Table]:
+    first, *rows = first_sheet_rows(io.BytesIO(file.read())) or [{}]
+    header = [first.get(place) for place in range(max(first) + 1)] if first else None
+    yield wanted.header_entry(header)
+    yield record_entries(rows, wanted.places(header))

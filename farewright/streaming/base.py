@@ -18,7 +18,8 @@ _ANY_FILE_AGE = "36500d"
 class StreamJob(ABC):
     """A job that watches `source` and keeps its checkpoint and outputs in `folder`.
 
-    `bytes_per_batch` bounds a micro-batch; a backlog beyond it is worked off in several.
+    `bytes_per_batch` bounds a micro-batch; a backlog beyond it is worked off in several. `state_partitions`
+    defaults to the session's shuffle partitions, and can't be changed once the job has run.
     """
 
     spark: SparkSession
@@ -26,6 +27,7 @@ class StreamJob(ABC):
     folder: str
     _: KW_ONLY
     bytes_per_batch: int = 256 * 1024**3
+    state_partitions: int | None = None
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -80,4 +82,6 @@ class StreamJob(ABC):
         for name, value in (self._settings() | self.spark.conf.getAll).items():
             if inherited.get(name) != value:
                 session.conf.set(name, value)
+        if self.state_partitions:
+            session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
         return session

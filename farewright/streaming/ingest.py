@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farewright.market import cleaning, schemas
 from farewright.market.model_input import build_model_input
+from farewright.sources.entries import Wanted
 from farewright.sources.raw_files import OPENING_COST_BYTES
-from farewright.sources.records import RawTable, Wanted
+from farewright.sources.records import RawTable
 from farewright.sources.tables import read_table
 from farewright.sources.workbooks import WORKBOOK_BYTES_PER_TASK, decode_workbooks
 from farewright.streaming.base import StreamJob

@@ -40,6 +40,16 @@ def test_collinear_features_get_the_smallest_norm_and_constants_exactly_zero(col
     assert terms(model) == pytest.approx([1, 1, 2, 0]) and model.coefficients["same"] == 0
 
 
+def test_a_wide_condensed_table_gives_the_fit_of_its_rows(spark):
+    wide = [f"sin(key * {place}) AS x{place}" for place in range(40)]
+    rows = spark.range(3000).selectExpr("id % 500 AS key", "cos(id) + sin(id % 500) AS score")
+    full, condensed = (df.selectExpr("*", *wide, "sqrt(key) AS y") for df in (rows, condense(rows, "key", "score")))
+    features = full.columns[1:-1]
+    assert terms(fit_linear(condensed, features, "y")) == pytest.approx(fit(full.toPandas(), features, "y"), abs=1e-9)
+    with pytest.raises(BadInputError, match="no rows"):
+        fit_linear(full.where("key < 0"), features, "y")
+
+
 def test_one_row_gives_its_own_price(table):
     assert terms(fit_linear(table(ABY, [(1, 2, 30)]), ["a", "b"], "y")) == [30, 0, 0]
 
@@ -131,7 +141,8 @@ def test_group_indicators_share_what_a_group_level_feature_explains(spark, group
 def test_group_intercepts_absorb_a_group_level_feature(spark, groups):
     features = ["a", "level", "twin"]
     found = grouped.fit_group_intercepts(spark.createDataFrame(groups), "g", features, "y")
-    assert terms(found.shared) == pytest.approx(fit(groups - groups.groupby("g").transform("mean"), features, "y"), abs=1e-9)
+    within = groups - groups.groupby("g").transform("mean")
+    assert terms(found.shared) == pytest.approx(fit(within, features, "y"), abs=1e-9)
 
 
 def test_each_group_gets_its_own_model_wherever_it_lies(spark, groups, as_if_large):

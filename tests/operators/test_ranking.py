@@ -44,7 +44,8 @@ def test_running_totals_carry_over_from_range_to_range(table, as_if_large):
     def total(group: str, up_to: float) -> int:
         return sum(amount for other, place, amount in rows if other == group and place <= up_to)
 
-    totals = with_running_totals(table("g string, k int, n bigint", rows), ["k"], RunningTotal("sum", F.col("n"), ["g"]))
+    per_group = RunningTotal("sum", F.col("n"), ["g"])
+    totals = with_running_totals(table("g string, k int, n bigint", rows), ["k"], per_group)
     expected = [(g, k, total(g, k), total(g, k - 1), total(g, math.inf)) for g, k, _ in rows]
     assert_same_rows(totals.select("g", "k", "sum", "sum_before", "sum_total"), expected)
 

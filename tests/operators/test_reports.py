@@ -33,7 +33,8 @@ def test_wide_confusion_matrix_fills_absent_pairs_and_sorts_by_value(table):
 
 def test_confusion_matrix_of_very_many_classes(spark):
     cells = confusion_matrix(spark.range(2500).selectExpr("id % 3 AS truth", "id"), "truth", "id")
-    assert cells.selectExpr("count(*)", "count(DISTINCT actual, predicted)", "sum(pair_count)").first() == (7500, 7500, 2500)
+    sizes = cells.selectExpr("count(*)", "count(DISTINCT actual, predicted)", "sum(pair_count)")
+    assert sizes.first() == (7500, 7500, 2500)
 
 
 def test_class_scores_without_a_divisor_are_null(table):

@@ -30,7 +30,13 @@ NEED_TRAINING_ROWS = [
     fitting.tree_price_model,
     fitting.cross_validation,
 ]
-NEED_ROWS = [*NEED_TRAINING_ROWS, runs.job_all, runs.job_train_configured, preparation.train_test_split, evaluation.evaluate_model]
+NEED_ROWS = [
+    *NEED_TRAINING_ROWS,
+    runs.job_all,
+    runs.job_train_configured,
+    preparation.train_test_split,
+    evaluation.evaluate_model,
+]
 GIVE_NO_ROWS = [
     runs.job_prepare,
     ingestion.excel_scan,

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from farewright.errors import BadInputError
 from farewright.sources.csv_files import csv_entries, read_csv
-from farewright.sources.records import Wanted
+from farewright.sources.entries import Wanted
 from tests.support.compare import assert_same_rows
 
 
@@ -73,8 +73,20 @@ def test_a_file_cut_anywhere_gives_every_record_once(spark, tmp_path, piece_byte
     csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"])).writerows([[], header, *records])
     (tmp_path / "big.csv").write_bytes(text.getvalue().encode("utf-8-sig"))
     entries = csv_entries(spark, str(tmp_path / "big.csv"), Wanted(header, header), piece_bytes)
-    expected = [("big.csv", True, None, header), *(("big.csv", False, None, record) for record in records)]
-    assert_same_rows(entries, expected)
+    expected = [(True, None, header, None, None), *((False, None, None, *record) for record in records)]
+    assert_same_rows(entries, [("big.csv", *entry) for entry in expected])
+
+
+def test_random_files_are_cut_up_as_pythons_own_reader_does_even_with_broken_quoting(spark, tmp_path):
+    draw, expected = random.Random(1), []
+    for number in range(1500):
+        text = "a,b\n" + "".join(draw.choices(["x", "x", ",", ",", '"', "\n", "\r\n", " ", "\ufeff"], k=number % 25))
+        (tmp_path / str(number)).write_bytes(text.encode())
+        for fields in list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:]:
+            cells = (fields, None, None) if len(fields) > 2 else (None, *[*fields, None][:2])
+            expected.append((str(number), *cells))
+    records = csv_entries(spark, str(tmp_path), Wanted(["a", "b"])).where("NOT is_header")
+    assert_same_rows(records.drop("is_header", "reason"), expected)
 
 
 def test_types_are_inferred_from_all_values_of_all_files(read):

@@ -60,7 +60,8 @@ def test_the_latest_model_is_the_greatest_finished_version(spark, tmp_path):
     store.save(MODEL, "v2", notes={"rows": 3}, effects=spark.range(2))
     store.save(LinearModel(1.0, {}), "v1")
     (tmp_path / store.save(MODEL, "v3") / "_SUCCESS").unlink()
-    assert (store.versions(), store.load().version, store.notes(), store.notes("v1")) == (["v1", "v2"], "v2", {"rows": 3}, {})
+    assert (store.versions(), store.load().version) == (["v1", "v2"], "v2")
+    assert (store.notes(), store.notes("v1")) == ({"rows": 3}, {})
     assert store.load().terms() == MODEL.terms() and store.effects().count() == 2
     terms = [("v2", term, index, value, True) for index, (term, value) in enumerate(MODEL.terms())]
     assert_same_rows(store.history(), [("v1", "intercept", 0, 1.0, False), *terms], tolerance=0)

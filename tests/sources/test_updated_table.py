@@ -31,7 +31,9 @@ def stored(spark, table, tmp_path) -> UpdatedTable:
     return stored
 
 
-@pytest.mark.parametrize("batches", [[UPDATES * 2], [UPDATES[0::3], UPDATES[2::3], UPDATES[1::3]], [UPDATES[1::3], [], UPDATES]])
+@pytest.mark.parametrize(
+    "batches", [[UPDATES * 2], [UPDATES[0::3], UPDATES[2::3], UPDATES[1::3]], [UPDATES[1::3], [], UPDATES]]
+)
 def test_any_batching_gives_the_same_table(stored, table, batches):
     for number, batch in enumerate(batches):
         assert stored.merge(f"day-{number}", table(COLUMNS, batch))

@@ -110,5 +110,6 @@ def test_workbook_ingest_keeps_running_past_bad_files_and_loads_each_once(spark,
     forget_last_commit(job)
     job.catch_up()
     assert_same_rows(job.result(), [("a.xlsx", *row[:8], True, False, 1000.5)] * 2)
-    assert_same_rows(job.rejected().select("file_name", "reason"), [("cut.xlsx", "unreadable"), ("a.xlsx", "unfit_value")])
+    rejects = job.rejected().select("file_name", "reason")
+    assert_same_rows(rejects, [("cut.xlsx", "unreadable"), ("a.xlsx", "unfit_value")])
     assert spark.conf.getAll == before
