@@ -1,4 +1,4 @@
-"""The command line: run the batch jobs, price offers, or run one analysis."""
+"""Prepare marketplace data, train and apply the price model, and report on both."""
 
 import argparse
 import inspect
@@ -8,13 +8,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farewright.jobs.prepare import CLEAN_COMPANIES, CLEAN_SHUTTLES, MODEL_INPUT
+from farewright.jobs.promote import retrain_and_promote
 from farewright.jobs.run import JOBS, jobs_from, run_jobs
 from farewright.jobs.score import run_score
+from farewright.jobs.status import describe_outputs
 from farewright.jobs.workspace import Workspace
-from farewright.parameters import DEFAULT_ENVIRONMENT, PACKAGED_CONF, load_parameters
+from farewright.parameters import DEFAULT_ENVIRONMENT, PACKAGED_CONF, Parameters, load_parameters
 from farewright.plans import evaluation, fitting, incremental, ingestion, preparation, quality, reports, runs
 from farewright.session import build_session
 from farewright.sources.tables import read_table
+from farewright.streaming.ingest import ModelInputStream, WorkbookIngest
+from farewright.streaming.offers import DailyError, OfferScoring, RunningFit
+from farewright.streaming.reports import LiveCapacity, RollingConfusion
 
 ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -23,6 +29,17 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Each streaming job, and what it takes from the workspace.
+STREAMS = {
+    "workbook_ingest": (WorkbookIngest, lambda stored: []),
+    "model_input": (ModelInputStream, lambda stored: [stored.read(CLEAN_SHUTTLES), stored.read(CLEAN_COMPANIES)]),
+    "offer_scores": (OfferScoring, lambda stored: [stored.models().load()]),
+    "daily_error": (DailyError, lambda stored: [stored.models().load()]),
+    "linear_fit": (RunningFit, lambda stored: []),
+    "capacity_by_type": (LiveCapacity, lambda stored: [stored.read(CLEAN_SHUTTLES)]),
+    "confusion_matrix": (RollingConfusion, lambda stored: []),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failed job raises, so the process ends with a non-zero status."""
@@ -33,11 +50,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Prepare the tables, train the model and save the reports."""
     run_jobs(
         Workspace(spark, options.workspace),
         options.raw,
         read_table(spark, options.label_pairs) if options.label_pairs else None,
-        load_parameters(options.conf, options.env, dict(options.set)),
+        _parameters(options),
         [options.job] if options.job else jobs_from(options.start),
         resume=options.resume,
         strict=options.strict,
@@ -45,11 +63,32 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show which outputs are stored."""
+    describe_outputs(Workspace(spark, options.workspace)).show()
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Price a table of offers with a saved model."""
     run_score(Workspace(spark, options.workspace), read_table(spark, options.offers), version=options.version)
 
 
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refit on the whole model input, and publish the model if it prices the offers better."""
+    workspace, offers = Workspace(spark, options.workspace), read_table(spark, options.offers)
+    retrain_and_promote(workspace.models(), workspace.read(MODEL_INPUT), offers, _parameters(options).features)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Process the files that arrive in a folder."""
+    job_type, inputs = STREAMS[options.name]
+    workspace = Workspace(spark, options.workspace)
+    job = job_type(spark, options.source, workspace.stream_path(options.name), *inputs(workspace))
+    job.start(options.every).awaitTermination()
+
+
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one ready-made analysis."""
     result = ANALYSES[options.name](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
@@ -57,18 +96,32 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=40)
 
 
+def _parameters(options: argparse.Namespace) -> Parameters:
+    return load_parameters(options.conf, options.env, dict(options.set))
+
+
 def _override(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     return name, json.loads(value)
 
 
 def _parser() -> argparse.ArgumentParser:
+    workspace, offers, training = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    workspace.add_argument("--workspace", required=True, help="folder of the stored tables, models and reports")
+    offers.add_argument("--offers", required=True, help="Parquet table of offers")
+    training.add_argument("--conf", default=PACKAGED_CONF, help="folder with base/ and one folder per environment")
+    training.add_argument("--env", default=DEFAULT_ENVIRONMENT, help="environment whose parameters override the base")
+    training.add_argument("--set", type=_override, action="append", default=[], metavar="NAME=JSON", help="a parameter")
+
     parser = argparse.ArgumentParser(prog="farewright", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="prepare the tables, train the model and save the reports")
-    run.set_defaults(command=_run)
-    run.add_argument("--workspace", required=True, help="folder for tables, models and reports")
+    def command(name: str, function: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        own = commands.add_parser(name, parents=shared, help=function.__doc__, description=function.__doc__)
+        own.set_defaults(command=function)
+        return own
+
+    run = command("run", _run, workspace, training)
     run.add_argument("--raw", help="folder of raw companies, reviews and shuttles; the prepare job needs it")
     run.add_argument("--label-pairs", help="Parquet table of actual and predicted labels, for the confusion matrix")
     which = run.add_mutually_exclusive_group()
@@ -77,18 +130,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--resume", action="store_true", help="go on with the last run, reusing what it finished")
     run.add_argument("--strict", action="store_true", help="stop on bad input instead of setting it aside")
     run.add_argument("--infer-types", action="store_true", help="infer column types and keep unknown columns")
-    run.add_argument("--conf", default=PACKAGED_CONF, help="folder with base/ and one folder per environment")
-    run.add_argument("--env", default=DEFAULT_ENVIRONMENT, help="environment whose parameters override the base")
-    run.add_argument("--set", type=_override, action="append", default=[], metavar="NAME=JSON", help="one parameter")
-
-    score = commands.add_parser("score", help="price a table of offers with a saved model")
-    score.set_defaults(command=_score)
-    score.add_argument("--workspace", required=True, help="folder with the models; the prices go there too")
-    score.add_argument("--offers", required=True, help="Parquet table of offers")
-    score.add_argument("--version", help="model version; the latest by default")
-
-    analyse = commands.add_parser("analyse", help="run one ready-made analysis")
-    analyse.set_defaults(command=_analyse)
+
+    command("status", _status, workspace)
+    command("score", _score, workspace, offers).add_argument("--version", help="model version; the latest by default")
+    command("retrain", _retrain, workspace, offers, training)
+
+    stream = command("stream", _stream, workspace)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--source", required=True, help="folder to watch")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
+
+    analyse = command("analyse", _analyse)
     analyse.add_argument("name", choices=sorted(ANALYSES), metavar="NAME", help="one of: %(choices)s")
     analyse.add_argument("--data", required=True, help="folder of the market's Parquet tables")
     analyse.add_argument("--output", help="new folder for the result as Parquet; without it, rows are printed")

@@ -1,5 +1,6 @@
 """The retraining job: refit on all data, and publish the result only if it beats the current model."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from farewright.models.least_squares import fit_linear
 from farewright.models.validation import Scores, evaluate_each
 from farewright.sources.model_store import ModelStore
 
+logger = logging.getLogger(__name__)
+
 
 class Contest(NamedTuple):
     """Both models' scores on the same offers, and whether the candidate became the latest version."""
@@ -33,4 +36,6 @@ def retrain_and_promote(models: ModelStore, training: DataFrame, offers: DataFra
     promoted = candidate_scores.mae < current_scores.mae
     if promoted:
         models.save(candidate, notes={"replaces": current.version, "mae": candidate_scores.mae})
+    verdict = "promoted" if promoted else "dropped"
+    logger.info("Candidate %s: mean error %.2f against %.2f", verdict, candidate_scores.mae, current_scores.mae)
     return Contest(candidate_scores, current_scores, promoted)

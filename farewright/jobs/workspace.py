@@ -19,7 +19,7 @@ _WRITTEN_BY = "_RUN_VERSION"
 @dataclass(frozen=True)
 class Workspace:
     """`tables/` and `rejects/` hold the last run's Parquet; `models/` and `reports/` keep every version;
-    `runs/` records when each job was started."""
+    `runs/` records when each job was started; `streams/` has a folder per streaming job."""
 
     spark: SparkSession
     root: str
@@ -49,6 +49,9 @@ class Workspace:
     def rejects_path(self, name: str) -> str:
         return f"{self.root}/rejects/{name}"
 
+    def stream_path(self, name: str) -> str:
+        return f"{self.root}/streams/{name}"
+
     def models(self, name: str = "price") -> ModelStore:
         return ModelStore(self.spark, f"{self.root}/models/{name}")
 

@@ -1,7 +1,9 @@
 """Offers: flights to be priced. A delivery may repeat an offer, so each `offer_id` is taken once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from farewright.functions.missing import all_finite
@@ -17,7 +19,10 @@ def once_per_offer(offers: DataFrame, *columns: str | Column) -> DataFrame:
     """
     require_columns(offers, ["offer_id", *(name for name in columns if isinstance(name, str))], "offers")
     narrow = offers.select("offer_id", *columns)
-    return narrow.dropDuplicates(["offer_id"]) if offers.isStreaming else narrow.distinct()
+    if not offers.isStreaming:
+        return narrow.distinct()
+    # A stream doesn't combine copies before its shuffle, so a much-repeated offer would land on one task.
+    return narrow.mapInArrow(_without_nearby_copies, narrow.schema.toNullable()).dropDuplicates(["offer_id"])
 
 
 def with_finite(offers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -35,3 +40,9 @@ def predicted_offers(offers: DataFrame, model: LinearModel, *keep: str | Column)
     """The complete offers with their id, `keep`, the price and the model's `prediction`."""
     require_columns(offers, model.features, "offers")
     return once_per_offer(with_finite(offers, MODEL_COLUMNS), *keep, PRICE, model.formula().alias("prediction"))
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["offer_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)

@@ -20,7 +20,7 @@ from farewright.functions.sql import as_double
 from farewright.models.least_squares import COLLINEAR_VARIANCE, least_squares, mean_squared_error
 from farewright.models.linear import LinearModel
 from farewright.models.moments import Moments, measure
-from farewright.operators.columns import require_columns
+from farewright.operators.columns import select_columns
 from farewright.session import cached
 
 MAX_PASSES = 200
@@ -82,37 +82,41 @@ class Fit(NamedTuple):
 
 
 def minimise(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    losses: Sequence[Loss],
-    moments: Moments | None = None,
-    max_passes: int = MAX_PASSES,
+    df: DataFrame, features: Sequence[str], label: str, losses: Sequence[Loss], max_passes: int = MAX_PASSES
 ) -> list[Fit]:
-    """Fit one linear model per loss, without a penalty. Pass the table's `moments` if they are at hand."""
-    require_columns(df, [*features, label])
-    moments = moments or measure(df, [*features, label])
-    centre, whitening = moments.mean(features), _whitening(moments, features)
-    plain_fit = np.append(moments.mean([label]), whitening @ moments.covariance(features, [label]))
-    typical_error = mean_squared_error(least_squares(moments, features, label), moments, label) ** 0.5
-    searches = {place: _descend(loss.start(plain_fit, typical_error)) for place, loss in enumerate(losses)}
-    trials = {place: next(search) for place, search in searches.items()}
-    fits = {}
-    with cached(_pack(df, features, label, centre, whitening)) as blocks:
-        for _ in range(max_passes):
-            outcomes = iter(_evaluate(blocks, [trial for asked in trials.values() for trial in asked]))
-            for place, asked in list(trials.items()):
-                try:
-                    trials[place] = searches[place].send([next(outcomes) for _ in asked])
-                except StopIteration as finished:
-                    point = finished.value.trial.point
-                    slopes = point[1:] @ whitening
-                    model = LinearModel(float(point[0] - centre @ slopes), dict(zip(features, slopes.tolist())))
-                    fits[place] = Fit(model, finished.value.true_value)
-                    del trials[place]
-            if not trials:
-                return [fits[place] for place in searches]
-    raise NotConvergedError(f"No minimum in {max_passes} passes for {[losses[place] for place in trials]}")
+    """Fit one linear model per loss, without a penalty, starting from the least-squares fit."""
+    with cached(select_columns(df, [*features, label])) as rows:
+        moments = measure(rows, [*features, label])
+        centre, whitening = moments.mean(features), _whitening(moments, features)
+        plain_fit = np.append(moments.mean([label]), whitening @ moments.covariance(features, [label]))
+        typical_error = mean_squared_error(least_squares(moments, features, label), moments, label) ** 0.5
+        with cached(_pack(rows, centre, whitening)) as blocks:
+            minima = _search_together(blocks, [loss.start(plain_fit, typical_error) for loss in losses], max_passes)
+
+    fits = []
+    for minimum in minima:
+        slopes = minimum.trial.point[1:] @ whitening
+        intercept = float(minimum.trial.point[0] - centre @ slopes)
+        fits.append(Fit(LinearModel(intercept, dict(zip(features, slopes.tolist()))), minimum.true_value))
+    return fits
+
+
+def _search_together(blocks: DataFrame, starts: list[Trial], max_passes: int) -> list[Outcome]:
+    """Descend from each start, serving the trials of all open searches with the same pass."""
+    searches = [_descend(start) for start in starts]
+    asked = {search: next(search) for search in searches}
+    minima = {}
+    for _ in range(max_passes):
+        outcomes = iter(_evaluate(blocks, [trial for trials in asked.values() for trial in trials]))
+        for search, trials in list(asked.items()):
+            try:
+                asked[search] = search.send([next(outcomes) for _ in trials])
+            except StopIteration as finished:
+                minima[search] = finished.value
+                del asked[search]
+        if not asked:
+            return [minima[search] for search in searches]
+    raise NotConvergedError(f"No minimum in {max_passes} passes for {[trials[0].loss for trials in asked.values()]}")
 
 
 def _descend(first: Trial) -> Generator[list[Trial], list[Outcome], Outcome]:
@@ -144,7 +148,7 @@ def _whitening(moments: Moments, features: Sequence[str]) -> np.ndarray:
     return (directions[:, firm] / np.sqrt(variances[firm])).T * rescale
 
 
-def _pack(df: DataFrame, features: Sequence[str], label: str, centre: np.ndarray, whitening: np.ndarray) -> DataFrame:
+def _pack(rows: DataFrame, centre: np.ndarray, whitening: np.ndarray) -> DataFrame:
     """One `block` per Arrow batch: a matrix with a line of ones, a line per whitened feature, and the labels."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,8 +157,7 @@ def _pack(df: DataFrame, features: Sequence[str], label: str, centre: np.ndarray
             block = np.vstack([np.ones(len(batch)), whitening @ (values[:-1] - centre[:, None]), values[-1]])
             yield pa.record_batch({"block": [block.tobytes()]})
 
-    values = df.selectExpr(*(f"{as_double(name)} AS x{place}" for place, name in enumerate([*features, label])))
-    return values.mapInArrow(pack, "block binary")
+    return rows.selectExpr(*map(as_double, rows.columns)).mapInArrow(pack, "block binary")
 
 
 def _evaluate(blocks: DataFrame, trials: list[Trial]) -> list[Outcome]:

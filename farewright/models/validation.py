@@ -5,19 +5,20 @@ import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import accumulate
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewright.errors import BadInputError
 from farewright.functions import metrics
-from farewright.functions.sql import column
+from farewright.functions.sql import column, quoted
 from farewright.models.grouped import predict_per_group
 from farewright.models.least_squares import least_squares
 from farewright.models.linear import LinearModel, predict, share_scans
 from farewright.models.moments import Moments, measure_groups
-from farewright.operators.columns import require_columns
+from farewright.operators.columns import require_columns, select_columns
+from farewright.session import cached
 from farewright.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
@@ -61,32 +62,24 @@ def evaluate_each(models: Sequence[LinearModel], df: DataFrame, label: str) -> D
     return share_scans(models, df, score)
 
 
-def cross_validate(
-    df: DataFrame, fold: str, features: Sequence[str], label: str, condensed: DataFrame | None = None
-) -> DataFrame:
-    """Score each fold with a model fitted to all others: `train_rows`, `test_rows` and the scores.
-
-    All models come from one pass, over `condensed` if that cheaper form of the table is given, and all
-    scores from a second.
-    """
+def cross_validate(df: DataFrame, fold: str, features: Sequence[str], label: str) -> DataFrame:
+    """Score each fold with a model fitted to all others: `train_rows`, `test_rows` and the scores."""
 
     def other_folds(parts: list[Moments]) -> list[Moments]:
         if len(parts) < 2:
             raise BadInputError("Cross-validation needs rows in two folds at least")
         return [reduce(Moments.merge, parts[:place] + parts[place + 1 :]) for place in range(len(parts))]
 
-    found = measure_groups(df if condensed is None else condensed, [*features, label], column(fold))
-    return _score_parts(df, fold, features, label, found, other_folds)
+    return _score_parts(df, fold, features, label, other_folds)
 
 
 def backtest(df: DataFrame, period: str, features: Sequence[str], label: str) -> DataFrame:
-    """Score each period but the first with a model fitted to all earlier ones, in two passes in all."""
+    """Score each period but the first with a model fitted to all earlier ones, with the same columns."""
 
     def earlier_periods(parts: list[Moments]) -> list[Moments | None]:
         return [None, *accumulate(parts[:-1], Moments.merge)]
 
-    found = measure_groups(df, [*features, label], column(period))
-    return _score_parts(df, period, features, label, found, earlier_periods)
+    return _score_parts(df, period, features, label, earlier_periods)
 
 
 def _score_parts(
@@ -94,19 +87,24 @@ def _score_parts(
     part: str,
     features: Sequence[str],
     label: str,
-    found: dict[Any, Moments],
     training_sets: Callable[[list[Moments]], Sequence[Moments | None]],
 ) -> DataFrame:
-    keys = sorted(key for key in found if key is not None)
-    fitted = []
-    for key, training in zip(keys, training_sets([found[key] for key in keys])):
-        if training is not None:
-            model = least_squares(training, features, label)
-            fitted.append((key, model.intercept, list(model.coefficients.values()), round(training.weight)))
-    key_type = df.schema[part].dataType.simpleString()
-    schema = f"group {key_type}, intercept double, coefficients array<double>, train_rows bigint"
-    models = small_table(df.sparkSession, fitted, schema)
-    scored = predict_per_group(models, df, part, features)
-    scores = scored.groupBy(column(part)).agg(F.count("*").alias("test_rows"), *metrics.scores(label))
-    sizes = models.select(F.col("group").alias(part), "train_rows")
-    return sizes.join(scores, part)
+    """Fit all models from one pass, by merging the parts' moments, and score all parts in a second."""
+    spark, key_type = df.sparkSession, df.schema[part].dataType.simpleString()
+    with cached(select_columns(df, [part, *features, label]).where(column(part).isNotNull())) as rows:
+        found = measure_groups(rows, [*features, label], column(part))
+        keys = sorted(found)
+        training = {key: moments for key, moments in zip(keys, training_sets([found[key] for key in keys])) if moments}
+        fitted = {key: least_squares(moments, features, label) for key, moments in training.items()}
+        models = small_table(
+            spark,
+            [(key, model.intercept, list(model.coefficients.values())) for key, model in fitted.items()],
+            f"group {key_type}, intercept double, coefficients array<double>",
+        )
+        predicted = predict_per_group(models, rows, part, features)
+        scores = predicted.groupBy(column(part)).agg(F.count("*"), *metrics.scores(label)).collect()
+    return small_table(
+        spark,
+        [(key, round(training[key].weight), *scored) for key, *scored in sorted(scores)],
+        f"{quoted(part)} {key_type}, train_rows bigint, test_rows bigint, {metrics.SCORE_COLUMNS}",
+    )

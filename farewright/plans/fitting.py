@@ -150,14 +150,16 @@ def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price model that mistyped, zero and negative prices can't pull far, saved as a new version."""
-    ((model, mean_loss),) = _minimise(Market(spark, data_dir), [Huber(_HUBER_THRESHOLD)])
+    rows = Market(spark, data_dir).model_input()
+    ((model, mean_loss),) = newton.minimise(rows, FEATURES, PRICE, [Huber(_HUBER_THRESHOLD)])
     Workspace.in_scratch(spark).models().save(model, notes={"huber_threshold": _HUBER_THRESHOLD})
     return small_table(spark, [(*term, mean_loss) for term in model.terms()], f"{_TERMS}, mean_loss double")
 
 
 def quantile_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear models of the low, median and high price for given features: a price corridor."""
-    fits = _minimise(Market(spark, data_dir), [Pinball(quantile) for quantile in _CORRIDOR_QUANTILES])
+    rows = Market(spark, data_dir).model_input()
+    fits = newton.minimise(rows, FEATURES, PRICE, [Pinball(quantile) for quantile in _CORRIDOR_QUANTILES])
     corridor = [
         (quantile, *term, fit.mean_loss)
         for quantile, fit in zip(_CORRIDOR_QUANTILES, fits)
@@ -203,10 +205,8 @@ def tree_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold scores of the price model. Folds go by shuttle, so none is both trained on and tested."""
-    tables = Market(spark, data_dir).cleaned()
-    fold = F.pmod("shuttle_id", F.lit(_FOLDS)).cast("int")
-    rows, condensed = (build(*tables).withColumn("fold", fold) for build in (build_model_input, condensed_model_input))
-    return validation.cross_validate(rows, "fold", FEATURES, PRICE, condensed)
+    rows = Market(spark, data_dir).model_input().withColumn("fold", F.pmod("shuttle_id", F.lit(_FOLDS)).cast("int"))
+    return validation.cross_validate(rows, "fold", FEATURES, PRICE)
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,9 +214,3 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = Market(spark, data_dir).table("offers").where("offered_at IS NOT NULL")
     dated = complete_offers(offers, utc_month("offered_at").alias("offer_month"))
     return validation.backtest(dated, "offer_month", FEATURES, PRICE)
-
-
-def _minimise(market: Market, losses: list[newton.Loss]) -> list[newton.Fit]:
-    tables = market.cleaned()
-    moments = measure(condensed_model_input(*tables), MODEL_COLUMNS)
-    return newton.minimise(build_model_input(*tables), FEATURES, PRICE, losses, moments)

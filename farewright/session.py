@@ -5,12 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A whole run generates several hundred classes; the default cache of 100 would compile many twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building plans five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,7 +27,7 @@ def build_session(master: str | None = None, settings: Mapping[str, Any] | None
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table cached for several passes. Its lineage stays, so lost partitions are recomputed."""
-    if df.is_cached:
+    if df.storageLevel != StorageLevel.NONE:
         yield df
         return
     try:

@@ -31,7 +31,8 @@ class BatchLog:
         return self._folder.latest() is not None
 
     def has_applied(self, batch: str) -> bool:
-        return any(_label(name) == _BATCH + batch for name in self._folder.versions())
+        root = self._folder.root
+        return any((root / name).is_finished() for name in root.names() if _label(name) == _BATCH + batch)
 
     def all_batches(self) -> list[Location]:
         """Every batch ever applied, whether before or after the latest snapshot."""
@@ -39,11 +40,12 @@ class BatchLog:
 
     def entries(self) -> list[Location]:
         """The latest snapshot, then the batches applied since."""
-        names = self._folder.versions()
-        snapshots = [place for place, name in enumerate(names) if _label(name) == _SNAPSHOT]
-        if not snapshots:
-            raise NotStoredError(f"No table is stored in {self._folder.root.path}")
-        return [self._folder.root / name for name in names[snapshots[-1] :]]
+        entries = []
+        for name in self._folder.newest_first():
+            entries.insert(0, self._folder.root / name)
+            if _label(name) == _SNAPSHOT:
+                return entries
+        raise NotStoredError(f"No table is stored in {self._folder.root.path}")
 
     def adding_snapshot(self) -> AbstractContextManager[Location]:
         """Give the folder for a snapshot, which replaces all earlier entries when the block ends."""

@@ -71,11 +71,13 @@ class RawTable:
 
     def audit(self) -> DataFrame:
         """Per file: its status, the required columns it lacks, and how many records it gives and loses."""
-        return self.entries.groupBy(F.col("_file_name").alias("file_name")).agg(
+        # Counting first spares Spark from sorting all records, which the maximum of a text would take.
+        outcomes = self.entries.groupBy("_file_name", "_is_header", "_reason", "_faults").count()
+        return outcomes.groupBy(F.col("_file_name").alias("file_name")).agg(
             F.expr("coalesce(max(IF(_is_header, _reason, NULL)), 'ok') AS status"),
             F.expr("max(IF(_is_header, _faults, NULL)) AS missing_columns"),
-            F.expr("count_if(NOT _is_header AND _reason IS NULL) AS accepted_records"),
-            F.expr("count_if(NOT _is_header AND _reason IS NOT NULL) AS rejected_records"),
+            F.expr("sum(IF(NOT _is_header AND _reason IS NULL, count, 0)) AS accepted_records"),
+            F.expr("sum(IF(NOT _is_header AND _reason IS NOT NULL, count, 0)) AS rejected_records"),
         )
 
     def set_rejects_aside(self, path: str, strict: bool = False) -> Self:

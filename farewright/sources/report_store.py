@@ -5,6 +5,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from farewright.functions.sql import quoted
 from farewright.sources.versions import VersionedFolder
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -25,3 +26,12 @@ class ReportStore(VersionedFolder):
         folder = self.locate(version)
         schema = StructType.fromJson(json.loads((folder / "schema.json").read_text()))
         return self.spark.read.json((folder / "rows").path, schema, mode="FAILFAST", **_JSON_OPTIONS)
+
+    def compare_with_latest(self, earlier: str, key: str, measure: str) -> DataFrame:
+        """Per key in either version: `in_earlier`, `in_latest`, `earlier_value` and `latest_value`."""
+        before, now = (
+            self.load(version).selectExpr(quoted(key), f"true AS in_{side}", f"{quoted(measure)} AS {side}_value")
+            for side, version in [("earlier", earlier), ("latest", None)]
+        )
+        both = before.join(now, key, "full").fillna(False, ["in_earlier", "in_latest"])
+        return both.select(quoted(key), "in_earlier", "in_latest", "earlier_value", "latest_value")

@@ -31,11 +31,15 @@ class VersionedFolder:
 
     def versions(self) -> list[str]:
         """The finished versions, oldest first."""
-        return [name for name in self.root.names() if (self.root / name).is_finished()]
+        return sorted(self.newest_first())
 
     def latest(self) -> str | None:
         """The greatest finished version, if there is one."""
-        return next((name for name in reversed(self.root.names()) if (self.root / name).is_finished()), None)
+        return next(self.newest_first(), None)
+
+    def newest_first(self) -> Iterator[str]:
+        """The finished versions, each looked up only when it is asked for."""
+        return (name for name in reversed(self.root.names()) if (self.root / name).is_finished())
 
     def locate(self, version: str | None = None) -> Location:
         """The folder of the named version, or of the latest."""
