@@ -9,6 +9,7 @@ from farewright.market.model_input import build_model_input
 from farewright.operators import changes
 from farewright.operators.columns import complete_rows, select_columns
 from farewright.operators.joins import balanced_join
+from farewright.sources.scratch import materialize
 from farewright.sources.updated_table import BATCHES_PER_SNAPSHOT, UpdatedTable
 
 
@@ -40,7 +41,7 @@ class ModelInputTable:
             touched = changes.live_rows(changes.apply_updates(reviewed, changed, "id"))
             redone = changes.with_keys(earlier, "shuttle_id", changes.live_rows(changed), "id")
             rows = build_model_input(
-                touched.drop(*changes.UPDATE_ORDER, changes.WITHDRAWN),
+                materialize(touched.drop(*changes.UPDATE_ORDER, changes.WITHDRAWN)),
                 self.log.read(entries[:1], "companies"),
                 arrived.union(redone),
             )

@@ -1,14 +1,17 @@
 """The registry: a table with one row per saved price model, as training runs elsewhere export it."""
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farewright.errors import NotStoredError
-from farewright.functions.sql import as_double, is_finite, quoted
+from farewright.functions.sql import as_double, column, is_finite, quoted
 from farewright.models.linear import LinearModel
 from farewright.operators.columns import require_columns
+from farewright.operators.joins import balanced_join
+from farewright.operators.ranking import with_step_value
 from farewright.sources.model_store import ModelStore
 from farewright.sources.tables import collect_small
 
@@ -53,24 +56,24 @@ class Registry:
         """Add the `model_version` that was the latest at each row's time, and its `prediction`.
 
         Both are null before the first save or without a time. The prediction is also null if a feature
-        that this version uses is not finite. Rows find their version by binary search, with no shuffle.
+        that this version uses is not finite.
         """
         features = [name.removeprefix(_COEFFICIENT) for name in self.table.columns if name.startswith(_COEFFICIENT)]
         require_columns(df, [time, *features])
-        saves = self.table.where("finished").selectExpr("unix_micros(saved_at)", "model_version")
-        reigns = []
-        for since, version in sorted(collect_small(saves, _MAX_VERSIONS, "model versions")):
-            if not reigns or version > reigns[-1][1]:
-                reigns.append((since, version))
-        reign = F.expr(_count_reached(f"unix_micros({quoted(time)})", [since for since, _ in reigns]))
-        versions = F.lit([None, *(version for _, version in reigns)]).cast("array<string>")
         terms = ["_model.intercept"]
         for name in features:
             weight, value = f"_model.{quoted(_COEFFICIENT + name)}", as_double(name)
             terms.append(f"CASE WHEN {weight} IS NULL THEN 0 WHEN {is_finite(value)} THEN {weight} * {value} END")
-        models = self.table.where("finished").select("model_version", F.struct("*").alias("_model"))
-        dated = df.withColumn("model_version", versions[reign]).join(F.broadcast(models), "model_version", "left")
-        return dated.withColumn("prediction", F.expr(" + ".join(terms))).drop("_model")
+        models = self.table.selectExpr("model_version AS _version", "struct(*) AS _model")
+        dated = with_step_value(df, F.unix_micros(column(time)), self._timeline(), "model_version")
+        priced = balanced_join(dated, models, "model_version", "_version", "left")
+        return priced.withColumn("prediction", F.expr(" + ".join(terms))).drop(*models.columns)
+
+    def _timeline(self) -> dict[int, str]:
+        """The latest version as of each save, by the save's time in microseconds."""
+        saves = self.table.where("finished").selectExpr("unix_micros(saved_at)", "model_version")
+        saves = sorted(collect_small(saves, _MAX_VERSIONS, "model versions"))
+        return dict(zip((time for time, _ in saves), accumulate((version for _, version in saves), max)))
 
 
 def model_of(row: Row) -> LinearModel:
@@ -81,12 +84,3 @@ def model_of(row: Row) -> LinearModel:
         if name.startswith(_COEFFICIENT) and value is not None
     }
     return LinearModel(row.intercept, coefficients, row.model_version)
-
-
-def _count_reached(value: str, marks: list[int], passed: int = 0) -> str:
-    """SQL for how many of the ascending marks are at most the value; 0 for null."""
-    if not marks:
-        return str(passed)
-    middle = len(marks) // 2
-    above = _count_reached(value, marks[middle + 1 :], passed + middle + 1)
-    return f"IF({value} >= {marks[middle]}, {above}, {_count_reached(value, marks[:middle], passed)})"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from farewright.functions.sql import column, quoted
 from farewright.operators.columns import require_columns, select_columns
@@ -14,6 +14,7 @@ SUFFIXES = ("_x", "_y")
 
 _SAMPLED_KEYS_PER_PARTITION = 500
 _BYTES_PER_KEY = 4
+_LEAST_SAMPLED_SHARE = 1e-4
 
 
 def inner_join(
@@ -69,10 +70,13 @@ def balanced_join(
     slices, and only their partners in `few` are copied to each slice. The sample decides the layout
     alone, never the result, and a stream's hot keys are left to adaptive execution.
 
-    If `many` is costly to compute, name its `source`, the table and column that
-    its keys come from, to have that sized and sampled instead.
+    If `many` is costly to compute, name its `source`, the table and column that its keys come from, to
+    have that sized and sampled instead. If one key is text, both are compared as text.
     """
-    key, partner = column(many_key), column(few_key)
+    as_text = StringType() in (many.schema[many_key].dataType, few.schema[few_key].dataType)
+    key, partner, hot_key = (
+        column(name).cast("string") if as_text else column(name) for name in (many_key, few_key, "_hot_key")
+    )
     matches = key.eqNullSafe(partner) if match_nulls else key == partner
     if fits_broadcast(few):
         return many.join(F.broadcast(few), matches, how)
@@ -82,7 +86,7 @@ def balanced_join(
         return many.join(few, matches, how)
 
     def with_slice(df: DataFrame, df_key: Column, name: str, slice_number: Column) -> DataFrame:
-        marked = df.join(F.broadcast(hot_keys), df_key.eqNullSafe(F.col("_hot_key")), "left")
+        marked = df.join(F.broadcast(hot_keys), df_key.eqNullSafe(hot_key), "left")
         return marked.withColumn(name, slice_number).drop(*hot_keys.columns)
 
     # Slicing by source partition spreads even identical rows, and a retried task slices the same way again.
@@ -101,7 +105,8 @@ def _hot_keys(df: DataFrame, key: str) -> DataFrame | None:
     shares = 2 * shuffle_partitions(df)
     keys = df.selectExpr(f"{quoted(key)} AS _hot_key")
     wanted_bytes = _SAMPLED_KEYS_PER_PARTITION * shares * _BYTES_PER_KEY
-    sample = keys.sample(min(1.0, max(wanted_bytes / max(estimated_bytes(keys), 1), 1e-4)), seed=0)
+    share = min(max(wanted_bytes / (estimated_bytes(keys) + 1), _LEAST_SAMPLED_SHARE), 1.0)
+    sample = keys.sample(share, seed=0)
     counts = sample.rollup("_hot_key").agg(F.count("*").alias("rows"), F.grouping_id().alias("is_total"))
     total, *largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(shares + 1) or [None]
     hot = [(row[0], 2 * shares * row.rows // total.rows) for row in largest if row.rows * shares > total.rows]

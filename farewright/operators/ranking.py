@@ -1,7 +1,7 @@
 """Exact ranks and running totals over a whole table, without sorting it in one task."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -122,3 +122,17 @@ def with_running_totals(df: DataFrame, order: Sequence[str], *totals: RunningTot
 def with_position(df: DataFrame, key: str, name: str) -> DataFrame:
     """Number the rows from 1 in ascending order of a unique key."""
     return with_running_totals(df, [key], RunningTotal(name, F.lit(1))).drop(f"{name}_before", f"{name}_total")
+
+
+def with_step_value(df: DataFrame, position: Column, steps: Mapping[int, str], name: str) -> DataFrame:
+    """Add the text of the last step that starts at or before each row's position; null if there is none.
+
+    An as-of join with a few thousand steps at most, done by binary search and without a shuffle.
+    """
+    starts = F.lit(sorted(steps)).cast("array<bigint>")
+    texts = F.lit([steps[start] for start in sorted(steps)]).cast("array<string>")
+    searched = df.withColumn(name, F.lit(-1))
+    for power in reversed(range(len(steps).bit_length())):
+        ahead = F.col(name) + 2**power
+        searched = searched.withColumn(name, F.when(F.get(starts, ahead) <= position, ahead).otherwise(F.col(name)))
+    return searched.withColumn(name, F.get(texts, F.col(name)))

@@ -1,8 +1,7 @@
 """Folders of CSV files whose headers, line ends and quoting differ from file to file.
 
 Spark's own CSV source matches columns by position, rewrites line breaks inside quotes, and can't split a
-file that may have them. Here large files are split at true record boundaries, found from the parity of
-the quotes before them (Ge and others, SIGMOD 2019), and every file is read by its own header.
+file that may have them. Here large files are cut between records, and each file is read by its own header.
 """
 
 import csv
@@ -11,21 +10,16 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farewright.sources import entries
+from farewright.sources.csv_pieces import PIECE_BYTES, cut_into_pieces
 from farewright.sources.entries import Wanted
 from farewright.sources.inference import read_inferred
-from farewright.sources.raw_files import list_files, open_each, share_out
+from farewright.sources.raw_files import list_files
 from farewright.sources.records import RawTable, read_declared
-from farewright.sources.tables import small_table
 
-PIECE_BYTES = 32 * 1024 * 1024
-
-_PIECE_COLUMNS = "file_name string, path string, start bigint, stop bigint"
 _MAX_LENGTH = 2**31 - 1
 
 
@@ -38,55 +32,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 def csv_entries(spark: SparkSession, path: str, wanted: Wanted, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The headers and records of UTF-8 CSV files, each task reading about `piece_bytes`."""
-    files = list_files(spark, path)
-    whole = [(name, file, 0, size) for name, file, size in files if size <= piece_bytes or not wanted.columns]
-    cut = [
-        (name, file, start, min(start + piece_bytes, size))
-        for name, file, size in files
-        if size > piece_bytes and wanted.columns
-        for start in range(0, size, piece_bytes)
-    ]
-    pieces = small_table(spark, whole, _PIECE_COLUMNS)
-    if cut:
-        rough = share_out(small_table(spark, cut, _PIECE_COLUMNS), [piece_bytes] * len(cut), 4 * PIECE_BYTES)
-        pieces = pieces.union(_align_with_records(rough))
-    pieces = share_out(pieces, [stop - start for _, _, start, stop in whole + cut], PIECE_BYTES)
+    pieces = cut_into_pieces(spark, list_files(spark, path), piece_bytes if wanted.columns else None)
     return entries.decode_files(pieces, wanted, _read_piece)
 
 
-def _align_with_records(pieces: DataFrame) -> DataFrame:
-    """Move each cut forward to the next line break that has an even number of quotes before it."""
-    schema = StructType.fromDDL(f"{_PIECE_COLUMNS}, quotes bigint, after_even bigint, after_odd bigint")
-    arrow_schema = to_arrow_schema(schema)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, piece in open_each(batches):
-            found = _count_quotes(file.read_at(piece["stop"] - piece["start"], piece["start"]))
-            yield pa.record_batch([[value] for value in (*piece.values(), *found)], schema=arrow_schema)
-
-    counted = pieces.mapInArrow(count, schema)
-    in_file = Window.partitionBy("path")
-    in_order = in_file.orderBy("start")
-    placed = counted.withColumns(
-        {"earlier": F.sum("quotes").over(in_order) - F.col("quotes"), "size": F.max("stop").over(in_file)}
-    )
-    starts = placed.withColumn("start", F.expr("IF(start = 0, 0, start + IF(earlier % 2 = 0, after_even, after_odd))"))
-    stop = F.coalesce(F.lead("start").over(in_order), "size")
-    return starts.where("start IS NOT NULL").select("file_name", "path", "start", stop.alias("stop"))
-
-
-def _count_quotes(data: bytes) -> tuple[int, int | None, int | None]:
-    """The number of quotes, and where the first line starts that follows an even and an odd number of them."""
-    line_starts, quotes, position = [None, None], 0, 0
-    while None in line_starts and (line_end := data.find(b"\n", position)) >= 0:
-        quotes += data.count(b'"', position, line_end)
-        if line_starts[quotes % 2] is None:
-            line_starts[quotes % 2] = line_end + 1
-        if (position := data.find(b'"', line_end)) < 0:
-            break
-    return data.count(b'"'), *line_starts
-
-
 def _read_piece(file: pa.NativeFile, piece: dict, wanted: Wanted) -> Iterator[pa.Table]:
     """The entries of one piece. The piece that starts a file also gives its header."""
     header, header_end = _read_header(file)

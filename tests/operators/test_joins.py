@@ -39,6 +39,11 @@ def test_slicing_changes_no_result(table, skewed, as_if_large, how, match_nulls)
     assert_same_rows(balanced_join(skewed, few, "key", "partner", how, match_nulls), plain)
 
 
+def test_a_key_that_was_read_as_text_still_finds_its_numbers(table, skewed, as_if_large):
+    joined = balanced_join(skewed, table("partner string", zip(["7", "about 7"])), "key", "partner")
+    assert_same_rows(joined, [(7, "7")] * 2001)
+
+
 def test_a_hot_key_is_spread_over_several_tasks(spark, skewed, as_if_large, settings):
     settings({"spark.sql.shuffle.partitions": "24"})
     joined = balanced_join(skewed, spark.range(6000), "key", "id", "left")

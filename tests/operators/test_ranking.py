@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farewright.errors import BadInputError
-from farewright.operators.ranking import RunningTotal, keys_at_ranks, with_position, with_running_totals
+from farewright.operators.ranking import (
+    RunningTotal,
+    keys_at_ranks,
+    with_position,
+    with_running_totals,
+    with_step_value,
+)
 from tests.support.compare import assert_same_rows
 
 VALUES = st.sampled_from([0.0, -0.0, 1.0, math.nextafter(1, 2), 5e-324]) | st.floats(-1e300, 1e300)
@@ -54,3 +60,12 @@ def test_positions_follow_code_points(table, as_if_large):
     names = ["", " ", "B", "a", "é", "é", "Ａ", "\U0001f680"]
     placed = with_position(table("name string", zip(reversed(names))), "name", "place")
     assert dict(placed.collect()) == {name: place for place, name in enumerate(names, 1)}
+
+
+@pytest.mark.parametrize("count", [0, 1, 8, 1000])
+def test_each_row_finds_the_last_step_at_or_before_it(table, count):
+    steps = {10 * number: str(number) for number in range(count)}
+    positions = [None, *range(-5, 10 * count + 20, 5)]
+    found = with_step_value(table("at bigint", zip(positions)), F.col("at"), steps, "step")
+    reached = [[step for start, step in steps.items() if at is not None and start <= at] for at in positions]
+    assert_same_rows(found, [(at, passed[-1] if passed else None) for at, passed in zip(positions, reached)])

@@ -77,7 +77,8 @@ def test_a_file_cut_anywhere_gives_every_record_once(spark, tmp_path, piece_byte
     assert_same_rows(entries, [("big.csv", *entry) for entry in expected])
 
 
-def test_random_files_are_cut_up_as_pythons_own_reader_does_even_with_broken_quoting(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [3, 11, 1000])
+def test_random_files_with_broken_quoting_are_read_as_python_reads_them(spark, tmp_path, piece_bytes):
     draw, expected = random.Random(1), []
     for number in range(1500):
         text = "a,b\n" + "".join(draw.choices(["x", "x", ",", ",", '"', "\n", "\r\n", " ", "\ufeff"], k=number % 25))
@@ -85,7 +86,7 @@ def test_random_files_are_cut_up_as_pythons_own_reader_does_even_with_broken_quo
         for fields in list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:]:
             cells = (fields, None, None) if len(fields) > 2 else (None, *[*fields, None][:2])
             expected.append((str(number), *cells))
-    records = csv_entries(spark, str(tmp_path), Wanted(["a", "b"])).where("NOT is_header")
+    records = csv_entries(spark, str(tmp_path), Wanted(["a", "b"]), piece_bytes).where("NOT is_header")
     assert_same_rows(records.drop("is_header", "reason"), expected)
 
 
