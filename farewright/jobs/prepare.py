@@ -1,5 +1,6 @@
 """The preparation job: raw files in; cleaned companies, cleaned shuttles and the model input out."""
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,8 @@ CLEAN_SHUTTLES = "clean_shuttles"
 MODEL_INPUT = "model_input"
 TABLES = (CLEAN_COMPANIES, CLEAN_SHUTTLES, MODEL_INPUT)
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RawInput:
@@ -84,6 +87,8 @@ def run_prepare(
     run_together(
         spark, *(partial(workspace.write, name, df, version) for name, df in tables.items() if name not in reuse)
     )
+    if workspace.read(MODEL_INPUT).isEmpty():
+        logger.warning("The model input is empty: no joined row has a value in every column, unknown ones included")
 
 
 def clean_and_report(workspace: Workspace, rules: Cleaning, raw: DataFrame, strict: bool = False) -> DataFrame:

@@ -93,6 +93,9 @@ def moment_sums(
 ) -> DataFrame:
     """Per `group`, one array `sums` for `Moments.from_sums`. The table may be condensed or weighted.
 
+    The array holds the total weight; per column, whether it varies; per column, its weighted sum; and the
+    weighted sums of products in the order of an upper triangle.
+
     `origin` holds one SQL expression per column that is subtracted first, to keep the sums precise.
     """
     require_columns(df, columns)

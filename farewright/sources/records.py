@@ -52,8 +52,8 @@ class RawTable:
 
     def accepted(self, file_name: bool = False) -> DataFrame:
         """The typed rows, repeats kept, led by the name of their file if asked."""
-        rows = self.entries.where("NOT _is_header AND _reason IS NULL")
-        return rows.selectExpr(*["_file_name AS file_name"] * file_name, *map(quoted, self.columns))
+        origin = ["_file_name AS file_name"] if file_name else []
+        return self.entries.where("NOT _is_header AND _reason IS NULL").selectExpr(*origin, *map(quoted, self.columns))
 
     def rejected(self) -> DataFrame:
         """Each rejected file or record, with the reason, the columns at fault and its cells as text."""

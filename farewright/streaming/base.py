@@ -1,9 +1,9 @@
 """What all streaming jobs share: a watched folder, a checkpoint, and a way to catch up or keep running."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -40,11 +40,13 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: every `interval`, such as '1 minute', or else until no file is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self._writer().trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        with self._settings_applied():
+            return self._writer().trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
         """Process all files that have arrived, then stop."""
-        self.start().awaitTermination()
+        with self._settings_applied():
+            self.start().awaitTermination()
 
     def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
         """Backfill from stored rows: land each delivery as Parquet and catch up. Returns the result."""
@@ -59,12 +61,12 @@ class StreamJob(ABC):
         return f"{self.folder}/table"
 
     def _reader(self, schema: StructType | str) -> DataStreamReader:
-        return self._session.readStream.schema(schema).options(
+        return self.spark.readStream.schema(schema).options(
             maxBytesPerTrigger=self.bytes_per_batch, maxFileAge=_ANY_FILE_AGE
         )
 
     def _settings(self) -> dict[str, str]:
-        """Settings for this stream, wherever the caller's session doesn't say otherwise."""
+        """Settings for this stream, wherever the session doesn't say otherwise."""
         return {
             # State such as all ids ever seen has no bound, so it is kept on disk.
             "spark.sql.streaming.stateStore.providerClass": _ON_DISK_STATE,
@@ -74,14 +76,14 @@ class StreamJob(ABC):
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
         }
 
-    @cached_property
-    def _session(self) -> SparkSession:
-        """A session of the stream's own, so that its settings don't leak into the caller's."""
-        session = self.spark.newSession()
-        inherited = session.conf.getAll
-        for name, value in (self._settings() | self.spark.conf.getAll).items():
-            if inherited.get(name) != value:
-                session.conf.set(name, value)
-        if self.state_partitions:
-            session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
-        return session
+    @contextmanager
+    def _settings_applied(self) -> Iterator[None]:
+        """A query copies the session's settings as it starts, so they can be taken back afterwards."""
+        added = {name: value for name, value in self._settings().items() if self.spark.conf.get(name, None) is None}
+        for name, value in added.items():
+            self.spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in added:
+                self.spark.conf.unset(name)

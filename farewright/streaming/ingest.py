@@ -24,6 +24,7 @@ class WorkbookIngest(StreamJob):
     """Loads each arriving shuttle workbook once, and appends its cleaned rows.
 
     Rejected files and rows don't stop the stream. They go to a partition of their own in the same commit.
+    Spark's file stream passes over files of zero bytes, so only `raw_file_audit` reports those.
     """
 
     def result(self) -> DataFrame:

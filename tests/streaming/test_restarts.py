@@ -100,6 +100,7 @@ def test_workbook_ingest_keeps_running_past_bad_files_and_loads_each_once(spark,
     job, before = WorkbookIngest(spark, *folders), spark.conf.getAll
     query = job.start("0 seconds")
     try:
+        assert [active.id for active in spark.streams.active] == [query.id]
         # The first file is a cut-off copy, made up for the test.
         for name, data in [("cut.xlsx", content[:99]), ("a.xlsx", content)]:
             Path(job.source, ".arriving").write_bytes(data)
