@@ -14,7 +14,7 @@ from farewright.jobs.run import JOBS, jobs_from, run_jobs
 from farewright.jobs.score import run_score
 from farewright.jobs.status import describe_outputs
 from farewright.jobs.workspace import Workspace
-from farewright.parameters import DEFAULT_ENVIRONMENT, PACKAGED_CONF, Parameters, load_parameters
+from farewright.parameters import DEFAULT_ENVIRONMENT, Parameters, load_parameters
 from farewright.plans import evaluation, fitting, incremental, ingestion, preparation, quality, reports, runs
 from farewright.session import build_session
 from farewright.sources.tables import read_table
@@ -109,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     workspace, offers, training = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     workspace.add_argument("--workspace", required=True, help="folder of the stored tables, models and reports")
     offers.add_argument("--offers", required=True, help="Parquet table of offers")
-    training.add_argument("--conf", default=PACKAGED_CONF, help="folder with base/ and one folder per environment")
+    training.add_argument("--conf", help="folder with base/ and one folder per environment")
     training.add_argument("--env", default=DEFAULT_ENVIRONMENT, help="environment whose parameters override the base")
     training.add_argument("--set", type=_override, action="append", default=[], metavar="NAME=JSON", help="a parameter")
 

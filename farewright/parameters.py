@@ -4,10 +4,11 @@ import json
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from importlib.resources import files
 from pathlib import Path
 from typing import Any
 
-PACKAGED_CONF = Path(__file__).with_name("conf")
+_PACKAGED_CONF = files("farewright") / "conf"
 DEFAULT_ENVIRONMENT = "local"
 
 _SECTION = "model_options"
@@ -23,24 +24,25 @@ class Parameters:
 
 
 def load_parameters(
-    conf_dir: str | Path = PACKAGED_CONF,
+    conf_dir: str | Path | None = None,
     environment: str = DEFAULT_ENVIRONMENT,
     overrides: Mapping[str, Any] | None = None,
 ) -> Parameters:
     """Lay, in this order: the packaged defaults, `conf_dir/base`, `conf_dir/<environment>` and `overrides`.
 
     Each folder may hold `parameters*` files in TOML, JSON or YAML with a `model_options` section, whose
-    entries replace earlier ones one by one. Only the default environment may be absent.
+    entries replace earlier ones one by one. Only the default environment may be absent. Without
+    `conf_dir`, the environment is one of those that come with the package.
     """
-    conf_dir = Path(conf_dir)
-    needed = conf_dir if environment == DEFAULT_ENVIRONMENT else conf_dir / environment
+    conf = _PACKAGED_CONF if conf_dir is None else Path(conf_dir)
+    needed = conf if environment == DEFAULT_ENVIRONMENT else conf / environment
     if not needed.is_dir():
         raise FileNotFoundError(f"There is no configuration folder {needed}")
     options = {}
-    for folder in (PACKAGED_CONF / "base", conf_dir / "base", conf_dir / environment):
-        for file in sorted(folder.glob("parameters*")):
-            if file.suffix in _READERS:
-                options.update((_READERS[file.suffix](file.read_text("utf-8")) or {}).get(_SECTION, {}))
+    for folder in (_PACKAGED_CONF / "base", conf / "base", conf / environment):
+        for file in sorted(folder.iterdir() if folder.is_dir() else (), key=str):
+            if file.name.startswith("parameters") and file.suffix in _READERS:
+                options.update((_READERS[file.suffix](file.read_text(encoding="utf-8")) or {}).get(_SECTION, {}))
     return Parameters(**{**options, **(overrides or {})})
 
 

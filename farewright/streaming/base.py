@@ -1,14 +1,15 @@
 """What all streaming jobs share: a watched folder, a checkpoint, and a way to catch up or keep running."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from farewright.session import settings_applied
+
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Spark would otherwise skip a file whose modification time is a week older than the newest one's.
 _ANY_FILE_AGE = "36500d"
@@ -40,13 +41,16 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: every `interval`, such as '1 minute', or else until no file is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with self._settings_applied():
+        settings = {name: self.spark.conf.get(name, value) for name, value in self._settings().items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings as it starts, so they can be taken back at once.
+        with settings_applied(self.spark, settings):
             return self._writer().trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
         """Process all files that have arrived, then stop."""
-        with self._settings_applied():
-            self.start().awaitTermination()
+        self.start().awaitTermination()
 
     def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
         """Backfill from stored rows: land each delivery as Parquet and catch up. Returns the result."""
@@ -72,18 +76,4 @@ class StreamJob(ABC):
             "spark.sql.streaming.stateStore.providerClass": _ON_DISK_STATE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-            # Each new file would otherwise be looked up by a task of its own.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
         }
-
-    @contextmanager
-    def _settings_applied(self) -> Iterator[None]:
-        """A query copies the session's settings as it starts, so they can be taken back afterwards."""
-        added = {name: value for name, value in self._settings().items() if self.spark.conf.get(name, None) is None}
-        for name, value in added.items():
-            self.spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name in added:
-                self.spark.conf.unset(name)

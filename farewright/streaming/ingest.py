@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farewright.market import cleaning, schemas
 from farewright.market.model_input import build_model_input
+from farewright.session import settings_applied
 from farewright.sources.entries import Wanted
 from farewright.sources.raw_files import OPENING_COST_BYTES
 from farewright.sources.records import RawTable
@@ -35,6 +36,12 @@ class WorkbookIngest(StreamJob):
         """The rejected files and rows, with their reasons."""
         return self._stored("rejected").rejected()
 
+    def catch_up(self) -> None:
+        # A backlog is thousands of small files, and Spark would look each one up in a task of its own.
+        tasks = self.spark.sparkContext.defaultParallelism
+        with settings_applied(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            super().catch_up()
+
     def _writer(self) -> DataStreamWriter:
         return self._entries.writeStream.format("parquet").partitionBy("outcome").option("path", self.table_path)
 

@@ -1,6 +1,7 @@
 """The Spark session and the markets that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -86,3 +87,28 @@ def as_if_large(settings):
 def table(spark):
     """Build a table from its columns, written as in SQL, and its rows."""
     return lambda columns, rows=(): small_table(spark, rows, columns)
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def result_on(request, spark, outcomes):
+    """The rows that this test's `analysis` gives on a folder, or its error.
+
+    Small inputs leave most cores idle, so the first case of a test runs all selected ones side by side.
+    """
+
+    def result_on(folder: str):
+        test = request.function
+        if (test, folder) not in outcomes:
+            selected = {item.callspec.params["analysis"] for item in request.session.items if item.function is test}
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[test, folder] = {
+                    analysis: pool.submit(lambda run: run(spark, folder).toArrow(), analysis) for analysis in selected
+                }
+        return outcomes[test, folder][request.getfixturevalue("analysis")].result()
+
+    return result_on

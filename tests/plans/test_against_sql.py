@@ -94,10 +94,10 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("analysis", EXPECTED)
-def test_analysis_matches_sql(spark, data_dir, analysis):
-    assert_matches_sql(analysis(spark, data_dir), data_dir, EXPECTED[analysis])
+def test_analysis_matches_sql(result_on, data_dir, analysis):
+    assert_matches_sql(result_on(data_dir), data_dir, EXPECTED[analysis])
 
 
 @pytest.mark.parametrize("analysis", SIZE_DEPENDENT)
-def test_plan_for_large_tables_matches_sql(spark, awkward_dir, as_if_large, analysis):
-    assert_matches_sql(analysis(spark, awkward_dir), awkward_dir, EXPECTED[analysis])
+def test_plan_for_large_tables_matches_sql(result_on, awkward_dir, as_if_large, analysis):
+    assert_matches_sql(result_on(awkward_dir), awkward_dir, EXPECTED[analysis])

@@ -70,25 +70,25 @@ def infinite_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("analysis", [analysis for analysis in EXPECTED if analysis not in NEED_ROWS])
-def test_empty_tables_give_what_sql_gives(spark, empty_dir, analysis):
-    assert_matches_sql(analysis(spark, empty_dir), empty_dir, EXPECTED[analysis])
+def test_empty_tables_give_what_sql_gives(result_on, empty_dir, analysis):
+    assert_matches_sql(result_on(empty_dir), empty_dir, EXPECTED[analysis])
 
 
 @pytest.mark.parametrize("analysis", GIVE_NO_ROWS)
-def test_empty_tables_give_no_rows(spark, empty_dir, analysis):
-    assert analysis(spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(result_on, empty_dir, analysis):
+    assert result_on(empty_dir).num_rows == 0
 
 
 @pytest.mark.parametrize("analysis", NEED_ROWS)
-def test_empty_tables_fail_the_job(spark, empty_dir, analysis):
+def test_empty_tables_fail_the_job(result_on, empty_dir, analysis):
     with pytest.raises(BadInputError):
-        analysis(spark, empty_dir)
+        result_on(empty_dir)
 
 
 @pytest.mark.parametrize("analysis", [*NEED_TRAINING_ROWS, fitting.fit_per_type])
-def test_an_infinite_value_fails_the_job_and_is_named(spark, infinite_dir, analysis):
+def test_an_infinite_value_fails_the_job_and_is_named(result_on, infinite_dir, analysis):
     with pytest.raises(Exception, match="infinite values in review_scores_rating"):
-        analysis(spark, infinite_dir)
+        result_on(infinite_dir)
 
 
 @pytest.mark.parametrize(

@@ -25,9 +25,13 @@ def test_stream_workbook_ingest(spark, data_dir):
     assert_same_rows(incremental.stream_workbook_ingest(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("bundle", BUNDLES)
+def test_the_awkward_market_has_files_of_every_status(awkward_dir, bundle):
+    assert {audit[1] for audit in read_bundle(awkward_dir, bundle)[1]} == {"ok", "unreadable", "missing_columns"}
+
+
 def test_raw_file_audit(spark, data_dir):
     expected = [(bundle, *audit) for bundle in BUNDLES for audit in read_bundle(data_dir, bundle)[1]]
-    assert {row[2] for row in expected} == {"ok", "unreadable", "missing_columns"}
     assert_same_rows(ingestion.raw_file_audit(spark, data_dir), expected)
 
 

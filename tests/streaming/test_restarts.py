@@ -94,6 +94,17 @@ def test_rolling_confusion(run_roughly, market):
     assert_matches_sql(job.result(), market.data_dir, incremental_sql.ROLLING_CONFUSION)
 
 
+def test_a_backlog_is_worked_off_in_batches_with_state_on_disk_in_the_given_partitions(spark, market, folders):
+    market.table("label_pairs").repartition(3).write.mode("append").parquet(folders[0])
+    job, before = RollingConfusion(spark, *folders, bytes_per_batch=1, state_partitions=2), spark.conf.getAll
+    query = job.start()
+    query.awaitTermination()
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert [state.numShufflePartitions for state in states] == [2, 2, 2]
+    assert "rocksdbPutCount" in states[0].customMetrics and spark.conf.getAll == before
+    assert_matches_sql(job.result(), market.data_dir, incremental_sql.ROLLING_CONFUSION)
+
+
 def test_workbook_ingest_keeps_running_past_bad_files_and_loads_each_once(spark, folders):
     row = [1, 2, "Hopper", "Ring", "ion", 3, 4, 5, "t", "T", "$1,000.50"]
     content = workbook([RAW_SHUTTLES.names, row, row, ["one", *row[1:]]])

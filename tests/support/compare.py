@@ -37,9 +37,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(df: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
-    assert df.columns == expected.column_names
+    assert df.schema.names == expected.schema.names
     assert_same_rows(df, expected)
 
 
