@@ -58,16 +58,3 @@ def with_keys(df: DataFrame, key: str, other: DataFrame, other_key: str) -> Data
 def without_keys(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
     """The rows whose key is null or doesn't occur in the other table."""
     return balanced_join(df, other.selectExpr(f"{quoted(other_key)} AS _key").distinct(), key, "_key", "left_anti")
-
-
-def arrival_batches(df: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Cut a stored history into `count` batches of about equal size, to replay it in order of a column.
-
-    Every row is in exactly one batch; those with a null in the column are in the first.
-    """
-    position = F.col(quoted(order)).cast("bigint")
-    shares = [place / count for place in range(1, count)]
-    cuts = df.agg(F.percentile_approx(position, shares, 100)).collect()[0][0] if shares else []
-    beyond = [F.lit(True), *(position > cut for cut in cuts or [0] * len(shares)), F.lit(False)]
-    batches = [start & ~end for start, end in zip(beyond, beyond[1:])]
-    return [df.where(batches[0] | position.isNull()), *map(df.where, batches[1:])]

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewright.jobs.refresh import ModelInputTable
 from farewright.market import cleaning
-from farewright.operators.changes import arrival_batches
 from farewright.operators.sizes import shuffle_partitions, tasks_needed
-from farewright.plans.inputs import REPLAY_BATCHES, Market
+from farewright.plans.inputs import Market
 from farewright.sources.bundles import unpack_bundle, with_bundled_names
 from farewright.sources.scratch import scratch_folder
 from farewright.sources.updated_table import UpdatedTable
@@ -19,35 +18,26 @@ from farewright.streaming.ingest import ModelInputStream, WorkbookIngest
 from farewright.streaming.offers import DailyError, OfferScoring, RunningFit
 from farewright.streaming.reports import LiveCapacity, RollingConfusion
 
-# The column by which each table's history is cut into deliveries. Verdicts come company by company.
-_ARRIVAL_ORDER = {
-    "reviews": "review_id",
-    "offers": "offer_id",
-    "shuttle_updates": "update_id",
-    "shuttle_files": "arrived_at",
-    "label_pairs": "company_id",
-}
-
 
 def shuttle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of cleaned shuttles after all listing changes have been merged into it."""
     market = Market(spark, data_dir)
     table = UpdatedTable(spark, scratch_folder(spark, "shuttles"), "id")
     table.create(market.clean_shuttles())
-    for batch, updates in enumerate(_deliveries(market, "shuttle_updates")):
+    for batch, updates in enumerate(market.deliveries("shuttle_updates")):
         table.merge(str(batch), cleaning.SHUTTLES.clean(updates))
     return table.read()
 
 
 def model_input_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model input, built from the first reviews and then refreshed with the later ones and all
+    """The stored model input, built from some of the reviews and then refreshed with the others and all
     listing changes."""
     market = Market(spark, data_dir)
     shuttles, companies, _ = market.cleaned()
-    first, *later = _deliveries(market, "reviews")
+    first, *later = market.deliveries("reviews")
     table = ModelInputTable(spark, scratch_folder(spark, "model-input"))
     table.create(shuttles, companies, first)
-    for batch, (reviews, updates) in enumerate(zip(later, _deliveries(market, "shuttle_updates", len(later)))):
+    for batch, (reviews, updates) in enumerate(zip(later, market.deliveries("shuttle_updates", len(later)))):
         table.apply(str(batch), reviews, cleaning.SHUTTLES.clean(updates))
     return table.read()
 
@@ -55,7 +45,7 @@ def model_input_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows of all shuttle workbooks, each file loaded once as it arrived in a watched folder."""
     job = WorkbookIngest(spark, scratch_folder(spark, "landing"), scratch_folder(spark, "stream"))
-    for workbooks in _deliveries(Market(spark, data_dir), "shuttle_files"):
+    for workbooks in Market(spark, data_dir).deliveries("shuttle_files"):
         unpack_bundle(workbooks, "file_bytes", job.source)
         job.catch_up()
     return with_bundled_names(job.result())
@@ -96,13 +86,9 @@ def stream_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(Market(spark, data_dir), "label_pairs", RollingConfusion)
 
 
-def _deliveries(market: Market, table: str, count: int = REPLAY_BATCHES) -> list[DataFrame]:
-    return arrival_batches(market.table(table), _ARRIVAL_ORDER[table], count)
-
-
 def _replay(market: Market, table: str, job_type: type[StreamJob], *arguments) -> DataFrame:
     """Run a table through a new streaming job, with no more state partitions than its size calls for."""
     spark, history = market.spark, market.table(table)
     partitions = min(shuffle_partitions(history), max(tasks_needed(history), spark.sparkContext.defaultParallelism))
     folders = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
-    return job_type(spark, *folders, *arguments, state_partitions=partitions).replay(_deliveries(market, table))
+    return job_type(spark, *folders, *arguments, state_partitions=partitions).replay(market.deliveries(table))

@@ -14,10 +14,10 @@ from farewright.models.moments import Moments, measure
 from farewright.session import run_together
 from farewright.sources.bundles import unpack_bundle
 from farewright.sources.scratch import scratch_folder
-from farewright.sources.tables import read_table
+from farewright.sources.tables import read_in_batches, read_table
 
 # How many batches a stored history is cut into when it is replayed through an incremental job.
-REPLAY_BATCHES = 3
+_REPLAY_BATCHES = 3
 
 # The tables that hold raw files: the column with each file's content, and the input that the files make up.
 BUNDLES: dict[str, tuple[str, RawInput]] = {
@@ -35,7 +35,11 @@ class Market:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.data_dir}/{name}.parquet")
+        return read_table(self.spark, self._path(name))
+
+    def deliveries(self, name: str, count: int = _REPLAY_BATCHES) -> list[DataFrame]:
+        """A whole table, cut into batches for an incremental job."""
+        return read_in_batches(self.spark, self._path(name), count)
 
     def tables(self, *names: str) -> list[DataFrame]:
         return run_together(self.spark, *(partial(self.table, name) for name in names))
@@ -71,3 +75,6 @@ class Market:
 
         run_together(self.spark, *(partial(unpack, bundle) for bundle in bundles))
         return raw_dir
+
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"

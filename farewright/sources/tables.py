@@ -2,9 +2,11 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_in_batches(spark: SparkSession, path: str, count: int) -> list[DataFrame]:
+    """A stored table as `count` batches of about equal size, to backfill an incremental job from.
+
+    Every row is in exactly one batch, chosen by a hash of its place in the files. So each batch keeps the
+    whole cluster busy, but rows come in no particular order.
+    """
+    rows, ticket = read_table(spark, path), F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    cuts = [2**64 * batch // count - 2**63 for batch in range(count + 1)]
+    return [rows.where(ticket.between(low, high - 1)) for low, high in pairwise(cuts)]
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store a table in place of its last edition, and return it as stored.
 

@@ -37,20 +37,18 @@ class WorkbookIngest(StreamJob):
         return self._stored("rejected").rejected()
 
     def catch_up(self) -> None:
-        # A backlog is thousands of small files, and Spark would look each one up in a task of its own.
-        tasks = self.spark.sparkContext.defaultParallelism
-        with settings_applied(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        # A backlog is thousands of small files. The file source takes these settings anew for each batch.
+        for_small_files = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism,
+            "spark.sql.files.maxPartitionBytes": WORKBOOK_BYTES_PER_TASK,
+            "spark.sql.files.openCostInBytes": OPENING_COST_BYTES,
+        }
+        with settings_applied(self.spark, for_small_files):
             super().catch_up()
 
     def _writer(self) -> DataStreamWriter:
         return self._entries.writeStream.format("parquet").partitionBy("outcome").option("path", self.table_path)
 
-    def _settings(self) -> dict[str, str]:
-        return super()._settings() | {
-            "spark.sql.files.maxPartitionBytes": str(WORKBOOK_BYTES_PER_TASK),
-            "spark.sql.files.openCostInBytes": str(OPENING_COST_BYTES),
-        }
-
     @cached_property
     def _entries(self) -> DataFrame:
         names = schemas.RAW_SHUTTLES.names

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from farewright.operators.changes import arrival_batches
+from farewright.sources.tables import read_in_batches
 from farewright.sources.updated_table import UpdatedTable
 from tests.support.compare import assert_same_rows
 
@@ -60,7 +60,8 @@ def test_a_merge_that_stops_midway_leaves_the_table_as_it_was(spark, stored, tab
 
 @pytest.mark.parametrize("values", [[], [None, None], [5] * 9, [None, *range(2**63 - 30, 2**63)], list(range(-9, 9))])
 @pytest.mark.parametrize("count", [1, 3])
-def test_arrival_batches_hold_every_row_once(table, values, count):
-    batches = arrival_batches(table("n bigint", zip(values)), "n", count)
+def test_batches_of_a_stored_table_hold_every_row_once(spark, table, tmp_path, values, count):
+    table("n bigint", zip(values)).write.parquet(str(tmp_path / "history"))
+    batches = read_in_batches(spark, str(tmp_path / "history"), count)
     assert len(batches) == count
     assert_same_rows([row for batch in batches for row in batch.collect()], zip(values))
