@@ -1,6 +1,6 @@
 """Where the market's rows go on their way into the model input, worked out without building it.
 
-Each table is first reduced to counts per key, so the joins here never multiply rows.
+Reviews and companies are first reduced to counts per key, so their repeats never multiply rows here.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from farewright.market.model_input import REVIEW_SCORE, join_market, joined_name
 from farewright.market.schemas import MODEL_COLUMNS
 from farewright.operators.columns import require_columns
 from farewright.operators.joins import balanced_join
-from farewright.operators.profile import count_by, gap_bits, repeated_keys
+from farewright.operators.profile import MAX_GAP_BITS, count_by, gap_bits, repeated_keys
 
 
 def repeated_ids(table: DataFrame, referring: DataFrame, foreign_key: str) -> DataFrame:
@@ -23,27 +23,10 @@ def repeated_ids(table: DataFrame, referring: DataFrame, foreign_key: str) -> Da
 
 
 def row_loss_by_column(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per column of the model input, the joined rows that miss it, and those that miss nothing else.
-
-    Every row is reduced to its key and a bit per missing column, and equal rows are counted, before joining.
-    """
-    names, counted = [], []
-    tables = [(shuttles, ["id", "company_id"]), (reviews, ["shuttle_id"]), (companies, ["id"])]
-    for side, ((table, keys), renamed) in enumerate(zip(tables, joined_names(shuttles, companies, reviews))):
-        require_columns(table, keys)
-        gaps = gap_bits([table.schema[name] for name in renamed], len(names)).alias(f"gaps{side}")
-        if table is shuttles:
-            counted.append(table.select(*keys, gaps))
-        else:
-            counted.append(count_by(table, [*keys, gaps], f"rows{side}"))
-        names += renamed.values()
-    if len(names) > 63:
-        raise BadInputError("Row loss can be traced for 63 columns at most")
-    patterns = (
-        join_market(counted[0], counted[2], counted[1], reviews_grouped=True)
-        .groupBy(F.expr("gaps0 | gaps1 | gaps2 AS gaps"))
-        .agg(F.expr("sum(rows1 * rows2) AS rows"))
-    )
+    """Per column of the model input, the joined rows that miss it, and those that miss nothing else."""
+    names = [name for renamed in joined_names(shuttles, companies, reviews) for name in renamed.values()]
+    if len(names) > MAX_GAP_BITS:
+        raise BadInputError(f"Row loss can be traced for {MAX_GAP_BITS} columns at most")
 
     def rows(condition: str) -> str:
         return f"coalesce(sum(rows) FILTER (WHERE {condition}), 0)"
@@ -52,7 +35,7 @@ def row_loss_by_column(shuttles: DataFrame, companies: DataFrame, reviews: DataF
         f"struct({rows(f'gaps & {1 << place} > 0')} AS missing_rows, {rows(f'gaps = {1 << place}')} AS sole_cause_rows)"
         for place in range(len(names))
     )
-    totals = patterns.selectExpr(
+    totals = _gap_patterns(shuttles, companies, reviews).selectExpr(
         f"array({per_column}) AS losses", f"{rows('true')} AS joined_rows", f"{rows('gaps = 0')} AS kept_rows"
     )
     name = F.lit(names)[F.col("place")]
@@ -65,6 +48,25 @@ def row_loss_by_column(shuttles: DataFrame, companies: DataFrame, reviews: DataF
     )
 
 
+def _gap_patterns(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How many joined `rows` have each pattern of `gaps`, which holds a bit per column of the model input."""
+    require_columns(shuttles, ["id", "company_id"], "shuttles")
+    require_columns(companies, ["id"], "companies")
+    require_columns(reviews, ["shuttle_id"], "reviews")
+    own_fields = shuttles.drop("id").schema
+    listed = shuttles.select("id", "company_id", gap_bits(own_fields).alias("shuttle_gaps"))
+    review_gaps = gap_bits(reviews.schema, len(own_fields)).alias("review_gaps")
+    company_gaps = gap_bits(companies.schema, len(own_fields) + len(reviews.schema)).alias("company_gaps")
+    joined = join_market(
+        listed,
+        count_by(companies, ["id", company_gaps], "company_rows"),
+        count_by(reviews, ["shuttle_id", review_gaps], "review_rows"),
+        reviews_grouped=True,
+    )
+    patterns = joined.groupBy(F.expr("shuttle_gaps | review_gaps | company_gaps AS gaps"))
+    return patterns.agg(F.expr("sum(review_rows * company_rows) AS rows"))
+
+
 def shuttle_coverage(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per shuttle id: its reviews, its rows in the model input, and the step at which it dropped out."""
     require_columns(shuttles, ["id", "company_id"], "shuttles")
