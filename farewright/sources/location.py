@@ -49,13 +49,16 @@ class Location:
         if not self.is_finished():
             (self / FINISHED_MARKER).write_text("")
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         """Create the file and its folders. Fails if the file exists."""
         stream = self._file_system.create(self._hadoop_path, False)
