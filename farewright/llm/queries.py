@@ -5,23 +5,32 @@ toxic), `benchmark` (item_id, text), `pages` (page_id, url, html) and `embedding
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farewright.llm.decontamination import find_leaks
+from farewright.llm.language import fit_language_model, identify_languages
+from farewright.llm.main_text import extract_main_text
 from farewright.llm.mixing import mix_sources
-from farewright.llm.rows import text_or_empty
+from farewright.llm.neighbours import nearest_neighbours
+from farewright.llm.quality import classify_documents, fit_classifiers
+from farewright.llm.rows import ID_ONLY, text_or_empty
 from farewright.llm.sharding import assign_shards
 from farewright.llm.simhash import near_duplicate_groups
 from farewright.llm.substrings import remove_repeated_passages
 from farewright.llm.token_counts import count_tokens
 from farewright.sources.tables import read_table
 
+LANGUAGE_FOLDS = 5
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_COPIES = 2
+NEIGHBOURS = 20
+QUERY_SPACING = 20
 SHARDS = 24
 REPEAT_WINDOW = 13
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -37,6 +46,51 @@ def source_weight() -> Column:
     return F.get(F.lit(list(SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS))
 
 
+def judge_quality(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ID_ONLY) -> DataFrame:
+    """Fit and apply the quality classifier. Documents have no URL: the source is the host, the language its path."""
+    return classify_documents(docs, fit_classifiers(docs, labels), F.col("source"), F.col("lang"), keep)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, how many, and the closest of them with its edit distance."""
+    found = find_leaks(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    closest = [f"get(leaks, 0).{name} AS {name}" for name in ("item_id", "distance", "start", "stop")]
+    return found.selectExpr("doc_id", "contaminated", "size(leaks) AS n_items", *closest)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth of the documents is held out of training, to judge it by."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LANGUAGE_FOLDS == 0
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    return identify_languages(docs, fit_language_model(docs.where("NOT held_out")), keep=["doc_id", "held_out"])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is accepted, and its chances of being well written and of being toxic."""
+    judged = judge_quality(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels"))
+    return judged.selectExpr(
+        "doc_id",
+        "accepted AS keep",
+        "score",
+        "details.quality.posterior AS quality",
+        "1 - details.toxic.posterior AS toxicity",
+        "details.quality.host AS host_quality",
+        "details.quality.path AS path_quality",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest rows, by inner product, to every twentieth embedding."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOURS)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and how many of its blocks went as repeats within its host."""
+    extracted = extract_main_text(corpus_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "BIGINT(length(text)) AS n_chars", "n_blocks", "n_repeated")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document, repeats counted."""
     plan = mix_sources(corpus_table(spark, data_dir, "documents"), source_weight(), MIX_VOLUME, MAX_COPIES)
