@@ -91,19 +91,20 @@ def _with_components(prints: DataFrame, max_distance: int, bucket_size: int) ->
 
 def close_links(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
     """Links (`node`, `other`) that connect distinct fingerprints just as all their close pairs would."""
-    spark, bucket = fingerprints.sparkSession, ["mask", "block"]
-    members, masks, settled = fingerprints.withColumn("parent", F.lit(0)), [0], []
-    while masks:
-        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance + 1)]
-        members = members.join(F.broadcast(small_table(spark, splits, "parent bigint, mask bigint")), "parent")
-        members = members.selectExpr("fingerprint", "mask", "fingerprint & mask AS block")
+    blocks, bucket, settled = max_distance + 1, ["mask", "block"], []
+    members = fingerprints.withColumn("mask", F.explode(F.lit(_finer_masks(0, blocks)).cast("array<bigint>")))
+    while True:
+        members = members.selectExpr("mask", "fingerprint & mask AS block", "fingerprint")
         crowded = materialize(members.groupBy(*bucket).count().where(F.col("count") > bucket_size))
-        masks = crowded.agg(F.collect_set("mask")).first()[0]
-        settled.append(members.join(crowded, bucket, "left_anti") if masks else members)
-        if masks:
-            overflow = attach_groups(members, crowded, bucket, "count")
-            members = materialize(overflow.selectExpr("fingerprint", "mask AS parent"))
-    buckets = reduce(DataFrame.union, settled).groupBy(*bucket).agg(F.collect_list("fingerprint").alias("members"))
+        if not (masks := crowded.agg(F.collect_set("mask")).first()[0]):
+            break
+        settled.append(members.join(crowded, bucket, "left_anti"))
+        overflow = attach_groups(members, crowded, bucket, "count").selectExpr("mask AS parent", "fingerprint")
+        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, blocks)]
+        splits = small_table(members.sparkSession, splits, "parent bigint, mask bigint")
+        members = materialize(overflow).join(F.broadcast(splits), "parent")
+    members = reduce(DataFrame.unionByName, settled, members)
+    buckets = members.groupBy(*bucket).agg(F.collect_list("fingerprint").alias("members"))
     shared = buckets.where(F.size("members") > 1).select("members")
     return shared.mapInArrow(partial(_verify, max_distance), "node bigint, other bigint")
 
