@@ -15,13 +15,11 @@ from farewright.errors import BadInputError
 from farewright.functions.sql import as_double, number, quoted
 from farewright.operators.columns import require_columns
 from farewright.operators.condense import variance_name, weight_of
-from farewright.sources.tables import collect_small
 
 # Sums of squares lose about this factor of precision when a column's squared mean dwarfs its variance.
 _TOLERATED_CANCELLATION = 1e3
 # The sums of more columns than this don't fit Spark's limit of 100 fields for generated code.
 _MAX_COLUMNS_AT_ONCE = 10
-_MAX_COLLECTED_GROUPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -167,7 +165,7 @@ def measure_groups(df: DataFrame, columns: Sequence[str], by: Column | None) ->
         sums = moment_sums(df, columns, by, [number(float(value)) for value in origin])
         if by is None:
             return {None: np.array(row.sums) for row in sums.collect() if row.sums[0] is not None}
-        return {row.group: np.array(row.sums) for row in collect_small(sums, _MAX_COLLECTED_GROUPS, "groups")}
+        return {row.group: np.array(row.sums) for row in sums.collect()}
 
     sums = collect(np.zeros(len(columns)))
     found = {group: Moments.from_sums(columns, values) for group, values in sums.items()}

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import RLock
 from typing import Any
 
@@ -44,6 +45,14 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
                     spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A session of its own for long work, with these settings laid over the given session's."""
+    own = spark.newSession()
+    for name, value in [*spark.conf.getAll.items() - own.conf.getAll.items(), *settings.items()]:
+        own.conf.set(name, value)
+    return own
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table cached for several passes. Its lineage stays, so lost partitions are recomputed."""
@@ -63,5 +72,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_callers_job_group(action)) for action in actions]
     return [action.result() for action in running]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -67,13 +68,22 @@ class Location:
         finally:
             stream.close()
 
-    def create_until_exit(self) -> None:
-        """Create a new folder that goes away with the application. Fails if the folder exists."""
+    def create_until_exit(self) -> Callable[[], None]:
+        """Create a new folder that goes away with the application, or when the returned function is called.
+
+        Fails if the folder exists, so nothing that was there before can ever be removed.
+        """
         if self.exists():
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
+        def remove() -> None:
+            self._file_system.delete(self._hadoop_path, True)
+            self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+        return remove
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 

@@ -2,21 +2,40 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from farewright.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    """A new, empty folder under `spark.checkpoint.dir`.
+
+    It lasts as long as the application, or as the `temporary_scratch` block in which it is made.
+    """
     folder = Location(spark, _shared_root(spark)) / f"farewright-{purpose}-{uuid.uuid4().hex}"
-    folder.create_until_exit()
+    remove = folder.create_until_exit()
+    if clean_up := _CLEAN_UP.get():
+        clean_up.callback(remove)
     return folder.path
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Free the scratch folders that are made within the block as soon as the block ends."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_CLEAN_UP.reset, _CLEAN_UP.set(clean_up))
+        yield
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, by writing it to scratch and reading it back.
 
@@ -27,6 +46,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_with_totals(df: DataFrame, **totals: str) -> tuple[DataFrame, Row]:
+    """`materialize` a table, and take some aggregates of it, given in SQL, in the same pass."""
+    observation, aggregates = Observation(), [F.expr(total).alias(name) for name, total in totals.items()]
+    stored = materialize(df.observe(observation, *aggregates))
+    # Spark observes nothing if it can tell beforehand that the table is empty.
+    return stored, Row(**observation.get) if observation.get else stored.agg(*aggregates).first()
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:

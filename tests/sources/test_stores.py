@@ -2,16 +2,17 @@
 
 import math
 from datetime import UTC, date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from farewright.errors import BadInputError, NotStoredError, VersionExistsError
+from farewright.errors import NotStoredError, VersionExistsError
 from farewright.models.linear import LinearModel
 from farewright.sources.model_store import ModelStore
 from farewright.sources.report_store import ReportStore
-from farewright.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from farewright.sources.tables import collect_small, read_table, write_table
+from farewright.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_scratch
+from farewright.sources.tables import read_table, write_table
 from farewright.sources.versions import new_version
 from tests.support.compare import assert_same_rows
 
@@ -110,7 +111,8 @@ def test_a_cluster_gets_no_machine_local_scratch_folder():
         scratch_folder(cluster, "table")
 
 
-def test_collecting_too_much_is_an_error_and_not_a_cut(spark):
-    assert len(collect_small(spark.range(3), 3, "ids")) == 3
-    with pytest.raises(BadInputError, match="at most 3 ids"):
-        collect_small(spark.range(4), 3, "ids")
+def test_a_block_frees_its_own_scratch_and_no_other(spark):
+    kept = scratch_folder(spark, "kept")
+    with temporary_scratch():
+        freed = scratch_folder(spark, "freed")
+    assert [Path(folder.removeprefix("file:")).exists() for folder in (kept, freed)] == [True, False]
