@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from farewright.functions.missing import all_present
 from farewright.operators.columns import complete_rows, drop_columns, require_columns, select_columns
 from farewright.operators.condense import condense
 from farewright.operators.joins import balanced_join, distinct_names
@@ -19,9 +18,9 @@ _LISTING_ID = "_listing_id"
 def build_model_input(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
     """Join the cleaned tables and keep the rows with a value in every column, used by the model or not.
 
-    Spark moves each column's test below the joins, so incomplete rows are never shuffled.
+    Each table is filtered at its scan, so incomplete rows are neither sampled for hot keys nor shuffled.
     """
-    return complete_rows(join_market(shuttles, companies, reviews))
+    return join_market(*map(complete_rows, (shuttles, companies, reviews)))
 
 
 def condensed_model_input(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -32,8 +31,7 @@ def condensed_model_input(shuttles: DataFrame, companies: DataFrame, reviews: Da
     """
     require_columns(reviews, ["shuttle_id", REVIEW_SCORE], "reviews")
     scores = condense(complete_rows(reviews), "shuttle_id", REVIEW_SCORE)
-    joined = join_market(shuttles, companies, scores, reviews_grouped=True)
-    return joined.where(all_present(field for field in joined.schema if field.name not in scores.columns))
+    return join_market(complete_rows(shuttles), complete_rows(companies), scores, reviews_grouped=True)
 
 
 def join_market(
@@ -60,11 +58,12 @@ def join_market(
     if not reviews_grouped and fits_broadcast(shuttles) and fits_broadcast(companies):
         joined = join(join(reviews, shuttles, *reviewed), companies, *owner)
     else:
-        listings = join(shuttles, companies, *owner)
+        listings, listed_ids = join(shuttles, companies, *owner), (shuttles, _LISTING_ID)
         if reviews_grouped:
-            joined = join(listings, reviews, *reversed(reviewed), source=(shuttles, _LISTING_ID))
+            joined = join(listings, reviews, *reversed(reviewed), many_source=listed_ids, few_is_even=True)
         else:
-            joined = join(reviews, materialize(listings) if reviews.isStreaming else listings, *reviewed)
+            listings = materialize(listings) if reviews.isStreaming else listings
+            joined = join(reviews, listings, *reviewed, few_source=listed_ids)
     return select_columns(joined, [*of_shuttle.values(), *of_review.values(), *of_company.values()])
 
 

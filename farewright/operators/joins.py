@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import DataType, IntegerType, IntegralType, NumericType, StringType, StructType
 
-from farewright.functions.sql import column, quoted
+from farewright.functions.sql import column
+from farewright.functions.text import parse_number, parse_whole_number
 from farewright.operators.columns import require_columns, select_columns
 from farewright.operators.sizes import estimated_bytes, fits_broadcast, shuffle_partitions, tasks_needed
 from farewright.sources.tables import small_table
@@ -28,7 +29,7 @@ def inner_join(
     """One row per matching pair: the left columns, then the right ones, with both keys kept.
 
     Names found on both sides get `_x` and `_y`. Null keys match each other unless `match_nulls` is
-    off. `skewed` names the side, "left" or "right", on which one key may have very many rows.
+    off. `skewed` names the side, "left" or "right", that has many rows per key and is never broadcast.
     """
     if skewed not in ("left", "right"):
         raise ValueError(f"skewed must be 'left' or 'right', not {skewed!r}")
@@ -46,11 +47,11 @@ def inner_join(
 
 def distinct_names(left: list[str], right: list[str]) -> tuple[dict[str, str], dict[str, str]]:
     """For each side of a join, the names that its columns have in the result."""
-    shared = set(left) & set(right)
+    shared = set(map(str.lower, left)) & set(map(str.lower, right))
     left_suffix, right_suffix = SUFFIXES
     return (
-        {name: name + left_suffix if name in shared else name for name in left},
-        {name: name + right_suffix if name in shared else name for name in right},
+        {name: name + left_suffix if name.lower() in shared else name for name in left},
+        {name: name + right_suffix if name.lower() in shared else name for name in right},
     )
 
 
@@ -61,54 +62,78 @@ def balanced_join(
     few_key: str,
     how: str = "inner",
     match_nulls: bool = False,
-    source: tuple[DataFrame, str] | None = None,
+    many_source: tuple[DataFrame, str] | None = None,
+    few_source: tuple[DataFrame, str] | None = None,
+    few_is_even: bool = False,
 ) -> DataFrame:
-    """Join a table whose keys may be hot to one with few rows per key. Their column names must differ.
+    """Join a table with many rows per key to one that mostly has few. Their column names must differ.
 
     `how` is "inner", "left", "left_semi" or "left_anti". `few` is broadcast if within Spark's limit.
-    Beyond that, a sample shows the keys that would overfill a shuffle partition; their rows are cut into
-    slices, and only their partners in `few` are copied to each slice. The sample decides the layout
-    alone, never the result, and a stream's hot keys are left to adaptive execution.
+    Beyond that, samples show the keys that would overfill a shuffle partition, in an inner join on either
+    side. Their rows are cut into slices, and only their partners are copied to each slice. The samples decide
+    the layout alone, never the result, and a stream's hot keys are left to adaptive execution.
 
-    If `many` is costly to compute, name its `source`, the table and column that its keys come from, to
-    have that sized and sampled instead. If one key is text, both are compared as text.
+    If a side is costly to compute, name its source, the table and column that its keys come from, to have
+    that sized and sampled instead. `few_is_even` spares the sample of a table that was grouped by its key.
+
+    A text key meets a numeric one by value: `7`, `7.0` and `007` all match 7, and other text matches nothing.
     """
-    as_text = StringType() in (many.schema[many_key].dataType, few.schema[few_key].dataType)
-    key, partner, hot_key = (
-        column(name).cast("string") if as_text else column(name) for name in (many_key, few_key, "_hot_key")
-    )
+    many_type, few_type = many.schema[many_key].dataType, few.schema[few_key].dataType
+    key, partner = _comparable(many, many_key, few_type), _comparable(few, few_key, many_type)
     matches = key.eqNullSafe(partner) if match_nulls else key == partner
+    if match_nulls and many_type != few_type:
+        matches &= column(many_key).isNull() == column(few_key).isNull()
     if fits_broadcast(few):
         return many.join(F.broadcast(few), matches, how)
-    sampled, sampled_key = source or (many, many_key)
-    hot_keys = None if sampled.isStreaming or tasks_needed(sampled) == 1 else _hot_keys(sampled, sampled_key)
-    if hot_keys is None:
+
+    (many_source, many_name), (few_source, few_name) = many_source or (many, many_key), few_source or (few, few_key)
+    many_keys = many_source.select(_comparable(many_source, many_name, few_type).alias("_hot_key"))
+    few_keys = few_source.select(_comparable(few_source, few_name, many_type).try_cast(many_keys.schema[0].dataType))
+    across = _slices_needed(many_source, many_keys)
+    down = _slices_needed(few_source, few_keys) if how == "inner" and not few_is_even else {}
+    if not across and not down:
         return many.join(few, matches, how)
 
-    def with_slice(df: DataFrame, df_key: Column, name: str, slice_number: Column) -> DataFrame:
-        marked = df.join(F.broadcast(hot_keys), df_key.eqNullSafe(hot_key), "left")
-        return marked.withColumn(name, slice_number).drop(*hot_keys.columns)
+    # A hot key gets a grid of cells. Each row of `many` goes to one column of it, and each row of `few` to one row.
+    schema = StructType(many_keys.schema.fields).add("_across", IntegerType()).add("_down", IntegerType())
+    grids = [(hot, across.get(hot, 1), down.get(hot, 1)) for hot in across | down]
+    grids = F.broadcast(small_table(many.sparkSession, grids, schema.toNullable()))
+    width, height = F.coalesce("_across", F.lit(1)), F.coalesce("_down", F.lit(1))
+
+    def in_cells(df: DataFrame, df_key: Column, name: str, cells: Column) -> DataFrame:
+        marked = df.join(grids, df_key.eqNullSafe(F.col("_hot_key")), "left")
+        return marked.withColumn(name, cells).drop(*grids.columns)
 
     # Slicing by source partition spreads even identical rows, and a retried task slices the same way again.
-    slices = F.coalesce("_slices", F.lit(1))
-    sliced = with_slice(many, key, "_slice", F.pmod(F.spark_partition_id(), slices))
-    copied = with_slice(few, partner, "_copy", F.explode(F.sequence(F.lit(0), slices - 1)))
+    task, last = F.spark_partition_id(), width * height - 1
+    own_column = F.explode(F.sequence(task % width, last, width)) if down else task % width
+    own_row = F.explode(F.sequence(task % height * width, (task % height + 1) * width - 1))
+    sliced, copied = in_cells(many, key, "_slice", own_column), in_cells(few, partner, "_copy", own_row)
     return sliced.join(copied, matches & (F.col("_slice") == F.col("_copy")), how).drop("_slice", "_copy")
 
 
-def _hot_keys(df: DataFrame, key: str) -> DataFrame | None:
-    """The keys with more rows than half an average shuffle partition, and the slices that each needs.
+def _comparable(df: DataFrame, key: str, other: DataType) -> Column:
+    """A key as it is compared with keys of the other type."""
+    if df.schema[key].dataType != StringType() or other == StringType():
+        return column(key)
+    if isinstance(other, NumericType):
+        return (parse_whole_number if isinstance(other, IntegralType) else parse_number)(column(key))
+    return column(key).try_cast(other)
+
+
+def _slices_needed(df: DataFrame, keys: DataFrame) -> dict:
+    """Those of a table's keys that have more rows than half an average shuffle partition, and their slices.
 
     There can't be more of them than twice the number of shuffle partitions, whatever the table's size.
     """
-    spark = df.sparkSession
+    if df.isStreaming or tasks_needed(df) == 1:
+        return {}
     shares = 2 * shuffle_partitions(df)
-    keys = df.selectExpr(f"{quoted(key)} AS _hot_key")
     wanted_bytes = _SAMPLED_KEYS_PER_PARTITION * shares * _BYTES_PER_KEY
     share = min(max(wanted_bytes / (estimated_bytes(keys) + 1), _LEAST_SAMPLED_SHARE), 1.0)
-    sample = keys.sample(share, seed=0)
-    counts = sample.rollup("_hot_key").agg(F.count("*").alias("rows"), F.grouping_id().alias("is_total"))
+    sample = keys.toDF("key").sample(share, seed=0)
+    counts = sample.rollup("key").agg(F.count("*").alias("rows"), F.grouping_id().alias("is_total"))
     total, *largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(shares + 1) or [None]
-    hot = [(row[0], 2 * shares * row.rows // total.rows) for row in largest if row.rows * shares > total.rows]
-    schema = StructType(keys.schema.fields).add("_slices", IntegerType())
-    return small_table(spark, hot, schema) if hot else None
+    # NaN is left out: a dictionary doesn't take it for equal to itself, so it could get two grids.
+    hot = (row for row in largest if row.rows * shares > total.rows and row.key == row.key)
+    return {row.key: 2 * shares * row.rows // total.rows for row in hot}

@@ -53,3 +53,24 @@ def test_a_hot_key_is_spread_over_several_tasks(spark, skewed, as_if_large, sett
 
 def test_an_empty_table_joins_to_nothing(spark, skewed, as_if_large):
     assert balanced_join(skewed.where("key < 0"), spark.range(9), "key", "id").count() == 0
+
+
+@pytest.mark.parametrize("kind", ["bigint", "double"])
+def test_text_keys_match_numbers_by_value(table, kind):
+    texts = table("text string", zip(["7", "7.0", "007", "12345678", "unknown", None]))
+    joined = inner_join(texts, table(f"number {kind}", zip([7, 12345678, None])), "text", "number")
+    assert_same_rows(joined, [("7", 7), ("7.0", 7), ("007", 7), ("12345678", 12345678), (None, None)])
+
+
+@pytest.mark.parametrize("hot", ["7L", "BIGINT(NULL)"])
+def test_a_hot_key_of_the_other_side_is_spread_too(spark, as_if_large, settings, hot):
+    settings({"spark.sql.shuffle.partitions": "24"})
+    once_each = spark.range(0, 6000, 1, 24).selectExpr(f"IF(id = 7, {hot}, id) AS key")
+    repeated = spark.range(0, 6000, 1, 24).selectExpr(f"IF(id % 3 = 1, {hot}, id) AS partner")
+    sizes = inner_join(once_each, repeated, "key", "partner").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in sizes) == 6000 and max(row["count"] for row in sizes) < 6000 / 6
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, as_if_large):
+    left, right = (spark.range(0, 90, 1, 9).selectExpr(f"id AS {n}", f"IF(id % 3 = 0, 0, id) AS {n}_key") for n in "ab")
+    assert_same_rows(balanced_join(left, right, "a_key", "b_key"), left.join(right, F.expr("a_key = b_key")))

@@ -26,6 +26,7 @@ def test_large_reviews_are_filtered_sliced_and_then_shuffled_once(spark, awkward
     shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)#", plan)
     assert shuffles == [("shuttle_id", "_slice"), ("_listing_id", "_copy"), ("company_id", "_slice"), ("id", "_copy")]
     assert "Filter" not in plan[: plan.index("Exchange")]
+    assert len(re.findall(r"PushedFilters: \[IsNotNull", plan)) == plan.count("FileScan") == 3
 
 
 def test_condensed_reviews_are_combined_before_their_only_shuffle(spark, awkward_dir, as_if_large, plan_of):
