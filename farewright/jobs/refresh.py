@@ -9,7 +9,8 @@ from farewright.market.model_input import build_model_input
 from farewright.operators import changes
 from farewright.operators.columns import complete_rows, select_columns
 from farewright.operators.joins import balanced_join
-from farewright.sources.scratch import materialize
+from farewright.sources.buckets import BUCKET_BYTES
+from farewright.sources.scratch import materialize, temporary_scratch
 from farewright.sources.updated_table import BATCHES_PER_SNAPSHOT, UpdatedTable
 
 
@@ -18,10 +19,18 @@ class ModelInputTable:
 
     A batch stores rows for its new reviews, and anew for all reviews of the shuttles that it changes;
     readers skip the earlier rows of those shuttles. All parts of a batch take effect together or not at all.
+    It reads only the buckets of the shuttles, reviews and companies that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT):
-        self.shuttles = UpdatedTable(spark, path, "id", batches_per_snapshot)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        bucket_bytes: int = BUCKET_BYTES,
+    ):
+        keys = {"companies": "id", "reviews": "shuttle_id"}
+        self.shuttles = UpdatedTable(spark, path, "id", batches_per_snapshot, bucket_bytes, keys)
         self.log = self.shuttles.log
 
     def create(self, shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> None:
@@ -33,19 +42,18 @@ class ModelInputTable:
         """Apply a named batch of new reviews and cleaned shuttle updates, unless that was done before."""
         if self.log.has_applied(batch):
             return False
-        entries = self.log.entries()
-        earlier = self.log.read(entries, "reviews")
-        with self.shuttles.merging(batch, updates) as (entry, changed):
-            arrived = self.log.write(entry, "reviews", complete_rows(select_columns(reviews, earlier.columns)))
-            reviewed = changes.with_keys(self.shuttles.state(), "id", arrived, "shuttle_id")
+        first, batches = self.log.history()[0], self.log.all_batches()
+        reviews = complete_rows(select_columns(reviews, self.log.columns("reviews")))
+        with temporary_scratch(), self.shuttles.merging(batch, updates) as (entry, changed):
+            arrived = self.log.write(entry, "reviews", reviews)
+            reviewed = self.shuttles.state_of(arrived.select("shuttle_id"))
             touched = changes.live_rows(changes.apply_updates(reviewed, changed, "id"))
-            redone = changes.with_keys(earlier, "shuttle_id", changes.live_rows(changed), "id")
-            rows = build_model_input(
-                materialize(touched.drop(*changes.UPDATE_ORDER, changes.WITHDRAWN)),
-                self.log.read(entries[:1], "companies"),
-                arrived.union(redone),
-            )
-            self.log.write(entry, "model_input", rows)
+            touched = materialize(touched.drop(*changes.UPDATE_ORDER, changes.WITHDRAWN))
+            relisted = changes.live_rows(changed).select("id")
+            earlier = self.log.read([first, *batches], "reviews", near=relisted)
+            redone = changes.with_keys(earlier, "shuttle_id", relisted, "id")
+            owners = self.log.read([first], "companies", near=touched.select("company_id"))
+            self.log.write(entry, "model_input", build_model_input(touched, owners, arrived.union(redone)))
         if self.shuttles.needs_snapshot():
             self.compact()
         return True
@@ -62,13 +70,11 @@ class ModelInputTable:
         return select_columns(rows.where("_entry >= coalesce(_changed_in, 0)"), newest.columns).union(newest)
 
     def compact(self) -> None:
-        """Fold all batches into a new snapshot, so that reading is a plain scan again."""
-        entries = self.log.entries()
-        self.shuttles.compact(
-            companies=self.log.read(entries[:1], "companies"),
-            reviews=self.log.read(entries, "reviews"),
-            model_input=self.read(),
-        )
+        """Fold all batches into a new snapshot, so that reading is a plain scan again.
+
+        Companies and reviews never change, so they stay where they were first stored.
+        """
+        self.shuttles.compact(model_input=self.read())
 
 
 def _numbered(tables: list[DataFrame], first: int) -> DataFrame:

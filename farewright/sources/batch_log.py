@@ -1,5 +1,6 @@
 """Folders for tables that are changed batch by batch: a snapshot, then one folder per applied batch."""
 
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from farewright.errors import NotStoredError
 from farewright.session import run_together
+from farewright.sources.buckets import BUCKET_BYTES, bucket_paths, write_buckets
 from farewright.sources.location import Location
 from farewright.sources.versions import VersionedFolder
 
@@ -20,10 +22,13 @@ class BatchLog:
 
     An entry counts only once all its parts are written, and a second attempt gets a new folder. So a
     write that stops midway changes nothing for readers, and nothing is ever written over.
+
+    The parts that `keys` names are stored in buckets of that column, so a few keys can be read from a few files.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keys: Mapping[str, str], bucket_bytes: int = BUCKET_BYTES):
         self.spark = spark
+        self._keys, self._bucket_bytes = keys, bucket_bytes
         self._folder = VersionedFolder(spark, path)
         self._schemas: dict[str, StructType] = {}
 
@@ -34,9 +39,13 @@ class BatchLog:
         root = self._folder.root
         return any((root / name).is_finished() for name in root.names() if _label(name) == _BATCH + batch)
 
+    def history(self) -> list[Location]:
+        """Every entry, from the first snapshot on."""
+        return [self._folder.root / name for name in self._folder.versions()]
+
     def all_batches(self) -> list[Location]:
         """Every batch ever applied, whether before or after the latest snapshot."""
-        return [self._folder.root / name for name in self._folder.versions() if _label(name) != _SNAPSHOT]
+        return [entry for entry in self.history() if _label(entry.name) != _SNAPSHOT]
 
     def entries(self) -> list[Location]:
         """The latest snapshot, then the batches applied since."""
@@ -57,7 +66,10 @@ class BatchLog:
 
     def write(self, entry: Location, part: str, df: DataFrame) -> DataFrame:
         """Write one part of a new entry, and return it as stored."""
-        df.write.parquet((entry / part).path)
+        if part in self._keys:
+            write_buckets(df, self._keys[part], entry / part, self._bucket_bytes)
+        else:
+            df.write.parquet((entry / part).path)
         self._schemas.setdefault(part, df.schema)
         return self.read([entry], part)
 
@@ -65,12 +77,22 @@ class BatchLog:
         """Write several parts of a new entry side by side."""
         run_together(self.spark, *(partial(self.write, entry, part, df) for part, df in parts.items()))
 
-    def read(self, entries: list[Location], part: str) -> DataFrame:
-        """One part of one or more entries, as a single table."""
-        paths = [(entry / part).path for entry in entries]
+    def read(self, entries: list[Location], part: str, near: DataFrame | None = None) -> DataFrame:
+        """One part of one or more entries, as a single table.
+
+        With `near`, a table of one column of keys, only the buckets of these keys are read.
+        """
+        folders, reader = [entry / part for entry in entries], self.spark.read.option("recursiveFileLookup", True)
         if part not in self._schemas:
-            self._schemas[part] = self.spark.read.parquet(paths[0]).schema
-        return self.spark.read.schema(self._schemas[part]).parquet(*paths)
+            self._schemas[part] = reader.parquet(folders[0].path).schema
+        schema, paths = self._schemas[part], [folder.path for folder in folders]
+        if near is not None:
+            paths = bucket_paths(folders, near.select(near[0].cast(schema[self._keys[part]].dataType)))
+        return reader.schema(schema).parquet(*paths)
+
+    def columns(self, part: str) -> list[str]:
+        """The columns of a part of the first snapshot."""
+        return self._schemas[part].names if part in self._schemas else self.read(self.history()[:1], part).columns
 
     def _adding(self, label: str) -> AbstractContextManager[Location]:
         number = max((int(name.partition("-")[0]) for name in self._folder.root.names()), default=0) + 1

@@ -1,6 +1,6 @@
 """A stored table that takes batches of row updates without being rewritten."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from farewright.operators import changes
 from farewright.operators.columns import select_columns
 from farewright.session import run_together
 from farewright.sources.batch_log import BatchLog
+from farewright.sources.buckets import BUCKET_BYTES
 from farewright.sources.location import Location
 
 BATCHES_PER_SNAPSHOT = 32
@@ -21,12 +22,21 @@ _REJECTED = "rejected"
 class UpdatedTable:
     """Rows by key, kept current by updates as described in `operators.changes`.
 
-    A merge stores only the rows that it really changes, and readers lay these over the last snapshot.
-    Every `batches_per_snapshot` merges a new snapshot is written, which keeps reading cheap.
+    A merge reads only the buckets of its keys and stores only the rows that it really changes; readers lay
+    these over the last snapshot. Every `batches_per_snapshot` merges a new snapshot is written, which keeps
+    reading cheap. `derived_keys` names the key of each derived table that is to be stored in buckets too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT):
-        self.log = BatchLog(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        bucket_bytes: int = BUCKET_BYTES,
+        derived_keys: Mapping[str, str] | None = None,
+    ):
+        self.log = BatchLog(spark, path, {_ROWS: key, **(derived_keys or {})}, bucket_bytes)
         self.key = key
         self.batches_per_snapshot = batches_per_snapshot
 
@@ -50,8 +60,8 @@ class UpdatedTable:
 
         Until then the table reads as before, and the block may add derived parts to the entry.
         """
-        state = self.state()
-        updates = select_columns(updates, state.columns)
+        updates = select_columns(updates, self.log.columns(_ROWS))
+        state = self.state(near=updates.select(column(self.key)))
         with self.log.adding_batch(batch) as entry:
             effective, _ = run_together(
                 self.log.spark,
@@ -67,13 +77,20 @@ class UpdatedTable:
         """Fold all batches into a new snapshot, along with the present rows of the derived tables."""
         self._write_snapshot(self.state(), derived)
 
-    def state(self) -> DataFrame:
-        """The present rows and the withdrawals, each with the update that made it, if any."""
+    def state(self, near: DataFrame | None = None) -> DataFrame:
+        """The present rows and the withdrawals, each with the update that made it, if any.
+
+        With `near`, a table of one column of keys, it is right for these keys only, and reads only their buckets.
+        """
         snapshot, *batches = self.log.entries()
-        rows = self.log.read([snapshot], _ROWS)
+        rows = self.log.read([snapshot], _ROWS, near)
         if not batches:
             return rows
-        return changes.apply_updates(rows, self.changed_in(batches), self.key)
+        return changes.apply_updates(rows, self.log.read(batches, _ROWS, near), self.key)
+
+    def state_of(self, keys: DataFrame) -> DataFrame:
+        """The `state` of just the keys in a table of one column."""
+        return changes.with_keys(self.state(near=keys), self.key, keys, keys.columns[0])
 
     def read(self) -> DataFrame:
         """The present rows. `update_id` is that of the applied update, and null for untouched rows."""

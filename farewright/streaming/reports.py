@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farewright.functions.calendar import utc_day
 from farewright.market.schemas import LABEL_PAIRS, SHUTTLE_UPDATES
-from farewright.operators.changes import live_rows, with_keys
+from farewright.operators.changes import live_rows
 from farewright.operators.columns import complete_rows, select_columns
 from farewright.sources.report_store import ReportStore
 from farewright.sources.updated_table import UpdatedTable
@@ -24,6 +24,8 @@ class LiveCapacity(StreamJob):
     the totals are stored together under the batch's number, so a replayed batch changes nothing.
     """
 
+    name = "capacity_by_type"
+
     shuttles: DataFrame
 
     def result(self) -> DataFrame:
@@ -50,7 +52,7 @@ class LiveCapacity(StreamJob):
         if listings.log.has_applied(str(batch)):
             return
         with listings.merging(str(batch), updates) as (entry, changed):
-            replaced = with_keys(listings.read(), "id", changed, "id")
+            replaced = live_rows(listings.state_of(changed.select("id")))
             moves = _contributions(replaced, -1).union(_contributions(live_rows(changed), 1))
             listings.log.write(entry, "totals", _added_up(self._totals().union(moves)))
         if listings.needs_snapshot():
@@ -79,6 +81,8 @@ class RollingConfusion(StreamJob):
     The state holds one count per day and pair, and is spread over the windows only when it is saved.
     """
 
+    name = "confusion_matrix"
+
     days: int = 7
 
     def result(self) -> DataFrame:

@@ -1,8 +1,12 @@
 """The refreshed model input equals a full rebuild after every batch, whatever happens in between."""
 
+from pathlib import Path
+
 import pytest
 
 from farewright.jobs.refresh import ModelInputTable
+from farewright.sources.batch_log import BatchLog
+from farewright.sources.scratch import scratch_folder
 from tests.support.compare import assert_same_rows
 
 REVIEWS = "review_id bigint, shuttle_id bigint"
@@ -55,3 +59,29 @@ def test_a_failed_batch_has_no_effect_and_can_be_applied_again(spark, stored, ap
     assert prices_by_review(stored) == [(1, 10), (2, 20), (3, 30)]
     assert apply("a", [(6, 2)], [(20, True, 1, None, None)])
     assert prices_by_review(stored) == [(2, 20), (3, 30), (6, 20)]
+
+
+def test_a_one_shuttle_batch_reads_few_files_frees_its_scratch_and_leaves_reviews_alone(
+    spark, table, tmp_path, monkeypatch
+):
+    stored = ModelInputTable(spark, str(tmp_path), bucket_bytes=200)
+    shuttles = spark.range(200).selectExpr("id", "id AS company_id", "1D AS price")
+    stored.create(shuttles, spark.range(500), spark.range(400).selectExpr("id AS review_id", "id % 200 AS shuttle_id"))
+    files = {file.as_uri().replace("%3D", "=") for file in tmp_path.rglob("*.parquet")}
+    scratch = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    before, opened, read = set(scratch.iterdir()), set(), BatchLog.read
+
+    def watched(*arguments, **options):
+        opened.update((df := read(*arguments, **options)).inputFiles())
+        return df
+
+    update = table(f"{UPDATES}, updated_at timestamp", [(1, False, 7, 8, 2, None)])
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchLog, "read", watched)
+        stored.apply("a", table(REVIEWS, [(400, 7)]), update)
+    assert len(opened & files) == 3 and len(files) > 60
+    assert set(scratch.iterdir()) == before
+
+    stored.compact()
+    assert not (stored.log.entries()[0] / "reviews").exists()
+    assert prices_by_review(stored) == [(key, 2 if key in (7, 207, 400) else 1) for key in range(401)]
