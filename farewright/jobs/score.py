@@ -7,7 +7,7 @@ from farewright.jobs.workspace import Workspace
 from farewright.market.offers import once_per_offer
 from farewright.market.registry import Registry
 from farewright.models.linear import try_predict
-from farewright.session import run_together
+from farewright.session import cached, run_together
 from farewright.sources.model_store import ModelStore
 from farewright.sources.tables import write_table
 
@@ -24,11 +24,11 @@ def run_score(
     """
     model = (workspace.models() if models is None else models).load(version)
     tried = try_predict(model, offers).withColumn("model_version", F.lit(model.version))
-    priced = once_per_offer(tried.where("prediction IS NOT NULL"), "model_version", "prediction")
-    unpriced = once_per_offer(tried.where("prediction IS NULL"), "model_version", "missing_features")
-    stored = run_together(
-        workspace.spark,
-        lambda: workspace.write(PRICED_OFFERS, priced),
-        lambda: write_table(unpriced, workspace.rejects_path("offers")),
-    )
-    return stored[0], stored[1]
+    is_priced = F.col("prediction").isNotNull()
+    with cached(once_per_offer(tried, "model_version", "prediction", "missing_features")) as scored:
+        priced, unpriced = run_together(
+            workspace.spark,
+            lambda: workspace.write(PRICED_OFFERS, scored.where(is_priced).drop("missing_features")),
+            lambda: write_table(scored.where(~is_priced).drop("prediction"), workspace.rejects_path("offers")),
+        )
+    return priced, unpriced

@@ -6,13 +6,12 @@ Reviews and companies are first reduced to counts per key, so their repeats neve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewright.errors import BadInputError
 from farewright.functions.missing import all_present, present_number
 from farewright.market.model_input import REVIEW_SCORE, join_market, joined_names
 from farewright.market.schemas import MODEL_COLUMNS
 from farewright.operators.columns import require_columns
 from farewright.operators.joins import balanced_join
-from farewright.operators.profile import MAX_GAP_BITS, count_by, gap_bits, repeated_keys
+from farewright.operators.profile import count_by, gap_places, repeated_keys
 
 
 def repeated_ids(table: DataFrame, referring: DataFrame, foreign_key: str) -> DataFrame:
@@ -25,18 +24,17 @@ def repeated_ids(table: DataFrame, referring: DataFrame, foreign_key: str) -> Da
 def row_loss_by_column(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per column of the model input, the joined rows that miss it, and those that miss nothing else."""
     names = [name for renamed in joined_names(shuttles, companies, reviews) for name in renamed.values()]
-    if len(names) > MAX_GAP_BITS:
-        raise BadInputError(f"Row loss can be traced for {MAX_GAP_BITS} columns at most")
 
     def rows(condition: str) -> str:
         return f"coalesce(sum(rows) FILTER (WHERE {condition}), 0)"
 
     per_column = ", ".join(
-        f"struct({rows(f'gaps & {1 << place} > 0')} AS missing_rows, {rows(f'gaps = {1 << place}')} AS sole_cause_rows)"
+        f"struct({rows(f'array_contains(gaps, {place})')} AS missing_rows, "
+        f"{rows(f'gaps = array({place})')} AS sole_cause_rows)"
         for place in range(len(names))
     )
     totals = _gap_patterns(shuttles, companies, reviews).selectExpr(
-        f"array({per_column}) AS losses", f"{rows('true')} AS joined_rows", f"{rows('gaps = 0')} AS kept_rows"
+        f"array({per_column}) AS losses", f"{rows('true')} AS joined_rows", f"{rows('size(gaps) = 0')} AS kept_rows"
     )
     name = F.lit(names)[F.col("place")]
     return totals.selectExpr("*", "posexplode(losses) AS (place, loss)").select(
@@ -49,21 +47,21 @@ def row_loss_by_column(shuttles: DataFrame, companies: DataFrame, reviews: DataF
 
 
 def _gap_patterns(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
-    """How many joined `rows` have each pattern of `gaps`, which holds a bit per column of the model input."""
+    """How many joined `rows` have each pattern of `gaps`, the places of the model input's missing columns."""
     require_columns(shuttles, ["id", "company_id"], "shuttles")
     require_columns(companies, ["id"], "companies")
     require_columns(reviews, ["shuttle_id"], "reviews")
     own_fields = shuttles.drop("id").schema
-    listed = shuttles.select("id", "company_id", gap_bits(own_fields).alias("shuttle_gaps"))
-    review_gaps = gap_bits(reviews.schema, len(own_fields)).alias("review_gaps")
-    company_gaps = gap_bits(companies.schema, len(own_fields) + len(reviews.schema)).alias("company_gaps")
+    listed = shuttles.select("id", "company_id", gap_places(own_fields).alias("shuttle_gaps"))
+    review_gaps = gap_places(reviews.schema, len(own_fields)).alias("review_gaps")
+    company_gaps = gap_places(companies.schema, len(own_fields) + len(reviews.schema)).alias("company_gaps")
     joined = join_market(
         listed,
         count_by(companies, ["id", company_gaps], "company_rows"),
         count_by(reviews, ["shuttle_id", review_gaps], "review_rows"),
         reviews_grouped=True,
     )
-    patterns = joined.groupBy(F.expr("shuttle_gaps | review_gaps | company_gaps AS gaps"))
+    patterns = joined.groupBy(F.expr("concat(shuttle_gaps, review_gaps, company_gaps) AS gaps"))
     return patterns.agg(F.expr("sum(review_rows * company_rows) AS rows"))
 
 
@@ -112,7 +110,7 @@ def fleet_summary(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame)
 
     reviewed = reviews.groupBy("shuttle_id").agg(F.count("*").alias("reviews"), *sum_and_count(REVIEW_SCORE))
     listed = shuttles.groupBy("company_id", "id").agg(*sum_and_count("price"), *sum_and_count("passenger_capacity"))
-    listed = balanced_join(listed, reviewed, "id", "shuttle_id", "left", source=(shuttles, "id"))
+    listed = balanced_join(listed, reviewed, "id", "shuttle_id", "left", many_source=(shuttles, "id"))
     fleets = listed.groupBy("company_id").agg(
         F.count("id").alias("shuttle_count"),
         mean("price").alias("mean_price"),

@@ -13,11 +13,9 @@ from farewright.operators.columns import require_columns
 from farewright.operators.joins import balanced_join
 from farewright.operators.ranking import with_step_value
 from farewright.sources.model_store import ModelStore
-from farewright.sources.tables import collect_small
 
 _COEFFICIENT = "coef_"
-# The registry grows with training runs, not with the data: this is decades of daily runs.
-_MAX_VERSIONS = 10_000
+_VERSIONS_PER_BLOCK = 1000
 
 
 @dataclass(frozen=True)
@@ -42,15 +40,25 @@ class Registry:
             raise NotStoredError(f"The registry has no finished model {version or ''}".rstrip())
         return model_of(row)
 
-    def models(self) -> list[LinearModel]:
-        """All finished versions, oldest first."""
-        rows = collect_small(self.table.where("finished"), _MAX_VERSIONS, "model versions")
-        return sorted(map(model_of, rows), key=lambda model: model.version)
-
     def copy_to(self, store: ModelStore) -> None:
-        """Save every finished version into a model store under its own name."""
-        for model in self.models():
-            store.save(model, model.version)
+        """Save every finished version that a model store lacks into it, under its own name."""
+        stored = set(store.versions())
+        for row in self.table.where("finished").toLocalIterator():
+            if row.model_version not in stored:
+                store.save(model_of(row), row.model_version)
+
+    def predict_with_each(self, df: DataFrame) -> DataFrame:
+        """Each row once per finished version, with its `model_version` and `prediction`.
+
+        The versions stay a table, which the rows meet block by block, so there may be any number of them.
+        """
+        finished = self.table.where("finished")
+        blocks = finished.count() // _VERSIONS_PER_BLOCK + 1
+        models = finished.selectExpr(f"pmod(hash(model_version), {blocks}) AS _block", *self._model_columns())
+        rows = df.withColumn("_wanted", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        paired = balanced_join(rows, models, "_wanted", "_block", few_is_even=True)
+        priced = self._with_prediction(paired).withColumn("model_version", F.col("_version"))
+        return priced.drop("_wanted", *models.columns)
 
     def predict_as_of(self, df: DataFrame, time: str) -> DataFrame:
         """Add the `model_version` that was the latest at each row's time, and its `prediction`.
@@ -58,21 +66,31 @@ class Registry:
         Both are null before the first save or without a time. The prediction is also null if a feature
         that this version uses is not finite.
         """
-        features = [name.removeprefix(_COEFFICIENT) for name in self.table.columns if name.startswith(_COEFFICIENT)]
-        require_columns(df, [time, *features])
-        terms = ["_model.intercept"]
-        for name in features:
-            weight, value = f"_model.{quoted(_COEFFICIENT + name)}", as_double(name)
-            terms.append(f"CASE WHEN {weight} IS NULL THEN 0 WHEN {is_finite(value)} THEN {weight} * {value} END")
-        models = self.table.selectExpr("model_version AS _version", "struct(*) AS _model")
+        require_columns(df, [time])
+        models = self.table.selectExpr(*self._model_columns())
         dated = with_step_value(df, F.unix_micros(column(time)), self._timeline(), "model_version")
         priced = balanced_join(dated, models, "model_version", "_version", "left")
-        return priced.withColumn("prediction", F.expr(" + ".join(terms))).drop(*models.columns)
+        return self._with_prediction(priced).drop(*models.columns)
+
+    def _features(self) -> list[str]:
+        return [name.removeprefix(_COEFFICIENT) for name in self.table.columns if name.startswith(_COEFFICIENT)]
+
+    def _model_columns(self) -> list[str]:
+        weights = (f"{quoted(_COEFFICIENT + name)} AS _weight{place}" for place, name in enumerate(self._features()))
+        return ["model_version AS _version", "intercept AS _intercept", *weights]
+
+    def _with_prediction(self, paired: DataFrame) -> DataFrame:
+        require_columns(paired, self._features())
+        terms = ["_intercept"]
+        for place, value in enumerate(map(as_double, self._features())):
+            weight = f"_weight{place}"
+            terms.append(f"CASE WHEN {weight} IS NULL THEN 0 WHEN {is_finite(value)} THEN {weight} * {value} END")
+        return paired.withColumn("prediction", F.expr(" + ".join(terms)))
 
     def _timeline(self) -> dict[int, str]:
-        """The latest version as of each save, by the save's time in microseconds."""
+        """The latest version as of each save, by its time in microseconds. This grows with saves, not with data."""
         saves = self.table.where("finished").selectExpr("unix_micros(saved_at)", "model_version")
-        saves = sorted(collect_small(saves, _MAX_VERSIONS, "model versions"))
+        saves = sorted(saves.collect())
         return dict(zip((time for time, _ in saves), accumulate((version for _, version in saves), max)))
 
 

@@ -59,15 +59,6 @@ def try_predict(model: LinearModel, df: DataFrame) -> DataFrame:
     )
 
 
-def predict_with_each(models: Sequence[LinearModel], df: DataFrame) -> DataFrame:
-    """Each row once per model, with `model_index` and `prediction`."""
-
-    def spread(predicted: DataFrame, names: list[str]) -> DataFrame:
-        return predicted.select("*", F.posexplode(F.array(*names)).alias("model_index", "prediction")).drop(*names)
-
-    return share_scans(models, df, spread)
-
-
 def share_scans(
     models: Sequence[LinearModel], df: DataFrame, work: Callable[[DataFrame, list[str]], DataFrame]
 ) -> DataFrame:

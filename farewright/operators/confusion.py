@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from farewright.functions.sql import column
 from farewright.operators.columns import complete_rows, require_columns
-from farewright.sources.scratch import materialize
-from farewright.sources.tables import collect_small
+from farewright.operators.sizes import tasks_needed
+from farewright.sources.scratch import materialize, materialize_with_totals
 
 _LABELS_PER_BLOCK = 1000
-_MAX_WIDE_COLUMNS = 10_000
 
 
 def count_pairs(df: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
@@ -21,9 +20,10 @@ def count_pairs(df: DataFrame, actual: str = "actual", predicted: str = "predict
 
 def confusion_matrix(df: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """One row per cell: every actual label seen against every predicted label seen, 0 if they never meet."""
-    counts = materialize(count_pairs(df, actual, predicted))
+    counts, totals = materialize_with_totals(count_pairs(df, actual, predicted), n="approx_count_distinct(predicted)")
     # The grid is laid out in blocks of columns, so that any number of classes spreads over the cluster.
-    blocks = counts.select("predicted").distinct().count() // _LABELS_PER_BLOCK + 1
+    blocks = totals.n // _LABELS_PER_BLOCK + 1
+    counts = counts.coalesce(max(tasks_needed(counts), blocks))
     rows = counts.select("actual").distinct().withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
     columns = counts.select("predicted").distinct().withColumn("block", F.pmod(F.hash("predicted"), blocks))
     cells = rows.join(columns, "block").join(counts, ["actual", "predicted"], "left")
@@ -31,11 +31,12 @@ def confusion_matrix(df: DataFrame, actual: str = "actual", predicted: str = "pr
 
 
 def wide_confusion_matrix(df: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
-    """A row per actual label and a column of counts per predicted label, both ascending."""
+    """A row per actual label and a column of counts per predicted label, both ascending.
+
+    Spark's own `spark.sql.pivotMaxValues` limits the columns; raise it for more.
+    """
     counts = materialize(count_pairs(df, actual, predicted))
-    seen = collect_small(counts.select("predicted").distinct(), _MAX_WIDE_COLUMNS, "labels to make columns of")
-    labels = sorted(row.predicted for row in seen)
-    wide = counts.groupBy("actual").pivot("predicted", labels).sum("pair_count")
+    wide = counts.groupBy("actual").pivot("predicted").sum("pair_count")
     cells = (F.coalesce(column(name), F.lit(0)).alias(name) for name in wide.columns[1:])
     return wide.select("actual", *cells).orderBy("actual")
 

@@ -12,8 +12,6 @@ from farewright.functions.sql import column, is_finite, quoted
 from farewright.operators.columns import require_columns
 from farewright.sources.tables import small_table
 
-MAX_GAP_BITS = 63
-
 
 def stack_tables(label: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Tables of the same columns as one, led by a `label` column that holds each table's name."""
@@ -89,7 +87,7 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     return per_key.where("row_count > 1")
 
 
-def gap_bits(fields: Iterable[StructField], first_bit: int = 0) -> Column:
-    """A number with one bit per field, set where the row's value is missing. `MAX_GAP_BITS` bits fit."""
-    bits = [F.when(all_present([field]), 0).otherwise(1 << place) for place, field in enumerate(fields, first_bit)]
-    return sum(bits, F.lit(0).cast("bigint"))
+def gap_places(fields: Iterable[StructField], first_place: int = 0) -> Column:
+    """The places of the fields in which a row's value is missing."""
+    places = (F.when(~all_present([field]).eqNullSafe(True), place) for place, field in enumerate(fields, first_place))
+    return F.array_compact(F.array(*places))

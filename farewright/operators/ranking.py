@@ -1,5 +1,6 @@
 """Exact ranks and running totals over a whole table, without sorting it in one task."""
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from farewright.errors import BadInputError
 from farewright.functions.sql import number, quoted
+from farewright.operators.sizes import tasks_needed
 from farewright.sources.scratch import materialize
 
 _BINS = 4096
 
 
-class _Bin(NamedTuple):
+class Extent(NamedTuple):
     """Rows that are neighbours in key order, with the least and greatest value of each key column."""
 
     lows: tuple
@@ -23,36 +25,41 @@ class _Bin(NamedTuple):
 
 
 def keys_at_ranks(
-    df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Sequence[int]], bins: int = _BINS
+    df: DataFrame,
+    columns: Sequence[str],
+    ranks: Callable[[int], Sequence[int]],
+    bins: int = _BINS,
+    known: Extent | None = None,
 ) -> tuple[int, list[tuple]]:
     """The row count n, and the exact keys at the ascending ranks `ranks(n)`, counted from 1.
 
     Each pass counts the rows near a wanted rank into a histogram and narrows the search to one bin, so no
     row is shuffled and about `bins` counts per rank come back. A trillion rows take some five passes:
     give it a narrow, cached table. Keys are finite, non-null numbers. An empty table gives no keys.
+    `known` bounds of the keys, with the exact row count, spare the first pass.
     """
     names = [f"k{index}" for index in range(len(columns))]
     keys = df.selectExpr(*(f"{quoted(source)} AS {name}" for source, name in zip(columns, names)))
     extent = [f"struct({', '.join(f'{end}({name})' for name in names)})" for end in ("min", "max")]
-    lows, highs, count = keys.selectExpr(*extent, "count(*)").first()
+    lows, highs, count = known or keys.selectExpr(*extent, "count(*)").first()
     if count == 0:
         return 0, []
     if not all(math.isfinite(high - low) for low, high in zip(lows, highs)):
         raise BadInputError(f"Can't rank infinite or NaN values of {', '.join(columns)}")
 
-    searches = [(_Bin(tuple(lows), tuple(highs), count), rank) for rank in ranks(count)]
+    searches = [(Extent(tuple(lows), tuple(highs), count), rank) for rank in ranks(count)]
     while unsettled := sorted({found for found, _ in searches if found.lows != found.highs}):
         branches = " ".join(_assign_bins(index, found, names, bins) for index, found in enumerate(unsettled))
         binned = keys.selectExpr("*", f"CASE {branches} END AS bin").where("bin IS NOT NULL")
         histogram = binned.groupBy("bin").agg(*map(F.expr, extent), F.count("*"))
         parts = {found: [] for found in unsettled}
         for place, lows, highs, rows in histogram.collect():
-            parts[unsettled[place[0]]].append(_Bin(tuple(lows), tuple(highs), rows))
+            parts[unsettled[place[0]]].append(Extent(tuple(lows), tuple(highs), rows))
         searches = [_narrow(parts.get(found, [found]), rank) for found, rank in searches]
     return count, [found.lows for found, _ in searches]
 
 
-def _assign_bins(index: int, searched: _Bin, names: list[str], bins: int) -> str:
+def _assign_bins(index: int, searched: Extent, names: list[str], bins: int) -> str:
     """A CASE branch that splits a bin by its first varying column, or into single keys once it is small."""
     bounds = list(zip(names, searched.lows, searched.highs))
     inside = " AND ".join(f"{name} BETWEEN {number(low)} AND {number(high)}" for name, low, high in bounds)
@@ -65,7 +72,7 @@ def _assign_bins(index: int, searched: _Bin, names: list[str], bins: int) -> str
     return f"WHEN {inside} THEN struct({index}, {part}, {whole_key})"
 
 
-def _narrow(parts: list[_Bin], rank: int) -> tuple[_Bin, int]:
+def _narrow(parts: list[Extent], rank: int) -> tuple[Extent, int]:
     for part in sorted(parts):
         if rank <= part.rows:
             return part, rank
@@ -120,7 +127,12 @@ def with_running_totals(df: DataFrame, order: Sequence[str], *totals: RunningTot
 
 
 def with_position(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Number the rows from 1 in ascending order of a unique key."""
+    """Number the rows from 1 in ascending order of a unique key, in as many tasks as the table's size needs."""
+    # Only a stored table shows how small an aggregate of a large one is.
+    df = materialize(df) if tasks_needed(df) > 1 else df
+    if tasks_needed(df) == 1:
+        in_order = Window.partitionBy(F.lit(0)).orderBy(quoted(key))
+        return df.coalesce(1).withColumn(name, F.row_number().over(in_order).cast("bigint"))
     return with_running_totals(df, [key], RunningTotal(name, F.lit(1))).drop(f"{name}_before", f"{name}_total")
 
 
@@ -129,8 +141,8 @@ def with_step_value(df: DataFrame, position: Column, steps: Mapping[int, str], n
 
     An as-of join with a few thousand steps at most, done by binary search and without a shuffle.
     """
-    starts = F.lit(sorted(steps)).cast("array<bigint>")
-    texts = F.lit([steps[start] for start in sorted(steps)]).cast("array<string>")
+    starts = F.from_json(F.lit(json.dumps(sorted(steps))), "array<bigint>")
+    texts = F.from_json(F.lit(json.dumps([steps[start] for start in sorted(steps)])), "array<string>")
     searched = df.withColumn(name, F.lit(-1))
     for power in reversed(range(len(steps).bit_length())):
         ahead = F.col(name) + 2**power

@@ -10,9 +10,9 @@ from pyspark.sql.types import IntegralType, StructField
 from farewright.errors import BadInputError
 from farewright.functions.missing import is_floating
 from farewright.functions.sql import number, quoted
-from farewright.operators.ranking import keys_at_ranks
+from farewright.operators.ranking import Extent, keys_at_ranks
 from farewright.operators.sizes import shuffle_partitions
-from farewright.sources.scratch import materialize
+from farewright.sources.scratch import materialize, materialize_with_totals
 
 SIDE = "side"
 
@@ -47,22 +47,19 @@ def split(df: DataFrame, test_size: float, seed: int) -> Split:
     if SIDE in df.columns:
         raise ValueError(f"The table has a column named {SIDE} already")
 
-    def held_out(rows: int) -> int:
-        size = test_size if isinstance(test_size, int) else math.ceil(test_size * rows)
-        if not 0 < size < rows:
-            raise BadInputError(f"Holding out {size} of {rows} rows leaves an empty train or test side")
-        return size
-
-    tickets = _draw_tickets(df, seed)
-    rows, cuts = keys_at_ranks(tickets, ["_ticket", "_tie"], lambda count: [held_out(count)])
-    test_rows = held_out(rows)
+    tickets, rows = _draw_tickets(df, seed)
+    test_rows = test_size if isinstance(test_size, int) else math.ceil(test_size * rows)
+    if not 0 < test_rows < rows:
+        raise BadInputError(f"Holding out {test_rows} of {rows} rows leaves an empty train or test side")
+    all_hashes = Extent((-(2**63), -(2**31)), (2**63 - 1, 2**31 - 1), rows)
+    _, cuts = keys_at_ranks(tickets, ["_ticket", "_tie"], lambda _: [test_rows], known=all_hashes)
     ticket, tie = map(number, cuts[0])
     side = f"IF(_ticket < {ticket} OR _ticket = {ticket} AND _tie <= {tie}, 'test', 'train') AS {SIDE}"
     return Split(tickets.selectExpr(*map(quoted, df.columns), side), rows - test_rows, test_rows)
 
 
-def _draw_tickets(df: DataFrame, seed: int) -> DataFrame:
-    """Store each row with a `_ticket`, and with a second hash, `_tie`, in case two tickets are equal.
+def _draw_tickets(df: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Store each row with a `_ticket`, and with a second hash, `_tie`, in case two tickets are equal; and count them.
 
     Identical rows are counted before the shuffle and written out again after it, each with a number of its
     own. Very many copies of a row are written out by many tasks, so they never meet in one place.
@@ -73,14 +70,17 @@ def _draw_tickets(df: DataFrame, seed: int) -> DataFrame:
     def write_out(runs: DataFrame) -> DataFrame:
         numbers = f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK}, _copies) - 1)) AS _copy"
         tickets = (f"xxhash64({drawn}) AS _ticket", f"hash({drawn}) AS _tie")
-        return materialize(runs.selectExpr(*names, "_copies", numbers).selectExpr("*", *tickets))
-
-    first_runs = write_out(df.groupBy(*names).agg(F.count("*").alias("_copies"), F.lit(0).alias("_first")))
-    crowded = first_runs.where(f"_copies > {_COPIES_PER_TASK} AND _copy = 0")
-    if crowded.count() == 0:
-        return first_runs
+        return runs.selectExpr(*names, "_copies", numbers).selectExpr("*", *tickets)
+
+    counted = df.groupBy(*names).agg(F.count("*").alias("_copies"), F.lit(0).alias("_first"))
+    first_runs, totals = materialize_with_totals(
+        write_out(counted), written="count(*)", rows="coalesce(sum(IF(_copy = 0, _copies, 0)), 0)"
+    )
+    if totals.written == totals.rows:
+        return first_runs, totals.rows
     starts = f"explode(sequence({_COPIES_PER_TASK}L, _copies - 1, {_COPIES_PER_TASK})) AS _first"
-    return first_runs.union(write_out(crowded.selectExpr("*", starts).repartition(shuffle_partitions(df))))
+    later_runs = first_runs.where(f"_copies > {_COPIES_PER_TASK} AND _copy = 0").selectExpr("*", starts)
+    return first_runs.union(materialize(write_out(later_runs.repartition(shuffle_partitions(df))))), totals.rows
 
 
 def _hashed_form(field: StructField) -> str:

@@ -1,17 +1,16 @@
 """How well the saved models price offers and listings, and where they go wrong."""
 
-from collections.abc import Callable
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farewright.functions import metrics
 from farewright.functions.sql import is_finite, number
 from farewright.market.offers import complete_offers, once_per_offer, predicted_offers, with_finite
 from farewright.market.schemas import FEATURES, PRICE
-from farewright.models.linear import LinearModel, predict, predict_with_each
-from farewright.models.validation import evaluate_each, score_predictions
+from farewright.models.linear import predict
+from farewright.models.validation import score_predictions
 from farewright.operators.condense import WEIGHT, weighted_means
 from farewright.operators.ranking import keys_at_ranks
 from farewright.operators.sketches import approximate_quantiles
@@ -35,17 +34,17 @@ def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def r2_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's R squared on the complete offers."""
-    return _one_score(spark, data_dir, metrics.r2, "r2_score")
+    return _one_score(spark, data_dir, "r2_score")
 
 
 def mean_absolute_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's mean absolute error on the complete offers."""
-    return _one_score(spark, data_dir, metrics.mae, "mae")
+    return _one_score(spark, data_dir, "mae")
 
 
 def max_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's largest absolute error on the complete offers."""
-    return _one_score(spark, data_dir, metrics.max_error, "max_error")
+    return _one_score(spark, data_dir, "max_error")
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,27 +65,18 @@ def metrics_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finished version's scores on the same offers, ranked by mean absolute error, newer first on ties."""
     market = Market(spark, data_dir)
-    models = market.registry().models()
-    results = evaluate_each(models, complete_offers(market.table("offers")), PRICE).collect()
-    results.sort(key=lambda result: (result.mae, -result.model_index))
-    ranked = [(models[index].version, *scores, rank) for rank, (index, *scores) in enumerate(results, 1)]
-    schema = f"model_version string, offer_count bigint, {metrics.SCORE_COLUMNS}, mae_rank int"
-    return small_table(spark, ranked, schema)
+    predicted = market.registry().predict_with_each(complete_offers(market.table("offers")))
+    scores = predicted.groupBy("model_version").agg(F.count("*").alias("offer_count"), *metrics.scores(PRICE))
+    return scores.withColumn("mae_rank", F.row_number().over(Window.orderBy("mae", F.desc("model_version"))))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the tail errors of every finished version, which a mean and a maximum hide."""
     market = Market(spark, data_dir)
-    models = market.registry().models()
-    predicted = predict_with_each(models, complete_offers(market.table("offers")))
-    errors = predicted.selectExpr("model_index", f"abs({PRICE} - prediction) AS absolute_error")
-    quantiles = approximate_quantiles(errors, "model_index", "absolute_error", _ERROR_QUANTILES)
-    return quantiles.select(
-        _version_of(models, F.col("model_index")).alias("model_version"),
-        "quantile",
-        F.col("value_count").alias("offer_count"),
-        "absolute_error",
-    )
+    predicted = market.registry().predict_with_each(complete_offers(market.table("offers")))
+    errors = predicted.selectExpr("model_version", f"abs({PRICE} - prediction) AS absolute_error")
+    quantiles = approximate_quantiles(errors, "model_version", "absolute_error", _ERROR_QUANTILES)
+    return quantiles.withColumnRenamed("value_count", "offer_count")
 
 
 def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,13 +180,9 @@ def _latest_predictions(market: Market, *keep: str) -> DataFrame:
     return predicted_offers(market.table("offers"), market.registry().load(), *keep)
 
 
-def _one_score(spark: SparkSession, data_dir: str, score: Callable[[str, str], Column], name: str) -> DataFrame:
-    predicted = _latest_predictions(Market(spark, data_dir))
-    return predicted.agg(F.count("*").alias("offer_count"), score(PRICE, "prediction").alias(name))
-
-
-def _version_of(models: list[LinearModel], index: Column) -> Column:
-    return F.lit([model.version for model in models]).cast("array<string>")[index]
+def _one_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the scores of `evaluate_model`. Without offers it fails, as that does."""
+    return evaluate_model(spark, data_dir).select("offer_count", name)
 
 
 def _ceiling(numerator: int, denominator: int) -> int:

@@ -1,6 +1,7 @@
 """What the analyses do when tables are empty, a value is infinite, a column is absent or no model is finished."""
 
 import math
+from datetime import timedelta
 
 import pyarrow as pa
 import pytest
@@ -36,6 +37,9 @@ NEED_ROWS = [
     runs.job_train_configured,
     preparation.train_test_split,
     evaluation.evaluate_model,
+    evaluation.r2_score,
+    evaluation.mean_absolute_error,
+    evaluation.max_error,
 ]
 GIVE_NO_ROWS = [
     runs.job_prepare,
@@ -115,3 +119,26 @@ def test_without_a_finished_model_offers_have_no_price(spark, tmp_path):
         evaluation.evaluate_model(spark, folder)
     for analysis in (evaluation.point_in_time_scores, evaluation.model_version_comparison):
         assert_matches_sql(analysis(spark, folder), folder, EXPECTED[analysis])
+
+
+def test_row_loss_is_traced_for_seventy_more_columns(spark, awkward_dir, tmp_path):
+    tables, before = awkward_tables(), quality.row_loss_by_column(spark, awkward_dir).first()
+    for number in range(70):
+        values = pa.array([None if number == 69 else number] * len(tables["companies"]), pa.int64())
+        tables["companies"] = tables["companies"].append_column(f"extra{number}", values)
+    losses = {row[0]: row[2:] for row in quality.row_loss_by_column(spark, write_market(tables, tmp_path)).collect()}
+    assert losses["extra68"] == (0, 0, before.joined_rows, 0)
+    assert losses["extra69"] == (before.joined_rows, before.kept_rows, before.joined_rows, 0)
+
+
+@pytest.mark.parametrize("analysis", [evaluation.model_version_comparison, evaluation.point_in_time_scores])
+def test_over_ten_thousand_model_versions(spark, tmp_path, analysis):
+    tables = awkward_tables()
+    first = tables["saved_models"].to_pylist()[0] | {"finished": True}
+    saves = [
+        first | {"model_version": f"{n:05}", "saved_at": first["saved_at"] + timedelta(hours=n), "intercept": 1e6 + n}
+        for n in range(10_001)
+    ]
+    tables["saved_models"] = pa.Table.from_pylist(saves, tables["saved_models"].schema)
+    folder = write_market(tables, tmp_path)
+    assert_matches_sql(analysis(spark, folder), folder, EXPECTED[analysis])
