@@ -30,7 +30,7 @@ def unpack_bundle(bundle: DataFrame, content: str, folder: str) -> int:
         for batch in batches:
             for name, data in zip(batch["file_name"].to_pylist(), batch["data"]):
                 hidden = f"{task_root}/.{uuid.uuid4().hex}"
-                with task_system.open_output_stream(hidden) as file:
+                with task_system.open_output_stream(hidden, compression=None) as file:
                     file.write(data.as_buffer())
                 task_system.move(hidden, f"{task_root}/{_escaped(name)}")
             yield pa.record_batch({"files": [len(batch)]})

@@ -4,105 +4,185 @@ Spark's own CSV source matches columns by position, rewrites line breaks inside
 file that may have them. Here large files are cut between records, and each file is read by its own header.
 """
 
+import codecs
 import csv
+import gzip
 import io
+import re
+import zlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farewright.sources import entries
-from farewright.sources.csv_pieces import PIECE_BYTES, cut_into_pieces
+from farewright.sources.csv_pieces import COMPRESSED_SUFFIX, PIECE_BYTES, cut_into_pieces, end_of_records
 from farewright.sources.entries import Wanted
-from farewright.sources.inference import read_inferred
-from farewright.sources.raw_files import list_files
-from farewright.sources.records import RawTable, read_declared
+from farewright.sources.raw_files import FileList
+from farewright.sources.records import RawTable, read_raw
 
 _MAX_LENGTH = 2**31 - 1
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> RawTable:
-    """Read a CSV file, or a folder of them, as one table. Without a schema, types are inferred."""
-    if schema is None:
-        return read_inferred(spark, path, csv_entries)
-    return read_declared(spark, path, schema, csv_entries)
-
-
-def csv_entries(spark: SparkSession, path: str, wanted: Wanted, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The headers and records of UTF-8 CSV files, each task reading about `piece_bytes`."""
-    pieces = cut_into_pieces(spark, list_files(spark, path), piece_bytes if wanted.columns else None)
-    return entries.decode_files(pieces, wanted, _read_piece)
-
-
-def _read_piece(file: pa.NativeFile, piece: dict, wanted: Wanted) -> Iterator[pa.Table]:
-    """The entries of one piece. The piece that starts a file also gives its header."""
-    header, header_end = _read_header(file)
-    if piece["start"] == 0:
-        yield wanted.header_entry(header)
-    start, places = max(piece["start"], header_end), wanted.places(header)
-    if not places or start >= piece["stop"]:
-        return
-    # Starting at the line break before the piece keeps its first character from passing as a byte order mark.
-    data = file.read_at(piece["stop"] - start + 1, start - 1)
-    try:
-        regular, others = _parse_regular(data, len(header))
+_GZIP_SIGNATURE = b"\x1f\x8b"
+# Encodings in which a byte that looks like a quote, separator or line break always is one.
+_CUTTABLE_ENCODINGS = ("utf-8", "ascii", "iso8859-", "cp125")
+_UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
+_DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error, UnicodeError)
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How CSV files are written, and how much of one a task holds.
+
+    Files named `.gz` are unpacked, unless that has happened on their way. They, and files in multi-byte encodings
+    other than UTF-8, can't be cut, so one task streams each of them. A file is rejected if a record, or a quote that
+    is never closed, would make a piece more than `max_record_bytes` too long.
+    """
+
+    separator: str = ","
+    encoding: str = "utf-8"
+    piece_bytes: int = PIECE_BYTES
+    max_record_bytes: int = 4 * PIECE_BYTES
+
+    def __post_init__(self):
+        if len(self.separator.encode()) != 1 or self.separator in '"\r\n':
+            raise ValueError(f"The separator must be one ASCII character, and no quote: {self.separator!r}")
+
+    def entries(self, files: FileList, wanted: Wanted) -> DataFrame:
+        encoding = codecs.lookup(self.encoding).name.removesuffix("-sig")
+        piece_bytes = self.piece_bytes if encoding.startswith(_CUTTABLE_ENCODINGS) else None
+        pieces = cut_into_pieces(files, self.separator, piece_bytes, self.max_record_bytes)
+        reader = _Reader(self.separator, encoding, self.piece_bytes, self.max_record_bytes)
+        return entries.decode_files(pieces, wanted, reader.read)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, **options) -> RawTable:
+    """Read a CSV file, or a folder of them, with the options of `CsvFormat`. Without a schema, types are inferred."""
+    return read_raw(spark, path, CsvFormat(**options), schema)
+
+
+class _Reader(NamedTuple):
+    """What runs in the tasks."""
+
+    separator: str
+    encoding: str
+    piece_bytes: int
+    max_record_bytes: int
+
+    def read(self, file: pa.NativeFile, piece: dict, wanted: Wanted) -> Iterator[pa.Table]:
+        """The entries of one piece. The piece that starts a file also gives its header."""
+        is_named_so = piece["path"].endswith(COMPRESSED_SUFFIX)
+        is_streamed = is_named_so or not self.encoding.startswith(_CUTTABLE_ENCODINGS)
+        is_compressed = is_named_so and file.read(len(_GZIP_SIGNATURE)) == _GZIP_SIGNATURE
+        file.seek(0)
+        source = gzip.GzipFile(fileobj=file, mode="rb") if is_compressed else file
+        lines = io.TextIOWrapper(source, self.encoding, "surrogateescape", newline="")
+        if reason := self._objection(lines) if is_streamed else piece["reason"]:
+            yield entries.file_entry(reason, None)
+            return
+        header, header_end = self._header(lines)
+        if piece["start"] == 0:
+            yield wanted.header_entry(header)
+        if not (places := wanted.places(header)):
+            return
+        if is_streamed:
+            for text in self._blocks(lines):
+                yield from self._parse("\n" + text, len(header), places)
+        elif (start := max(piece["start"], header_end)) < piece["stop"]:
+            # Starting at the line break before the piece keeps its first character from passing as a byte order mark.
+            data = file.read_at(piece["stop"] - start + 1, start - 1)
+            yield from self._parse(data.decode(self.encoding, "surrogateescape"), len(header), places)
+
+    def _objection(self, lines: io.TextIOWrapper) -> str | None:
+        """Go through a streamed file once before giving any record, so that one that is cut off adds nothing."""
+        try:
+            if any(len(block) > self.piece_bytes + self.max_record_bytes for block in self._blocks(lines)):
+                return entries.OVERLONG_RECORD
+        except _DAMAGE:
+            return entries.UNREADABLE
+        lines.seek(0)
+        return None
+
+    def _blocks(self, lines: io.TextIOWrapper) -> Iterator[str]:
+        """The rest of a stream, as texts of whole records."""
+        held = lines.read(self.piece_bytes)
+        for more in iter(partial(lines.read, self.piece_bytes), ""):
+            is_overlong = len(held) > self.piece_bytes + self.max_record_bytes
+            end = len(held) if is_overlong else end_of_records(held, self.separator)
+            yield held[:end]
+            held = held[end:] + more
+        yield held
+
+    def _header(self, lines: io.TextIOWrapper) -> tuple[list[str] | None, int]:
+        """The first record that isn't an empty line, or None if there is none that decodes, and where it ends."""
+        consumed = []
+
+        def remembered() -> Iterator[str]:
+            for line in iter(lines.readline, ""):
+                consumed.append(line)
+                yield line if len(consumed) > 1 else line.removeprefix("\ufeff")
+
+        header, text = next(self._records(remembered()), None), "".join(consumed)
+        return (None, 0) if _UNDECODED_BYTE.search(text) else (header, len(text.encode(self.encoding)))
+
+    def _parse(self, text: str, width: int, places: dict[str, int]) -> Iterator[pa.Table]:
+        """Arrow cuts up the records. Only those with bad bytes, or too few or too many fields, pass through Python."""
+        data, bad_byte = _marked_utf8(text)
+        regular, irregular = self._parse_regular(data, width)
+        others = list(self._records(io.StringIO(irregular, newline="")))
+        if bad_byte:
+            is_damaged = reduce(pc.or_, (pc.match_substring(cells, bad_byte) for cells in regular.columns))
+            others += zip(*regular.filter(is_damaged).to_pydict().values())
+            regular = regular.filter(pc.invert(is_damaged))
         yield regular.select(list(places.values())).rename_columns(list(places))
-    except (pa.ArrowInvalid, UnicodeDecodeError):
-        others = data.decode(errors="surrogateescape")
-
-    fitting, surplus, damaged = [], [], []
-    for fields in _records(io.StringIO(others, newline="")):
-        if (mended := [field.encode(errors="replace").decode() for field in fields]) != fields:
-            damaged.append(mended)
-        elif len(fields) > len(header):
-            surplus.append(fields)
-        else:
-            fitting.append(dict(enumerate(fields)))
-    yield entries.record_entries(fitting, places)
-    yield entries.rejected_entries(entries.SURPLUS_FIELDS, surplus)
-    yield entries.rejected_entries(entries.BAD_ENCODING, damaged)
-
-
-def _parse_regular(data: bytes, width: int) -> tuple[pa.Table, str]:
-    """The records with exactly `width` fields, cut up by Arrow, and the text of the rest. Needs UTF-8."""
-    text = data.decode()
-    names, others = [str(place) for place in range(width)], []
-
-    def set_aside(record: arrow_csv.InvalidRow) -> str:
-        others.append(record.text)
-        return "skip"
-
-    regular = arrow_csv.read_csv(
-        pa.BufferReader(data),
-        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=min(len(data), _MAX_LENGTH)),
-        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
-    )
-    # Arrow drops a record's line end, although it is part of the field if a quote was never closed.
-    return regular, "\n".join(others).rstrip("\r\n") + text[len(text.rstrip("\r\n")) :]
-
-
-def _records(lines: Iterable[str]) -> Iterator[list[str]]:
-    csv.field_size_limit(_MAX_LENGTH)
-    return filter(None, csv.reader(lines))
-
-
-def _read_header(file: pa.NativeFile) -> tuple[list[str] | None, int]:
-    """The first record that isn't an empty line, or None if there is none in UTF-8, and where it ends."""
-    lines = io.TextIOWrapper(file, encoding="latin-1", newline="")
-    end = 0
-
-    def decoded() -> Iterator[str]:
-        nonlocal end
-        for line in lines:
-            encoding, end = "utf-8" if end else "utf-8-sig", end + len(line)
-            yield line.encode("latin-1").decode(encoding)
 
+        fitting, surplus, damaged = [], [], []
+        for fields in others:
+            if bad_byte and any(bad_byte in field for field in fields):
+                damaged.append([field.replace(bad_byte, "?") for field in fields])
+            elif len(fields) > width:
+                surplus.append(fields)
+            else:
+                fitting.append(dict(enumerate(fields)))
+        yield entries.record_entries(fitting, places)
+        yield entries.rejected_entries(entries.SURPLUS_FIELDS, surplus)
+        yield entries.rejected_entries(entries.BAD_ENCODING, damaged)
+
+    def _parse_regular(self, data: bytes, width: int) -> tuple[pa.Table, str]:
+        """The records with exactly `width` fields, and the text of the rest."""
+        types, others = {str(place): pa.string() for place in range(width)}, []
+
+        def set_aside(record: arrow_csv.InvalidRow) -> str:
+            others.append(record.text)
+            return "skip"
+
+        syntax = {"delimiter": self.separator, "newlines_in_values": True, "invalid_row_handler": set_aside}
+        try:
+            regular = arrow_csv.read_csv(
+                pa.BufferReader(data),
+                arrow_csv.ReadOptions(column_names=list(types), use_threads=False, block_size=len(data)),
+                arrow_csv.ParseOptions(**syntax),
+                arrow_csv.ConvertOptions(column_types=types, check_utf8=False),
+            )
+        except pa.ArrowInvalid:
+            return pa.schema(types).empty_table(), data.decode()
+        # Arrow drops a record's line end, although it is part of the field if a quote was never closed.
+        return regular, "\n".join(others).rstrip("\r\n") + data[len(data.rstrip(b"\r\n")) :].decode()
+
+    def _records(self, lines: Iterable[str]) -> Iterator[list[str]]:
+        csv.field_size_limit(_MAX_LENGTH)
+        return filter(None, csv.reader(lines, delimiter=self.separator))
+
+
+def _marked_utf8(text: str) -> tuple[bytes, str | None]:
+    """The text as UTF-8, and the mark, found nowhere else in it, that stands for undecodable bytes if it has any."""
     try:
-        header = next(_records(decoded()), None)
-    except UnicodeDecodeError:
-        header = None
-    lines.detach()
-    return header, end
+        return text.encode(), None
+    except UnicodeEncodeError:
+        mark = next(mark for number in range(len(text) + 1) if (mark := f"\ufdd0{chr(0xF0000 + number)}") not in text)
+        return _UNDECODED_BYTE.sub(mark, text).encode(), mark

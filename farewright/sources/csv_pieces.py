@@ -11,51 +11,53 @@ from codecs import BOM_UTF8
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farewright.sources.raw_files import open_each, share_out
-from farewright.sources.tables import small_table
+from farewright.sources.entries import OVERLONG_RECORD
+from farewright.sources.raw_files import FileList, open_each
 
 PIECE_BYTES = 32 * 1024 * 1024
+COMPRESSED_SUFFIX = ".gz"
 
-_PIECE_COLUMNS = "file_name string, path string, start bigint, stop bigint"
 _CASE_COLUMNS = "start_if_outside bigint, start_if_inside bigint, open_if_outside int, open_if_inside int"
 
 # A quote opens a field only at the field's start. Anywhere else it is an ordinary character.
-_QUOTING = rb'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
-_ALL_CLOSED = re.compile(rb'(?:[^"]++|' + _QUOTING + rb")*+")
-_RECORD = re.compile(rb'(?:[^"\n]++|' + _QUOTING + rb")*+\n")
+_QUOTING = r'(?<![^{separator}\r\n])"(?:[^"]++|"")*+"|(?<=[^{separator}\r\n])"'
+_ALL_CLOSED = r'(?:[^"]++|' + _QUOTING + r")*+"
+_RECORD = r'(?:[^"\n]++|' + _QUOTING + r")*+\n"
 
 
-def cut_into_pieces(spark: SparkSession, files: list[tuple[str, str, int]], piece_bytes: int | None) -> DataFrame:
-    """The `file_name`, `path`, `start` and `stop` of each piece, dealt out to tasks.
+def cut_into_pieces(files: FileList, separator: str, piece_bytes: int | None, max_record_bytes: int) -> DataFrame:
+    """The `file_name`, `path`, `start` and `stop` of each piece, packed into tasks.
 
-    Files of up to `piece_bytes`, or all if it is None, are one piece and aren't read here.
+    Compressed files and those of up to `piece_bytes`, or all if it is None, are one piece and aren't read here.
+    A file that can't be cut, as when a quote is never closed, is one piece with a `reason` to reject it.
     """
-    whole, cut = [], []
-    for name, path, size in files:
-        if piece_bytes is None or size <= piece_bytes:
-            whole.append((name, path, 0, size))
-        else:
-            cut += [(name, path, start, min(start + piece_bytes, size)) for start in range(0, size, piece_bytes)]
-    pieces = small_table(spark, whole, _PIECE_COLUMNS)
-    if cut:
-        rough = share_out(small_table(spark, cut, _PIECE_COLUMNS), [piece_bytes] * len(cut), 4 * PIECE_BYTES)
-        pieces = pieces.union(_align_with_records(rough))
-    return share_out(pieces, [stop - start for _, _, start, stop in whole + cut], PIECE_BYTES)
-
-
-def _align_with_records(pieces: DataFrame) -> DataFrame:
+    pieces = files.table.selectExpr("*", "0L AS start", "size AS stop", "STRING(NULL) AS reason")
+    if piece_bytes and files.largest_bytes > piece_bytes:
+        is_cut = (F.col("size") > piece_bytes) & ~F.col("path").endswith(COMPRESSED_SUFFIX)
+        rough = files.table.where(is_cut).selectExpr("*", f"explode(sequence(0L, size - 1, {piece_bytes})) AS start")
+        rough = files.share_out(rough.withColumn("position", F.expr("position + start")), 4 * PIECE_BYTES)
+        pieces = pieces.where(~is_cut).unionByName(_align_with_records(rough, separator, piece_bytes, max_record_bytes))
+    return files.share_out(pieces, PIECE_BYTES)
+
+
+def end_of_records(text: str, separator: str) -> int:
+    """Where the last whole record ends, in a text that begins with a record."""
+    return re.match(f"(?:{_RECORD})*+".format(separator=re.escape(separator)), text).end()
+
+
+def _align_with_records(pieces: DataFrame, separator: str, piece_bytes: int, max_record_bytes: int) -> DataFrame:
     """Move each cut forward to the start of the next record."""
-    schema = StructType.fromDDL(f"{_PIECE_COLUMNS}, {_CASE_COLUMNS}")
-    arrow_schema = to_arrow_schema(schema)
+    schema = StructType([*pieces.schema, *StructType.fromDDL(_CASE_COLUMNS)])
+    arrow_schema, longest = to_arrow_schema(schema), piece_bytes + max_record_bytes
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, piece in open_each(batches):
-            cases = _both_cases(*_whole_lines(file, piece["start"], piece["stop"]))
+            cases = _both_cases(*_whole_lines(file, piece["start"], piece["start"] + piece_bytes, longest), separator)
             yield pa.record_batch([[value] for value in (*piece.values(), *cases)], schema=arrow_schema)
 
     in_file = Window.partitionBy("path")
@@ -65,28 +67,31 @@ def _align_with_records(pieces: DataFrame) -> DataFrame:
     settles = F.col("open_if_outside") == F.col("open_if_inside")
     return (
         pieces.mapInArrow(examine, schema)
-        .withColumn("size", F.max("stop").over(in_file))
         .withColumn("flips", F.coalesce(F.sum("open_if_outside").over(earlier), F.lit(0)))
         .withColumn("settled", F.coalesce(F.max(F.when(settles, F.col("flips"))).over(earlier), F.lit(0)))
         .withColumn("start", F.expr("IF((flips - settled) % 2 = 0, start_if_outside, start_if_inside)"))
         .where("start IS NOT NULL")
-        .select("file_name", "path", "start", F.coalesce(F.lead("start").over(in_order), "size").alias("stop"))
+        .withColumn("stop", F.coalesce(F.lead("start").over(in_order), "size"))
+        .withColumn("reason", F.when(F.max(F.expr("stop - start")).over(in_file) > longest, OVERLONG_RECORD))
+        .where("reason IS NULL OR start = 0")
+        .select(*pieces.columns, "stop", "reason")
     )
 
 
-def _whole_lines(file: pa.NativeFile, start: int, stop: int) -> tuple[int | None, bytes]:
+def _whole_lines(file: pa.NativeFile, start: int, stop: int, longest: int) -> tuple[int | None, bytes]:
     """The lines that follow a line break within the piece, or start the file, and where they begin."""
     reader = io.BufferedReader(file)
     reader.seek(start)
     if start > 0 and not reader.readline(stop - start).endswith(b"\n"):
         return None, b""
     begin = reader.tell()
-    return begin, reader.read(stop - begin) + reader.readline()
+    return begin, reader.read(stop - begin) + reader.readline(longest)
 
 
-def _both_cases(begin: int | None, lines: bytes) -> tuple[int | None, int | None, int, int]:
+def _both_cases(begin: int | None, lines: bytes, separator: str) -> tuple[int | None, int | None, int, int]:
     """If the lines begin outside or inside quotes: where the first record starts, and if a quote stays open."""
     outside, inside = lines.removeprefix(BOM_UTF8) if begin == 0 else lines, b'"' + lines
-    open_record = _RECORD.match(inside)
-    stays_open = (int(_ALL_CLOSED.match(text).end() < len(text)) for text in (outside, inside))
+    record, all_closed = (pattern.format(separator=re.escape(separator)).encode() for pattern in (_RECORD, _ALL_CLOSED))
+    open_record = re.match(record, inside)
+    stays_open = (int(re.match(all_closed, text).end() < len(text)) for text in (outside, inside))
     return begin, begin + open_record.end() - 1 if open_record else None, *stays_open

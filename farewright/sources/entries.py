@@ -7,16 +7,19 @@ found, in `cells`.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from farewright.sources.raw_files import open_each
+from farewright.sources.raw_files import FileList, open_each
 
 # Why a whole file is rejected.
 UNREADABLE = "unreadable"
 MISSING_COLUMNS = "missing_columns"
+OVERLONG_RECORD = "overlong_record"
 # Why a single record is rejected.
 SURPLUS_FIELDS = "surplus_fields"
 BAD_ENCODING = "bad_encoding"
@@ -29,6 +32,7 @@ _FIXED_COLUMNS = {
     "cells": pa.list_(pa.string()),
 }
 _ENTRIES_PER_BATCH = 10_000
+_BY_NAME = "column "
 
 Header = Sequence[str | None]
 
@@ -37,16 +41,18 @@ Header = Sequence[str | None]
 class Wanted:
     """The columns to pick from each file by header name, and those without which a file is rejected.
 
-    Asked for no columns, a format reads only the headers.
+    With `every_column`, each cell of a record is an entry of its own, with its column's name in `text0` and
+    its text in `text1`. A name that a header repeats gets a suffix: `v`, `v.1`, `v.2`.
     """
 
     columns: Sequence[str] = ()
     required: Sequence[str] = ()
+    every_column: bool = False
 
     @property
     def texts(self) -> list[str]:
         """The columns of the entries that hold the wanted cells."""
-        return [f"text{index}" for index in range(len(self.columns))]
+        return [f"text{index}" for index in range(2 if self.every_column else len(self.columns))]
 
     def objection(self, header: Header | None) -> str | None:
         """Why a file with this header is rejected, if it is."""
@@ -58,13 +64,33 @@ class Wanted:
         """Where the cells for each of `texts` stand in a file's records. Empty if none are to be read."""
         if self.objection(header):
             return {}
-        return {text: header.index(name) for text, name in zip(self.texts, self.columns) if name in header}
+        found = {name: place for place, name in enumerate(distinct_names(header)) if name is not None}
+        if self.every_column:
+            return {_BY_NAME + name: place for name, place in found.items()}
+        return {text: found[name] for text, name in zip(self.texts, self.columns) if name in found}
 
     def header_entry(self, header: Header | None) -> pa.Table:
-        return pa.table({"is_header": [True], "reason": [self.objection(header)], "cells": [header]})
+        return file_entry(self.objection(header), header and distinct_names(header))
 
 
-FileFormat = Callable[[SparkSession, str, Wanted], DataFrame]
+class FileFormat(Protocol):
+    def entries(self, files: FileList, wanted: Wanted) -> DataFrame:
+        """The headers and records of the files."""
+
+
+def distinct_names(names: Header, identity: Callable[[str], str] = str) -> list[str | None]:
+    """The names, of which each whose `identity` came before gets the first suffix that is free."""
+    taken, seen, result = set(map(identity, filter(None, names))), set(), []
+    for name in names:
+        if name is not None and identity(name) in seen:
+            name = next(free for number in count(1) if identity(free := f"{name}.{number}") not in taken | seen)
+        result.append(name)
+        seen.update([] if name is None else [identity(name)])
+    return result
+
+
+def file_entry(reason: str | None, header: Header | None) -> pa.Table:
+    return pa.table({"is_header": [True], "reason": [reason], "cells": [header]})
 
 
 def record_entries(records: Sequence[Mapping[int, str]], places: dict[str, int]) -> pa.Table:
@@ -94,7 +120,7 @@ def decode_files(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         for file, row in open_each(batches):
-            for table in filter(len, read(file, row, wanted)):
+            for table in map(_cell_by_cell, filter(len, read(file, row, wanted))):
                 pending.append(table.append_column("file_name", pa.repeat(row["file_name"], len(table))))
                 size += len(table)
             if size >= _ENTRIES_PER_BATCH:
@@ -103,3 +129,13 @@ def decode_files(
         yield from combined(pending)
 
     return work.mapInArrow(decode, from_arrow_schema(schema)).fillna({"is_header": False})
+
+
+def _cell_by_cell(table: pa.Table) -> pa.Table:
+    """Records that were read with `every_column` as an entry per cell; any other entries as they are."""
+    if not table.column_names[0].startswith(_BY_NAME):
+        return table
+    return pa.concat_tables(
+        pa.table({"text0": pa.repeat(name.removeprefix(_BY_NAME), len(table)), "text1": table[name]})
+        for name in table.column_names
+    )

@@ -1,63 +1,58 @@
 """Column types for raw files that come without a schema, judged from all of their values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from farewright.functions import text
-from farewright.sources.entries import FileFormat, Wanted
-from farewright.sources.records import RawTable
-from farewright.sources.tables import collect_small, small_table
+from farewright.sources.entries import FileFormat, Wanted, distinct_names
+from farewright.sources.raw_files import FileList
 
-_MAX_COLUMNS = 16_384
 _TYPES = {kind.simpleString(): kind for kind in (LongType(), DoubleType(), BooleanType(), StringType())}
 
 # What a value can be, as bits, so that a column's values combine in one aggregate.
 _WHOLE, _NUMBER, _BOOLEAN, _TEXT = 1, 2, 4, 8
 
 
-def infer_types(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
-    """Per column in any header: `column_name`, `inferred_type`, `value_count` and its `place` in the table.
+def infer_types(files: FileList, file_format: FileFormat, ids: Collection[str] = ()) -> DataFrame:
+    """Per column in any header: `column_name`, `inferred_type`, `value_count` and its mean `place` in the headers.
 
     The type is the first of bigint, double, boolean and string that fits every value, so one odd value
-    anywhere decides it. Gaps change nothing, and a column without values is double.
+    anywhere decides it. Gaps change nothing, and a column without values is double. Only digits are bigint,
+    but in the columns `ids` so is a whole number such as `7.0`, since a double can't hold every id.
     """
-    wanted = Wanted(_column_names(spark, path, file_format))
-    records = file_format(spark, path, wanted)
-    cells = records.select(F.posexplode(F.array(*wanted.texts).cast("array<string>")).alias("place", "cell"))
+    records = file_format.entries(files, Wanted(every_column=True))
+    of_header = "transform(cells, (name, place) -> struct(name AS column_name, place))"
+    named = F.expr(f"IF(is_header, {of_header}, array(struct(text0 AS column_name, INT(NULL) AS place)))")
     cell = F.col("cell")
     kind = (
         F.when(text.parse_digits(cell).isNotNull(), _WHOLE)
+        .when(F.col("column_name").isin(*ids) & text.parse_whole_number(cell).isNotNull(), _WHOLE)
         .when(text.parse_number(cell).isNotNull(), _NUMBER)
         .when(text.parse_boolean(cell).isNotNull(), _BOOLEAN)
-        .otherwise(_TEXT)
+        .when(cell.isNotNull(), _TEXT)
     )
-    values = cells.where(text.null_if_missing(cell).isNotNull())
-    seen = values.groupBy("place").agg(F.bit_or(kind).alias("kinds"), F.count("*").alias("value_count"))
-    return (
-        small_table(spark, enumerate(wanted.columns), "place int, column_name string")
-        .join(seen, "place", "left")
-        .selectExpr(
-            "column_name",
-            f"""CASE WHEN kinds = {_WHOLE} THEN 'bigint'
-                     WHEN kinds IS NULL OR kinds <= {_WHOLE | _NUMBER} THEN 'double'
-                     WHEN kinds = {_BOOLEAN} THEN 'boolean'
-                     ELSE 'string' END AS inferred_type""",
-            "coalesce(value_count, 0) AS value_count",
-            "place",
-        )
+    cells = records.select(F.inline(named), text.null_if_missing(F.col("text1")).alias("cell"))
+    seen = cells.where("column_name IS NOT NULL").groupBy("column_name")
+    return seen.agg(F.bit_or(kind).alias("kinds"), F.count(cell).alias("n"), F.avg("place").alias("place")).selectExpr(
+        "column_name",
+        f"""CASE WHEN kinds = {_WHOLE} THEN 'bigint'
+                 WHEN kinds IS NULL OR kinds <= {_WHOLE | _NUMBER} THEN 'double'
+                 WHEN kinds = {_BOOLEAN} THEN 'boolean'
+                 ELSE 'string' END AS inferred_type""",
+        "n AS value_count",
+        "place",
     )
 
 
-def read_inferred(spark: SparkSession, path: str, file_format: FileFormat) -> RawTable:
-    """Read every column found in any header, with inferred types. A file that lacks one gives nulls."""
-    columns = sorted(infer_types(spark, path, file_format).collect(), key=lambda found: found.place)
-    schema = StructType([StructField(found.column_name, _TYPES[found.inferred_type]) for found in columns])
-    return RawTable.from_entries(file_format(spark, path, Wanted(schema.names)), schema)
-
+def infer_schema(files: FileList, file_format: FileFormat, ids: Collection[str] = ()) -> tuple[list[str], StructType]:
+    """The names in all headers, in the order in which they usually stand, and the schema to read them with.
 
-def _column_names(spark: SparkSession, path: str, file_format: FileFormat) -> list[str]:
-    """The names in all headers, ordered by where they usually stand."""
-    headers = file_format(spark, path, Wanted()).selectExpr("posexplode(cells) AS (place, name)")
-    usual = headers.where("name IS NOT NULL").groupBy("name").agg(F.avg("place").alias("place"))
-    return [name for _, name in sorted(collect_small(usual.select("place", "name"), _MAX_COLUMNS, "column names"))]
+    Spark takes `note` and `Note` for one column, so in the schema the later of such names gets a suffix.
+    """
+    columns = sorted(infer_types(files, file_format, ids).select("place", "column_name", "inferred_type").collect())
+    names = [found.column_name for found in columns]
+    fields = zip(distinct_names(names, str.lower), (_TYPES[found.inferred_type] for found in columns))
+    return names, StructType([StructField(*field) for field in fields])

@@ -2,14 +2,20 @@
 
 import math
 import re
+import zlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from farewright.sources.location import Location
+from farewright.sources.scratch import materialize_with_totals
+from farewright.sources.tables import small_table
 
 # Hadoop's names for the stores that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -18,6 +24,8 @@ _HIDDEN_PREFIXES = (".", "_", "~$")
 _QUALIFIED_PATH = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOTALL)
 OPENING_COST_BYTES = 16 * 1024
 
+_LISTING = pa.schema({"file_name": pa.string(), "path": pa.string(), "size": pa.int64(), "position": pa.int64()})
+
 
 def resolve(qualified_path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a path as Hadoop spells it, with a scheme and without escapes."""
@@ -37,27 +45,64 @@ def open_each(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.NativeFile
                 yield file, row
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
-    """The name, qualified path and size of one file, or of every visible file below a folder.
+@dataclass(frozen=True)
+class FileList:
+    """A `table` of files by `file_name`, `path` and `size`, and its totals.
+
+    `position` lays each folder's files end to end, from a random start and with a gap for the cost of opening.
+    """
+
+    table: DataFrame
+    files: int
+    empty_files: int
+    total_bytes: int
+    largest_bytes: int
+
+    def share_out(self, work: DataFrame, bytes_per_task: int) -> DataFrame:
+        """Pack files, or pieces of them, by their `position` into tasks of about equal bytes."""
+        cost = self.total_bytes + OPENING_COST_BYTES * self.files
+        cores = work.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(cost / bytes_per_task), min(self.files, cores), 1)
+        return work.repartitionById(tasks, F.expr(f"INT(position DIV {cost // tasks + 1} % {tasks})"))
+
+
+def list_files(spark: SparkSession, path: str) -> FileList:
+    """One file, or every visible file below a folder. Tasks list the folders, one level of the tree at a time.
 
     Unlike Spark's own listing, this keeps empty files, which an audit has to report.
     """
-    qualified = Location(spark, path).qualified
-    system, root = resolve(qualified)
-    found = system.get_file_info(root)
-    if found.is_file:
-        return [(found.base_name, qualified, found.size)]
-    entries = system.get_file_info(fs.FileSelector(root, recursive=True))
-    sizes = {entry.path[len(root) :].lstrip("/"): entry.size for entry in entries if entry.is_file}
-    return [
-        (name, f"{qualified}/{name}", size)
-        for name, size in sorted(sizes.items())
-        if not any(part.startswith(_HIDDEN_PREFIXES) for part in name.split("/"))
-    ]
-
-
-def share_out(work: DataFrame, sizes: list[int], bytes_per_task: int) -> DataFrame:
-    """Deal the files or pieces of files in `work`, which have these sizes, to a fitting number of tasks."""
-    by_size = math.ceil((sum(sizes) + OPENING_COST_BYTES * len(sizes)) / bytes_per_task)
-    tasks = min(len(sizes), max(by_size, work.sparkSession.sparkContext.defaultParallelism))
-    return work.repartition(max(tasks, 1))
+    if not (place := Location(spark, path)).exists():
+        raise FileNotFoundError(path)
+    folders, listed, totals = small_table(spark, [("", place.qualified)], "file_name string, path string"), None, []
+    while True:
+        level, found = materialize_with_totals(
+            folders.mapInArrow(_list_folders, from_arrow_schema(_LISTING)),
+            folders="count_if(size IS NULL)",
+            files="count(size)",
+            empty="count_if(size = 0)",
+            total="coalesce(sum(size), 0)",
+            largest="coalesce(max(size), 0)",
+        )
+        listed = level if listed is None else listed.union(level)
+        totals.append(found)
+        if not found.folders:
+            _, files, empty, total, largest = zip(*totals)
+            return FileList(listed.where("size IS NOT NULL"), sum(files), sum(empty), sum(total), max(largest))
+        folders = level.where("size IS NULL").repartition(min(found.folders, spark.sparkContext.defaultParallelism))
+
+
+def _list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The visible entries of each folder, in which subfolders have no size. A file is its own only entry."""
+    for batch in batches:
+        for folder in batch.to_pylist():
+            system, root = resolve(folder["path"])
+            if (found := system.get_file_info(root)).is_file:
+                yield pa.record_batch([[found.base_name], [folder["path"]], [found.size], [0]], schema=_LISTING)
+                continue
+            rows, position = [], zlib.crc32(folder["file_name"].encode()) << 24
+            for entry in system.get_file_info(fs.FileSelector(root)):
+                if not entry.base_name.startswith(_HIDDEN_PREFIXES) and entry.type != fs.FileType.NotFound:
+                    name, path = (f"{folder[column]}/{entry.base_name}" for column in ("file_name", "path"))
+                    rows.append({"file_name": name.lstrip("/"), "path": path, "size": entry.size, "position": position})
+                    position += (entry.size or 0) + OPENING_COST_BYTES
+            yield pa.RecordBatch.from_pylist(rows, _LISTING)

@@ -1,8 +1,8 @@
 """From the entries of raw files to typed rows, rejects and audits, by Spark expressions alone."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +12,41 @@ from farewright.errors import BadInputError, MissingColumnError
 from farewright.functions import text
 from farewright.functions.sql import quoted
 from farewright.sources.entries import MISSING_COLUMNS, UNFIT_VALUE, FileFormat, Wanted
-from farewright.sources.scratch import materialize
+from farewright.sources.inference import infer_schema
+from farewright.sources.raw_files import list_files
+from farewright.sources.scratch import materialize_with_totals
 from farewright.sources.tables import write_table
 
 _PARSERS = {LongType(): text.parse_whole_number, DoubleType(): text.parse_number, BooleanType(): text.parse_boolean}
 
 
+class Tally(NamedTuple):
+    """What a load took and what it set aside. `absent_columns` are those that one of the rejected files lacks."""
+
+    accepted_records: int
+    rejected_records: int
+    rejected_files: int
+    absent_columns: str | None
+
+    @property
+    def is_wholly_rejected(self) -> bool:
+        return self.accepted_records == 0 and self.rejected_records + self.rejected_files > 0
+
+    def __str__(self) -> str:
+        counts = "{} records accepted, {} records and {} files rejected".format(*self)
+        return f"{counts}; absent columns: {self.absent_columns}" if self.absent_columns else counts
+
+
 @dataclass(frozen=True)
 class RawTable:
-    """The files of one table after typing. Accepted rows, rejects and the audit are views of one plan."""
+    """The files of one table after typing. Accepted rows, rejects and the audit are views of one plan.
+
+    `tally` is known once the rejects have been set aside.
+    """
 
     entries: DataFrame
     columns: Sequence[str]
+    tally: Tally | None = None
 
     @classmethod
     def from_entries(cls, entries: DataFrame, schema: StructType) -> Self:
@@ -82,7 +105,14 @@ class RawTable:
 
     def set_rejects_aside(self, path: str, strict: bool = False) -> Self:
         """Decode the files once and for all, and store the rejects. If `strict`, any reject is an error."""
-        decoded = replace(self, entries=materialize(self.entries))
+        entries, totals = materialize_with_totals(
+            self.entries,
+            accepted_records="count_if(NOT _is_header AND _reason IS NULL)",
+            rejected_records="count_if(NOT _is_header AND _reason IS NOT NULL)",
+            rejected_files="count_if(_is_header AND _reason IS NOT NULL)",
+            absent_columns="max(IF(_is_header, _faults, NULL))",
+        )
+        decoded = replace(self, entries=entries, tally=Tally(**totals.asDict()))
         rejects = write_table(decoded.rejected(), path)
         if strict and (reject := rejects.orderBy("scope", "file_name").first()):
             error = MissingColumnError if reject.reason == MISSING_COLUMNS else BadInputError
@@ -91,9 +121,19 @@ class RawTable:
         return decoded
 
 
-def read_declared(spark: SparkSession, path: str, schema: StructType, file_format: FileFormat) -> RawTable:
-    """Read files that must all have the schema's columns, in any order. Other columns are ignored."""
-    return RawTable.from_entries(file_format(spark, path, Wanted(schema.names, schema.names)), schema)
+def read_raw(
+    spark: SparkSession, path: str, file_format: FileFormat, schema: StructType | None, ids: Collection[str] = ()
+) -> RawTable:
+    """Read files that must all have the schema's columns, in any order. Other columns are ignored.
+
+    Without a schema, every column of any header is read with an inferred type (see `inference`), and a file
+    that lacks one gives nulls.
+    """
+    files = list_files(spark, path)
+    if schema is not None:
+        return RawTable.from_entries(file_format.entries(files, Wanted(schema.names, schema.names)), schema)
+    names, schema = infer_schema(files, file_format, ids)
+    return RawTable.from_entries(file_format.entries(files, Wanted(names)), schema)
 
 
 def _parse(cell: Column, data_type: DataType) -> Column:

@@ -2,43 +2,45 @@
 
 import io
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farewright.sources.entries import Wanted, decode_files, record_entries
-from farewright.sources.inference import read_inferred
-from farewright.sources.raw_files import list_files, share_out
-from farewright.sources.records import RawTable, read_declared
-from farewright.sources.tables import small_table
-from farewright.sources.xlsx import first_sheet_rows
+from farewright.sources.raw_files import FileList
+from farewright.sources.records import RawTable, read_raw
+from farewright.sources.xlsx import sheet_rows
 
 # Workbooks are compressed XML, so a task gets far fewer bytes of them than of other files.
 WORKBOOK_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
-def read_workbooks(spark: SparkSession, path: str, schema: StructType | None = None) -> RawTable:
-    """Read the first sheet of a workbook, or of a folder of them. Without a schema, types are inferred."""
-    if schema is None:
-        return read_inferred(spark, path, workbook_entries)
-    return read_declared(spark, path, schema, workbook_entries)
+@dataclass(frozen=True)
+class WorkbookFormat:
+    """Which sheet to read, by name or by place in tab order. A workbook without it is unreadable."""
 
+    sheet: str | int = 0
 
-def workbook_entries(spark: SparkSession, path: str, wanted: Wanted) -> DataFrame:
-    """The headers and rows of the workbooks at a path."""
-    files = list_files(spark, path)
-    work = small_table(spark, files, "file_name string, path string, size bigint")
-    return decode_workbooks(share_out(work, [size for _, _, size in files], WORKBOOK_BYTES_PER_TASK), wanted)
+    def entries(self, files: FileList, wanted: Wanted) -> DataFrame:
+        return self.decode(files.share_out(files.table, WORKBOOK_BYTES_PER_TASK), wanted)
 
+    def decode(self, files: DataFrame, wanted: Wanted) -> DataFrame:
+        """The headers and rows of the workbooks that a table or stream names by `file_name` and `path`."""
+        return decode_files(files.select("file_name", "path"), wanted, _reader_of(self.sheet))
 
-def decode_workbooks(files: DataFrame, wanted: Wanted) -> DataFrame:
-    """The headers and rows of the workbooks that a table or stream names by `file_name` and `path`."""
-    return decode_files(files.select("file_name", "path"), wanted, _read_workbook)
 
+def read_workbooks(spark: SparkSession, path: str, schema: StructType | None = None, sheet: str | int = 0) -> RawTable:
+    """Read one sheet of a workbook, or of a folder of them. Without a schema, types are inferred."""
+    return read_raw(spark, path, WorkbookFormat(sheet), schema)
 
-def _read_workbook(file: pa.NativeFile, _row: dict, wanted: Wanted) -> Iterator[pa.Table]:
-    first, *rows = first_sheet_rows(io.BytesIO(file.read())) or [{}]
-    header = [first.get(place) for place in range(max(first) + 1)] if first else None
-    yield wanted.header_entry(header)
-    yield record_entries(rows, wanted.places(header))
+
+def _reader_of(sheet: str | int):
+    def read(file: pa.NativeFile, _row: dict, wanted: Wanted) -> Iterator[pa.Table]:
+        first, *rows = sheet_rows(io.BytesIO(file.read()), sheet) or [{}]
+        header = [first.get(place) for place in range(max(first) + 1)] if first else None
+        yield wanted.header_entry(header)
+        yield record_entries(rows, wanted.places(header))
+
+    return read

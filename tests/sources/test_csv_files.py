@@ -1,25 +1,28 @@
 """Reading CSV files: quoting, missing values, rejects, splitting and inferred types."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farewright.errors import BadInputError
-from farewright.sources.csv_files import csv_entries, read_csv
+from farewright.sources.csv_files import CsvFormat, read_csv
 from farewright.sources.entries import Wanted
+from farewright.sources.raw_files import list_files
 from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture
 def read(spark, tmp_path):
-    def read(files: dict[str, str | bytes], columns: str | None = None):
+    def read(files: dict[str, str | bytes], columns: str | None = None, **options):
         for name, content in files.items():
             (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "raw" / name).write_bytes(content if isinstance(content, bytes) else content.encode())
-        return read_csv(spark, str(tmp_path / "raw"), columns and StructType.fromDDL(columns))
+        return read_csv(spark, str(tmp_path / "raw"), columns and StructType.fromDDL(columns), **options)
 
     return read
 
@@ -72,7 +75,8 @@ def test_a_file_cut_anywhere_gives_every_record_once(spark, tmp_path, piece_byte
     text = io.StringIO(newline="")
     csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"])).writerows([[], header, *records])
     (tmp_path / "big.csv").write_bytes(text.getvalue().encode("utf-8-sig"))
-    entries = csv_entries(spark, str(tmp_path / "big.csv"), Wanted(header, header), piece_bytes)
+    files = list_files(spark, str(tmp_path / "big.csv"))
+    entries = CsvFormat(piece_bytes=piece_bytes).entries(files, Wanted(header, header))
     expected = [(True, None, header, None, None), *((False, None, None, *record) for record in records)]
     assert_same_rows(entries, [("big.csv", *entry) for entry in expected])
 
@@ -86,8 +90,8 @@ def test_random_files_with_broken_quoting_are_read_as_python_reads_them(spark, t
         for fields in list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:]:
             cells = (fields, None, None) if len(fields) > 2 else (None, *[*fields, None][:2])
             expected.append((str(number), *cells))
-    records = csv_entries(spark, str(tmp_path), Wanted(["a", "b"]), piece_bytes).where("NOT is_header")
-    assert_same_rows(records.drop("is_header", "reason"), expected)
+    entries = CsvFormat(piece_bytes=piece_bytes).entries(list_files(spark, str(tmp_path)), Wanted(["a", "b"]))
+    assert_same_rows(entries.where("NOT is_header").drop("is_header", "reason"), expected)
 
 
 def test_types_are_inferred_from_all_values_of_all_files(read):
@@ -111,3 +115,39 @@ def test_an_empty_folder_is_an_empty_table_and_an_absent_one_an_error(spark, tmp
     assert read_csv(spark, str(tmp_path)).accepted().columns == []
     with pytest.raises(FileNotFoundError):
         read_csv(spark, str(tmp_path / "absent"))
+
+
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "latin-1", "utf-16"])
+def test_separators_encodings_and_compression(read, encoding):
+    records = [(number, f'é;"{number}"\n,') for number in range(30)]
+    text = io.StringIO(newline="")
+    csv.writer(text, delimiter=";").writerows([["n", "ü"], *records])
+    plain = text.getvalue().encode(encoding)
+    # The cut-off and the misnamed file are made up for the test.
+    files = {"a.csv": plain, "b.csv.gz": gzip.compress(plain), "cut.gz": gzip.compress(plain)[:-9], "not.gz": plain}
+    raw = read(files, "n bigint, `ü` string", separator=";", encoding=encoding, piece_bytes=50)
+    assert_same_rows(raw.accepted(), records * 3)
+    assert_same_rows(raw.rejected().select("file_name", "reason"), [("cut.gz", "unreadable")])
+
+
+def test_a_file_that_cannot_be_cut_is_rejected(read):
+    unclosed = b'n\n1\n"' + b"2\n" * 200
+    files = {"fine": "n" + "\n1" * 200, "cr": "n" + "\r1" * 200, "quote": unclosed, "quote.gz": gzip.compress(unclosed)}
+    raw = read(files, "n bigint", piece_bytes=40, max_record_bytes=40)
+    assert_same_rows(raw.accepted(file_name=True), [("fine", 1)] * 200)
+    expected = [(name, "file", "overlong_record") for name in files if name != "fine"]
+    assert_same_rows(raw.rejected().select("file_name", "scope", "reason"), expected)
+
+
+def test_repeated_and_case_variant_names_get_suffixes(read):
+    rows = read({"a": "id,v,v,note\n1,2,,x\n", "b": "id,v,v,w,Note\n3,4,5,6,y\n"}).accepted()
+    assert rows.columns == ["id", "v", "v.1", "note", "w", "Note.1"]
+    assert_same_rows(rows, [(1, 2, None, "x", None, None), (3, 4, 5, None, 6, "y")])
+
+
+def test_tasks_are_packed_by_bytes(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / str(number)).write_bytes(b"x" * (200_000 if number % 10 == 0 else 1))
+    files = list_files(spark, str(tmp_path))
+    loads = files.share_out(files.table, 200_000).groupBy(F.spark_partition_id()).sum("size").collect()
+    assert (files.files, files.total_bytes) == (400, 8_000_360) and max(size for _, size in loads) < 201_000

@@ -2,10 +2,11 @@
 
 import io
 
+import pytest
 from pyspark.sql.types import StructType
 
 from farewright.sources.workbooks import read_workbooks
-from farewright.sources.xlsx import first_sheet_rows
+from farewright.sources.xlsx import sheet_rows
 from tests.support.compare import assert_same_rows
 from tests.support.workbooks import RawCell, workbook
 
@@ -16,25 +17,45 @@ def test_every_kind_of_cell():
         7103.5: "7103.5",
         False: "false",
         "a_x000D_b_x005F_x000D_": "a\rb_x000D_",
+        "_x0141__x2028__xD83D__xde80_ _xD83D_": "Ł\u2028\U0001f680 \ufffd",
         RawCell("><f>4+1</f><v>5</v></c>"): "5",
         RawCell(' t="str"><f>A1</f><v>stored</v></c>'): "stored",
         RawCell(' t="inlineStr"><is><r><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></is></c>'): "rich",
     }
     content = workbook([[cell] for cell in [*cells, RawCell("/>"), "", None]])
-    assert first_sheet_rows(io.BytesIO(content)) == [{0: text} for text in cells.values()]
+    assert sheet_rows(io.BytesIO(content)) == [{0: text} for text in cells.values()]
 
 
-def test_columns_beyond_z_and_a_sheet_too_large_to_parse_at_once():
-    content = workbook([[*[None] * 27, "x" * 900, number] for number in range(5000)], inline=True)
-    assert first_sheet_rows(io.BytesIO(content)) == [{27: "x" * 900, 28: str(number)} for number in range(5000)]
+@pytest.mark.parametrize("rows", [3, 5000])
+@pytest.mark.parametrize("options", [{"inline": True}, {"inline": True, "namespace": ""}, {}])
+def test_columns_beyond_z_read_alike_at_any_size(rows, options):
+    content = workbook([[*[None] * 27, f"{number:900}", number] for number in range(rows)], **options)
+    assert sheet_rows(io.BytesIO(content)) == [{27: f"{number:900}", 28: str(number)} for number in range(rows)]
+
+
+def test_date_cells_in_both_date_systems():
+    styled = [(1, 59), (2, 45728.75), (3, 12.5), (1, 1e99)]
+    cells = [RawCell(f' s="{style}"><v>{number}</v></c>') for style, number in styled]
+    assert [list(sheet_rows(io.BytesIO(workbook([cells], date1904=system)))[0].values()) for system in (0, 1)] == [
+        ["1900-02-28", "2025-03-12 18:00:00", "12.5", "1e+99"],
+        ["1904-02-29", "2029-03-13 18:00:00", "12.5", "1e+99"],
+    ]
+
+
+def test_a_sheet_is_chosen_by_name(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook([["n"], [1]], [["n"], [2]]))
+    (tmp_path / "b.xlsx").write_bytes(workbook([["n"], [3]]))
+    raw = read_workbooks(spark, str(tmp_path), sheet="Tab 1")
+    assert raw.accepted().collect() == [(2,)]
+    assert raw.rejected().select("file_name", "reason").collect() == [("b.xlsx", "unreadable")]
 
 
 def test_no_damage_to_a_workbook_raises():
     # Damaged copies of a workbook, made up for the test.
     content = workbook([["n", "s"], [1, "a"]])
     for place in range(len(content)):
-        assert first_sheet_rows(io.BytesIO(content[:place])) is None
-        first_sheet_rows(io.BytesIO(content[:place] + bytes([content[place] ^ 0xFF]) + content[place + 1 :]))
+        assert sheet_rows(io.BytesIO(content[:place])) is None
+        sheet_rows(io.BytesIO(content[:place] + bytes([content[place] ^ 0xFF]) + content[place + 1 :]))
 
 
 def test_first_sheets_of_a_folder_make_one_table(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Results worked out the plain way, on one machine, to compare the Spark jobs with."""
 
 import csv
+import gzip
 import io
 import re
 from fractions import Fraction
@@ -14,8 +15,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farewright.functions.text import MISSING_TOKENS
+from farewright.jobs.delivery import USUAL_INPUTS
 from farewright.market.schemas import FEATURES, PRICE
-from farewright.plans.inputs import BUNDLES
+from farewright.plans.inputs import BUNDLES, EXPORT_BUNDLES
 from farewright.plans.inputs_sql import NUMBER_PATTERN, WITH_MARKET
 from tests.support.compare import run_sql
 
@@ -49,11 +51,13 @@ def scores(actual, predicted) -> tuple[float, float, float]:
 
 def read_bundle(data_dir: str, bundle: str) -> tuple[pa.Table, list[tuple]]:
     """The accepted rows of a table of raw files, led by the file's name, and each file's audit."""
-    content, files = BUNDLES[bundle]
-    schema, accepted, audits = to_arrow_schema(files.schema), [], []
+    content, table = (BUNDLES | EXPORT_BUNDLES)[bundle]
+    declared = USUAL_INPUTS[table].schema if bundle in BUNDLES else USUAL_INPUTS[table].essential_schema
+    schema, accepted, audits = to_arrow_schema(declared), [], []
     for file in pq.read_table(f"{data_dir}/{bundle}.parquet").to_pylist():
         name = file["file_name"]
-        header, *records = file_cells(file[content]) or [None]
+        cells = file_cells(file[content]) if bundle in BUNDLES else _exported_cells(name, file[content])
+        header, *records = cells or [None]
         lacking = [column for column in schema.names if column not in (header or [])]
         if lacking:
             audits.append((name, *(("missing_columns", ",".join(lacking)) if header else ("unreadable", None)), 0, 0))
@@ -73,7 +77,16 @@ def file_cells(content: str | bytes) -> list[list[str | None]]:
     return [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row]
 
 
-def _sheet_cells(content: bytes) -> list[list[str | None]]:
+def _exported_cells(name: str, content: bytes) -> list[list[str | None]]:
+    if name.endswith(".xlsx"):
+        return _sheet_cells(content, "Charter")
+    try:
+        return file_cells((gzip.decompress(content) if name.endswith(".gz") else content).decode())
+    except EOFError:
+        return []
+
+
+def _sheet_cells(content: bytes, name: str | None = None) -> list[list[str | None]]:
     try:
         archive = ZipFile(io.BytesIO(content))
     except BadZipFile:
@@ -92,7 +105,9 @@ def _sheet_cells(content: bytes) -> list[list[str | None]]:
 
     links = tags("xl/_rels/workbook.xml.rels", "Relationship")
     targets = {link.getAttribute("Id"): link.getAttribute("Target").removeprefix("/xl/") for link in links}
-    sheet = "xl/" + targets[tags("xl/workbook.xml", "sheet")[0].getAttribute("r:id")]
+    if not (tabs := [tab for tab in tags("xl/workbook.xml", "sheet") if name in (None, tab.getAttribute("name"))]):
+        return []
+    sheet = "xl/" + targets[tabs[0].getAttribute("r:id")]
     shared = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
     rows = [{cell.getAttribute("r")[0]: value(cell) for cell in row.childNodes} for row in tags(sheet, "row")]
     return [[row.get(letter) for letter in rows[0]] for row in rows if any(row.values())]

@@ -8,14 +8,21 @@ from zipfile import ZIP_DEFLATED, ZipFile
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _KINDS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _LINKS = "http://schemas.openxmlformats.org/package/2006/relationships"
+_STYLES = f"""<styleSheet xmlns="{_MAIN}">
+    <numFmts><numFmt numFmtId="164" formatCode="dd.mm.yy h:mm"/><numFmt numFmtId="165" formatCode='0.0" m"'/></numFmts>
+    <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
+</styleSheet>"""
 
 
 class RawCell(str):
     """A cell's XML after its address, such as ` t="e"><v>#REF!</v></c>`."""
 
 
-def workbook(*sheets: Sequence[Sequence], inline: bool = False) -> bytes:
-    """A workbook with these sheets in tab order. They are stored in reverse, and None skips a cell."""
+def workbook(*sheets: Sequence[Sequence], inline: bool = False, namespace: str = _MAIN, date1904: int = 0) -> bytes:
+    """A workbook with these sheets in tab order. They are stored in reverse, and None skips a cell.
+
+    Its cell styles 1 to 3 are a built-in date, a custom date and time, and a length in metres.
+    """
     shared: dict[str, int] = {}
 
     def cell(value) -> str:
@@ -34,16 +41,18 @@ def workbook(*sheets: Sequence[Sequence], inline: bool = False) -> bytes:
         cells = "".join(f'<c r="{_letters(place)}{number}"{cell(value)}' for place, value in filled)
         return f'<row r="{number}">{cells}</row>'
 
-    parts, links, tabs = {}, [("sharedStrings", "sharedStrings.xml")], ""
+    parts, links, tabs = {}, [("sharedStrings", "sharedStrings.xml"), ("styles", "styles.xml")], ""
     for place, rows in enumerate(sheets):
         name = f"worksheets/sheet{len(sheets) - place}.xml"
         data = "".join(row(number, values) for number, values in enumerate(rows, 1))
-        parts[f"xl/{name}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        parts[f"xl/{name}"] = f'<worksheet xmlns="{namespace}"><sheetData>{data}</sheetData></worksheet>'
         tabs += f'<sheet name="Tab {place}" sheetId="{place + 1}" r:id="link{len(links)}"/>'
         links.append(("worksheet", f"/xl/{name}" if inline else name))
     items = "".join(f"<si>{_text(text)}</si>" for text in shared)
     parts["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{items}</sst>'
-    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_KINDS}"><sheets>{tabs}</sheets></workbook>'
+    contents = f'<workbookPr date1904="{date1904}"/><sheets>{tabs}</sheets>'
+    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_KINDS}">{contents}</workbook>'
+    parts["xl/styles.xml"] = _STYLES
     parts["xl/_rels/workbook.xml.rels"] = _relationships(links)
     parts["_rels/.rels"] = _relationships([("officeDocument", "xl/workbook.xml")])
     content = io.BytesIO()
