@@ -4,10 +4,12 @@ import argparse
 import inspect
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farewright.jobs.delivery import COLUMN_CHOICES, Delivery
 from farewright.jobs.prepare import CLEAN_COMPANIES, CLEAN_SHUTTLES, MODEL_INPUT
 from farewright.jobs.promote import retrain_and_promote
 from farewright.jobs.run import JOBS, jobs_from, run_jobs
@@ -31,13 +33,13 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 # Each streaming job, and what it takes from the workspace.
 STREAMS = {
-    "workbook_ingest": (WorkbookIngest, lambda stored: []),
-    "model_input": (ModelInputStream, lambda stored: [stored.read(CLEAN_SHUTTLES), stored.read(CLEAN_COMPANIES)]),
-    "offer_scores": (OfferScoring, lambda stored: [stored.models().load()]),
-    "daily_error": (DailyError, lambda stored: [stored.models().load()]),
-    "linear_fit": (RunningFit, lambda stored: []),
-    "capacity_by_type": (LiveCapacity, lambda stored: [stored.read(CLEAN_SHUTTLES)]),
-    "confusion_matrix": (RollingConfusion, lambda stored: []),
+    WorkbookIngest: lambda stored: [],
+    ModelInputStream: lambda stored: [stored.read(CLEAN_SHUTTLES), stored.read(CLEAN_COMPANIES)],
+    OfferScoring: lambda stored: [stored.models().load()],
+    DailyError: lambda stored: [stored.models().load()],
+    RunningFit: lambda stored: [],
+    LiveCapacity: lambda stored: [stored.read(CLEAN_SHUTTLES)],
+    RollingConfusion: lambda stored: [],
 }
 
 
@@ -51,15 +53,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Prepare the tables, train the model and save the reports."""
+    own = defaultdict(dict)
+    for name, option, value in options.input:
+        own[name][option] = value
     run_jobs(
         Workspace(spark, options.workspace),
-        options.raw,
+        Delivery.in_folder(spark, options.raw, options.columns, **own) if options.raw or own else None,
         read_table(spark, options.label_pairs) if options.label_pairs else None,
         _parameters(options),
         [options.job] if options.job else jobs_from(options.start),
         resume=options.resume,
         strict=options.strict,
-        infer_types=options.infer_types,
     )
 
 
@@ -81,15 +85,22 @@ def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process the files that arrive in a folder."""
-    job_type, inputs = STREAMS[options.name]
+    (job_type,) = (job_type for job_type in STREAMS if job_type.name == options.name)
     workspace = Workspace(spark, options.workspace)
-    job = job_type(spark, options.source, workspace.stream_path(options.name), *inputs(workspace))
-    job.start(options.every).awaitTermination()
+    job = job_type(spark, options.source, workspace.stream_path(options.name), *STREAMS[job_type](workspace))
+    if options.every:
+        job.start(options.every).awaitTermination()
+    else:
+        job.catch_up()
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one ready-made analysis."""
-    result = ANALYSES[options.name](spark, options.data)
+    analysis = ANALYSES[options.name]
+    kept = {"workspace": Workspace(spark, options.workspace)} if options.workspace else {}
+    if kept and "workspace" not in inspect.signature(analysis).parameters:
+        raise ValueError(f"{options.name} saves nothing, so it takes no workspace")
+    result = analysis(spark, options.data, **kept)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -105,6 +116,12 @@ def _override(text: str) -> tuple[str, object]:
     return name, json.loads(value)
 
 
+def _input_option(text: str) -> tuple[str, str, str]:
+    setting, value = text.split("=", 1)
+    name, option = setting.split(".")
+    return name, option, value
+
+
 def _parser() -> argparse.ArgumentParser:
     workspace, offers, training = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     workspace.add_argument("--workspace", required=True, help="folder of the stored tables, models and reports")
@@ -129,20 +146,29 @@ def _parser() -> argparse.ArgumentParser:
     which.add_argument("--from", dest="start", choices=JOBS, default=JOBS[0], help="run this job and all later ones")
     run.add_argument("--resume", action="store_true", help="go on with the last run, reusing what it finished")
     run.add_argument("--strict", action="store_true", help="stop on bad input instead of setting it aside")
-    run.add_argument("--infer-types", action="store_true", help="infer column types and keep unknown columns")
+    run.add_argument("--columns", choices=COLUMN_CHOICES, default="all", help="which columns of the raw files to read")
+    run.add_argument(
+        "--input",
+        type=_input_option,
+        action="append",
+        default=[],
+        metavar="INPUT.OPTION=VALUE",
+        help="the path, schema, separator, encoding or sheet of companies, shuttles or reviews",
+    )
 
     command("status", _status, workspace)
     command("score", _score, workspace, offers).add_argument("--version", help="model version; the latest by default")
     command("retrain", _retrain, workspace, offers, training)
 
     stream = command("stream", _stream, workspace)
-    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("name", choices=[job_type.name for job_type in STREAMS])
     stream.add_argument("--source", required=True, help="folder to watch")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
 
     analyse = command("analyse", _analyse)
     analyse.add_argument("name", choices=sorted(ANALYSES), metavar="NAME", help="one of: %(choices)s")
     analyse.add_argument("--data", required=True, help="folder of the market's Parquet tables")
+    analyse.add_argument("--workspace", help="folder in which to keep the models and tables that the analysis saves")
     analyse.add_argument("--output", help="new folder for the result as Parquet; without it, rows are printed")
     analyse.add_argument("--rows", type=int, default=50, help="how many rows to print")
     return parser

@@ -1,24 +1,21 @@
 """The preparation job: raw files in; cleaned companies, cleaned shuttles and the model input out."""
 
 import logging
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Collection
+from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from farewright.errors import BadInputError
+from farewright.errors import BadInputError, MissingColumnError, NotStoredError
+from farewright.jobs.delivery import Delivery, RawInput
 from farewright.jobs.workspace import Workspace
-from farewright.market import cleaning, schemas
+from farewright.market import cleaning
 from farewright.market.cleaning import Cleaning
 from farewright.market.model_input import build_model_input
 from farewright.session import run_together
-from farewright.sources.csv_files import read_csv
-from farewright.sources.location import Location
-from farewright.sources.records import RawTable
+from farewright.sources.scratch import temporary_scratch
 from farewright.sources.tables import write_table
-from farewright.sources.workbooks import read_workbooks
 
 CLEAN_COMPANIES = "clean_companies"
 CLEAN_SHUTTLES = "clean_shuttles"
@@ -28,47 +25,28 @@ TABLES = (CLEAN_COMPANIES, CLEAN_SHUTTLES, MODEL_INPUT)
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RawInput:
-    """One table of a delivery. It comes as a folder of files called `name`, or as the file `name.suffix`."""
-
-    name: str
-    suffix: str
-    schema: StructType
-    reader: Callable[[SparkSession, str, StructType | None], RawTable]
-
-    def read(self, spark: SparkSession, raw_dir: str, infer_types: bool = False) -> RawTable:
-        for entry in (self.name, f"{self.name}.{self.suffix}"):
-            place = Location(spark, raw_dir) / entry
-            if place.exists():
-                return self.reader(spark, place.path, None if infer_types else self.schema)
-        raise FileNotFoundError(f"{raw_dir} holds neither {self.name}/ nor {self.name}.{self.suffix}")
-
-
-COMPANY_FILES = RawInput("companies", "csv", schemas.RAW_COMPANIES, read_csv)
-REVIEW_FILES = RawInput("reviews", "csv", schemas.RAW_REVIEWS, read_csv)
-SHUTTLE_FILES = RawInput("shuttles", "xlsx", schemas.RAW_SHUTTLES, read_workbooks)
-
-
+@temporary_scratch()
 def run_prepare(
     workspace: Workspace,
-    raw_dir: str,
+    delivery: Delivery,
     strict: bool = False,
-    infer_types: bool = False,
     version: str | None = None,
     reuse: Collection[str] = (),
 ) -> None:
     """Read a delivery, set bad input aside with its reasons, and replace the three tables.
 
-    With `strict`, bad input stops the job before any table is touched. With `infer_types`, no schema is
-    assumed and unknown columns are kept. Tables named in `reuse` are taken as they are stored, and raw
-    files that only they need aren't read.
+    With `strict`, bad input stops the job before any table is touched, as a wholly rejected input does (see
+    `Delivery`). Tables named in `reuse` are taken as they are stored, and raw files that only they need aren't read.
     """
     spark = workspace.spark
 
     def accepted(files: RawInput) -> DataFrame:
-        raw = files.read(spark, raw_dir, infer_types)
-        return raw.set_rejects_aside(workspace.rejects_path(files.name), strict).accepted()
+        raw = files.read(spark).set_rejects_aside(rejects := workspace.rejects_path(files.name), strict)
+        logger.info("%s: %s", files.name, raw.tally)
+        if raw.tally.is_wholly_rejected and (delivery.must_load or _has_model_input(workspace)):
+            error = MissingColumnError if raw.tally.absent_columns else BadInputError
+            raise error(f"Nothing of {files.name} can be loaded: {raw.tally}. The reasons are listed in {rejects}")
+        return files.with_plain_ids(raw.accepted())
 
     def cleaned(table: str, files: RawInput, rules: Cleaning) -> DataFrame:
         return workspace.read(table) if table in reuse else clean_and_report(workspace, rules, accepted(files), strict)
@@ -77,9 +55,9 @@ def run_prepare(
         return
     companies, shuttles, reviews = run_together(
         spark,
-        lambda: cleaned(CLEAN_COMPANIES, COMPANY_FILES, cleaning.COMPANIES),
-        lambda: cleaned(CLEAN_SHUTTLES, SHUTTLE_FILES, cleaning.SHUTTLES),
-        lambda: None if MODEL_INPUT in reuse else accepted(REVIEW_FILES),
+        lambda: cleaned(CLEAN_COMPANIES, delivery.companies, cleaning.COMPANIES),
+        lambda: cleaned(CLEAN_SHUTTLES, delivery.shuttles, cleaning.SHUTTLES),
+        lambda: None if MODEL_INPUT in reuse else accepted(delivery.reviews),
     )
     tables = {CLEAN_COMPANIES: companies, CLEAN_SHUTTLES: shuttles}
     if reviews is not None:
@@ -87,7 +65,7 @@ def run_prepare(
     run_together(
         spark, *(partial(workspace.write, name, df, version) for name, df in tables.items() if name not in reuse)
     )
-    if workspace.read(MODEL_INPUT).isEmpty():
+    if not _has_model_input(workspace):
         logger.warning("The model input is empty: no joined row has a value in every column, unknown ones included")
 
 
@@ -99,3 +77,9 @@ def clean_and_report(workspace: Workspace, rules: Cleaning, raw: DataFrame, stri
     if strict and (first := unreadable.first()):
         raise BadInputError(f"{rules.table}.{first.column_name} holds {first.raw_text!r}. All such texts are in {path}")
     return cleaned
+
+
+def _has_model_input(workspace: Workspace) -> bool:
+    with suppress(NotStoredError):
+        return not workspace.read(MODEL_INPUT).isEmpty()
+    return False

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from farewright.jobs.delivery import Delivery
 from farewright.jobs.prepare import TABLES, run_prepare
 from farewright.jobs.report import REPORTS, run_report
 from farewright.jobs.train import Training, run_train
@@ -36,16 +37,19 @@ def jobs_from(first: str) -> Sequence[str]:
 
 def run_jobs(
     workspace: Workspace,
-    raw_dir: str | None = None,
+    delivery: Delivery | str | None = None,
     label_pairs: DataFrame | None = None,
     parameters: Parameters | None = None,
     jobs: Sequence[str] = JOBS,
     resume: bool = False,
     strict: bool = False,
-    infer_types: bool = False,
+    keep_columns: bool = False,
 ) -> Run:
     """Run the named jobs in order; each reads what the one before has stored. A failure ends the run.
 
+    A path in place of a `delivery` stands for `Delivery.in_folder`. With `keep_columns`, the training's split
+    has all columns of the model input.
+
     With `resume`, the last run goes on instead of a new one starting: whatever it finished is reused and
     only the rest is made. Outputs of still earlier runs, and half-written ones, don't count as finished.
     """
@@ -54,15 +58,16 @@ def run_jobs(
     parameters = parameters or load_parameters()
     reused = frozenset(output for job in jobs if resume for output in _finished_outputs(workspace, job))
     pending = [job for job in JOBS if job in jobs and not reused.issuperset(OUTPUTS[job])]
-    if "prepare" in pending and raw_dir is None:
-        raise ValueError("The prepare job needs a folder of raw files")
+    if "prepare" in pending and delivery is None:
+        raise ValueError("The prepare job needs raw files")
     version = _begin(workspace, jobs, reused, resume)
 
     training = None
     if "prepare" in pending:
-        run_prepare(workspace, raw_dir, strict, infer_types, version, reused)
+        delivery = Delivery.in_folder(workspace.spark, delivery) if isinstance(delivery, str) else delivery
+        run_prepare(workspace, delivery, strict, version, reused)
     if "train" in pending:
-        training = run_train(workspace, parameters, version=version)
+        training = run_train(workspace, parameters, version=version, keep_columns=keep_columns)
     if "report" in pending:
         run_report(workspace, label_pairs, version, reused)
     logger.info("Run %s is complete. Jobs run: %s", version, ", ".join(pending) or "none")

@@ -27,18 +27,22 @@ class Training:
     scores: Scores
 
 
-def split_for_training(table: DataFrame, parameters: Parameters) -> Split:
-    """Pick the identifiers, the configured features and the price, and split the rows."""
-    identifiers = [name for name in _IDENTIFIERS if name in table.columns]
+def split_for_training(table: DataFrame, parameters: Parameters, keep_columns: bool = False) -> Split:
+    """Pick the identifiers, or all columns if asked, the configured features and the price, and split the rows."""
+    identifiers = table.columns if keep_columns else [name for name in _IDENTIFIERS if name in table.columns]
     rows = select_features(table, parameters.features, PRICE, identifiers)
     return split(rows, parameters.test_size, parameters.random_state)
 
 
 def run_train(
-    workspace: Workspace, parameters: Parameters, table: DataFrame | None = None, version: str | None = None
+    workspace: Workspace,
+    parameters: Parameters,
+    table: DataFrame | None = None,
+    version: str | None = None,
+    keep_columns: bool = False,
 ) -> Training:
     """Train on the stored model input, or on any typed `table`, and save the model as a new version."""
-    sides = split_for_training(workspace.read(MODEL_INPUT) if table is None else table, parameters)
+    sides = split_for_training(workspace.read(MODEL_INPUT) if table is None else table, parameters, keep_columns)
     models = workspace.models()
     notes = {**asdict(parameters), "train_rows": sides.train_rows, "test_rows": sides.test_rows}
     model = models.load(models.save(fit_linear(sides.train, parameters.features, PRICE), version, notes))

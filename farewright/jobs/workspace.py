@@ -19,7 +19,7 @@ _WRITTEN_BY = "_RUN_VERSION"
 @dataclass(frozen=True)
 class Workspace:
     """`tables/` and `rejects/` hold the last run's Parquet; `models/` and `reports/` keep every version;
-    `runs/` records when each job was started; `streams/` has a folder per streaming job."""
+    `runs/` records when each job was started; `streams/` has a folder per streaming or incremental job."""
 
     spark: SparkSession
     root: str
@@ -29,6 +29,11 @@ class Workspace:
         """An empty workspace that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "workspace"))
 
+    @classmethod
+    def or_scratch(cls, spark: SparkSession, workspace: Self | None) -> Self:
+        """The caller's workspace, if the outputs are to be kept."""
+        return workspace or cls.in_scratch(spark)
+
     def write(self, table: str, df: DataFrame, run_version: str | None = None) -> DataFrame:
         """Replace a table, note which run did so, and return the table as stored."""
         stored = write_table(df, self._table(table).path)
@@ -52,8 +57,11 @@ class Workspace:
     def stream_path(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
 
+    def model_path(self, name: str) -> str:
+        return f"{self.root}/models/{name}"
+
     def models(self, name: str = "price") -> ModelStore:
-        return ModelStore(self.spark, f"{self.root}/models/{name}")
+        return ModelStore(self.spark, self.model_path(name))
 
     def report(self, name: str) -> ReportStore:
         return ReportStore(self.spark, f"{self.root}/reports/{name}")

@@ -60,6 +60,11 @@ RAW_SHUTTLES = _schema(
     price=_TEXT,
 )
 RAW_REVIEWS = _reviews(reviewed_at=_TEXT)
+# Of the raw columns, those that preparing, training and reporting use.
+ESSENTIAL_COMPANIES = _schema(id=_WHOLE, company_rating=_TEXT, iata_approved=_TEXT)
+ESSENTIAL_SHUTTLES = StructType([field for field in RAW_SHUTTLES if field.name not in ("home_port", "engine_type")])
+ESSENTIAL_REVIEWS = _schema(shuttle_id=_WHOLE, review_scores_rating=_NUMBER)
+
 REVIEWS = _reviews(reviewed_at=_TIME)
 SHUTTLE_UPDATES = StructType([*_schema(update_id=_WHOLE, updated_at=_TIME, withdrawn=_FLAG), *RAW_SHUTTLES])
 OFFERS = _schema(

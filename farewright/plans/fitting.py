@@ -1,4 +1,7 @@
-"""Price models fitted to the model input, and checks of how far they can be trusted."""
+"""Price models fitted to the model input, and checks of how far they can be trusted.
+
+What an analysis saves is kept in its `workspace`; without one, it lasts only as long as the application.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +32,7 @@ from farewright.operators.ranking import keys_at_ranks
 from farewright.parameters import load_parameters
 from farewright.plans.inputs import Market
 from farewright.session import cached, run_together
-from farewright.sources.scratch import materialize, scratch_folder
+from farewright.sources.scratch import materialize
 from farewright.sources.tables import small_table
 
 _TERMS = "term string, coefficient double"
@@ -42,9 +45,9 @@ _HUBER_THRESHOLD = 1000.0
 _CORRIDOR_QUANTILES = (0.1, 0.5, 0.9)
 
 
-def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_fit(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The least-squares price model on the whole model input, as saved in a new version."""
-    models = Workspace.in_scratch(spark).models()
+    models = Workspace.or_scratch(spark, workspace).models()
     version = models.save(fit_linear(Market(spark, data_dir).condensed_model_input(), FEATURES, PRICE))
     return small_table(spark, models.load(version).terms(), _TERMS)
 
@@ -65,13 +68,13 @@ def linear_fit_with_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, fit.shared.terms(), _TERMS).union(types)
 
 
-def company_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_effects_fit(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """What each company would charge for the market's average shuttle, from a saved model that gives every
     company its own base price."""
     features = [name for name in FEATURES if name not in _COMPANY_FEATURES]
     rows = Market(spark, data_dir).condensed_model_input()
     fit = grouped.fit_group_intercepts(rows, "company_id", features, PRICE)
-    models = Workspace.in_scratch(spark).models("company_effects")
+    models = Workspace.or_scratch(spark, workspace).models("company_effects")
     models.save(fit.shared, effects=fit.groups.select("company_id", "effect"))
     average_shuttle = float(fit.overall.mean(features) @ list(fit.shared.coefficients.values()))
     return fit.groups.select(
@@ -120,7 +123,7 @@ def forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, steps, "step int, feature string, r2_score double")
 
 
-def ridge_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_search(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The errors of ridge models over a grid of penalties. The best on the complete offers is saved."""
     market = Market(spark, data_dir)
     training, offers = run_together(
@@ -132,7 +135,7 @@ def ridge_search(spark: SparkSession, data_dir: str) -> DataFrame:
         for penalty, model in models.items()
     }
     best = min(errors, key=lambda penalty: (errors[penalty][1], -penalty))
-    Workspace.in_scratch(spark).models().save(models[best], notes={"ridge_penalty": best})
+    Workspace.or_scratch(spark, workspace).models().save(models[best], notes={"ridge_penalty": best})
     grid = [(penalty, *errors[penalty], penalty == best) for penalty in errors]
     return small_table(spark, grid, "penalty double, train_rmse double, offer_rmse double, is_best boolean")
 
@@ -148,11 +151,11 @@ def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, path, f"penalty double, {_TERMS}")
 
 
-def robust_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_fit(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """A price model that mistyped, zero and negative prices can't pull far, saved as a new version."""
     rows = Market(spark, data_dir).model_input()
     ((model, mean_loss),) = newton.minimise(rows, FEATURES, PRICE, [Huber(_HUBER_THRESHOLD)])
-    Workspace.in_scratch(spark).models().save(model, notes={"huber_threshold": _HUBER_THRESHOLD})
+    Workspace.or_scratch(spark, workspace).models().save(model, notes={"huber_threshold": _HUBER_THRESHOLD})
     return small_table(spark, [(*term, mean_loss) for term in model.terms()], f"{_TERMS}, mean_loss double")
 
 
@@ -168,7 +171,7 @@ def quantile_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, corridor, f"quantile double, {_TERMS}, mean_loss double")
 
 
-def premium_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def premium_classifier(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Whether each complete offer is dearer than the median training price, and a logistic model's verdict.
 
     The model and the confusion matrix of its verdicts are saved under one version.
@@ -186,16 +189,16 @@ def premium_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         probability.alias("probability"),
         (probability > 0.5).cast("bigint").alias("predicted"),
     )
-    workspace = Workspace.in_scratch(spark)
+    workspace = Workspace.or_scratch(spark, workspace)
     version = workspace.models("premium").save(fit.model, notes={"link": "logit", "price_above": median})
     workspace.report(CONFUSION_MATRIX).save(confusion_matrix(verdicts), version)
     return verdicts
 
 
-def tree_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_price_model(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Each complete offer priced by a saved random forest and by the linear model of the same rows."""
     market = Market(spark, data_dir)
-    forests = ForestStore(spark, scratch_folder(spark, "forests"))
+    forests = ForestStore(spark, Workspace.or_scratch(spark, workspace).model_path("forest"))
     with cached(select_columns(market.model_input(), MODEL_COLUMNS)) as rows:
         linear = fit_linear(rows, FEATURES, PRICE)
         version = forests.save(fit_forest(rows, FEATURES, PRICE, load_parameters().random_state))

@@ -1,16 +1,18 @@
 """The incremental and streaming jobs, backfilled from the market's stored history in several batches.
 
 Each stream is stopped after every delivery and restarted from its checkpoint for the next, as a scheduler
-would run it.
+would run it. With a `workspace`, a job's table is kept there, under `streams/`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farewright.jobs.refresh import ModelInputTable
+from farewright.jobs.workspace import Workspace
 from farewright.market import cleaning
 from farewright.operators.sizes import shuffle_partitions, tasks_needed
 from farewright.plans.inputs import Market
 from farewright.sources.bundles import unpack_bundle, with_bundled_names
+from farewright.sources.location import Location
 from farewright.sources.scratch import scratch_folder
 from farewright.sources.updated_table import UpdatedTable
 from farewright.streaming.base import StreamJob
@@ -19,76 +21,86 @@ from farewright.streaming.offers import DailyError, OfferScoring, RunningFit
 from farewright.streaming.reports import LiveCapacity, RollingConfusion
 
 
-def shuttle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def shuttle_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The stored table of cleaned shuttles after all listing changes have been merged into it."""
     market = Market(spark, data_dir)
-    table = UpdatedTable(spark, scratch_folder(spark, "shuttles"), "id")
+    table = UpdatedTable(spark, _new_folder(spark, workspace, "shuttles"), "id")
     table.create(market.clean_shuttles())
     for batch, updates in enumerate(market.deliveries("shuttle_updates")):
         table.merge(str(batch), cleaning.SHUTTLES.clean(updates))
     return table.read()
 
 
-def model_input_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_input_refresh(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The stored model input, built from some of the reviews and then refreshed with the others and all
     listing changes."""
     market = Market(spark, data_dir)
     shuttles, companies, _ = market.cleaned()
     first, *later = market.deliveries("reviews")
-    table = ModelInputTable(spark, scratch_folder(spark, "model-input"))
+    table = ModelInputTable(spark, _new_folder(spark, workspace, "refreshed_model_input"))
     table.create(shuttles, companies, first)
     for batch, (reviews, updates) in enumerate(zip(later, market.deliveries("shuttle_updates", len(later)))):
         table.apply(str(batch), reviews, cleaning.SHUTTLES.clean(updates))
     return table.read()
 
 
-def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workbook_ingest(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The cleaned rows of all shuttle workbooks, each file loaded once as it arrived in a watched folder."""
-    job = WorkbookIngest(spark, scratch_folder(spark, "landing"), scratch_folder(spark, "stream"))
+    job = WorkbookIngest(spark, scratch_folder(spark, "landing"), _new_folder(spark, workspace, WorkbookIngest.name))
     for workbooks in Market(spark, data_dir).deliveries("shuttle_files"):
         unpack_bundle(workbooks, "file_bytes", job.source)
         job.catch_up()
     return with_bundled_names(job.result())
 
 
-def stream_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_input(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The model input, appended to as the reviews arrived."""
     market = Market(spark, data_dir)
     shuttles, companies, _ = market.cleaned()
-    return _replay(market, "reviews", ModelInputStream, shuttles, companies)
+    return _replay(market, workspace, "reviews", ModelInputStream, shuttles, companies)
 
 
-def stream_offer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_offer_scores(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Each offer's price from the latest model, given once on arrival despite repeated deliveries."""
     market = Market(spark, data_dir)
-    return _replay(market, "offers", OfferScoring, market.registry().load())
+    return _replay(market, workspace, "offers", OfferScoring, market.registry().load())
 
 
-def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_error(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The latest model's scores per day, with late offers counted for the day they were made."""
     market = Market(spark, data_dir)
-    return _replay(market, "offers", DailyError, market.registry().load())
+    return _replay(market, workspace, "offers", DailyError, market.registry().load())
 
 
-def stream_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_linear_fit(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The price model published last by a stream that learns from every complete offer."""
-    return _replay(Market(spark, data_dir), "offers", RunningFit)
+    return _replay(Market(spark, data_dir), workspace, "offers", RunningFit)
 
 
-def stream_capacity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capacity_by_type(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The capacity report after listings were changed, added and withdrawn."""
     market = Market(spark, data_dir)
-    return _replay(market, "shuttle_updates", LiveCapacity, market.table("shuttles"))
+    return _replay(market, workspace, "shuttle_updates", LiveCapacity, market.table("shuttles"))
 
 
-def stream_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_confusion_matrix(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The counts of label pairs in every window of seven UTC days."""
-    return _replay(Market(spark, data_dir), "label_pairs", RollingConfusion)
+    return _replay(Market(spark, data_dir), workspace, "label_pairs", RollingConfusion)
 
 
-def _replay(market: Market, table: str, job_type: type[StreamJob], *arguments) -> DataFrame:
+def _new_folder(spark: SparkSession, workspace: Workspace | None, name: str) -> str:
+    """Where a backfill keeps its table. A second backfill into it would deliver every row again, so it is refused."""
+    path = Workspace.or_scratch(spark, workspace).stream_path(name)
+    if Location(spark, path).exists():
+        raise FileExistsError(f"{path} has been filled before")
+    return path
+
+
+def _replay(
+    market: Market, workspace: Workspace | None, table: str, job_type: type[StreamJob], *arguments
+) -> DataFrame:
     """Run a table through a new streaming job, with no more state partitions than its size calls for."""
     spark, history = market.spark, market.table(table)
     partitions = min(shuffle_partitions(history), max(tasks_needed(history), spark.sparkContext.defaultParallelism))
-    folders = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
+    folders = scratch_folder(spark, "landing"), _new_folder(spark, workspace, job_type.name)
     return job_type(spark, *folders, *arguments, state_partitions=partitions).replay(market.deliveries(table))

@@ -1,55 +1,59 @@
 """Reading and checking a delivery of raw CSV files and workbooks."""
 
-from functools import partial
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farewright.jobs.delivery import RawInput
 from farewright.jobs.workspace import Workspace
 from farewright.operators.profile import stack_tables
 from farewright.plans.inputs import BUNDLES, Market
 from farewright.session import run_together
 from farewright.sources.bundles import with_bundled_names
-from farewright.sources.csv_files import csv_entries
 from farewright.sources.inference import infer_types
+from farewright.sources.raw_files import list_files
 
 
-def csv_scan(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str, strict: bool = False, workspace: Workspace | None = None) -> DataFrame:
     """The accepted records of the review CSV files as one typed table, each with its file's name."""
-    return _scan(spark, data_dir, "review_files", strict)
+    return _scan(spark, data_dir, "review_files", strict, workspace)
 
 
-def excel_scan(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def excel_scan(
+    spark: SparkSession, data_dir: str, strict: bool = False, workspace: Workspace | None = None
+) -> DataFrame:
     """The accepted rows of the shuttle workbooks as one typed table, each with its file's name."""
-    return _scan(spark, data_dir, "shuttle_files", strict)
+    return _scan(spark, data_dir, "shuttle_files", strict, workspace)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that all values of each column in the company and review files fit, and their number."""
-    bundles = ("company_files", "review_files")
-    raw_dir = Market(spark, data_dir).unpack(*bundles)
-    folders = (f"{raw_dir}/{BUNDLES[bundle][1].name}" for bundle in bundles)
-    types = run_together(spark, *(partial(infer_types, spark, folder, csv_entries) for folder in folders))
-    return stack_tables("table_name", dict(zip(bundles, types))).drop("place")
+
+    def infer(files: RawInput) -> DataFrame:
+        return infer_types(list_files(spark, files.path), files.file_format).drop("place")
+
+    return _for_each(Market(spark, data_dir), ("company_files", "review_files"), infer)
 
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file, before loading it: whether it is readable and complete, and the records it would lose."""
-    raw_dir = Market(spark, data_dir).unpack(*BUNDLES)
-    audits = {bundle: files.read(spark, raw_dir).audit() for bundle, (_, files) in BUNDLES.items()}
-    return with_bundled_names(stack_tables("table_name", audits))
+    return with_bundled_names(_for_each(Market(spark, data_dir), BUNDLES, lambda files: files.read(spark).audit()))
 
 
 def rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, reason and columns at fault, how many files and records a load sets aside, to tell each
     supplier what to fix first."""
-    raw_dir = Market(spark, data_dir).unpack(*BUNDLES)
-    rejects = {bundle: files.read(spark, raw_dir).rejected() for bundle, (_, files) in BUNDLES.items()}
-    causes = stack_tables("table_name", rejects).groupBy("table_name", "scope", "reason", "column_names")
+    rejects = _for_each(Market(spark, data_dir), BUNDLES, lambda files: files.read(spark).rejected())
+    causes = rejects.groupBy("table_name", "scope", "reason", "column_names")
     return causes.count().withColumnRenamed("count", "reject_count")
 
 
-def _scan(spark: SparkSession, data_dir: str, bundle: str, strict: bool) -> DataFrame:
-    _, files = BUNDLES[bundle]
-    raw = files.read(spark, Market(spark, data_dir).unpack(bundle))
-    loaded = raw.set_rejects_aside(Workspace.in_scratch(spark).rejects_path(files.name), strict)
-    return with_bundled_names(loaded.accepted(file_name=True))
+def _for_each(market: Market, bundles: Collection[str], examine: Callable[[RawInput], DataFrame]) -> DataFrame:
+    results = run_together(market.spark, *(lambda name=name: examine(market.raw_input(name)) for name in bundles))
+    return stack_tables("table_name", dict(zip(bundles, results)))
+
+
+def _scan(spark: SparkSession, data_dir: str, bundle: str, strict: bool, workspace: Workspace | None) -> DataFrame:
+    files = Market(spark, data_dir).raw_input(bundle)
+    rejects = Workspace.or_scratch(spark, workspace).rejects_path(files.name)
+    return with_bundled_names(files.read(spark).set_rejects_aside(rejects, strict).accepted(file_name=True))

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewright.jobs.prepare import COMPANY_FILES, REVIEW_FILES, SHUTTLE_FILES, RawInput
+from farewright.jobs.delivery import RawInput
 from farewright.market import cleaning
 from farewright.market.model_input import build_model_input, condensed_model_input
 from farewright.market.registry import Registry
@@ -20,10 +20,16 @@ from farewright.sources.tables import read_in_batches, read_table
 _REPLAY_BATCHES = 3
 
 # The tables that hold raw files: the column with each file's content, and the input that the files make up.
-BUNDLES: dict[str, tuple[str, RawInput]] = {
-    "company_files": ("file_text", COMPANY_FILES),
-    "review_files": ("file_text", REVIEW_FILES),
-    "shuttle_files": ("file_bytes", SHUTTLE_FILES),
+BUNDLES = {
+    "company_files": ("file_text", "companies"),
+    "review_files": ("file_text", "reviews"),
+    "shuttle_files": ("file_bytes", "shuttles"),
+}
+# A second delivery, with further columns, compressed files, and workbooks of several sheets.
+EXPORT_BUNDLES = {
+    "company_export_files": ("file_bytes", "companies"),
+    "review_export_files": ("file_bytes", "reviews"),
+    "shuttle_export_files": ("file_bytes", "shuttles"),
 }
 
 
@@ -70,11 +76,16 @@ class Market:
         raw_dir = scratch_folder(self.spark, "raw")
 
         def unpack(bundle: str) -> None:
-            content, files = BUNDLES[bundle]
-            unpack_bundle(self.table(bundle), content, f"{raw_dir}/{files.name}")
+            content, name = (BUNDLES | EXPORT_BUNDLES)[bundle]
+            unpack_bundle(self.table(bundle), content, f"{raw_dir}/{name}")
 
         run_together(self.spark, *(partial(unpack, bundle) for bundle in bundles))
         return raw_dir
 
+    def raw_input(self, bundle: str) -> RawInput:
+        """The input that one of the `BUNDLES` makes up, unpacked into a new folder."""
+        _, name = BUNDLES[bundle]
+        return RawInput.named(name, f"{self.unpack(bundle)}/{name}")
+
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

@@ -23,9 +23,9 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return Market(spark, data_dir).table("reviews")
 
 
-def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def parquet_sink(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The reviews after being copied into a workspace as a Parquet table."""
-    return Workspace.in_scratch(spark).write("reviews", Market(spark, data_dir).table("reviews"))
+    return Workspace.or_scratch(spark, workspace).write("reviews", Market(spark, data_dir).table("reviews"))
 
 
 def parse_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +43,20 @@ def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
     return _beside_raw(Market(spark, data_dir).table("shuttles"), "price", text.parse_money)
 
 
-def clean_companies(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def clean_companies(
+    spark: SparkSession, data_dir: str, strict: bool = False, workspace: Workspace | None = None
+) -> DataFrame:
     """The companies with a boolean flag and a numeric rating, as stored. Unreadable ratings are set aside."""
-    workspace = Workspace.in_scratch(spark)
+    workspace = Workspace.or_scratch(spark, workspace)
     raw = Market(spark, data_dir).table("companies")
     return workspace.write(CLEAN_COMPANIES, clean_and_report(workspace, cleaning.COMPANIES, raw, strict))
 
 
-def clean_shuttles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def clean_shuttles(
+    spark: SparkSession, data_dir: str, strict: bool = False, workspace: Workspace | None = None
+) -> DataFrame:
     """The shuttles with boolean flags and a numeric price, as stored. Unreadable prices are set aside."""
-    workspace = Workspace.in_scratch(spark)
+    workspace = Workspace.or_scratch(spark, workspace)
     raw = Market(spark, data_dir).table("shuttles")
     return workspace.write(CLEAN_SHUTTLES, clean_and_report(workspace, cleaning.SHUTTLES, raw, strict))
 
@@ -78,9 +82,9 @@ def join_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_market(*Market(spark, data_dir).cleaned(), match_nulls=True)
 
 
-def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_input(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The table that the price model trains on, as stored: complete rows of shuttle, review and company."""
-    return Workspace.in_scratch(spark).write(MODEL_INPUT, Market(spark, data_dir).model_input())
+    return Workspace.or_scratch(spark, workspace).write(MODEL_INPUT, Market(spark, data_dir).model_input())
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,11 @@ from farewright.sources.tables import write_table
 _HEAVY_SHARE = 0.01
 
 
-def unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_numbers(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Every rating and price text that would stop a strict run, as stored in a quarantine table."""
     companies, shuttles = Market(spark, data_dir).tables("companies", "shuttles")
     found = COMPANIES.unreadable_numbers(companies).union(SHUTTLES.unreadable_numbers(shuttles))
-    return write_table(found, Workspace.in_scratch(spark).rejects_path("unreadable_numbers"))
+    return write_table(found, Workspace.or_scratch(spark, workspace).rejects_path("unreadable_numbers"))
 
 
 def flag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

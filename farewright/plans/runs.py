@@ -1,9 +1,10 @@
-"""The batch jobs, run from start to end in a fresh workspace, with what they stored as the result."""
+"""The batch jobs, run from start to end in the given or a fresh workspace, with what they stored as the result."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewright.functions.metrics import SCORE_COLUMNS
+from farewright.jobs.delivery import Delivery
 from farewright.jobs.prepare import CLEAN_SHUTTLES, MODEL_INPUT, TABLES
 from farewright.jobs.promote import retrain_and_promote
 from farewright.jobs.report import CAPACITY_BY_TYPE, CONFUSION_MATRIX, GROUP_MEANS, REPORTS
@@ -14,34 +15,38 @@ from farewright.jobs.workspace import Workspace
 from farewright.market.offers import complete_offers
 from farewright.market.schemas import PRICE
 from farewright.models.linear import predict
+from farewright.operators.joins import balanced_join
 from farewright.operators.profile import stack_tables
 from farewright.operators.split import SIDE
 from farewright.parameters import load_parameters
-from farewright.plans.inputs import BUNDLES, Market
+from farewright.plans.inputs import BUNDLES, EXPORT_BUNDLES, Market
 from farewright.session import run_together
 from farewright.sources.tables import small_table
 
 
-def job_prepare(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def job_prepare(
+    spark: SparkSession, data_dir: str, strict: bool = False, workspace: Workspace | None = None
+) -> DataFrame:
     """The model input that the preparation job stores for the raw files."""
-    workspace = Workspace.in_scratch(spark)
+    workspace = Workspace.or_scratch(spark, workspace)
     run_jobs(workspace, Market(spark, data_dir).unpack(*BUNDLES), jobs=["prepare"], strict=strict)
     return workspace.read(MODEL_INPUT)
 
 
-def job_prepare_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_prepare_inferred(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The model input that the preparation job stores when it infers the types and keeps unknown columns.
 
     Such columns count when incomplete rows are dropped, so one that few files have costs most rows.
     """
-    workspace = Workspace.in_scratch(spark)
-    run_jobs(workspace, Market(spark, data_dir).unpack(*BUNDLES), jobs=["prepare"], infer_types=True)
+    workspace = Workspace.or_scratch(spark, workspace)
+    delivery = Delivery.in_folder(spark, Market(spark, data_dir).unpack(*BUNDLES), "inferred")
+    run_jobs(workspace, delivery, jobs=["prepare"])
     return workspace.read(MODEL_INPUT)
 
 
-def job_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_train(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The training job's held-out rows with their predictions, the sizes of the split and the scores."""
-    workspace = Workspace.in_scratch(spark)
+    workspace = Workspace.or_scratch(spark, workspace)
     workspace.write(MODEL_INPUT, Market(spark, data_dir).model_input())
     training = run_jobs(workspace, jobs=["train"]).training
     return predict(training.model, training.split.test.drop("shuttle_id")).select(
@@ -52,20 +57,22 @@ def job_train(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def job_train_configured(spark: SparkSession, data_dir: str, environment: str = "size_only") -> DataFrame:
+def job_train_configured(
+    spark: SparkSession, data_dir: str, environment: str = "size_only", workspace: Workspace | None = None
+) -> DataFrame:
     """The training job on the complete offers, with an environment's parameters laid over the base ones.
 
     Gives each offer's side and prediction, and the scores of the test side.
     """
     offers = complete_offers(Market(spark, data_dir).table("offers"))
-    training = run_train(Workspace.in_scratch(spark), load_parameters(environment=environment), offers)
+    training = run_train(Workspace.or_scratch(spark, workspace), load_parameters(environment=environment), offers)
     predicted = predict(training.model, training.split.rows)
     return predicted.select("offer_id", PRICE, SIDE, "prediction", *_score_columns(training))
 
 
-def job_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_report(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The three reports as the reporting job saved them, one row per cell."""
-    market, workspace = Market(spark, data_dir), Workspace.in_scratch(spark)
+    market, workspace = Market(spark, data_dir), Workspace.or_scratch(spark, workspace)
     workspace.write(CLEAN_SHUTTLES, market.clean_shuttles())
     run = run_jobs(workspace, label_pairs=market.table("label_pairs"), jobs=["report"])
     means, bars, matrix = (workspace.report(name).load(run.version) for name in REPORTS)
@@ -78,9 +85,9 @@ def job_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tables("report", {name: report.toDF(*columns) for name, report in cells.items()})
 
 
-def job_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_all(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """One row on a whole run from raw files: the sizes of its outputs, its model and the held-out scores."""
-    market, workspace = Market(spark, data_dir), Workspace.in_scratch(spark)
+    market, workspace = Market(spark, data_dir), Workspace.or_scratch(spark, workspace)
     run = run_jobs(workspace, market.unpack(*BUNDLES), market.table("label_pairs"))
     model, split, (_, *scores) = run.training.model, run.training.split, run.training.scores
     *table_rows, types, pairs = run_together(
@@ -99,16 +106,33 @@ def job_all(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def job_score(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
+def job_own_files(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """A whole run on the exported files, reading only the columns that the jobs use and each `Charter` sheet.
+
+    Gives each row of the model input with its side, the saved model's prediction, and the saved report's mean
+    capacity of its type.
+    """
+    market, workspace = Market(spark, data_dir), Workspace.or_scratch(spark, workspace)
+    delivery = Delivery.in_folder(spark, market.unpack(*EXPORT_BUNDLES), "essential", shuttles={"sheet": "Charter"})
+    run = run_jobs(workspace, delivery, market.table("label_pairs"), keep_columns=True)
+    rows = predict(run.training.model, run.training.split.rows.select(*workspace.read(MODEL_INPUT).columns, SIDE))
+    bars = workspace.report(CAPACITY_BY_TYPE).load(run.version)
+    capacities = bars.selectExpr("shuttle_type AS bar", "passenger_capacity AS type_capacity")
+    return balanced_join(rows, capacities, "shuttle_type", "bar", "left").drop("bar")
+
+
+def job_score(
+    spark: SparkSession, data_dir: str, version: str | None = None, workspace: Workspace | None = None
+) -> DataFrame:
     """Every offer with its price from the latest or a named model, or with the features it lacks for one."""
-    market = Market(spark, data_dir)
-    priced, unpriced = run_score(Workspace.in_scratch(spark), market.table("offers"), market.registry(), version)
+    market, workspace = Market(spark, data_dir), Workspace.or_scratch(spark, workspace)
+    priced, unpriced = run_score(workspace, market.table("offers"), market.registry(), version)
     return priced.withColumn("missing_features", F.lit("")).unionByName(unpriced, allowMissingColumns=True)
 
 
-def job_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_retrain_and_promote(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The scores of a model refitted on all data and of the current one, and which is the latest afterwards."""
-    market, models = Market(spark, data_dir), Workspace.in_scratch(spark).models()
+    market, models = Market(spark, data_dir), Workspace.or_scratch(spark, workspace).models()
     market.registry().copy_to(models)
     features = load_parameters().features
     contest = retrain_and_promote(models, market.condensed_model_input(), market.table("offers"), features)

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import KW_ONLY, dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -23,6 +24,8 @@ class StreamJob(ABC):
     defaults to the session's shuffle partitions, and can't be changed once the job has run.
     """
 
+    name: ClassVar[str]
+
     spark: SparkSession
     source: str
     folder: str

@@ -1,6 +1,6 @@
 """Streams that append to Parquet tables: shuttles from arriving workbooks, model input from reviews."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,15 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farewright.market import cleaning, schemas
 from farewright.market.model_input import build_model_input
-from farewright.session import settings_applied
-from farewright.sources.entries import Wanted
-from farewright.sources.raw_files import OPENING_COST_BYTES
+from farewright.session import session_with
+from farewright.sources.entries import UNREADABLE, Wanted
+from farewright.sources.location import Location
+from farewright.sources.raw_files import OPENING_COST_BYTES, list_files
 from farewright.sources.records import RawTable
-from farewright.sources.tables import read_table
-from farewright.sources.workbooks import WORKBOOK_BYTES_PER_TASK, decode_workbooks
+from farewright.sources.scratch import temporary_scratch
+from farewright.sources.tables import read_table, small_table
+from farewright.sources.workbooks import WORKBOOK_BYTES_PER_TASK, WorkbookFormat
 from farewright.streaming.base import StreamJob
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_EMPTY_FILES = "empty_files"
 
 
 @dataclass
@@ -25,16 +28,21 @@ class WorkbookIngest(StreamJob):
     """Loads each arriving shuttle workbook once, and appends its cleaned rows.
 
     Rejected files and rows don't stop the stream. They go to a partition of their own in the same commit.
-    Spark's file stream passes over files of zero bytes, so only `raw_file_audit` reports those.
+    Spark's file stream passes over files of zero bytes, so these are recorded beside the table, once each, after
+    every catch-up and whenever the rejects are asked for.
     """
 
+    name = "workbook_ingest"
+
     def result(self) -> DataFrame:
         """The cleaned rows, each with its `file_name`."""
         return self._stored("accepted").accepted(file_name=True)
 
     def rejected(self) -> DataFrame:
         """The rejected files and rows, with their reasons."""
-        return self._stored("rejected").rejected()
+        self._record_empty_files()
+        empty = self._empty_files().selectExpr("file_name", "'file' AS scope", f"'{UNREADABLE}' AS reason")
+        return self._stored("rejected").rejected().unionByName(empty, allowMissingColumns=True)
 
     def catch_up(self) -> None:
         # A backlog is thousands of small files. The file source takes these settings anew for each batch.
@@ -43,8 +51,20 @@ class WorkbookIngest(StreamJob):
             "spark.sql.files.maxPartitionBytes": WORKBOOK_BYTES_PER_TASK,
             "spark.sql.files.openCostInBytes": OPENING_COST_BYTES,
         }
-        with settings_applied(self.spark, for_small_files):
-            super().catch_up()
+        replace(self, spark=session_with(self.spark, for_small_files)).start().awaitTermination()
+        self._record_empty_files()
+
+    @temporary_scratch()
+    def _record_empty_files(self) -> None:
+        if (files := list_files(self.spark, self.source)).empty_files:
+            new = files.table.where("size = 0").join(self._empty_files(), "file_name", "left_anti")
+            new.select("file_name").write.mode("append").parquet(f"{self.folder}/{_EMPTY_FILES}")
+
+    def _empty_files(self) -> DataFrame:
+        table = Location(self.spark, self.folder) / _EMPTY_FILES
+        if not table.exists():
+            return small_table(self.spark, [], "file_name string")
+        return self.spark.read.schema("file_name string").parquet(table.path)
 
     def _writer(self) -> DataStreamWriter:
         return self._entries.writeStream.format("parquet").partitionBy("outcome").option("path", self.table_path)
@@ -54,7 +74,7 @@ class WorkbookIngest(StreamJob):
         names = schemas.RAW_SHUTTLES.names
         files = self._reader(_BINARY_FILE_COLUMNS).load(self.source, "binaryFile")
         named = files.withColumn("file_name", F.substring_index("path", "/", -1))
-        raw = RawTable.from_entries(decode_workbooks(named, Wanted(names, names)), schemas.RAW_SHUTTLES)
+        raw = RawTable.from_entries(WorkbookFormat().decode(named, Wanted(names, names)), schemas.RAW_SHUTTLES)
         return cleaning.SHUTTLES.clean(raw.by_outcome())
 
     def _stored(self, outcome: str) -> RawTable:
@@ -69,6 +89,8 @@ class ModelInputStream(StreamJob):
     It keeps no state, so a review counts however late it comes. The table is plain Parquet for training.
     """
 
+    name = "model_input"
+
     shuttles: DataFrame
     companies: DataFrame
 

@@ -27,6 +27,8 @@ from farewright.streaming.base import StreamJob
 class OfferScoring(StreamJob):
     """Prices each offer once as it arrives. Offers that can't be priced go to a partition of their own."""
 
+    name = "offer_scores"
+
     model: LinearModel
 
     def result(self) -> DataFrame:
@@ -58,6 +60,8 @@ class OfferScoring(StreamJob):
 class DailyError(StreamJob):
     """Keeps a model's scores per UTC day of `offered_at`, and saves them as a report after each batch."""
 
+    name = "daily_error"
+
     model: LinearModel
 
     def result(self) -> DataFrame:
@@ -81,6 +85,8 @@ class RunningFit(StreamJob):
     its own rows, and one that is replayed after a stop is not learned twice.
     """
 
+    name = "linear_fit"
+
     @property
     def models(self) -> ModelStore:
         return ModelStore(self.spark, f"{self.folder}/models")

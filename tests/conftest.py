@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from farewright.jobs.workspace import Workspace
 from farewright.plans.inputs import BUNDLES
 from farewright.session import build_session
 from farewright.sources.tables import small_table
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,10 +55,15 @@ def data_dir(request) -> str:
 @pytest.fixture(scope="session")
 def delivered_dir(data_dir, tmp_path_factory) -> str:
     """A market whose companies, shuttles and reviews are the accepted records of the raw files."""
-    tables = {files.name: read_bundle(data_dir, bundle)[0].drop("file_name") for bundle, (_, files) in BUNDLES.items()}
+    tables = {name: read_bundle(data_dir, bundle)[0].drop("file_name") for bundle, (_, name) in BUNDLES.items()}
     return write_market(awkward_tables() | tables, tmp_path_factory.mktemp("delivered"))
 
 
+@pytest.fixture
+def workspace(spark, tmp_path) -> Workspace:
+    return Workspace(spark, str(tmp_path / "out"))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

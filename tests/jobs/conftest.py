@@ -2,7 +2,6 @@
 
 import pytest
 
-from farewright.jobs.workspace import Workspace
 from farewright.market import schemas
 from tests.support.workbooks import workbook
 
@@ -22,8 +21,3 @@ def raw_dir(tmp_path):
     (folder / "reviews.csv").write_text("\n".join([",".join(schemas.RAW_REVIEWS.names), *reviews]))
     (folder / "shuttles.xlsx").write_bytes(workbook([schemas.RAW_SHUTTLES.names, *shuttles]))
     return folder
-
-
-@pytest.fixture
-def workspace(spark, tmp_path) -> Workspace:
-    return Workspace(spark, str(tmp_path / "out"))

@@ -12,9 +12,9 @@ import pytest
 from farewright.functions.text import MISSING_TOKENS
 from farewright.market.schemas import MODEL_COLUMNS
 from farewright.plans import preparation, preparation_sql, reports, runs
-from farewright.plans.inputs import BUNDLES
+from farewright.plans.inputs import BUNDLES, EXPORT_BUNDLES
 from farewright.plans.inputs_sql import NUMBER_PATTERN
-from tests.support.brute_force import derived, design, file_cells, fit, scores
+from tests.support.brute_force import derived, design, file_cells, fit, read_bundle, scores
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 
 SCORES = ["r2_score", "mae", "max_error"]
@@ -103,3 +103,24 @@ def test_confusion_matrix_wide(spark, data_dir):
     wide = reports.confusion_matrix_wide(spark, data_dir)
     assert wide.columns == ["actual", *map(str, expected.columns)]
     assert wide.collect() == list(expected.itertuples(name=None))
+
+
+def test_job_own_files(spark, sample_root):
+    folder = str(sample_root / "sf0.01")
+    accepted = (read_bundle(folder, bundle)[0].drop("file_name") for bundle in EXPORT_BUNDLES)
+    companies, reviews, shuttles = (table.to_pandas(integer_object_nulls=True) for table in accepted)
+    joined = shuttles.merge(reviews, left_on="id", right_on="shuttle_id").drop(columns="id")
+    joined = joined.merge(companies, left_on="company_id", right_on="id")
+    for flag in ("iata_approved", "d_check_complete", "moon_clearance_complete"):
+        joined[flag] = joined[flag] == "t"
+    for name, symbols, unit in [("price", "[$,]", 1), ("company_rating", "%", 100)]:
+        bare = joined[name].fillna("").str.replace(symbols, "", regex=True)
+        joined[name] = bare.where(bare.str.fullmatch(NUMBER_PATTERN)).astype(float) / unit
+
+    rows = runs.job_own_files(spark, folder).toPandas()
+    assert list(rows) == [*joined, "side", "prediction", "type_capacity"] and len(rows) > 100
+    assert_same_rows(rows[list(joined)], joined.dropna().reset_index(drop=True))
+    assert (rows.side == "test").sum() == math.ceil(0.2 * len(rows))
+    assert rows.prediction.to_numpy() == pytest.approx(design(rows) @ fit(rows[rows.side == "train"]))
+    capacities = shuttles.passenger_capacity.astype(float).groupby(shuttles.shuttle_type).mean()
+    assert rows.type_capacity.to_numpy() == pytest.approx(capacities[rows.shuttle_type].to_numpy())

@@ -8,7 +8,7 @@ import pytest
 
 from farewright.jobs.train import run_train
 from farewright.jobs.workspace import Workspace
-from farewright.market.schemas import FEATURES, RAW_SHUTTLES
+from farewright.market.schemas import FEATURES, RAW_SHUTTLES, REVIEWS
 from farewright.parameters import load_parameters
 from farewright.plans import incremental_sql
 from farewright.plans.inputs import Market
@@ -113,7 +113,7 @@ def test_workbook_ingest_keeps_running_past_bad_files_and_loads_each_once(spark,
     try:
         assert [active.id for active in spark.streams.active] == [query.id]
         # The first file is a cut-off copy, made up for the test.
-        for name, data in [("cut.xlsx", content[:99]), ("a.xlsx", content)]:
+        for name, data in [("cut.xlsx", content[:99]), ("empty.xlsx", b""), ("a.xlsx", content)]:
             Path(job.source, ".arriving").write_bytes(data)
             Path(job.source, ".arriving").rename(Path(job.source, name))
             query.processAllAvailable()
@@ -123,5 +123,24 @@ def test_workbook_ingest_keeps_running_past_bad_files_and_loads_each_once(spark,
     job.catch_up()
     assert_same_rows(job.result(), [("a.xlsx", *row[:8], True, False, 1000.5)] * 2)
     rejects = job.rejected().select("file_name", "reason")
-    assert_same_rows(rejects, [("cut.xlsx", "unreadable"), ("a.xlsx", "unfit_value")])
+    assert_same_rows(rejects, [("cut.xlsx", "unreadable"), ("empty.xlsx", "unreadable"), ("a.xlsx", "unfit_value")])
     assert spark.conf.getAll == before
+
+
+def test_a_hot_shuttle_is_joined_by_several_tasks(spark, folders, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        }
+    )
+    reviews = spark.range(0, 24_000, 1, 24).selectExpr(
+        "id", "IF(id % 3 = 0, 7, id % 1000)", "90D", "5D", "timestamp_seconds(id)", "'fine'"
+    )
+    reviews.toDF(*REVIEWS.names).write.mode("append").parquet(folders[0])
+    job = ModelInputStream(spark, *folders, spark.range(1000).selectExpr("id", "id % 9 AS company_id"), spark.range(9))
+    job.catch_up()
+    sizes = [row["count"] for row in job.result().groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 24_000 and max(sizes) < 24_000 / 4
