@@ -13,7 +13,8 @@ from farewright.llm.mixing import mixed_corpus
 from farewright.llm.rows import carry
 from farewright.llm.sharding import assign_shards
 from farewright.llm.simhash import drop_near_duplicates
-from farewright.sources.scratch import materialize
+from farewright.sources.scratch import scratch_folder, temporary_scratch
+from farewright.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +59,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Between stages, the corpus is stored as Parquet in the shared scratch folder."""
     docs = queries.corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES[:-1]:
+        output = f"{scratch_folder(spark, name)}/documents"
+        with temporary_scratch():
+            docs = write_table(stage(spark, docs, sf_dir), output)
     return STAGES[-1][1](spark, docs, sf_dir)
