@@ -11,12 +11,14 @@ from typing import NamedTuple
 
 import numpy as np
 
+from farewright.errors import NotConvergedError
 from farewright.llm.batches import MULTIPLIER, Words, place_in_run, run_starts, window_hashes
 
 _KEYS_PER_WALK = 8
 # A key samples three steps of a walk, and from each a different third of the word's bits.
 _SAMPLED_BITS = np.uint64([(1 << 21) - 1, (1 << 42) - (1 << 21), (1 << 64) - (1 << 42)])
 _TRIALS = 400
+_MOST_WALKS = 4096
 _CELLS_PER_SLICE = 1 << 19
 
 
@@ -53,7 +55,8 @@ def draw_walks(window: int, walks: int, random: np.random.Generator) -> Walks:
     choices = np.resize(np.arange(0, 2 * window, 3), max(2 * window // 3, len(_SAMPLED_BITS)))
     shuffled = random.permuted(np.tile(choices[:, None, None], (1, walks, _KEYS_PER_WALK)), axis=0)
     salts = random.integers(2**64, size=(walks, _KEYS_PER_WALK), dtype=np.uint64)
-    return Walks(coins, shuffled[: len(_SAMPLED_BITS)].copy(), salts)
+    phases = random.integers(3, size=salts.shape)
+    return Walks(coins, (shuffled[: len(_SAMPLED_BITS)] + phases) % (2 * window), salts)
 
 
 class HashFilter:
@@ -87,6 +90,8 @@ class WindowIndex:
         trials = Words(np.concatenate(copies), np.cumsum([0, *map(len, copies)]))
         self.measured_recall, walks = 0.0, 2
         while self.measured_recall < recall:
+            if walks > _MOST_WALKS:
+                raise NotConvergedError(f"{edits} edits in {self.window} words don't allow a recall of {recall}")
             self.walks = draw_walks(self.window, walks, random)
             keys = np.hstack([self.walks.keys(heads[rows]) for rows in self._slices(len(heads))]).ravel()
             order = np.argsort(keys)

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from farewright.llm.cgk import closest_end, draw_walks
+from farewright.llm.cgk import WindowIndex, closest_end, draw_walks
 from farewright.llm.decontamination import BenchmarkIndex, drop_contaminated, find_leaks
 from farewright.llm.queries import benchmark_leaks
 from tests.llm.prose import edited, prose, words
@@ -40,7 +41,7 @@ def test_edited_items_reach_the_recall_with_exact_distances():
     items = [words(size, size) for size in [*range(1, 70, 3), 150]]
     index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": map(" ".join, items)}), 0.2, 0.99, seed=0)
     planted = [
-        (number, words(seed % 7, ("before", seed)) + edited(item, len(item) // 5, seed) + words(seed % 5, ("after", seed)))
+        (number, words(seed % 7, "before") + edited(item, len(item) // 5, seed) + words(seed % 5, "after"))
         for number, item in enumerate(items)
         for seed in range(20)
     ]
@@ -51,6 +52,12 @@ def test_edited_items_reach_the_recall_with_exact_distances():
             assert distance == plain_closest_end(items[number], text[start:stop])[0] <= len(items[number]) // 5
 
 
+@pytest.mark.parametrize(("size", "edits"), [(3, 1), (5, 1), (6, 1), (5, 2), (10, 2), (64, 12)])
+def test_the_shortest_passages_for_their_edits_reach_the_recall(size, edits):
+    passages = np.random.default_rng(0).integers(1, 2**64, size=(5, size), dtype=np.uint64)
+    assert WindowIndex(passages, edits, recall=0.99, seed=0).measured_recall >= 0.99
+
+
 def test_the_corpus_loses_its_leaks_and_little_else(spark, corpus_dir):
     sql = "SELECT DISTINCT doc_id FROM documents JOIN benchmark ON contains(documents.text, benchmark.text)"
     verbatim = set(run_sql(corpus_dir, sql)["doc_id"].to_pylist())
