@@ -7,6 +7,7 @@ repetition can't show, such as an advert or a comment that only one page has, is
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farewright.llm.batches import hash_words, run_starts
-from farewright.llm.markup import Block, page_blocks
+from farewright.llm.markup import ARTICLE, Block, page_blocks
 from farewright.llm.rows import attach_groups, carry, text_or_empty, with_carried
 from farewright.sources.scratch import materialize
 
@@ -24,6 +25,17 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _COVERED_SHARE = 0.7
 # Articles do share passages, so among an article's own paragraphs only what nearly all pages have is boilerplate.
 _TEMPLATE_SHARE, _LEAST_TEMPLATE_PAGES = 0.8, 5
+# How much more a place's unique text counts if the place has the headline, and again if it lies in an article element.
+_MARKUP_BONUS = 4
+_RESULT_COLUMNS = "text string, n_blocks bigint, n_repeated bigint"
+
+
+class _Layout(NamedTuple):
+    """What a host's pages show together: by place, the mean characters of unique and of repeated text."""
+
+    unique: dict[str, float]
+    repeated: dict[str, float]
+    pages: int
 
 
 def extract_main_text(
@@ -53,7 +65,7 @@ def extract_main_text(
         results = main_texts([page_blocks(html) for html in table["html"].to_pylist()], min_tokens)
         return pa.table([table["carried"], *map(list, zip(*results))], ["carried", "text", "n_blocks", "n_repeated"])
 
-    schema = StructType([rows.schema["carried"], *StructType.fromDDL("text string, n_blocks bigint, n_repeated bigint")])
+    schema = StructType([rows.schema["carried"], *StructType.fromDDL(_RESULT_COLUMNS)])
     extracted = grouped.groupBy("host", "group").applyInArrow(extract, schema)
     return with_carried(extracted, text="text", n_blocks="n_blocks", n_repeated="n_repeated")
 
@@ -62,16 +74,9 @@ def main_texts(pages: list[list[Block]], min_tokens: int) -> list[tuple[str, int
     """For each page of one host: its main text, its number of blocks, and how many repeated ones were dropped."""
     distinct = list(dict.fromkeys(map(tuple, pages)))
     spreads = block_spreads(distinct, min_tokens)
-    unique_text, pages_with = Counter(), Counter()
+    layout, results = _layout(distinct, spreads), {}
     for page, spread in zip(distinct, spreads):
-        pages_with.update({block.place for block in page})
-        for block, count in zip(page, spread):
-            unique_text[block.place] += len(block.text) * (count == 1 and not block.is_furniture and not block.is_links)
-    merits = {place: unique_text[place] / count for place, count in pages_with.items()}
-    template_pages = max(_TEMPLATE_SHARE * len(distinct), _LEAST_TEMPLATE_PAGES)
-    results = {}
-    for page, spread in zip(distinct, spreads):
-        kept = _article(page, spread, merits, template_pages)
+        kept = _article(page, spread, layout)
         repeated = sum(count > 1 for count in spread) - sum(spread[index] > 1 for index in kept)
         results[page] = (" ".join(page[index].text for index in kept), len(page), repeated)
     return [results[tuple(page)] for page in pages]
@@ -120,30 +125,47 @@ def _token_spreads(tokens: np.ndarray, pages: np.ndarray, min_tokens: int) -> np
     return spread
 
 
-def _article(page: Sequence[Block], spread: list[int], merits: dict[str, float], template_pages: float) -> list[int]:
-    """The blocks of the main text. Its home is the place where the host's pages have most of their unique text."""
-    visible = [index for index, block in enumerate(page) if not block.is_furniture]
-    sizes = Counter()
-    for index in visible:
-        if not page[index].is_links:
-            sizes[page[index].place] += len(page[index].text)
-    if not sizes:
+def _layout(pages: Sequence[Sequence[Block]], spreads: list[list[int]]) -> _Layout:
+    unique, repeated, pages_with = Counter(), Counter(), Counter()
+    for page, spread in zip(pages, spreads):
+        pages_with.update({block.place for block in page})
+        for block, count in zip(page, spread):
+            if not block.is_furniture and not block.is_links:
+                (unique if count == 1 else repeated)[block.place] += len(block.text)
+    means = ({place: sums[place] / count for place, count in pages_with.items()} for sums in (unique, repeated))
+    return _Layout(*means, len(pages))
+
+
+def _home(blocks: list[Block], layout: _Layout) -> str | None:
+    """The page's place at which the host has most unique text. The page's own text settles close calls."""
+    merits, headlines = {}, {block.place for block in blocks if block.tag == "h1"}
+    for block in blocks:
+        if not block.is_links:
+            merits[block.place] = merits.get(block.place, layout.unique[block.place]) + len(block.text) / 100
+    bonuses = {place: _MARKUP_BONUS ** ((place in headlines) + (ARTICLE in place)) for place in merits}
+    return max(merits, key=lambda place: merits[place] * bonuses[place], default=None)
+
+
+def _article(page: Sequence[Block], spread: list[int], layout: _Layout) -> list[int]:
+    """The blocks of the main text: from the headline to the end of its home, less the boilerplate in between."""
+    visible = {index: block for index, block in enumerate(page) if not block.is_furniture}
+    if (home := _home(list(visible.values()), layout)) is None:
         return []
-    home = max(sizes, key=lambda place: ((4 if place.endswith("/article") else 1) * (merits[place] + sizes[place] / 100)))
-    is_marked = home.endswith("/article")
-
     # An article that was published twice repeats as a whole; only what repeats more than it does is boilerplate.
-    own = sorted((spread[index], len(page[index].text)) for index in visible if page[index].place == home)
+    own = sorted((spread[index], len(block.text)) for index, block in visible.items() if block.place == home)
     lengths = np.cumsum([length for _, length in own])
-    repeated = 2 * own[np.searchsorted(lengths, lengths[-1] / 10)][0]
+    too_often = 2 * own[np.searchsorted(lengths, lengths[-1] / 10)][0]
+    template = max(too_often, _TEMPLATE_SHARE * layout.pages, _LEAST_TEMPLATE_PAGES)
 
-    inside = [index for index in visible if (page[index].place + "/").startswith(home + "/")]
-    titles = [index for index in visible if index < inside[0] and page[index].tag == "h1" and spread[index] < repeated]
-    first = titles[-1] if titles and not any(page[index].tag == "h1" for index in inside) else inside[0]
+    # An article element counts as a whole; any other home only with its own tables.
+    outer, marked, _ = home.partition(ARTICLE)
+    within = outer + marked if marked else home + "td"
+    span = [index for index, block in visible.items() if block.place == home or block.place.startswith(within)]
+    titles = [index for index, block in visible.items() if block.tag == "h1" and index <= span[-1]]
+    first = min([span[0], *(index for index in titles[-1:] if spread[index] < template)])
 
     def stays(block: Block, pages: int) -> bool:
-        if block.place != home:
-            return not block.is_links and pages < repeated
-        return (is_marked or not block.is_links) and pages < max(repeated, template_pages)
+        is_prose = block.place == home or layout.unique[block.place] > layout.repeated[block.place]
+        return pages < (template if is_prose else too_often) and (not block.is_links or bool(marked) and is_prose)
 
-    return [index for index in visible if first <= index <= inside[-1] and stays(page[index], spread[index])]
+    return [index for index, block in visible.items() if first <= index <= span[-1] and stays(block, spread[index])]

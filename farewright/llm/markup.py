@@ -23,6 +23,7 @@ _FURNITURE_NAMES = frozenset(
     "signup social sponsor sponsored subscribe topbar widget".split()
 )
 _DEEPEST_PLACE = 400
+ARTICLE = "/article/"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -38,7 +39,7 @@ _NAME = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*|[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
-    """`place` is the path of the containers around the text; within an article it ends in "/article"."""
+    """`place` is the path of the containers around the text, such as "/div.page/article/div.body/"."""
 
     text: str
     tag: str
@@ -58,8 +59,8 @@ class _Element(NamedTuple):
 
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space folded. Broken markup is tolerated."""
-    parts = _MARKUP.split(html.removeprefix("﻿"))
-    stack, open_tags, anchors = [_Element("", "", "", 0)], Counter(), {"main": [], "article": [], "h1": []}
+    parts = _MARKUP.split(html.removeprefix("\ufeff"))
+    stack, open_tags, anchors = [_Element("", "", "/", 0)], Counter(), {"main": [], "article": [], "h1": []}
     found, pieces, linked = [], [parts[0]], 0
 
     def close(tag: str) -> None:
@@ -93,7 +94,7 @@ def page_blocks(html: str) -> list[Block]:
 
 
 def _opened(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
-    in_article, names, is_hidden = parent.place.endswith("/article"), set(), False
+    names, is_hidden = set(), False
     if attributes and tag not in ("html", "body"):
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
@@ -101,11 +102,11 @@ def _opened(parent: _Element, tag: str, attributes: str, number: int) -> _Elemen
         names = set() if re.fullmatch(r"h\d", tag) else {name.lower() for name in _NAME.findall(labels)}
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE
-    if in_article or names & {"article", "entry", "post"}:
+    if ARTICLE in parent.place or names & {"article", "entry", "post"}:
         marks -= {"header"}
     place = parent.place
-    if not in_article and len(place) < _DEEPEST_PLACE and (tag in _CONTAINERS or tag == "section" and names):
-        place += "/article" if tag == "article" else "/" + ".".join([tag, *sorted(names)])
+    if len(place) < _DEEPEST_PLACE and (tag in _CONTAINERS or tag == "section" and names):
+        place += (tag if tag == "article" else ".".join([tag, *sorted(names)])) + "/"
     furniture = number if marks or is_hidden else parent.furniture
     return _Element(tag, parent.block_tag if tag in _INLINE else tag, place, furniture)
 

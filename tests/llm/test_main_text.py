@@ -20,12 +20,16 @@ NOTICE, FOOTER = prose(14, "notice"), prose(25, "footer")
 MENU = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(6, "menu").split())
 TEMPLATES = {
     "flat": "<p>{notice}<p>{advert}<h1>{title}</h1><p>{first}<p>{notice}<p>{second}<p>{footer}",
-    "anonymous": '<div class="k1"><ul>{menu}</ul></div><div class="q">{advert}</div><div class="t"><h1>{title}</h1></div>'
+    "anonymous": '<div class="k1"><ul>{menu}</ul></div><div class="q">{advert}</div>'
+    '<div class="t"><h1>{title}</h1></div>'
     '<div class="z"><p>{first}</p><div class="q">{advert}</div><p>{second}</p></div>'
     '<div class="y"><div class="w">{comment}</div></div><div class="k2">{footer}</div>',
     "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1></header>"
     "<p>{first}</p><aside>{comment}</aside><section><p>{second}</p></section></article>"
     '<section id="userComments"><article>{comment} {comment}</article></section></main><footer>{footer}</footer>',
+    "chatty": '<div class="z"><h1>{title}</h1><p>{first}</p><table><td>{second}</table><div class="v">{comment}</div>'
+    '</div><div class="y">' + '<div class="w">{comment}</div>' * 9 + "</div>",
+    "inset": '<article><h1>{title}</h1><div><p>{first}</p><div class="q">{advert}</div><p>{second}</p></div></article>',
     "table": '<form><table><tr><td><ul>{menu}</ul><td class="has-sidebar"><h1>{title}</h1>{first}<br>{second}'
     '<td class="sidebar">{comment}</table><button>Send</button></form>',
 }
@@ -81,7 +85,7 @@ def test_shared_passages_and_republished_articles_stay():
         ("a &amp;lt; b&#x21;&nbsp;\n c<b>d</b>e<br>f", "a &lt; b! cde f"),
         ('<title>t</title><script>x = "</p>"</script><STYLE>p {}</STYLE>a<!-- <p>no</p> -->b', "ab"),
         ('<p title="1 > 0">1 < 2</p></div><p hidden>no<p class="top-ad">no<p>3', "1 < 2 3"),
-        ('<h2 id="related-work">Related work</h2><p>see <a href=x>this</a> too<script>cut off', "Related work see this too"),
+        ('<h2 id="related">Related</h2><p>see <a href=x>this</a> too<script>cut off', "Related see this too"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=["references", "invisible", "broken", "cut off", "deep"],
@@ -100,7 +104,7 @@ def test_the_suffix_array_equals_a_sort(tokens, depth):
 
 def test_odd_rows(table, with_clashes):
     long = prose(100_000, "long")
-    pages = [(1, "http://a.example/1", None), (2, None, ""), (3, "no url", long), (None, None, "<p>x"), (None, None, "<p>x")]
+    pages = [(1, "http://a.example/1", None), (2, None, ""), (3, "no url", long), *[(None, None, "<p>x")] * 2]
     expected = [(*page[:2], text) for page, text in zip(pages, ["", "", long, "x", "x"])]
     assert_same_rows(extract_main_text(with_clashes(table(COLUMNS, pages))).select("page_id", "url", "text"), expected)
     assert extract_main_text(table(COLUMNS)).count() == 0
