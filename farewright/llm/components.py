@@ -1,10 +1,10 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewright.llm.rows import attach_groups
-from farewright.sources.scratch import materialize
+from farewright.sources.scratch import materialize, materialize_with_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,11 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     while True:
         links = materialize(links.distinct())
-        both_ways = links.union(links.select("other", "node"))
+        neighbourhoods = _neighbourhoods(links.union(links.select("other", "node")))
         # The links form stars once every node with a smaller neighbour has no second neighbour.
-        progress, unsettled = Observation(), F.expr("count_if(least < node AND degree > 1) AS unsettled")
-        nodes = materialize(_neighbourhoods(both_ways).observe(progress, unsettled))
-        if not progress.get.get("unsettled"):
+        nodes, totals = materialize_with_totals(neighbourhoods, unsettled="count_if(least < node AND degree > 1)")
+        if not totals.unsettled:
             return nodes.selectExpr("node", "least AS component")
         links = _small_star(_large_star(links, nodes))
 

@@ -134,7 +134,8 @@ def _ranked(rows: DataFrame, plans: DataFrame) -> DataFrame:
 
 def _cuts(ranked: DataFrame) -> DataFrame:
     """Per source: the bucket in which its sample ends, and what the buckets before that one cost."""
-    buckets = ranked.where("bucket IS NOT NULL").groupBy("source", "sample_size", "bucket").agg(F.sum("cost").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("source").orderBy("bucket")) - F.col("n")
+    undecided = ranked.where("bucket IS NOT NULL")
+    buckets = undecided.groupBy("source", "sample_size", "bucket").agg(F.sum("cost").alias("cost"))
+    before = F.sum("cost").over(Window.partitionBy("source").orderBy("bucket")) - F.col("cost")
     reached = buckets.withColumn("before", before).where("before <= sample_size")
     return reached.groupBy("source").agg(F.max("bucket").alias("cut_bucket"), F.max("before").alias("cost_before"))

@@ -54,7 +54,8 @@ def build_index(vectors: DataFrame, sample_rows: int = 8192) -> NeighbourIndex:
     def partition_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(router.logits(as_matrix(embeddings, dimensions)).argmax(axis=1))
 
-    rows, sizes = materialize(rows.withColumn("partition", partition_of("embedding"))), np.zeros(len(router.biases), int)
+    rows = materialize(rows.withColumn("partition", partition_of("embedding")))
+    sizes = np.zeros(len(router.biases), int)
     for partition, size in rows.groupBy("partition").count().collect():
         sizes[partition] = size
     return NeighbourIndex(rows, router, sizes)

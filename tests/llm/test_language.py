@@ -20,8 +20,8 @@ LANGUAGES = {
 
 
 def samples(per_language: dict[str, int], seed: str) -> list[tuple]:
-    texts = [(prose(60, (seed, lang, n), LANGUAGES[lang]), lang) for lang in LANGUAGES for n in range(per_language[lang])]
-    return [(key, *row) for key, row in enumerate(texts)]
+    labels = [lang for lang, count in per_language.items() for _ in range(count)]
+    return [(key, prose(60, (seed, key), LANGUAGES[lang]), lang) for key, lang in enumerate(labels)]
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +52,8 @@ def test_the_whole_text_counts(documents, model):
 def test_odd_rows(documents, odd_rows):
     rows = identify_languages(documents(odd_rows), fit_language_model(documents(odd_rows))).collect()
     assert len(rows) == len(odd_rows)
-    assert {row.doc_id: row[1:] for row in rows if row.lang_pred == "und"} == dict.fromkeys([0, 1, 2, 4], ("und", 0, None))
+    undetermined = {row.doc_id: row[1:] for row in rows if row.lang_pred == "und"}
+    assert undetermined == dict.fromkeys([0, 1, 2, 4], ("und", 0, None))
     assert [row.doc_id for row in rows if row.lang_pred == "fr"] == [9]
 
 

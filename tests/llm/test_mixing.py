@@ -64,7 +64,7 @@ def test_no_rows(documents):
 def test_a_fixed_number_of_documents_is_the_front_of_the_pareto_order(skewed):
     plan = mix_sources(skewed, F.lit(1), 0.4, importance=F.length("text") ** 2, fixed="documents", keep=skewed.columns)
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "size"), 12) + 0.5) / 2**52
-    for _, rows in plan.select("source", "size", "target", "chance", "copies", draw.alias("u")).toPandas().groupby("source"):
+    for _, rows in plan.withColumn("u", draw).toPandas().groupby("source"):
         assert (rows.chance * rows["size"]).sum() == pytest.approx(rows.target.max())
         ranks = rows.u / (1 - rows.u) * (1 - rows.chance) / rows.chance
         assert set(rows.index[rows.copies == 1]) == set(ranks.nsmallest(round(rows.chance.sum())).index)

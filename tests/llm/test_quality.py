@@ -52,8 +52,8 @@ def test_sites_that_differ_by_chance_alone_change_little(table):
 
 
 def test_odd_rows_and_labels_that_teach_nothing(table, documents, odd_rows, with_clashes):
-    labels = with_clashes(table(LABEL_COLUMNS, [(0, 1, None), (7, 1, None), (7, 1, None), (8, None, None), (None, 0, 1)]))
-    rows = judge_quality(documents(odd_rows), labels).collect()
+    labels = table(LABEL_COLUMNS, [(0, 1, None), (7, 1, None), (7, 1, None), (8, None, None), (None, 0, 1)])
+    rows = judge_quality(documents(odd_rows), with_clashes(labels)).collect()
     assert len(rows) == len(odd_rows)
     assert {row.doc_id: row.score for row in rows if not row.accepted} == {0: 0, 1: 0, 2: 0}
 
@@ -64,6 +64,6 @@ def test_no_rows(table, documents):
 
 
 def test_sites_of_urls(table):
-    urls = table("url string", zip(["https://Blog.Example.com:80/news/1?x=/y/", "http://example.com/page", "a b", None]))
+    urls = table("url string", zip(["https://Blog.Example.com:80/news/1?x=/y/", "http://example.com/p", "a b", None]))
     expected = [("blog.example.com", "news"), ("example.com", ""), (None, None), (None, None)]
     assert urls.select(*site_of(F.col("url"))).collect() == expected

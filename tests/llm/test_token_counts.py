@@ -39,7 +39,8 @@ def made_up_model(scores: dict[str, float]) -> bytes:
 
 def test_the_corpus_is_counted_exactly(spark, corpus_dir, encoder):
     rows = run_sql(corpus_dir, "SELECT doc_id, text FROM documents").to_pylist()
-    assert_same_rows(token_counts(spark, corpus_dir), [(row["doc_id"], len(encoder.encode(row["text"]))) for row in rows])
+    expected = [(row["doc_id"], len(encoder.encode(row["text"]))) for row in rows]
+    assert_same_rows(token_counts(spark, corpus_dir), expected)
 
 
 def test_odd_rows(documents, odd_rows, model_path, encoder):
