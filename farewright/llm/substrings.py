@@ -16,6 +16,7 @@ from itertools import compress, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -34,12 +35,13 @@ _LAST_ID = np.iinfo(np.int64).max
 _SKETCH = pa.schema({"block": pa.int64(), "shard": pa.int64(), "codes": pa.binary()})
 _SUSPECTS = pa.schema(
     {
+        "words": pa.int64(),
         "block": pa.int64(),
-        "start": pa.int64(),
+        "settled": pa.bool_(),
         "doc_id": pa.int64(),
         "high": pa.int64(),
         "low": pa.int64(),
-        "settled": pa.bool_(),
+        "start": pa.int64(),
     }
 )
 _RESULT = pa.schema(
@@ -82,9 +84,8 @@ def remove_repeated_passages(
     with_frequent = by_block().cogroup(frequent.groupBy("block"))
     suspects = with_frequent.applyInArrow(lambda block, codes: _digest_suspects(window, shards, block, codes), suspect)
     first_id = F.min("doc_id").over(Window.partitionBy("high", "low", "settled"))
-    repeats = suspects.withColumn("first_id", first_id).where("settled OR first_id < doc_id").select("block", "start")
-    with_repeats = by_block().cogroup(repeats.groupBy("block"))
-    return with_repeats.applyInArrow(lambda block, starts: _cut(window, block, starts), result)
+    repeats = suspects.withColumn("first_id", first_id).where("settled OR first_id < doc_id")
+    return by_block().cogroup(repeats.select("words", "block", "start").groupBy("block")).applyInArrow(_cut, result)
 
 
 def _in_order(block: pa.Table) -> tuple[pa.ChunkedArray, list[bytes]]:
@@ -110,17 +111,27 @@ def _sketch(window: int, shards: int, block: pa.Table) -> pa.Table:
     counted = np.sort(np.concatenate([keys[is_new], np.unique(keys[~is_new & run_starts(owners)])]))
     shard, codes = counted >> _CODE_BITS, counted.astype(np.uint32)
     cuts = np.flatnonzero(run_starts(shard))
-    parts = [codes[start:stop].tobytes() for start, stop in pairwise([*cuts, len(codes)])]
+    parts = [_packed(codes[start:stop]) for start, stop in pairwise([*cuts, len(codes)])]
     return pa.table([[block["block"][0].as_py()] * len(parts), shard[cuts], parts], schema=_SKETCH)
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """Sorted codes as their gaps, byte plane by byte plane, since the high bytes of gaps compress to little."""
+    return zstandard.compress(np.diff(codes, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return planes.T.flatten().view(np.uint32).cumsum(dtype=np.uint32)
+
+
 def _merge(counters_per_window: float, sketches: pa.Table) -> pa.Table:
     """Add up one shard of all blocks' sketches, and tell each block which of its codes have an estimate over 1."""
-    parts = [np.frombuffer(codes, np.uint32) for codes in sketches["codes"].to_pylist()]
+    parts = list(map(_unpacked, sketches["codes"].to_pylist()))
     width = int(counters_per_window * sum(map(len, parts))) + 1
     is_frequent = count_min_estimates(np.concatenate(parts), width) > 1
     answers = np.split(is_frequent, np.cumsum([len(part) for part in parts])[:-1])
-    frequent = [part[answer].tobytes() for part, answer in zip(parts, answers)]
+    frequent = [_packed(part[answer]) for part, answer in zip(parts, answers)]
     return pa.table([sketches["block"], sketches["shard"], frequent], schema=_SKETCH)
 
 
@@ -140,12 +151,13 @@ def _digest_suspects(window: int, shards: int, block: pa.Table, frequent: pa.Tab
     """The windows that the sketch let through, each with the two halves of its digest.
 
     A window that an earlier document of the same block has is `settled` and travels under its own place instead
-    of its digest. So even the commonest passage brings only one document per block into its group.
+    of its digest. So even the commonest passage brings only one document per block into its group. Neighbouring
+    windows that are all settled, or all equal, share a row, which covers `words` words from `start`.
     """
     ids, texts = _in_order(block)
     keys, starts, bounds = _window_keys(texts, window, shards)
     wanted = [
-        np.frombuffer(codes, np.uint32) | np.uint64(shard << _CODE_BITS)
+        _unpacked(codes) | np.uint64(shard << _CODE_BITS)
         for shard, codes in zip(frequent["shard"].to_pylist(), frequent["codes"].to_pylist())
     ]
     starts = starts[pc.is_in(keys, pa.chunked_array(wanted, pa.uint64())).to_numpy(zero_copy_only=False)]
@@ -154,28 +166,32 @@ def _digest_suspects(window: int, shards: int, block: pa.Table, frequent: pa.Tab
         words, places = texts[row].split(), starts[cuts[row] : cuts[row + 1]] - bounds[row]
         digests += b"".join([xxh3_128_digest(b" ".join(words[at : at + window])) for at in places.tolist()])
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
-    doc_ids = np.repeat(ids.fill_null(_LAST_ID).to_numpy(), np.diff(cuts))
+    rows = np.repeat(np.arange(len(texts)), np.diff(cuts))
+    doc_ids = ids.fill_null(_LAST_ID).to_numpy()[rows]
 
     order, settled = np.lexsort((low, high)), np.empty(len(starts), bool)
     first = order[np.arange(len(order)) - place_in_run(run_starts(high[order], low[order]))]
     settled[order] = doc_ids[first] < doc_ids[order]
     number = np.full(len(starts), block["block"][0].as_py())
     high[settled], low[settled] = doc_ids[settled], number[settled]
-    return pa.table([number, starts, doc_ids, high, low, settled], schema=_SUSPECTS)
+    runs = np.flatnonzero(run_starts(high, low, rows, starts - np.arange(len(starts))))
+    firsts = [values[runs] for values in (number, settled, doc_ids, high, low, starts)]
+    return pa.table([np.diff(runs, append=len(starts)) + window - 1, *firsts], schema=_SUSPECTS)
 
 
-def _cut(window: int, block: pa.Table, repeats: pa.Table) -> pa.Table:
+def _cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
     ids, texts = _in_order(block)
-    starts, offset, rows = np.sort(repeats["start"].to_numpy()), 0, []
+    repeats, offset, rows = repeats.sort_by("start"), 0, []
+    starts = repeats["start"].to_numpy()
+    stops = starts + repeats["words"].to_numpy()
     for text in texts:
-        words = text.split()
-        own = starts[slice(*starts.searchsorted([offset, offset + len(words)]))] - offset
-        offset += len(words)
-        kept, spans = words, []
-        if len(own):
-            depth = np.bincount(own, minlength=len(words) + 1) - np.bincount(own + window, minlength=len(words) + 1)
-            is_kept = depth.cumsum() == 0
+        kept = words = text.split()
+        first, last, spans = *starts.searchsorted([offset, offset + len(words)]), []
+        if first < last:
+            opened, closed = (np.bincount(at[first:last] - offset, minlength=len(words) + 1) for at in (starts, stops))
+            is_kept = np.cumsum(opened - closed) == 0
             edges = np.flatnonzero(np.diff(is_kept, prepend=True)).tolist()
             kept, spans = list(compress(words, is_kept.tolist())), list(zip(edges[::2], edges[1::2]))
         rows.append((len(words), len(words) - len(kept), spans, b" ".join(kept)))
+        offset += len(words)
     return pa.table([ids, *map(list, zip(*rows))], schema=_RESULT)
