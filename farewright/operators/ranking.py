@@ -139,12 +139,14 @@ def with_position(df: DataFrame, key: str, name: str) -> DataFrame:
 def with_step_value(df: DataFrame, position: Column, steps: Mapping[int, str], name: str) -> DataFrame:
     """Add the text of the last step that starts at or before each row's position; null if there is none.
 
-    An as-of join with a few thousand steps at most, done by binary search and without a shuffle.
+    An as-of join with steps that fit into the plan, done by binary search and without a shuffle.
     """
     starts = F.from_json(F.lit(json.dumps(sorted(steps))), "array<bigint>")
     texts = F.from_json(F.lit(json.dumps([steps[start] for start in sorted(steps)])), "array<string>")
-    searched = df.withColumn(name, F.lit(-1))
-    for power in reversed(range(len(steps).bit_length())):
-        ahead = F.col(name) + 2**power
-        searched = searched.withColumn(name, F.when(F.get(starts, ahead) <= position, ahead).otherwise(F.col(name)))
-    return searched.withColumn(name, F.get(texts, F.col(name)))
+    strides = F.lit([2**power for power in reversed(range(len(steps).bit_length()))]).cast("array<int>")
+
+    # The search is one loop. As a chain of columns, the optimizer would expand it exponentially.
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get(starts, place + stride) <= position, place + stride).otherwise(place)
+
+    return df.withColumn(name, F.get(texts, F.aggregate(strides, F.lit(-1), advance)))
