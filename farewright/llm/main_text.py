@@ -27,14 +27,19 @@ _COVERED_SHARE = 0.7
 _TEMPLATE_SHARE, _LEAST_TEMPLATE_PAGES = 0.8, 5
 # How much more a place's unique text counts if the place has the headline, and again if it lies in an article element.
 _MARKUP_BONUS = 4
+_FIXTURE_SHARE, _LEAST_FIXTURE_PAGES = 0.25, 3
 _RESULT_COLUMNS = "text string, n_blocks bigint, n_repeated bigint"
 
 
 class _Layout(NamedTuple):
-    """What a host's pages show together: by place, the mean characters of unique and of repeated text."""
+    """What a host's pages show together: by place, the mean characters of unique and of repeated text.
+
+    `fixtures` are the places that many of the pages have, which makes them parts of the site, not of one article.
+    """
 
     unique: dict[str, float]
     repeated: dict[str, float]
+    fixtures: set[str]
     pages: int
 
 
@@ -133,7 +138,8 @@ def _layout(pages: Sequence[Sequence[Block]], spreads: list[list[int]]) -> _Layo
             if not block.is_furniture and not block.is_links:
                 (unique if count == 1 else repeated)[block.place] += len(block.text)
     means = ({place: sums[place] / count for place, count in pages_with.items()} for sums in (unique, repeated))
-    return _Layout(*means, len(pages))
+    many = max(_FIXTURE_SHARE * len(pages), _LEAST_FIXTURE_PAGES)
+    return _Layout(*means, {place for place, count in pages_with.items() if count >= many}, len(pages))
 
 
 def _home(blocks: list[Block], layout: _Layout) -> str | None:
@@ -146,6 +152,14 @@ def _home(blocks: list[Block], layout: _Layout) -> str | None:
     return max(merits, key=lambda place: merits[place] * bonuses[place], default=None)
 
 
+def _belongs_to(home: str, place: str, layout: _Layout) -> bool:
+    """An article element counts as a whole. In a main element or any other home, fixtures but tables don't count."""
+    if ARTICLE in home:
+        return place.startswith("".join(home.partition(ARTICLE)[:2]))
+    is_inside = place.startswith("".join(home.partition("/main/")[:2]))
+    return place == home or place.startswith(home + "td") or is_inside and place not in layout.fixtures
+
+
 def _article(page: Sequence[Block], spread: list[int], layout: _Layout) -> list[int]:
     """The blocks of the main text: from the headline to the end of its home, less the boilerplate in between."""
     visible = {index: block for index, block in enumerate(page) if not block.is_furniture}
@@ -157,15 +171,12 @@ def _article(page: Sequence[Block], spread: list[int], layout: _Layout) -> list[
     too_often = 2 * own[np.searchsorted(lengths, lengths[-1] / 10)][0]
     template = max(too_often, _TEMPLATE_SHARE * layout.pages, _LEAST_TEMPLATE_PAGES)
 
-    # An article element counts as a whole; any other home only with its own tables.
-    outer, marked, _ = home.partition(ARTICLE)
-    within = outer + marked if marked else home + "td"
-    span = [index for index, block in visible.items() if block.place == home or block.place.startswith(within)]
+    span = [index for index, block in visible.items() if _belongs_to(home, block.place, layout)]
     titles = [index for index, block in visible.items() if block.tag == "h1" and index <= span[-1]]
     first = min([span[0], *(index for index in titles[-1:] if spread[index] < template)])
 
     def stays(block: Block, pages: int) -> bool:
         is_prose = block.place == home or layout.unique[block.place] > layout.repeated[block.place]
-        return pages < (template if is_prose else too_often) and (not block.is_links or bool(marked) and is_prose)
+        return pages < (template if is_prose else too_often) and (not block.is_links or ARTICLE in home and is_prose)
 
     return [index for index, block in visible.items() if first <= index <= span[-1] and stays(block, spread[index])]

@@ -33,6 +33,8 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*+>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# Python refuses to read a number of thousands of digits, and no character has one.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Names such as "has-sidebar" or "tag-social" describe the page, not the element that carries them.
 _NAME = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*|[A-Z]?[a-z]+|[A-Z]+")
@@ -59,7 +61,7 @@ class _Element(NamedTuple):
 
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space folded. Broken markup is tolerated."""
-    parts = _MARKUP.split(html.removeprefix("\ufeff"))
+    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     stack, open_tags, anchors = [_Element("", "", "/", 0)], Counter(), {"main": [], "article": [], "h1": []}
     found, pieces, linked = [], [parts[0]], 0
 

@@ -87,8 +87,9 @@ def test_shared_passages_and_republished_articles_stay():
         ('<p title="1 > 0">1 < 2</p></div><p hidden>no<p class="top-ad">no<p>3', "1 < 2 3"),
         ('<h2 id="related">Related</h2><p>see <a href=x>this</a> too<script>cut off', "Related see this too"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ('<main><h1>a</h1><div>a longer one</div><div class="end">&#' + "9" * 5000, "a a longer one \ufffd"),
     ],
-    ids=["references", "invisible", "broken", "cut off", "deep"],
+    ids=["references", "invisible", "broken", "cut off", "deep", "several parts"],
 )
 def test_markup(page, text):
     assert extracted([page]) == [text]
