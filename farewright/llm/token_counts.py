@@ -6,10 +6,12 @@ encoder does: scores are summed in single precision along the whole text, a path
 strictly better, so the longer last piece wins, and sums are shifted back to zero when they grow large.
 """
 
+import operator
 import os
 import re
+import sys
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import pairwise, starmap
 
 import ahocorasick
 import numpy as np
@@ -32,7 +34,11 @@ _RECENTRE_ABOVE = 100_000
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _WHOLE_TEXT = re.compile(".+", re.DOTALL)
 _CHUNK_BYTES = 6 << 20
-_WORDS_PER_LANE = 1024
+_WORDS_PER_LANE = 512
+_STEPS_PER_SHIFT = 32
+# The columns of a lattice: the length of the longest piece that starts at a character, the character's bytes if it
+# is unknown, and then the piece of each length.
+_LONGEST, _UNKNOWN_BYTES, _PIECES = 0, 1, 2
 
 
 def count_tokens(docs: DataFrame, model_path: str, keep: Sequence[str] = ID_ONLY) -> DataFrame:
@@ -72,9 +78,14 @@ class UnigramCounter:
         self._lengths = np.int32([len(piece) for piece in pieces])
         # The two numbers after the last piece stand for an unknown character and for no match.
         self._scores = np.float32([*scores, scores.min() - _UNKNOWN_PENALTY, -np.inf])
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        # Pieces of one character match nearly everywhere, so a table serves them better than the automaton.
+        self._piece_of_character = np.full(sys.maxunicode + 1, len(pieces), np.int32)
+        self._automaton = ahocorasick.Automaton()
         for number, piece in enumerate(pieces):
-            self._automaton.add_word(piece, number)
+            if len(piece) == 1:
+                self._piece_of_character[ord(piece)] = number
+            else:
+                self._automaton.add_word(piece, number << 32)
         self._automaton.make_automaton()
         # Every path passes through the start of a word, unless some piece reaches across it.
         self._splitter = _WORD if _SPACE in pieces and all(map(_WORD.fullmatch, pieces)) else _WHOLE_TEXT
@@ -87,33 +98,38 @@ class UnigramCounter:
         owners = np.repeat(np.arange(len(texts)), [len(found) for found in words.chunks])
         encoded = words.combine_chunks().dictionary_encode()
         distinct, picks = encoded.dictionary, encoded.indices.to_numpy()
-        lattice = self._lattice("\0".join(distinct.to_pylist()))
+        sizes = pc.utf8_length(distinct).to_numpy()
+        lattice = self._lattice("".join(distinct.to_pylist()), sizes)
 
         # For every character of the texts, its row in the lattice of the distinct words.
-        sizes = pc.utf8_length(distinct).to_numpy()
-        word_rows, lengths = (np.cumsum(sizes + 1) - sizes - 1)[picks], sizes[picks]
+        word_rows, lengths = (np.cumsum(sizes) - sizes)[picks], sizes[picks]
         word_starts = np.cumsum(lengths) - lengths
         rows = np.repeat((word_rows - word_starts).astype(np.int32), lengths)
         rows += np.arange(len(rows), dtype=np.int32)
 
         firsts = np.flatnonzero(place_in_run(run_starts(owners)) % _WORDS_PER_LANE == 0)
-        counts = self._search_lanes(lattice, rows, word_starts[firsts], ~run_starts(owners[firsts]))
+        counts = self._search(lattice, rows, word_starts[firsts], ~run_starts(owners[firsts]))
         return np.bincount(owners[firsts], counts, len(texts)).astype(np.int64)
 
-    def _lattice(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per character: the piece of each length that starts there, the longest, and its bytes if it is unknown."""
-        ends, pieces = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int32).reshape(-1, 2).T
-        lengths, no_match = self._lengths[pieces], len(self._scores) - 1
-        matches = np.full((len(text), lengths.max(initial=1)), no_match, np.min_scalar_type(no_match))
-        matches[ends - lengths + 1, lengths - 1] = pieces
-        longest = np.ones(len(text), np.int32)
-        np.maximum.at(longest, ends - lengths + 1, lengths)
-        unknown = matches[:, 0] == no_match
-        matches[unknown, 0] = no_match - 1
-        utf8_bytes = np.searchsorted([0, 0x80, 0x800, 0x10000], np.frombuffer(text.encode("utf-32-le"), "<u4"), "right")
-        return matches, longest, (utf8_bytes * unknown).astype(np.int8)
-
-    def _search_lanes(self, lattice: tuple, rows: np.ndarray, starts: np.ndarray, continues: np.ndarray) -> np.ndarray:
+    def _lattice(self, words: str, sizes: np.ndarray) -> np.ndarray:
+        """A row for each character of some words of these sizes, which are joined without gaps."""
+        matches = np.fromiter(starmap(operator.add, self._automaton.iter(words) if self._automaton else ()), np.int64)
+        ends, pieces = matches.astype(np.int32), (matches >> 32).astype(np.int32)
+        starts, word_of = ends - self._lengths[pieces] + 1, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        within_word = word_of[starts] == word_of[ends]
+        starts, pieces = starts[within_word], pieces[within_word]
+        lengths, longest, no_match = self._lengths[pieces], np.ones(len(words), np.int32), len(self._scores) - 1
+        np.maximum.at(longest, starts, lengths)
+        kind = np.min_scalar_type(max(no_match, longest.max()))
+        lattice = np.full((len(words), _PIECES + longest.max()), no_match, kind)
+        lattice[starts, _PIECES + lengths - 1] = pieces
+        code_points = np.frombuffer(words.encode("utf-32-le"), "<u4")
+        lattice[:, _LONGEST], lattice[:, _PIECES] = longest, self._piece_of_character[code_points]
+        utf8_bytes = 1 + sum((code_points >= limit).view(np.uint8) for limit in (0x80, 0x800, 0x10000))
+        lattice[:, _UNKNOWN_BYTES] = utf8_bytes * (lattice[:, _PIECES] == no_match - 1)
+        return lattice
+
+    def _search(self, lattice: np.ndarray, rows: np.ndarray, starts: np.ndarray, continues: np.ndarray) -> np.ndarray:
         """Count the pieces of each lane. A long text takes several lanes, so that it doesn't hold up the others.
 
         Rounding makes a lane depend on the score at which the one before it ends. So that score is guessed, and
@@ -124,33 +140,41 @@ class UnigramCounter:
         stale, guessing = np.ones(len(starts), bool), True
         while stale.any():
             lanes = np.flatnonzero(stale)[np.argsort(-lengths[stale])]
-            exits[lanes], counts[lanes] = self._viterbi(*lattice, rows, starts[lanes], lengths[lanes], entries[lanes])
+            exits[lanes], counts[lanes] = self._viterbi(lattice, rows, starts[lanes], lengths[lanes], entries[lanes])
             stale = continues & (entries != np.roll(exits, 1))
             if not guessing:
                 stale &= ~np.roll(stale, 1)
             entries[stale], guessing = np.roll(exits, 1)[stale], False
         return counts
 
-    def _viterbi(self, matches, longest, unknown_bytes, rows, starts, lengths, entries) -> tuple[np.ndarray, np.ndarray]:
+    def _viterbi(
+        self, lattice: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, entries: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The best score and its pieces for lanes of falling length, advanced together one character at a time."""
-        # Row i of `best` and `pieces` describes the best path that ends i characters ahead.
-        best = np.full((matches.shape[1] + 1, len(starts)), -np.inf, np.float32)
-        best[0] = entries
+        # From the present row on, `best` and `pieces` describe the best paths that end so many characters ahead.
+        best = np.full((_STEPS_PER_SHIFT + lattice.shape[1], len(starts)), -np.inf, np.float32)
         pieces, after_unknown = np.zeros(best.shape, np.int32), np.zeros(len(starts), bool)
-        for step, active in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
-            here, scores, counts = rows[starts[:active] + step], best[:, :active], pieces[:, :active]
-            scores -= scores[0] * (np.abs(scores[0]) > _RECENTRE_ABOVE)
-            reach, unknown = longest[here].max(), unknown_bytes[here]
-            offers = self._scores.take(matches.take(here, axis=0)[:, :reach].T) + scores[0]
-            better = offers > scores[1 : reach + 1]
-            np.maximum(scores[1 : reach + 1], offers, out=scores[1 : reach + 1])
-            counts[1 : reach + 1] += better * (counts[0] + 1 - counts[1 : reach + 1])
-            took_unknown = better[0] & (unknown > 0)
+        best[0], exits, totals, frontier = entries, np.empty_like(entries), np.empty(len(starts), np.int64), 0
+        actives = np.searchsorted(-lengths, -np.arange(lengths[0] + 1)).tolist()
+        for step, (active, going_on) in enumerate(pairwise(actives)):
+            if step and step % _STEPS_PER_SHIFT == 0:
+                for table in (best, pieces):
+                    table[:-_STEPS_PER_SHIFT, :active] = table[_STEPS_PER_SHIFT:, :active]
+                best[-_STEPS_PER_SHIFT:, :active] = -np.inf
+            here, now = lattice.take(rows[step:].take(starts[:active]), axis=0).T, step % _STEPS_PER_SHIFT
+            reach, score = int(here[_LONGEST].max()), best[now, :active]
+            best[now : now + frontier + 1, :active] -= score * (np.abs(score) > _RECENTRE_ABOVE)
+            scores, counts = best[now + 1 : now + 1 + reach, :active], pieces[now + 1 : now + 1 + reach, :active]
+            offers = self._scores.take(here[_PIECES : _PIECES + reach], mode="clip") + score
+            better, frontier = offers > scores, max(frontier, reach) - 1
+            np.maximum(scores, offers, out=scores)
+            counts += better * (pieces[now, :active] + 1 - counts)
+            unknown_bytes = here[_UNKNOWN_BYTES] * better[0]
             if self._has_byte_pieces:
-                counts[1] += took_unknown * (unknown - 1)
+                counts[0] += np.maximum(unknown_bytes, 1) - 1
             else:
-                counts[1] -= took_unknown & after_unknown[:active]
-                after_unknown[:active] = took_unknown
-            scores[:-1], counts[:-1] = scores[1:], counts[1:]
-            scores[-1] = -np.inf
-        return best[0], pieces[0]
+                counts[0] -= (unknown_bytes > 0) & after_unknown[:active]
+                after_unknown = unknown_bytes > 0
+            if going_on < active:
+                exits[going_on:active], totals[going_on:active] = scores[0, going_on:], counts[0, going_on:]
+        return exits, totals
