@@ -95,12 +95,12 @@ def fit_language_model(
     rows = rows.where(F.col("lang").isNotNull())
     sizes = materialize(rows.groupBy("lang").count())
     ticket = F.shiftrightunsigned(F.xxhash64("doc_id"), 11).cast("double") * F.col("count")
-    drawn = attach_groups(rows.where(_has_letter("text")), sizes, ["lang"], "count").withColumn("ticket", ticket)
-    # Only tickets are ranked; the texts stay where they are until they have become features.
+    drawn = attach_groups(rows, sizes, ["lang"], "count").withColumn("ticket", ticket)
+    # Only tickets are ranked, so no text is read until the sample is known, and none is shuffled.
     last_ticket = drawn.select("ticket").orderBy("ticket").limit(sample_rows).agg(F.max("ticket")).first()[0]
     packed = text_udf(lambda texts: map(np.ndarray.tobytes, ngram_features(texts, feature_bits)), pa.binary())
-    sample = materialize(drawn.where(F.col("ticket") <= F.lit(last_ticket)).select("lang", packed("text").alias("x")))
-    examples = sorted(set(sample.take(sample_rows)))
+    sample = drawn.where((F.col("ticket") <= F.lit(last_ticket)) & _has_letter("text"))
+    examples = sorted(set(materialize(sample.select("lang", packed("text").alias("x"))).take(sample_rows)))
 
     features = np.frombuffer(b"".join(row.x for row in examples), np.float32).reshape(-1, 1 << feature_bits)
     family_of = {language: family for family, languages in families.items() for language in languages}
