@@ -7,8 +7,9 @@ from farewright.jobs.workspace import Workspace
 from farewright.market.offers import once_per_offer
 from farewright.market.registry import Registry
 from farewright.models.linear import try_predict
-from farewright.session import cached, run_together
+from farewright.session import run_together
 from farewright.sources.model_store import ModelStore
+from farewright.sources.scratch import materialize, temporary_scratch
 from farewright.sources.tables import write_table
 
 PRICED_OFFERS = "priced_offers"
@@ -25,7 +26,8 @@ def run_score(
     model = (workspace.models() if models is None else models).load(version)
     tried = try_predict(model, offers).withColumn("model_version", F.lit(model.version))
     is_priced = F.col("prediction").isNotNull()
-    with cached(once_per_offer(tried, "model_version", "prediction", "missing_features")) as scored:
+    with temporary_scratch():
+        scored = materialize(once_per_offer(tried, "model_version", "prediction", "missing_features"))
         priced, unpriced = run_together(
             workspace.spark,
             lambda: workspace.write(PRICED_OFFERS, scored.where(is_priced).drop("missing_features")),

@@ -12,6 +12,7 @@ from farewright.market.schemas import FEATURES, RAW_SHUTTLES, REVIEWS
 from farewright.parameters import load_parameters
 from farewright.plans import incremental_sql
 from farewright.plans.inputs import Market
+from farewright.sources.workbooks import WORKBOOK_BYTES_PER_TASK
 from farewright.streaming.base import StreamJob
 from farewright.streaming.ingest import ModelInputStream, WorkbookIngest
 from farewright.streaming.offers import DailyError, OfferScoring, RunningFit
@@ -144,3 +145,15 @@ def test_a_hot_shuttle_is_joined_by_several_tasks(spark, folders, settings):
     job.catch_up()
     sizes = [row["count"] for row in job.result().groupBy("_metadata.file_name").count().collect()]
     assert sum(sizes) == 24_000 and max(sizes) < 24_000 / 4
+
+
+def test_a_workbook_catch_up_has_its_settings_in_a_session_of_its_own(spark, folders, monkeypatch):
+    split_size, start, seen = "spark.sql.files.maxPartitionBytes", WorkbookIngest.start, []
+
+    def watched(job: WorkbookIngest):
+        seen.extend(session.conf.get(split_size) for session in (spark, job.spark))
+        return start(job)
+
+    monkeypatch.setattr(WorkbookIngest, "start", watched)
+    WorkbookIngest(spark, *folders).catch_up()
+    assert seen == [spark.conf.get(split_size), str(WORKBOOK_BYTES_PER_TASK)]
