@@ -11,13 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewright.functions.sql import column
 from farewright.llm.batches import as_bytes, as_matrix, hash_words, plain_words, run_starts, text_udf, window_hashes
 from farewright.llm.classifiers import fit_softmax
+from farewright.llm.lexicon import LEXICON_FEATURES, Lexicon, learn_lexicon
 from farewright.llm.rows import ID_ONLY, attach_groups, carry, text_or_empty, with_carried
 from farewright.sources.scratch import materialize
 
@@ -27,26 +27,21 @@ WANTED_LABELS = {"quality": 1, "toxic": 0}
 # The kinds of byte whose shares describe a text's form. All others, the symbols, are a kind of their own.
 _BYTE_KINDS = (range(97, 123), range(65, 91), range(48, 58), range(128, 256), b" \t\r", b"\n", b".,")
 _KIND_OF_BYTE = np.array([[byte in kind for kind in _BYTE_KINDS] for byte in range(256)], np.float32)
-_FORM_FEATURES = len(_BYTE_KINDS) + 6
-_STEM_BYTES = 5
+_FEATURES = len(_BYTE_KINDS) + 6 + LEXICON_FEATURES
 _SHINGLE_WORDS = 5
-# A cue needs a G statistic that chance gives to about one word in 100,000.
-_LEAST_SIGNIFICANCE = 20.0
 # No site's prior counts for less than one document, and sites that don't differ share the prior above them.
 _LEAST_STRENGTH, _GREATEST_STRENGTH = 1.0, 1e9
 
 
 class Classifier(NamedTuple):
-    """The log odds that a text has the wanted label: weights for its form, and for each sorted cue that it holds."""
+    """The log odds that a text has the wanted label: weights for its form, then for what the lexicon finds in it."""
 
     bias: float
-    form_weights: np.ndarray
-    cues: np.ndarray
-    cue_weights: np.ndarray
+    weights: np.ndarray
+    lexicon: Lexicon
 
-    def log_odds(self, form: np.ndarray, cues: np.ndarray) -> float:
-        present = cues.searchsorted(self.cues, "right") > cues.searchsorted(self.cues)
-        return float(self.bias + form @ self.form_weights + self.cue_weights[present].sum())
+    def log_odds(self, form: np.ndarray, words: str) -> float:
+        return float(self.bias + np.append(form, self.lexicon.features(words)) @ self.weights)
 
 
 def fit_classifiers(
@@ -64,7 +59,7 @@ def fit_classifiers(
     verdicts = [F.min(column(name).cast("int") == value) for name, value in wanted.items()]
     known = labels.groupBy("doc_id").agg(F.array(*verdicts).alias("verdicts")).join(docs, "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-    traits = pa.struct({"form": pa.list_(pa.float32()), "cues": pa.list_(pa.int64()), "likeness": pa.int64()})
+    traits = pa.struct({"form": pa.list_(pa.float32()), "words": pa.string(), "likeness": pa.int64()})
     rows = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = rows.select("doc_id", "verdicts", text_udf(describe, traits)("text").alias("traits"))
     rows = materialize(rows.select("doc_id", "verdicts", "traits.*"))
@@ -88,7 +83,7 @@ def classify_documents(
     """
 
     def evidence(texts: pa.Array) -> list[list[float]]:
-        return [[model.log_odds(form, cues) for model in classifiers.values()] for form, cues, _ in describe(texts)]
+        return [[model.log_odds(form, words) for model in classifiers.values()] for form, words, _ in describe(texts)]
 
     rows = docs.select(
         carry(docs, keep),
@@ -167,53 +162,30 @@ def _log_odds(rate: Column) -> Column:
     return F.log((rate + 1e-6) / (1 - rate + 1e-6))
 
 
-def describe(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Per text: its form; its cues, the sorted hashes of its words and their stems; and its least shingle hash."""
+def describe(texts: pa.Array) -> Iterator[tuple[np.ndarray, str, int]]:
+    """Per text: its form, its plain words joined by spaces, and its least shingle hash."""
     for text, words in zip(as_bytes(texts), plain_words(texts)):
-        distinct = set(words)
-        hashed = hash_words([words, list(distinct | {word[:_STEM_BYTES] for word in distinct})])
-        sequence, count = hashed.of_text(0), len(words) + 1
+        sequence, count = hash_words([words]).hashes, len(words) + 1
         shingles = np.sort(window_hashes(sequence, min(_SHINGLE_WORDS, len(words)))).view(np.int64)
         kinds = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _KIND_OF_BYTE
         # Shares are damped in texts of a few words, where one character or one repeat would make them extreme.
         shares = np.append(kinds, len(text) - kinds.sum()) / (len(text) + 20)
-        repeats = np.count_nonzero(~run_starts(sequence)), np.count_nonzero(~run_starts(shingles)), len(distinct)
+        repeats = np.count_nonzero(~run_starts(sequence)), np.count_nonzero(~run_starts(shingles)), len(set(words))
         form = [*np.sqrt(shares), *np.divide(repeats, count + 4), np.log1p(len(text) / count), np.log(count)]
-        yield np.float32(form), np.sort(hashed.of_text(1).view(np.int64)), int(shingles[0])
+        yield np.float32(form), b" ".join(words).decode(), int(shingles[0])
 
 
 def _fit(sample: DataFrame, sample_rows: int, max_cues: int) -> Classifier:
     good, bad = sample.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
     if not good or not bad:
-        return Classifier(np.log(good + 2), np.zeros(_FORM_FEATURES), np.empty(0, np.int64), np.empty(0))
-    cues = np.sort(np.int64([row.cue for row in _telling_cues(sample, good, bad).take(max_cues)]))
-    held = F.array_intersect("cues", F.from_json(F.lit(str(cues.tolist())), "array<bigint>")).alias("cues")
-    table = sample.select("doc_id", "good", "form", held).toArrow().sort_by("doc_id")[:sample_rows]
-
-    form = as_matrix(table["form"], _FORM_FEATURES)
-    centre, spread = form.mean(axis=0), form.std(axis=0) + 1e-3
-    features = np.zeros((len(table), _FORM_FEATURES + len(cues)), np.float32)
-    features[:, :_FORM_FEATURES] = (form - centre) / spread
-    held = table["cues"].combine_chunks()
-    features[pc.list_parent_indices(held), _FORM_FEATURES + cues.searchsorted(held.flatten())] = 1
-    # Scaling a cue by its log count ratio (Wang and Manning, 2012) lets a rare but sure one escape the penalty.
-    is_good, present = table["good"].to_numpy(), features[:, _FORM_FEATURES:]
-    ratios = np.abs(np.log((is_good @ present + 0.5) / good) - np.log((~is_good @ present + 0.5) / bad))
-    present *= ratios
-    weights, biases = fit_softmax(features, np.float32([~is_good, is_good]).T, penalty=2.0)
-    form_weights, cue_weights = np.split(weights[:, 1] - weights[:, 0], [_FORM_FEATURES])
-    bias = biases[1] - biases[0] - form_weights @ (centre / spread)
-    return Classifier(bias, form_weights / spread, cues, cue_weights * ratios)
-
-
-def _telling_cues(sample: DataFrame, good: int, bad: int) -> DataFrame:
-    """The cues that are significantly commoner in unwanted documents, by falling G statistic."""
-    seen = sample.select("good", F.explode("cues").alias("cue"))
-    counts = seen.groupBy("cue").agg(F.count_if("good").alias("in_good"), F.count_if(~F.col("good")).alias("in_bad"))
-    in_good, in_bad = F.col("in_good"), F.col("in_bad")
-    share = (in_good + in_bad) / (good + bad)
-    cells = [(in_good, good * share), (in_bad, bad * share)]
-    cells += [(good - in_good, good * (1 - share)), (bad - in_bad, bad * (1 - share))]
-    statistic = 2 * sum(F.when(n > 0, n * F.log(F.try_divide(n, expected))).otherwise(0.0) for n, expected in cells)
-    telling = counts.where(in_bad * good > in_good * bad).withColumn("statistic", statistic)
-    return telling.where(F.col("statistic") >= _LEAST_SIGNIFICANCE).orderBy(F.desc("statistic"), "cue")
+        return Classifier(np.log(good + 2), np.zeros(_FEATURES), Lexicon({}))
+    lexicon = learn_lexicon(sample, max_cues)
+    measure = text_udf(lambda texts: map(lexicon.features, texts.to_pylist()), pa.list_(pa.float32()))
+    examples = sample.select("doc_id", "good", F.concat("form", measure("words")).alias("features"))
+    table = examples.orderBy("doc_id", "features").limit(sample_rows).toArrow()
+
+    features, is_good = as_matrix(table["features"], _FEATURES), table["good"].to_numpy()
+    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
+    weights, biases = fit_softmax((features - centre) / spread, np.float32([~is_good, is_good]).T, penalty=2.0)
+    weights = (weights[:, 1] - weights[:, 0]) / spread
+    return Classifier(biases[1] - biases[0] - weights @ centre, weights, lexicon)

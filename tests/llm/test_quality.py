@@ -18,7 +18,15 @@ def test_held_out_labels(spark, corpus_dir):
     rows = judge_quality(docs, labels.where("doc_id % 4 > 0")).join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
     assert np.mean([row.accepted for row in rows if row.quality and not row.toxic]) > 0.97
     assert np.mean([row.accepted for row in rows if not row.quality]) < 0.05
-    assert np.mean([row.accepted for row in rows if row.toxic]) < 0.3
+    assert np.mean([row.accepted for row in rows if row.toxic]) < 0.1
+
+
+def test_a_few_hundred_labels_carry_over_to_a_larger_corpus(spark, corpus_dir, sample_root):
+    classifiers = fit_classifiers(*(corpus_table(spark, corpus_dir, name) for name in ("documents", "labels")))
+    docs, labels = (corpus_table(spark, str(sample_root / "sf0.1"), name) for name in ("documents", "labels"))
+    rows = classify_documents(docs, classifiers, F.col("source"), F.col("lang")).join(labels, "doc_id").collect()
+    assert np.mean([row.accepted for row in rows if row.quality and not row.toxic]) > 0.99
+    assert np.mean([row.accepted for row in rows if row.toxic]) < 0.05
 
 
 def test_every_document_is_scored(spark, corpus_dir):
