@@ -5,29 +5,45 @@ run of tokens occurs. The unique runs locate the article, and blocks covered by
 repetition can't show, such as an advert or a comment that only one page has, is told by its place and its markup.
 """
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_128_digest
 
-from farewright.llm.batches import hash_words, run_starts
+from farewright.llm.batches import text_udf
+from farewright.llm.host_repeats import MOST_SHARDS, PageRuns, added_up, pack_numbers, unpack_numbers
 from farewright.llm.markup import ARTICLE, Block, page_blocks
 from farewright.llm.rows import attach_groups, carry, text_or_empty, with_carried
 from farewright.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-# A block counts as covered if this share of its tokens is, which allows for a date or a name within a notice.
-_COVERED_SHARE = 0.7
+_GROUPS_PER_SHARD = 8
 # Articles do share passages, so among an article's own paragraphs only what nearly all pages have is boilerplate.
 _TEMPLATE_SHARE, _LEAST_TEMPLATE_PAGES = 0.8, 5
 # How much more a place's unique text counts if the place has the headline, and again if it lies in an article element.
 _MARKUP_BONUS = 4
 _FIXTURE_SHARE, _LEAST_FIXTURE_PAGES = 0.25, 3
+# The place that every page has, and in which no block lies.
+_WHOLE_PAGE = ""
+
+_GROUP = {"host": pa.string(), "group": pa.int64()}
+_DIGESTS = pa.schema(_GROUP | {"digest": pa.binary()})
+# A group's runs in one shard. `counted` has a bit for each of its distinct pages that no earlier group has.
+_TOTALS = pa.schema(_GROUP | {"shard": pa.int64(), "counted": pa.binary(), "counts": pa.binary()})
+_COUNTS = _TOTALS.append(pa.field("key_gaps", pa.binary()))
+_SUMS = dict.fromkeys(("pages", "unique", "repeated"), pa.int64())
+# A group's sums for one place. The row of the whole page also has the `spreads` of the group's blocks.
+_PLACES = pa.schema(_GROUP | {"place": pa.string()} | _SUMS | {"spreads": pa.list_(pa.list_(pa.int64()))})
 _RESULT_COLUMNS = "text string, n_blocks bigint, n_repeated bigint"
 
 
@@ -56,90 +72,112 @@ def extract_main_text(
     `min_tokens` tokens that other pages have. Null and empty html give an empty text. Pages without a readable host
     form one host. Pages with equal blocks count as one, so copies keep their article, as does a host's only page.
 
-    A large host is dealt at random into groups of about `group_pages` pages and `group_bytes` of html at most, each
-    with its own suffix array: a template shows in any such group, and no task gets a whole host.
+    A host is dealt into groups of about `group_pages` pages and `group_bytes` of html at most, so no task gets a
+    whole host. Neither changes the result: every count is summed over all groups, each of which sends one number
+    per run or place. Pages are parsed once and shuffled once.
     """
-    host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
+    if min(min_tokens, group_pages, group_bytes) < 1:
+        raise ValueError("min_tokens, group_pages and group_bytes must be positive")
+    host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))
     rows = pages.select(carry(pages, keep), "page_id", "url", host.alias("host"), text_or_empty("html").alias("html"))
     groups = F.ceil(F.greatest(F.count("*") / group_pages, F.sum(F.octet_length("html")) / group_bytes))
     hosts = materialize(rows.groupBy("host").agg(F.count("*").alias("pages"), groups.alias("groups")))
-    group = F.pmod(F.xxhash64("page_id", "url"), "groups").alias("group")
-    grouped = attach_groups(rows, hosts, ["host"], "pages").select("host", group, "carried", "html")
-
-    def extract(table: pa.Table) -> pa.Table:
-        results = main_texts([page_blocks(html) for html in table["html"].to_pylist()], min_tokens)
-        return pa.table([table["carried"], *map(list, zip(*results))], ["carried", "text", "n_blocks", "n_repeated"])
-
+    parsed = attach_groups(rows, hosts, ["host"], "pages").select(
+        "host",
+        F.pmod(F.xxhash64("page_id", "url"), "groups").alias("group"),
+        F.least(F.ceil(F.col("groups") / _GROUPS_PER_SHARD), F.lit(MOST_SHARDS)).alias("shards"),
+        "carried",
+        text_udf(lambda htmls: map(_packed_page, htmls.to_pylist()), pa.binary())("html").alias("page"),
+    )
+
+    def by_group(df: DataFrame) -> GroupedData:
+        return df.toDF(*df.columns).groupBy(*_GROUP)
+
+    def pages_with(facts: DataFrame) -> PandasCogroupedOps:
+        return by_group(parsed).cogroup(by_group(facts))
+
+    digest, count, total, place = map(from_arrow_schema, (_DIGESTS, _COUNTS, _TOTALS, _PLACES))
+    digests = by_group(parsed).applyInArrow(_digests, digest)
+    firsts = digests.groupBy("host", "digest").agg(F.min("group").alias("group"))
+    counts = pages_with(firsts).applyInArrow(lambda group, own: _count_runs(min_tokens, group, own), count)
+    totals = counts.groupBy("host", "shard").applyInArrow(_add_counts, total)
+    places = pages_with(totals).applyInArrow(lambda group, parts: _sum_places(min_tokens, group, parts), place)
+    layout = places.withColumns({name: F.sum(name).over(Window.partitionBy("host", "place")) for name in _SUMS})
     schema = StructType([rows.schema["carried"], *StructType.fromDDL(_RESULT_COLUMNS)])
-    extracted = grouped.groupBy("host", "group").applyInArrow(extract, schema)
+    extracted = pages_with(layout).applyInArrow(_extract, schema)
     return with_carried(extracted, text="text", n_blocks="n_blocks", n_repeated="n_repeated")
 
 
-def main_texts(pages: list[list[Block]], min_tokens: int) -> list[tuple[str, int, int]]:
-    """For each page of one host: its main text, its number of blocks, and how many repeated ones were dropped."""
-    distinct = list(dict.fromkeys(map(tuple, pages)))
-    spreads = block_spreads(distinct, min_tokens)
-    layout, results = _layout(distinct, spreads), {}
-    for page, spread in zip(distinct, spreads):
-        kept = _article(page, spread, layout)
-        repeated = sum(count > 1 for count in spread) - sum(spread[index] > 1 for index in kept)
-        results[page] = (" ".join(page[index].text for index in kept), len(page), repeated)
-    return [results[tuple(page)] for page in pages]
+def _packed_page(html: str) -> bytes:
+    return zstandard.compress(json.dumps(page_blocks(html), ensure_ascii=False).encode())
 
 
-def block_spreads(pages: Sequence[Sequence[Block]], min_tokens: int) -> list[list[int]]:
-    """For each block, the number of pages that share the long runs covering it; 1 for a unique block.
+def _blocks(packed: bytes) -> list[Block]:
+    return list(map(Block._make, json.loads(zstandard.decompress(packed))))
 
-    A block's tokens are one for its markup and one per word, so a row of one-word links is a long run too.
-    """
-    blocks = [block for page in pages for block in page]
-    words = hash_words([f"<{block.place} {block.tag}>".encode(), *block.text.encode().split()] for block in blocks)
-    owners, page_sizes = words.owners(), [len(page) for page in pages]
-    spread = _token_spreads(words.hashes, np.repeat(np.arange(len(pages)), page_sizes)[owners], min_tokens)
-    rising = np.sort(owners.astype(np.int64) << 32 | spread) & 0xFFFFFFFF
-    covered = rising[words.bounds[:-1] + (np.diff(words.bounds) * (1 - _COVERED_SHARE)).astype(int)]
-    return [part.tolist() for part in np.split(covered, np.cumsum(page_sizes)[:-1])]
 
+def _distinct_pages(group: pa.Table) -> list[bytes]:
+    """A group's different pages in one order, so that a page's number means the same in every step and retry."""
+    return sorted(set(group["page"].to_pylist()))
 
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in the order of their first `depth` tokens, by prefix doubling (Manber and Myers, 1993).
 
-    Also tells for each whether it shares all those tokens with the one before; such suffixes stand in text order.
-    Sorting deeper would add nothing, since a longer repeat is covered by the repeats of that length within it.
-    """
-    ranks, known, base = np.unique(tokens, return_inverse=True)[1] + 1, 1, len(tokens) + 1
-    while known < depth:
-        step, pairs = min(known, depth - known), ranks * base
-        pairs[:-step] += ranks[step:]
-        ranks, known = np.unique(pairs, return_inverse=True)[1] + 1, known + step
-    ranks, suffixes = np.divmod(np.sort(ranks * base + np.arange(len(tokens))), base)
-    return suffixes, ~run_starts(ranks)
-
-
-def _token_spreads(tokens: np.ndarray, pages: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most pages on which a run of `min_tokens` tokens around it occurs."""
-    suffixes, continues = suffix_array(tokens, min_tokens)
-    runs, last = np.cumsum(~continues), suffixes + min_tokens - 1
-    within_page = (last < len(tokens)) & (pages.take(last, mode="clip") == pages[suffixes])
-    suffixes, runs = suffixes[within_page], runs[within_page]
-    starting = np.ones(len(tokens), np.int64)
-    starting[suffixes] = np.bincount(runs[run_starts(runs, pages[suffixes])])[runs]
-    spread = starting.copy()
-    for offset in range(1, min_tokens):
-        np.maximum(spread[offset:], starting[:-offset], out=spread[offset:])
-    return spread
-
-
-def _layout(pages: Sequence[Sequence[Block]], spreads: list[list[int]]) -> _Layout:
-    unique, repeated, pages_with = Counter(), Counter(), Counter()
-    for page, spread in zip(pages, spreads):
-        pages_with.update({block.place for block in page})
-        for block, count in zip(page, spread):
+def _rows_of(group: pa.Table, rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    key = [group[name][0].as_py() for name in _GROUP]
+    return pa.table(list(map(list, zip(*((*key, *row) for row in rows)))), schema=schema)
+
+
+def _digests(group: pa.Table) -> pa.Table:
+    return _rows_of(group, [(xxh3_128_digest(page),) for page in _distinct_pages(group)], _DIGESTS)
+
+
+def _count_runs(min_tokens: int, group: pa.Table, firsts: pa.Table) -> pa.Table:
+    """Count the pages of each run. A page of which several groups have a copy counts in the first of them."""
+    pages, own = _distinct_pages(group), set(firsts["digest"].to_pylist())
+    is_counted = np.array([xxh3_128_digest(page) in own for page in pages])
+    runs = PageRuns(list(map(_blocks, pages)), min_tokens, group["shards"][0].as_py())
+    counts, counted = runs.page_counts(is_counted), np.packbits(is_counted).tobytes()
+    parts = [
+        (shard, counted, pack_numbers(counts[part]), pack_numbers(np.diff(runs.keys[part], prepend=np.uint64(0))))
+        for shard, part in runs.by_shard().items()
+    ]
+    return _rows_of(group, parts, _COUNTS)
+
+
+def _add_counts(parts: pa.Table) -> pa.Table:
+    """Add up one shard of a host's runs, and give each group the totals of those that it sent."""
+    keys = [unpack_numbers(gaps).cumsum() for gaps in parts["key_gaps"].to_pylist()]
+    totals = added_up(keys, list(map(unpack_numbers, parts["counts"].to_pylist())))
+    return pa.table([*parts.select(_TOTALS.names[:-1]).columns, list(map(pack_numbers, totals))], schema=_TOTALS)
+
+
+def _sum_places(min_tokens: int, group: pa.Table, parts: pa.Table) -> pa.Table:
+    """By place, the group's counted pages that have it, and their characters of unique and of repeated text."""
+    pages = list(map(_blocks, _distinct_pages(group)))
+    totals = np.concatenate(list(map(unpack_numbers, parts.sort_by("shard")["counts"].to_pylist())))
+    spreads = PageRuns(pages, min_tokens, group["shards"][0].as_py()).block_spreads(totals)
+    unique, repeated, pages_with = Counter(), Counter(), Counter({block.place: 0 for page in pages for block in page})
+    counted = np.flatnonzero(np.unpackbits(np.frombuffer(parts["counted"][0].as_py(), np.uint8)))
+    for number in counted:
+        pages_with.update({block.place for block in pages[number]})
+        for block, count in zip(pages[number], spreads[number]):
             if not block.is_furniture and not block.is_links:
                 (unique if count == 1 else repeated)[block.place] += len(block.text)
-    means = ({place: sums[place] / count for place, count in pages_with.items()} for sums in (unique, repeated))
-    many = max(_FIXTURE_SHARE * len(pages), _LEAST_FIXTURE_PAGES)
-    return _Layout(*means, {place for place, count in pages_with.items() if count >= many}, len(pages))
+    sums = [(place, count, unique[place], repeated[place], None) for place, count in pages_with.items()]
+    return _rows_of(group, [(_WHOLE_PAGE, len(counted), 0, 0, spreads), *sums], _PLACES)
+
+
+def _extract(group: pa.Table, places: pa.Table) -> pa.Table:
+    whole, *sums = places.sort_by("place").to_pylist()
+    means = ({row["place"]: row[kind] / row["pages"] for row in sums} for kind in ("unique", "repeated"))
+    many = max(_FIXTURE_SHARE * whole["pages"], _LEAST_FIXTURE_PAGES)
+    layout, results = _Layout(*means, {row["place"] for row in sums if row["pages"] >= many}, whole["pages"]), {}
+    for packed, spread in zip(_distinct_pages(group), whole["spreads"]):
+        page = _blocks(packed)
+        kept = _article(page, spread, layout)
+        repeated = sum(count > 1 for count in spread) - sum(spread[index] > 1 for index in kept)
+        results[packed] = (" ".join(page[index].text for index in kept), len(page), repeated)
+    columns = map(list, zip(*map(results.get, group["page"].to_pylist())))
+    return pa.table([group["carried"], *columns], ["carried", "text", "n_blocks", "n_repeated"])
 
 
 def _home(blocks: list[Block], layout: _Layout) -> str | None:

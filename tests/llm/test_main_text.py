@@ -9,7 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from farewright.llm.main_text import extract_main_text, main_texts, suffix_array
+from farewright.llm.host_repeats import PageRuns, suffix_array
+from farewright.llm.main_text import extract_main_text
 from farewright.llm.markup import page_blocks
 from farewright.llm.queries import page_texts
 from tests.llm.prose import prose
@@ -46,8 +47,15 @@ def site(template: str, pages: int, adverts: int = 3) -> list[tuple[str, str]]:
     return made
 
 
-def extracted(pages: list[str]) -> list[str]:
-    return [text for text, *_ in main_texts(list(map(page_blocks, pages)), min_tokens=8)]
+@pytest.fixture
+def extracted(table):
+    """The main texts of some pages of one host."""
+
+    def extract(pages: list[str], **options) -> list[str]:
+        rows = table(COLUMNS, [(key, "https://a.example/", page) for key, page in enumerate(pages)])
+        return [row.text for row in sorted(extract_main_text(rows, **options).collect())]
+
+    return extract
 
 
 def test_the_sample_pages_give_their_articles(spark, corpus_dir):
@@ -61,17 +69,17 @@ def test_the_sample_pages_give_their_articles(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("template", TEMPLATES)
-def test_templates(template):
+def test_templates(extracted, template):
     pages, articles = zip(*site(template, 12, adverts=1 if template == "flat" else 3))
     assert extracted(pages) == list(articles)
 
 
-def test_without_other_pages_unmarked_boilerplate_stays():
+def test_without_other_pages_unmarked_boilerplate_stays(extracted):
     ((page, _),) = site("flat", 1)
     assert FOOTER in extracted([page])[0]
 
 
-def test_shared_passages_and_republished_articles_stay():
+def test_shared_passages_and_republished_articles_stay(extracted):
     quote, story = prose(60, "quote"), prose(200, "story")
     articles = [f"{prose(50, number)} {quote * (number % 3 == 0)}".strip() for number in range(12)]
     assert extracted([f"<div><p>{text.replace(quote, '<p>' + quote)}</div>" for text in articles]) == articles
@@ -91,7 +99,7 @@ def test_shared_passages_and_republished_articles_stay():
     ],
     ids=["references", "invisible", "broken", "cut off", "deep", "several parts"],
 )
-def test_markup(page, text):
+def test_markup(extracted, page, text):
     assert extracted([page]) == [text]
 
 
@@ -117,3 +125,30 @@ def test_a_hot_host_is_shared_by_several_tasks(table, as_if_large):
     rows = extract_main_text(pages, group_pages=40).withColumn("task", F.spark_partition_id()).collect()
     assert [row.text for row in sorted(rows)] == [article for _, article in made]
     assert np.bincount([row.task for row in rows]).max() < 200
+
+
+def test_adverts_that_only_two_pages_of_a_large_host_share_go(extracted):
+    pages, articles = zip(*site("inset", 120, adverts=60))
+    assert extracted(pages, group_pages=4) == list(articles)
+
+
+def test_the_grouping_changes_nothing(table, as_if_large):
+    made = [(name, page) for name in TEMPLATES for page, _ in [*site(name, 20, 9), *site(name, 5, 9), ("", "")]]
+    pages = table(COLUMNS, [(key, f"//{name}.example/", page) for key, (name, page) in enumerate(made)])
+    assert_same_rows(extract_main_text(pages, group_pages=1), extract_main_text(pages).collect())
+
+
+@given(st.lists(st.sets(st.integers(7, 90), max_size=5), min_size=1, max_size=8))
+def test_sampled_runs_count_the_pages_of_every_repeated_block(sizes):
+    paragraphs = {size: " ".join(f"{size}-{word}" for word in range(size)) for page in sizes for size in page}
+    pages = [page_blocks("".join(f"<x{size}>{paragraphs[size]}</x{size}>" for size in page)) for page in sizes]
+    runs = PageRuns(pages, min_tokens=8, shards=3)
+    spreads = runs.block_spreads(runs.page_counts(np.ones(len(pages), bool)))
+    assert spreads == [[sum(size in other for other in sizes) for size in page] for page in sizes]
+
+
+def test_the_pages_are_parsed_once(spark, corpus_dir):
+    result = page_texts(spark, corpus_dir)
+    result.collect()
+    final_plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert final_plan.count("ArrowEvalPython") == 1
