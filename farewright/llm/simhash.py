@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from farewright.llm.batches import as_bytes, chunks, text_udf
 from farewright.llm.components import connected_components
 from farewright.llm.rows import attach_groups, carry, text_or_empty, with_carried
-from farewright.sources.scratch import materialize
+from farewright.sources.scratch import materialize, materialize_with_totals
 from farewright.sources.tables import small_table
 
 _BITS = 64
@@ -55,15 +55,22 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """One row of each group, that with the smallest id, with all its columns.
+    """Exactly one row of each group, that with the smallest id, with all its columns.
 
-    An id names a document: of rows that share an id only one can stay, and rows without an id go.
+    A null id comes after all others, and equal ids are ordered by a hash of their texts. So different documents
+    all stay even if they share an id or have none, and of repeated rows one stays. The texts are shuffled once
+    at most.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.select("doc_id", carry(docs, docs.columns)).join(firsts, "doc_id", "left_semi")
-    copy = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY xxhash64(carried.text))")
-    return with_carried(kept.withColumn("copy", copy).where("copy = 1"))
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(text_or_empty()).alias("digest"))
+    groups = near_duplicate_groups(docs.select(identity.alias("doc_id"), "text"), shingle_words, max_distance)
+    verdicts = groups.groupBy(F.col("doc_id").alias("identity"), F.expr("doc_id = component_id AS stays")).count()
+    verdicts, totals = materialize_with_totals(verdicts, repeated="count_if(count > 1)")
+    rows = docs.select(identity.alias("identity"), carry(docs, docs.columns))
+    if totals.repeated:
+        # Spark thins each task's copies before the shuffle, so a much-repeated row is no hot key in the join.
+        copy = F.expr("row_number() OVER (PARTITION BY identity ORDER BY xxhash64(STRING(carried)))")
+        rows = rows.withColumn("copy", copy).where("copy = 1")
+    return with_carried(rows.join(verdicts.where("stays"), "identity", "left_semi"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -38,7 +38,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted_dir):
     accepted, distinct, clean, mixed = ids
     assert {key for key in accepted if key and key >= 100} == CLEAN | {400, 401, 500}
     assert not accepted.keys() & {0, 1, 2} and accepted[7] == 2
-    assert accepted - distinct == Counter([6, 7, None, 400, 401])
+    assert accepted - distinct == Counter([6, 7, 400, 401]) and distinct[None] == 1
     assert distinct - clean == Counter([500])
     assert mixed.keys() <= clean.keys() and set(mixed.values()) == {1, 2}
 

@@ -74,7 +74,15 @@ def test_one_document_of_each_group_stays(documents):
     docs = documents([(3, text), (2, text + " more"), (5, text.upper()), (4, "other"), (4, "other"), (None, "no id")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept, docs.where(F.col("doc_id").isin(2, 4)).distinct())
+    assert_same_rows(kept, docs.where(F.col("doc_id").isin(2, 4) | F.isnull("doc_id")).distinct())
+
+
+def test_shared_and_missing_ids_cost_no_group_its_document(documents, as_if_large):
+    texts = [prose(50, number) for number in range(5)]
+    firsts = [(1, texts[0]), (7, texts[1]), (7, texts[2]), (None, texts[3]), (None, texts[4]), (None, None)]
+    copies = [(7, texts[0]), (None, texts[0]), (None, texts[1]), *[(None, texts[3])] * 20]
+    kept = drop_near_duplicates(documents(firsts + copies).withColumn("tags", F.expr("map('kind', lang)")))
+    assert_same_rows(kept.select("doc_id", "text"), firsts)
 
 
 def test_buckets_must_be_splittable(documents):
