@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from farewright.llm.batches import chunks, place_in_run, run_starts
+from farewright.llm.batches import chunks, run_starts
 from farewright.llm.rows import ID_ONLY, carry, text_or_empty, with_carried
 from farewright.sources.location import Location
 
@@ -34,7 +34,7 @@ _RECENTRE_ABOVE = 100_000
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _WHOLE_TEXT = re.compile(".+", re.DOTALL)
 _CHUNK_BYTES = 6 << 20
-_WORDS_PER_LANE = 512
+_LANE_CHARACTERS = 3200
 _STEPS_PER_SHIFT = 32
 # The columns of a lattice: the length of the longest piece that starts at a character, the character's bytes if it
 # is unknown, and then the piece of each length.
@@ -65,6 +65,20 @@ def _read_model(spark: SparkSession, path: str) -> bytes:
     return Location(spark, path if "://" in path else f"file://{os.path.abspath(path)}").read_bytes()
 
 
+def _lane_starts(lattice: np.ndarray, rows: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Cut texts into lanes of about equal length, at characters through which every path must pass.
+
+    These are the known characters that no match reaches across, which even scripts without spaces have.
+    """
+    places = np.arange(len(lattice), dtype=np.int32)
+    reached = np.roll(np.maximum.accumulate(places + lattice[:, _LONGEST]), 1)
+    is_cut = ((reached == places) | (places == 0)) & (lattice[:, _UNKNOWN_BYTES] == 0)
+    cuts, spans = np.flatnonzero(is_cut[rows]), pairwise([*text_starts, len(rows)])
+    wanted = [at for start, stop in spans for at in range(start + _LANE_CHARACTERS, stop, _LANE_CHARACTERS)]
+    nearest = cuts.searchsorted(np.array(wanted, np.int64))
+    return np.union1d(text_starts, cuts[nearest[nearest < len(cuts)]])
+
+
 class UnigramCounter:
     """A vocabulary, ready for counting."""
 
@@ -107,9 +121,10 @@ class UnigramCounter:
         rows = np.repeat((word_rows - word_starts).astype(np.int32), lengths)
         rows += np.arange(len(rows), dtype=np.int32)
 
-        firsts = np.flatnonzero(place_in_run(run_starts(owners)) % _WORDS_PER_LANE == 0)
-        counts = self._search(lattice, rows, word_starts[firsts], ~run_starts(owners[firsts]))
-        return np.bincount(owners[firsts], counts, len(texts)).astype(np.int64)
+        starts = _lane_starts(lattice, rows, word_starts[run_starts(owners)])
+        owners = owners[word_starts.searchsorted(starts, "right") - 1]
+        counts = self._search(lattice, rows, starts, ~run_starts(owners))
+        return np.bincount(owners, counts, len(texts)).astype(np.int64)
 
     def _lattice(self, words: str, sizes: np.ndarray) -> np.ndarray:
         """A row for each character of some words of these sizes, which are joined without gaps."""

@@ -5,6 +5,7 @@ import random
 import struct
 from itertools import product
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -49,6 +50,14 @@ def test_odd_rows(documents, odd_rows, model_path, encoder):
     assert_same_rows(count_tokens(documents(rows), model_path), expected)
 
 
+def test_a_long_text_without_spaces_is_searched_in_short_lanes(model_path, encoder):
+    text = "".join(random.Random(0).choices("的一是不了人我在有他这中大来上国。，龘ab", k=100_000))
+    counter = UnigramCounter(Path(model_path).read_bytes())
+    with patch.object(counter, "_viterbi", wraps=counter._viterbi) as viterbi:
+        assert counter.count(pa.array(["", text])).tolist() == [0, len(encoder.encode(text))]
+    assert max(lengths.max() for (*_, lengths, _), _ in viterbi.call_args_list) < len(text) / 20
+
+
 def test_no_rows(documents, model_path):
     assert count_tokens(documents(), model_path).count() == 0
 
@@ -61,5 +70,6 @@ def test_ties_rounding_and_unknown_runs(scores, across_words):
     pieces = ["▁", *draw.sample(stems, 60), *("▁" + stem for stem in draw.sample(stems, 30)), *["a▁b"] * across_words]
     model = made_up_model({piece: draw.choice(scores) for piece in pieces})
     texts = ["".join(draw.choices("aaabbbcc  é", k=size)) for size in [*range(200), 25_000]]
+    texts += ["".join(draw.choices("abcééé", k=14_000)), "é" * 4000]
     expected = [len(tokens) for tokens in SentencePieceProcessor(model_proto=model).encode(texts)]
     assert UnigramCounter(model).count(pa.array(texts)).tolist() == expected
