@@ -19,6 +19,7 @@ from farewright.llm.batches import as_matrix, place_in_run, run_starts
 from farewright.llm.routing import Router, fit_router
 from farewright.sources.scratch import materialize
 
+_SAMPLE_ROWS = 8192
 _LEAST_PARTITIONS = 64
 _ROWS_PER_PARTITION = 4096
 _SAMPLED_ROWS_PER_PARTITION = 32
@@ -39,7 +40,7 @@ class NeighbourIndex(NamedTuple):
         return len(self.router.weights)
 
 
-def build_index(vectors: DataFrame, sample_rows: int = 8192) -> NeighbourIndex:
+def build_index(vectors: DataFrame, sample_rows: int = _SAMPLE_ROWS) -> NeighbourIndex:
     """Learn partitions from at most `sample_rows` rows, and file every row.
 
     There is a partition per 4,096 rows and 64 at least, as far as the sample has 32 distinct vectors for each.
@@ -123,14 +124,17 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, probes: int) -> Da
     return _ranked(met.applyInArrow(lambda asking, rows: _nearest(asking, rows, k, dimensions)[0], _HITS), k)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.95) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.95, sample_rows: int = _SAMPLE_ROWS
+) -> DataFrame:
     """Index `vectors` and `search` them with the fewest probes whose measured recall reaches `recall`.
 
-    The columns `probes` and `measured_recall` tell what was chosen.
+    The columns `probes` and `measured_recall` tell what was chosen. `sample_rows` bounds the sample that the
+    partitions are learned from, and with it their number; raise it for tables of many millions of rows.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall over 0 and at most 1")
-    index = build_index(vectors)
+    index = build_index(vectors, sample_rows)
     curve = measure_recall(index, queries, k)
     probes = int(np.searchsorted(curve, recall)) + 1
     chosen = {"probes": F.lit(probes), "measured_recall": F.lit(float(curve[probes - 1]))}
