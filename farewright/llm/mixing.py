@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewright.llm.rows import ID_ONLY, WORD_PATTERN, attach_groups, carry, text_or_empty, with_carried
+from farewright.llm.rows import ID_ONLY, WORD_PATTERN, attach_groups, carry, carried_hash, text_or_empty, with_carried
 from farewright.sources.scratch import materialize
 
 # What a document adds to the size of a sample, by the unit in which that size is fixed.
@@ -50,7 +50,7 @@ def mix_sources(
 
     # Only the one bucket in which a source's sample ends is sorted. No other row is shuffled.
     ranked, at_cut = _ranked(rows, plans), F.expr("coalesce(bucket = cut_bucket, false)")
-    in_order = Window.partitionBy("source").orderBy("pareto_rank", "doc_id", "size")
+    in_order = Window.partitionBy("source").orderBy("pareto_rank", "doc_id", "size", carried_hash())
     spent = F.col("cost_before") + F.sum("cost").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     close_calls = ranked.where(at_cut).withColumn("sampled", spent - F.col("cost") / 2 <= F.col("sample_size"))
     clear_calls = ranked.where(~at_cut).withColumn("sampled", F.expr("coalesce(bucket < cut_bucket, chance = 1)"))

@@ -26,6 +26,11 @@ def carry(df: DataFrame, keep: Sequence[str]) -> Column:
     return F.struct(*map(column, keep)).alias("carried")
 
 
+def carried_hash() -> Column:
+    """A hash of the carried columns, whatever their types. As a last sort key, it settles ties alike in any retry."""
+    return F.xxhash64(F.col("carried").cast("string"))
+
+
 def with_carried(df: DataFrame, **results: Column | str) -> DataFrame:
     """The carried columns, then the results, which replace carried columns of the same name."""
     names = [name for name in df.schema["carried"].dataType.names if name.lower() not in results]

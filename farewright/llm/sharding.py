@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farewright.functions.sql import column
-from farewright.llm.rows import ID_ONLY, carry, with_carried
+from farewright.llm.rows import ID_ONLY, carry, carried_hash, with_carried
 from farewright.sources.scratch import materialize
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -33,7 +33,8 @@ def assign_shards(
     With a `slack` of 0, the shards' row counts are at most one apart. Otherwise no shard exceeds the mean by more
     than that share, rounded up, and fewer rows leave home. Rows with equal `key` stay together unless their shard
     fills up among them; null is a key like any other, and repeated rows each get a slot. The result depends on
-    the rows alone, not on their layout. The rows are shuffled once, and a key may hold any share of them.
+    the rows alone, not on their layout. The rows are shuffled once, and a key may hold any share of them: it is
+    split by `doc_id`, so only rows that share their id as well must be sorted by one task.
     """
     if shards < 1 or points_per_shard < 1 or slack < 0:
         raise ValueError("shards and points_per_shard must be positive, and slack at least 0")
@@ -63,7 +64,8 @@ def assign_shards(
     placements = place_arcs(owners, loads, shard_capacities(total, shards, slack))
     placements = spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(placements)), _PLACEMENTS)))
 
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("arc", "lane").orderBy("position", "tie")) - 1
+    in_order = Window.partitionBy("arc", "lane").orderBy("position", "tie", carried_hash())
+    rank = F.col("before") + F.row_number().over(in_order) - 1
     ranked = in_lanes(rows).join(F.broadcast(lanes), ["arc", "lane"]).withColumn("rank", rank)
     placed = ranked.join(F.broadcast(placements), "arc").where("rank >= first_rank AND rank < stop_rank")
     return with_carried(placed, shard="shard", slot=F.expr("first_slot + rank - first_rank"), home_shard="home_shard")

@@ -13,13 +13,13 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from farewright.llm.batches import as_bytes, chunks, text_udf
 from farewright.llm.components import connected_components
-from farewright.llm.rows import attach_groups, carry, text_or_empty, with_carried
+from farewright.llm.rows import attach_groups, carry, carried_hash, text_or_empty, with_carried
 from farewright.sources.scratch import materialize, materialize_with_totals
 from farewright.sources.tables import small_table
 
@@ -68,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     rows = docs.select(identity.alias("identity"), carry(docs, docs.columns))
     if totals.repeated:
         # Spark thins each task's copies before the shuffle, so a much-repeated row is no hot key in the join.
-        copy = F.expr("row_number() OVER (PARTITION BY identity ORDER BY xxhash64(STRING(carried)))")
+        copy = F.row_number().over(Window.partitionBy("identity").orderBy(carried_hash()))
         rows = rows.withColumn("copy", copy).where("copy = 1")
     return with_carried(rows.join(verdicts.where("stays"), "identity", "left_semi"))
 

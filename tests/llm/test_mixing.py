@@ -84,3 +84,10 @@ def test_the_mix_repeats_whole_rows_and_skips_weightless_sources(documents):
     mixed = mixed_corpus(docs, F.when(F.col("source") == "x", 1))
     assert mixed.columns == docs.columns
     assert_same_rows(mixed, docs.where("doc_id = 1").collect() * 2)
+
+
+def test_different_rows_under_one_id_are_taken_alike_in_any_order_of_arrival(documents):
+    rows = [(None, f"text {number}") for number in range(10)]
+    plans = (mix_sources(documents(rows[::step]), F.lit(1), volume=0.5, keep=["text"]) for step in (1, -1))
+    forward, backward = (set(plan.where("copies = 1").select("text").collect()) for plan in plans)
+    assert forward == backward and len(forward) == 5

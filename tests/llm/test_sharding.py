@@ -82,3 +82,9 @@ def test_shard_files_are_in_slot_order(ids, tmp_path):
     write_shards(assign_shards(ids, 3), str(tmp_path / "shards"))
     files = list(tmp_path.glob("shards/shard=*/*.parquet"))
     assert [pq.ParquetFile(file).read()["slot"].to_pylist() for file in files] == [list(range(2000))] * 3
+
+
+def test_different_rows_under_one_id_get_their_slots_in_any_order_of_arrival(documents):
+    rows = [(key, f"text {number}") for key in (None, 1) for number in range(10)]
+    forward, backward = (assign_shards(documents(rows[::step]), 3, keep=["doc_id", "text"]) for step in (1, -1))
+    assert set(forward.collect()) == set(backward.collect())
