@@ -1,7 +1,8 @@
 """The registry: a table with one row per saved price model, as training runs elsewhere export it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from farewright.operators.columns import require_columns
 from farewright.operators.joins import balanced_join
 from farewright.operators.ranking import with_step_value
 from farewright.sources.model_store import ModelStore
+from farewright.sources.scratch import materialize
 
 _COEFFICIENT = "coef_"
 _VERSIONS_PER_BLOCK = 1000
@@ -60,15 +62,20 @@ class Registry:
         priced = self._with_prediction(paired).withColumn("model_version", F.col("_version"))
         return priced.drop("_wanted", *models.columns)
 
-    def predict_as_of(self, df: DataFrame, time: str) -> DataFrame:
+    def predict_as_of(self, df: DataFrame, time: str, saves_per_pass: int = 100_000) -> DataFrame:
         """Add the `model_version` that was the latest at each row's time, and its `prediction`.
 
         Both are null before the first save or without a time. The prediction is also null if a feature
-        that this version uses is not finite.
+        that this version uses is not finite. Saves without a time or a name don't count.
+
+        At most `saves_per_pass` saves go into one plan; a longer history takes several passes over the rows.
         """
         require_columns(df, [time])
         models = self.table.selectExpr(*self._model_columns())
-        dated = with_step_value(df, F.unix_micros(column(time)), self._timeline(), "model_version")
+        dated, moment = df.withColumn("model_version", F.lit(None).cast("string")), F.unix_micros(column(time))
+        for done, timeline in enumerate(self._timelines(saves_per_pass)):
+            dated = with_step_value(materialize(dated) if done else dated, moment, timeline, "_latest")
+            dated = dated.withColumn("model_version", F.greatest("model_version", "_latest")).drop("_latest")
         priced = balanced_join(dated, models, "model_version", "_version", "left")
         return self._with_prediction(priced).drop(*models.columns)
 
@@ -87,11 +94,13 @@ class Registry:
             terms.append(f"CASE WHEN {weight} IS NULL THEN 0 WHEN {is_finite(value)} THEN {weight} * {value} END")
         return paired.withColumn("prediction", F.expr(" + ".join(terms)))
 
-    def _timeline(self) -> dict[int, str]:
-        """The latest version as of each save, by its time in microseconds. This grows with saves, not with data."""
-        saves = self.table.where("finished").selectExpr("unix_micros(saved_at)", "model_version")
-        saves = sorted(saves.collect())
-        return dict(zip((time for time, _ in saves), accumulate((version for _, version in saves), max)))
+    def _timelines(self, page_size: int) -> Iterator[dict[int, str]]:
+        """For each page of saves: the latest of its versions as of each save, by the time in microseconds."""
+        finished = self.table.where("finished").selectExpr("unix_micros(saved_at) AS micros", "model_version")
+        saves = finished.dropna().toLocalIterator()
+        while page := sorted(islice(saves, page_size)):
+            times, versions = zip(*page)
+            yield dict(zip(times, accumulate(versions, max)))
 
 
 def model_of(row: Row) -> LinearModel:
