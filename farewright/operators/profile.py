@@ -1,17 +1,38 @@
-"""Profiles of columns and join keys, all from counts that collapse hot values before any shuffle."""
+"""Profiles of columns and join keys, all from counts that never send all rows of a hot value to one task."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructField
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from farewright.functions.missing import all_present, is_floating
 from farewright.functions.sql import column, is_finite, quoted
 from farewright.operators.columns import require_columns
+from farewright.operators.sizes import shuffle_partitions, tasks_needed
 from farewright.sources.tables import small_table
 
+# The distinct values that one task counts should fill no more than this; each takes an entry besides its text.
+_TASK_BYTES = 64 * 2**20
+_ENTRY_BYTES = 100
+_SAMPLED_ROWS = 50_000
+_HOT_SAMPLED_ROWS = 25
+# Besides plain text, the types whose equal values are sure to have equal hashes.
+_HASHED_BY_VALUE = (NumericType, BinaryType, DateType, TimestampType, TimestampNTZType)
+
 
 def stack_tables(label: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Tables of the same columns as one, led by a `label` column that holds each table's name."""
@@ -21,37 +42,105 @@ def stack_tables(label: str, tables: dict[str, DataFrame]) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: rows, missing values, the exact number of distinct values, and range and mean.
 
-    The last three cover the finite values of numeric and boolean columns. The table is scanned once: each
-    cell becomes a row that holds its value in the slot for its type, and equal cells are counted together.
+    The last three cover the finite values of numeric and boolean columns. Columns with few distinct values are
+    counted together in one scan. Each of the others is spread over as many tasks as its values need, so that a
+    task's memory doesn't grow with the table. A sample decides this layout alone, never the result.
     """
-    slots = {kind: f"slot{place}" for place, kind in enumerate(dict.fromkeys(field.dataType for field in df.schema))}
+    layouts = _varied_columns(df)
+    parts = [_profile_apart(df, place, tasks, hot) for place, (tasks, hot) in layouts.items()]
+    if others := {place: field for place, field in enumerate(df.schema) if place not in layouts}:
+        parts.append(_profile_together(df, others))
+    summary = reduce(DataFrame.union, parts)
+    return summary.select(F.lit(df.columns)[F.col("place")].alias("column_name"), *summary.columns[1:])
+
+
+def _varied_columns(df: DataFrame) -> dict[int, tuple[int, list[int]]]:
+    """By place, the columns whose distinct values would overfill a task: their tasks and their hot values' hashes."""
+    cells = [
+        f"{place}, xxhash64({_value(field)}), {_entry_bytes(field)}"
+        for place, field in enumerate(df.schema)
+        if field.dataType == StringType() or isinstance(field.dataType, _HASHED_BY_VALUE)
+    ]
+    if not cells or tasks_needed(df) == 1:
+        return {}
+    share = min(_SAMPLED_ROWS / (df.count() + 1), 1.0)
+    sample = df.sample(share, seed=0).selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, hash, bytes)")
+    # The values that a sample holds once bound how many new ones the rest of the table can be expected to add.
+    sizes = sample.groupBy(sample.columns).count().groupBy("place").agg(
+        (F.expr("sum(IF(count = 1, bytes, 0))") / share).alias("bytes"),
+        F.expr(f"sort_array(collect_list(hash) FILTER (WHERE count >= {_HOT_SAMPLED_ROWS})) AS hot"),
+    )
+    smallest_first = sorted(sizes.collect(), key=lambda size: (size.bytes, size.place))
+    return {
+        size.place: (max(math.ceil(size.bytes / _TASK_BYTES), shuffle_partitions(df)), size.hot)
+        for size, total in zip(smallest_first, accumulate(size.bytes for size in smallest_first))
+        if total > _TASK_BYTES
+    }
+
+
+def _profile_together(df: DataFrame, fields: dict[int, StructField]) -> DataFrame:
+    """Each cell becomes a row that holds its value in the slot for its type, and equal cells are counted together."""
+    kinds = dict.fromkeys(field.dataType for field in fields.values())
+    slots = {f"slot{place}": kind for place, kind in enumerate(kinds)}
 
     def cell(place: int, field: StructField) -> str:
-        value = quoted(field.name)
-        if is_floating(field):
-            value = f"IF(isnan({value}), NULL, {value})"
-        return ", ".join([str(place), *(value if kind == field.dataType else "NULL" for kind in slots)])
-
-    cells = ", ".join(cell(place, field) for place, field in enumerate(df.schema))
-    stacked = df.selectExpr(f"stack({len(df.schema)}, {cells}) AS (place, {', '.join(slots.values())})")
-    numbers = [f"DOUBLE({slot})" for kind, slot in slots.items() if isinstance(kind, (NumericType, BooleanType))]
+        return ", ".join([str(place), *(_value(field) if kind == field.dataType else "NULL" for kind in kinds)])
+
+    cells = ", ".join(cell(place, field) for place, field in fields.items())
+    stacked = df.selectExpr(f"stack({len(fields)}, {cells}) AS (place, {', '.join(slots)})")
+    values = stacked.groupBy(stacked.columns).count().selectExpr("place", "count", *_presence_and_number(slots))
+    no_values = small_table(df.sparkSession, [(place, 0, False, None) for place in fields], values.schema)
+    return values.union(no_values).groupBy("place").agg(*_figures("count_if(present)"))
+
+
+def _profile_apart(df: DataFrame, place: int, tasks: int, hot: list[int]) -> DataFrame:
+    """One column, shuffled before it is counted: combining it first would hold most of a scan's values in memory.
+
+    Hot values are cut into one slice per source partition, and only they are grouped a second time.
+    """
+    field = df.schema[place]
+    is_hot = f"xxhash64(value) IN ({', '.join(map(str, hot))})" if hot else "false"
+    cells = df.selectExpr(f"{_value(field)} AS value")
+    sliced = cells.selectExpr("value", f"IF({is_hot}, spark_partition_id(), NULL) AS slice")
+    # Spark drops a constant from the grouping but not from the partitioning, and would then shuffle a second time.
+    keys = sliced.columns if hot else cells.columns
+    counts = sliced.repartition(tasks, *keys).groupBy(sliced.columns).count()
+    values = counts.selectExpr("*", *_presence_and_number({"value": field.dataType}))
+    distinct = "count_if(present AND slice IS NULL) + count(DISTINCT IF(slice IS NULL, NULL, value))"
+    return values.select(F.lit(place).alias("place"), *_figures(distinct))
+
+
+def _value(field: StructField) -> str:
+    """A column with NaN turned into null."""
+    return f"nanvl({quoted(field.name)}, NULL)" if is_floating(field) else quoted(field.name)
+
+
+def _entry_bytes(field: StructField) -> str:
+    """The memory that counting one of a column's values takes."""
+    has_length = isinstance(field.dataType, (StringType, BinaryType))
+    return f"{_ENTRY_BYTES}L" + (f" + coalesce(octet_length({quoted(field.name)}), 0)" if has_length else "")
+
+
+def _presence_and_number(slots: dict[str, DataType]) -> list[str]:
+    """Whether a row holds a value in any of the slots, and that value if it is a finite number or a flag."""
+    numbers = [f"DOUBLE({slot})" for slot, kind in slots.items() if isinstance(kind, (NumericType, BooleanType))]
     number = f"coalesce({', '.join([*numbers, 'DOUBLE(NULL)'])})"
-    values = stacked.groupBy(stacked.columns).count().selectExpr(
-        "place",
-        "count",
-        f"{' OR '.join(f'{slot} IS NOT NULL' for slot in slots.values())} AS present",
+    return [
+        f"{' OR '.join(f'{slot} IS NOT NULL' for slot in slots)} AS present",
         f"IF({is_finite(number)}, {number}, NULL) AS number",
-    )
-    no_values = [(place, 0, False, None) for place in range(len(df.schema))]
-    summary = values.union(small_table(df.sparkSession, no_values, values.schema)).groupBy("place").agg(
+    ]
+
+
+def _figures(distinct: str) -> list[Column]:
+    """The aggregates that turn a column's counted values into its profile."""
+    return [
         F.expr("sum(count) AS row_count"),
         F.expr("sum(IF(present, 0, count)) AS missing_count"),
-        F.expr("count_if(present) AS distinct_count"),
+        F.expr(f"{distinct} AS distinct_count"),
         F.expr("min(number) AS min_value"),
         F.expr("max(number) AS max_value"),
         F.expr("try_divide(sum(number * count), sum(IF(number IS NULL, 0, count))) AS mean_value"),
-    )
-    return summary.select(F.lit(df.columns)[F.col("place")].alias("column_name"), *summary.columns[1:])
+    ]
 
 
 def audit_join_keys(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:

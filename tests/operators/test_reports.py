@@ -50,6 +50,27 @@ def test_profile_counts_large_ids_apart_and_signed_zeros_together(table):
     )
 
 
+def test_profile_of_varied_columns_counts_each_hot_value_once(spark, as_if_large):
+    def every_other(values: str, otherwise: str) -> str:
+        return f"IF(id % 2 = 0, array({values})[INT(id % 10 / 2)], {otherwise})"
+
+    rows = spark.range(0, 2_000_000, 1, 4).selectExpr(
+        every_other("0, 0, 0, 1, NULL", "id") + f" + {2**62} AS `large.id`",
+        every_other("0D, DOUBLE('-0.0'), DOUBLE('inf'), DOUBLE('nan'), NULL", "id") + " AS value",
+        every_other("'a', 'A', 'a ', '', NULL", "STRING(id)") + " AS slice",
+        "timestamp_seconds(id) AS count",
+        "id % 4 = 0 AS flag",
+    )
+    expected = [
+        ("large.id", 2_000_000, 200_000, 1_000_001, 2.0**62, 2.0**62 + 1_999_999, 2.0**62 + 1e12 / 1_800_000),
+        ("value", 2_000_000, 400_000, 1_000_002, 0.0, 1_999_999.0, 1e12 / 1_400_000),
+        ("slice", 2_000_000, 200_000, 1_000_004, None, None, None),
+        ("count", 2_000_000, 0, 2_000_000, None, None, None),
+        ("flag", 2_000_000, 0, 2, 0.0, 1.0, 0.25),
+    ]
+    assert_same_rows(profile_columns(rows), expected)
+
+
 def test_join_key_audit(table):
     left, right = table("a bigint", zip([1, 1, 2, None])), table("b bigint", zip([1, 1, 1, 3, 3]))
     assert audit_join_keys(left, right, "a", "b").collect() == [(4, 5, 1, 0, 1, 2, 6, 6)]

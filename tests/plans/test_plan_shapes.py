@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from farewright.operators.profile import profile_columns
 from farewright.plans import evaluation, preparation, quality, reports
 from farewright.plans.inputs import Market
 
@@ -44,6 +45,21 @@ def test_the_key_audit_reads_only_keys(spark, awkward_dir, plan_of):
     assert set(schemas) == {"id:bigint", "shuttle_id:bigint", "company_id:bigint"}
 
 
+def test_a_profile_spreads_more_distinct_values_over_more_tasks(spark, plan_of):
+    for rows in (8_000_000, 32_000_000):
+        plan = plan_of(profile_columns(spark.range(rows).selectExpr("id", "id % 7 AS weekday")))
+        ((tasks, below_shuffle),) = re.findall(r"(\d+)\), REPARTITION_BY_NUM.*\n(.*)", plan)
+        assert 500_000 < rows / int(tasks) < 1_000_000
+        assert "Aggregate" not in below_shuffle
+        assert plan.count("Exchange hashpartitioning(value") == 1
+
+
+def test_a_profile_slices_the_hot_value_of_a_varied_column(spark, plan_of):
+    plan = plan_of(profile_columns(spark.range(4_000_000).selectExpr("IF(id % 3 = 0, 7, id) AS key")))
+    assert re.search(r"xxhash64\(value.*SPARK_PARTITION_ID", plan)
+    assert re.findall(r"Exchange hashpartitioning\(value#\w+, (\w+)", plan) == ["slice"]
+
+
 @pytest.mark.parametrize(
     "analysis",
     [
